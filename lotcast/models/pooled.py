@@ -1,0 +1,65 @@
+"""Classifiers that all markets share, fitted by MLlib across the cluster.
+
+Pooling suits a study with one cut-off date for every market and few rows in each.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotcast.models.learners import SEED
+from lotcast.operators.versions import union_all
+from lotcast.session import run_together
+from lotcast.sources.tables import literal_frame
+
+# The inverse of the logistic model's penalty on its squared weights.
+INVERSE_PENALTY = 0.1
+
+
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*features)))
+
+
+def fit_classifiers(training: DataFrame, features: Sequence[str], label: str, seed: int = SEED) -> dict[str, Model]:
+    """Fit a logistic model and a forest that weigh both classes equally, and boosted trees.
+
+    Without both classes there is nothing to learn, and no model is returned.
+    """
+    rows, positives = training.select(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    if not 0 < positives < rows:
+        return {}
+    balance = F.when(F.col(label) == 1, rows / (2 * positives)).otherwise(rows / (2 * (rows - positives)))
+    examples = _with_vector(training, features).select("features", F.col(label).alias("label"), balance.alias("balance"))
+    estimators = {
+        # MLlib penalises the mean loss rather than the summed loss, hence the division by the rows.
+        "logistic": LogisticRegression(weightCol="balance", regParam=1 / (INVERSE_PENALTY * rows), standardization=False),
+        "forest": RandomForestClassifier(weightCol="balance", numTrees=200, maxDepth=4, seed=seed),
+        "boosted": GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.05, seed=seed),
+    }
+    fits = (lambda estimator=estimator: estimator.fit(examples) for estimator in estimators.values())
+    return dict(zip(estimators, run_together(training.sparkSession, *fits)))
+
+
+def classify(rows: DataFrame, features: Sequence[str], models: Mapping[str, Model]) -> DataFrame:
+    """Each row once per ``model``, with that model's ``probability`` of the positive class."""
+    if not models:
+        return rows.limit(0).selectExpr("*", "string(NULL) AS model", "double(NULL) AS probability")
+    vectors, probability = _with_vector(rows, features), vector_to_array("probability")[1].alias("probability")
+    return union_all(
+        [model.transform(vectors).select(*rows.columns, F.lit(name).alias("model"), probability) for name, model in models.items()]
+    )
+
+
+def feature_weights(spark: SparkSession, features: Sequence[str], models: Mapping[str, Model]) -> DataFrame:
+    """Each feature's coefficient in a logistic model and its importance in a tree model."""
+    rows = []
+    for name, model in models.items():
+        weights = model.coefficients if isinstance(model, LogisticRegressionModel) else model.featureImportances
+        rows += [(name, feature, weight) for feature, weight in zip(features, weights.toArray().tolist())]
+    return literal_frame(spark, rows, "model string, feature string, weight double")

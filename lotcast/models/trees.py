@@ -1,0 +1,149 @@
+"""A small regression tree on binned features, for the few thousand rows of one market's history.
+
+MLlib grows one model over a whole table. A backtest needs one per market, horizon and fold, so Spark
+hands each task its rows and this module does the arithmetic. It uses the usual histogram method:
+quantile bins, one level at a time, and the larger child's sums by subtraction.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+BINS = 32
+
+
+class Trees(NamedTuple):
+    """The nodes of one or more trees.
+
+    A row moves from a node to ``child``, or to the node after that if its ``feature`` exceeds the
+    ``threshold``. A leaf is its own child. The prediction is the sum of the leaves' ``value``.
+    """
+
+    root: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence[Trees]) -> Trees:
+        """One ensemble from single trees."""
+        sizes = [len(part.child) for part in parts]
+        root = np.cumsum([0, *sizes[:-1]])
+        _, feature, threshold, child, value = map(np.concatenate, zip(*parts))
+        return cls(root, feature, threshold, child + np.repeat(root, sizes), value)
+
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> Trees:
+        """Restore trees whose fields were stored as arrays of doubles."""
+        root, feature, child = (arrays[name].astype(np.intp) for name in ("root", "feature", "child"))
+        return cls(root, feature, arrays["threshold"], child, arrays["value"])
+
+    def _descend(self, node: np.ndarray, value_of) -> list[np.ndarray]:
+        """The nodes passed on the way from ``node`` to the leaves. ``value_of`` looks up features."""
+        path = [node]
+        while (self.child[node] != node).any():
+            node = self.child[node] + (value_of(self.feature[node]) > self.threshold[node])
+            path.append(node)
+        return path
+
+    def _paths(self, x: np.ndarray) -> list[np.ndarray]:
+        return self._descend(np.tile(self.root, (len(x), 1)), lambda feature: np.take_along_axis(x, feature, 1))
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """The prediction for each row of ``x``."""
+        return self.value[self._paths(x)[-1]].sum(axis=1)
+
+    def swap_effects(self, x: np.ndarray, donor: np.ndarray) -> np.ndarray:
+        """For each row and feature, how the prediction moves if that one value comes from ``donor``.
+
+        Only a walk that the new value turns aside can end elsewhere, so only those are repeated.
+        """
+        *steps, leaf = self._paths(x)
+        effects, turned_by = np.zeros(x.shape), []
+        for node in steps:
+            tested, limit = self.feature[node], self.threshold[node]
+            turns = (np.take_along_axis(x, tested, 1) > limit) != (np.take_along_axis(donor, tested, 1) > limit)
+            for earlier in turned_by:
+                turns &= tested != earlier
+            turned_by.append(np.where(turns, tested, -1))
+            row, swapped = turns.nonzero()[0], tested[turns]
+            new_leaf = self._descend(node[turns], lambda f: np.where(f == swapped, donor[row, f], x[row, f]))[-1]
+            np.add.at(effects, (row, swapped), self.value[new_leaf] - self.value[leaf[turns]])
+        return effects
+
+
+class TreeGrower:
+    """Grows least-squares trees on one training matrix, which it bins once.
+
+    Histograms are complex: the real part sums the targets and the imaginary part counts the rows,
+    so one pass gives both.
+    """
+
+    def __init__(self, x: np.ndarray, depth: int, min_leaf: int):
+        self.depth, self.min_leaf = depth, min_leaf
+        self.rows, self.width = x.shape
+        edges = np.sort(x, axis=0)[(np.arange(1, BINS + 1) * self.rows - 1) // BINS].T
+        self.thresholds = edges.ravel()
+        self.cells = np.stack([j * BINS + np.searchsorted(edges[j], x[:, j]) for j in range(self.width)], axis=1)
+        self.row_start = np.arange(self.rows) * self.width
+        self.gain = np.zeros(self.width)
+
+    def _left_sums(self, packed: np.ndarray, rows: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
+        """For each slot and cell, the sum over the slot's rows that a split there would send left."""
+        cells = self.cells.take(rows, axis=0)
+        if slots > 1:
+            cells += (slot * len(self.thresholds))[:, None]
+        sums = np.zeros(slots * len(self.thresholds), np.complex64)
+        np.add.at(sums, cells.ravel(), packed[rows].repeat(self.width))
+        return sums.reshape(-1, BINS).cumsum(axis=1).reshape(slots, -1)
+
+    def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes that a split improves, and for each the cell that lowers the squared error most."""
+        whole = sums[:, -1:]
+        left = sums.imag.copy()
+        balance = left * (whole.imag - left)
+        gain = sums.real - left * (whole.real / whole.imag)
+        gain *= gain
+        gain *= balance >= self.min_leaf * np.maximum(whole.imag - self.min_leaf, self.min_leaf)
+        gain /= np.maximum(balance, 1, out=balance)
+        best = gain.argmax(axis=1)
+        reduction = gain[np.arange(len(best)), best] * whole.imag[:, 0]
+        np.add.at(self.gain, best // BINS, reduction)
+        improved = (reduction > 0).nonzero()[0]
+        return improved, best[improved]
+
+    def grow(self, target: np.ndarray, draws: np.ndarray, curvature=1.0) -> tuple[Trees, np.ndarray]:
+        """Fit one tree to rows that count ``draws`` times each. Also gives every row's prediction.
+
+        A leaf's value is its rows' summed target over their summed ``curvature``: by default their mean.
+        """
+        packed = ((target + 1j) * draws).astype(np.complex64)
+        capacity = min(2 ** (self.depth + 1), 2 * self.rows)
+        child, cell = np.arange(capacity), np.full(capacity, len(self.thresholds) - 1)
+        node, drawn, size = np.zeros(self.rows, np.intp), draws.nonzero()[0], 1
+        sums = self._left_sums(packed, drawn, node, 1)
+        for level in range(1, self.depth + 1):
+            parents, best = self._best_splits(sums)
+            if not len(parents):
+                break
+            split, left = parents + (size - len(sums)), np.arange(size, size + 2 * len(parents), 2)
+            child[split], cell[split] = left, best
+            limit = cell[node]
+            node = child[node] + (self.cells.take(self.row_start + limit // BINS) > limit)
+            first, size = size, size + 2 * len(parents)
+            if level < self.depth:
+                smaller = left + (2 * sums.imag[parents, best] > sums.imag[parents, -1])
+                is_smaller = np.zeros(size, bool)
+                is_smaller[smaller] = True
+                rows = drawn[is_smaller[node[drawn]]]
+                counted, both = self._left_sums(packed, rows, (node[rows] - first) >> 1, len(parents)), sums[parents]
+                sums = np.empty((2 * len(parents), len(self.thresholds)), np.complex64)
+                sums[smaller - first], sums[(smaller - first) ^ 1] = counted, both - counted
+        value = np.bincount(node, target * draws, size) / np.maximum(np.bincount(node, curvature * draws, size), 1e-12)
+        child, cell = child[:size], cell[:size]
+        threshold = np.where(child == np.arange(size), np.inf, self.thresholds[cell])
+        return Trees(np.zeros(1, np.intp), cell // BINS, threshold, child, value), value[node]
