@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotcast.functions.aggregates import share, steady_mean
-from lotcast.functions.numeric import NOISE, over_positive, pct_change
+from lotcast.functions.numeric import NOISE, known, over_positive, pct_change
 from lotcast.functions.windows import Series
 
 HOUSE = ["market_id", "auctioneer"]
@@ -99,7 +99,7 @@ def dispersion_quartiles(features: DataFrame, lead: int = 14) -> DataFrame:
     by_dispersion = Window.partitionBy("market_id").orderBy(F.round("disp_cv_ma14", 9), "bar_date")
     return (
         features.withColumn("move", move)
-        .dropna(subset=["disp_cv_ma14", "move"])
+        .where(known("disp_cv_ma14", "move"))
         .withColumn("quartile", F.ntile(4).over(by_dispersion))
         .groupBy("market_id", "quartile")
         .agg(

@@ -50,7 +50,7 @@ class MarketData:
 
     @cached_property
     def finance(self) -> DataFrame:
-        return feeds.align_closes(feeds.closes(self.raw("quote_days")))
+        return feeds.finance(self.raw("quote_days"))
 
     @cached_property
     def climate(self) -> DataFrame:

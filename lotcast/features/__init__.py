@@ -1,4 +1,4 @@
-"""Model inputs. Each function adds a family of columns to a panel of any grain.
+"""Model inputs, in families that can be added to a panel of any grain.
 
 Unless a function says that it looks ahead, a feature depends only on its own and earlier rows.
 """

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotcast.features.family import Family
 from lotcast.functions.costs import FARM_COSTS, CostModel
 from lotcast.functions.dates import months_since
 from lotcast.functions.numeric import NOISE, over_at_least
@@ -19,42 +20,40 @@ CYCLE_MONTHS = 48
 CYCLE = ("price_to_cost", "months_since_trough", "cycle_age_norm", "plantation_ma12", "price_interest", "vol_vs_2yr")
 
 
-def _with_cycle_age(panel: DataFrame, series: Series, smooth_price: Column, reach: int, delay: int) -> DataFrame:
-    """Find the troughs of a smoothed price and count the months since the latest, seen ``delay`` rows late."""
-    lowest_near = series.between(F.min, "smooth_price", -reach, reach, need=1)
-    trough_date = F.when(F.col("is_trough"), F.col(series.time))
-    return (
-        panel.withColumn("smooth_price", smooth_price)
-        .withColumn("is_trough", F.coalesce(F.col("smooth_price") <= lowest_near + NOISE, F.lit(False)))
-        .withColumn("months_since_trough", months_since(series.carried(series.lag(trough_date, delay)), series.time))
-        .withColumn("cycle_age_norm", F.col("months_since_trough") / CYCLE_MONTHS)
+def _is_trough(series: Series, reach: int, rows_ago: int) -> Column:
+    """Whether no ``smooth_price`` within ``reach`` rows undercuts the one ``rows_ago`` rows back."""
+    lowest_near = series.between(F.min, "smooth_price", -rows_ago - reach, -rows_ago + reach, need=1)
+    return F.coalesce(series.lag("smooth_price", rows_ago) <= lowest_near + NOISE, F.lit(False))
+
+
+def _age_since(trough_date: Column, series: Series) -> dict[str, Column]:
+    months = months_since(series.carried(trough_date), series.time)
+    return {"months_since_trough": months, "cycle_age_norm": months / CYCLE_MONTHS}
+
+
+def hindsight_cycle_age(series: Series, smooth: int = SMOOTH_ROWS, reach: int = TROUGH_REACH) -> Family:
+    """``smooth_price``, ``is_trough`` and the cycle's age, from a centred mean. This looks ahead."""
+    return Family(
+        inputs={"smooth_price": series.between(F.avg, "avg_price", -(smooth // 2), (smooth - 1) // 2, need=smooth)},
+        windows={"is_trough": _is_trough(series, reach, rows_ago=0)},
+        formulas=_age_since(F.when(F.col("is_trough"), F.col(series.time)), series),
     )
 
 
-def with_hindsight_cycle_age(
-    panel: DataFrame, series: Series, smooth: int = SMOOTH_ROWS, reach: int = TROUGH_REACH
-) -> DataFrame:
-    """Add ``smooth_price``, ``is_trough`` and the cycle's age from a centred mean. This looks ahead."""
-    centred = series.between(F.avg, "avg_price", -(smooth // 2), (smooth - 1) // 2, need=smooth)
-    return _with_cycle_age(panel, series, centred, reach, delay=0)
-
-
-def with_cycle(
-    panel: DataFrame,
-    series: Series,
-    costs: CostModel = FARM_COSTS,
-    smooth: int = SMOOTH_ROWS,
-    reach: int = TROUGH_REACH,
-) -> DataFrame:
-    """Add :data:`CYCLE`. A trough counts only once the ``reach`` rows that confirm it have passed."""
-    windows = panel.withColumns(
-        {
+def cycle(series: Series, costs: CostModel = FARM_COSTS, smooth: int = SMOOTH_ROWS, reach: int = TROUGH_REACH) -> Family:
+    """The :data:`CYCLE` features. A trough counts only once the ``reach`` rows that confirm it have passed."""
+    return Family(
+        inputs={"smooth_price": series.trailing(F.avg, "avg_price", smooth)},
+        windows={
+            "confirmed_trough": F.when(_is_trough(series, reach, rows_ago=reach), series.lag(series.time, reach)),
             "price_to_cost": series.lag("avg_price") / costs.cost_floor(series.time),
             "plantation_ma12": series.trailing(F.avg, "plantation_idx", 12, need=6),
-            "price_interest": F.col("price_idx").cast("double"),
             "recent_volume": series.previous(F.avg, "sold_kg", 3, need=1),
             "usual_volume": series.previous(F.avg, "sold_kg", 24, need=12),
-        }
-    ).withColumn("vol_vs_2yr", over_at_least("recent_volume", "usual_volume"))
-    aged = _with_cycle_age(windows, series, series.trailing(F.avg, "avg_price", smooth), reach, delay=reach)
-    return aged.drop("recent_volume", "usual_volume", "smooth_price", "is_trough")
+        },
+        formulas={
+            **_age_since(F.col("confirmed_trough"), series),
+            "price_interest": F.col("price_idx").cast("double"),
+            "vol_vs_2yr": over_at_least("recent_volume", "usual_volume"),
+        },
+    )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotcast.features.family import Family
 from lotcast.functions.labels import climate_phase
 from lotcast.functions.numeric import over_at_least, pct_change, tonnes
 from lotcast.functions.windows import Series
@@ -61,41 +61,43 @@ MONTHLY_WINDOWS = WeatherWindows(4, half_year=6, year=12, year_need=6, recent_ne
 CALENDAR_WEEK_WINDOWS = WeatherWindows(half_year=26, year=52, year_need=26, usual_share=28 / 52)
 
 
-def with_weather(panel: DataFrame, series: Series, sizes: WeatherWindows = DAILY_WINDOWS) -> DataFrame:
-    """Add :data:`WEATHER`, from earlier rows only."""
-    rain_sums = {
-        name: series.previous(F.sum, rain, rows, need=rows // sizes.rows_per_value)
-        for name, (rain, rows) in RAIN_SUMS.items()
-    }
-    recent_rain = series.previous(F.sum, "rain_mm", 28, need=sizes.recent_need)
-    usual_rain = series.previous(F.avg, "rain_mm", sizes.year, need=sizes.year_need)
-    return panel.withColumns(
-        {
-            **rain_sums,
-            "rain_anomaly": recent_rain - usual_rain * sizes.usual_share,
-            "temp_ma_28": series.previous(F.avg, "temp_max_c", 28, need=14),
-            "humidity_ma_28": series.previous(F.avg, "humidity_pct", 28, need=14),
+def weather(series: Series, sizes: WeatherWindows = DAILY_WINDOWS) -> Family:
+    """The :data:`WEATHER` features, from earlier rows only."""
+    return Family(
+        windows={
+            **{name: series.long_sum(rain, n, n // sizes.rows_per_value) for name, (rain, n) in RAIN_SUMS.items()},
+            "recent_rain": series.long_sum("rain_mm", 28, sizes.recent_need),
+            "usual_rain": series.long_mean("rain_mm", sizes.year, sizes.year_need),
+            "temp_ma_28": series.long_mean("temp_max_c", 28, need=14),
+            "humidity_ma_28": series.long_mean("humidity_pct", 28, need=14),
             "climate_lag1": series.lag("climate"),
             "climate_lag6m": series.lag("climate", sizes.half_year),
             "climate_lag12m": series.lag("climate", sizes.year),
-        }
-    ).withColumn("climate_phase", climate_phase("climate_lag1"))
+        },
+        formulas={
+            "rain_anomaly": F.col("recent_rain") - F.col("usual_rain") * sizes.usual_share,
+            "climate_phase": climate_phase("climate_lag1"),
+        },
+    )
 
 
-def with_macro(panel: DataFrame, series: Series) -> DataFrame:
-    """Add :data:`MACRO`, from earlier rows only."""
+def macro(series: Series) -> Family:
+    """The :data:`MACRO` features, from earlier rows only."""
     changes = {
         name: pct_change(series.lag(symbol), series.lag(symbol, rows + 1))
         for name, (symbol, rows) in QUOTE_CHANGES.items()
     }
-    return panel.withColumns({"fx_lvl": series.lag("fx"), **changes})
-
-
-def with_supply(panel: DataFrame, series: Series) -> DataFrame:
-    """Add :data:`SUPPLY`. The row's own trade figures count, since they describe a month that is over."""
-    carried = {f"known_{kind}": series.carried(f"{kind}_kg") for kind in ("export", "import")}
-    features = {"export_unit_price": over_at_least("export_usd", "export_kg")}
-    for kind in ("export", "import"):
-        features[f"{kind}_mt_3"] = tonnes(series.trailing(F.sum, f"{kind}_kg", 3, need=1))
-        features[f"{kind}_pct_12"] = pct_change(f"known_{kind}", series.lag(f"known_{kind}", 12))
-    return panel.withColumns(carried).withColumns(features).drop(*carried)
+    return Family(windows={"fx_lvl": series.lag("fx"), **changes})
+
+
+def supply(series: Series) -> Family:
+    """The :data:`SUPPLY` features. The row's own trade figures count, since they describe a month that is over."""
+    flows = ("export", "import")
+    return Family(
+        inputs={f"known_{flow}": series.carried(f"{flow}_kg") for flow in flows},
+        windows={
+            **{f"{flow}_mt_3": tonnes(series.trailing(F.sum, f"{flow}_kg", 3, need=1)) for flow in flows},
+            **{f"{flow}_pct_12": pct_change(f"known_{flow}", series.lag(f"known_{flow}", 12)) for flow in flows},
+        },
+        formulas={"export_unit_price": over_at_least("export_usd", "export_kg")},
+    )

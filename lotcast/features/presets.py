@@ -3,24 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lotcast.features.cycle import CYCLE, with_cycle
-from lotcast.features.outside import (
-    CLIMATE,
-    DAILY_WINDOWS,
-    MACRO,
-    MONTHLY_WINDOWS,
-    SUPPLY,
-    WEATHER,
-    WeatherWindows,
-    with_macro,
-    with_supply,
-    with_weather,
-)
-from lotcast.features.seasonal import MONTHLY_SEASONAL, SEASONAL, YEAR_CIRCLES, with_seasonal
-from lotcast.features.technical import LAGS, MICRO, TECHNICAL, with_microstructure, with_technical
+from lotcast.features import cycle, outside, seasonal, technical
+from lotcast.features.cycle import CYCLE
+from lotcast.features.family import add_families
+from lotcast.features.outside import CLIMATE, DAILY_WINDOWS, MACRO, MONTHLY_WINDOWS, SUPPLY, WEATHER, WeatherWindows
+from lotcast.features.seasonal import MONTHLY_SEASONAL, SEASONAL, YEAR_CIRCLES
+from lotcast.features.technical import LAGS, MICRO, TECHNICAL
 from lotcast.functions.windows import Series
 from lotcast.operators.panels import MONTH, time_column
 from lotcast.sources.schemas import FESTIVAL_FLAGS
@@ -74,15 +66,13 @@ def build_features(
     series = Series(time_column(grain))
     sizes = weather_windows or (MONTHLY_WINDOWS if grain == MONTH else DAILY_WINDOWS)
     builders = {
-        WEATHER: lambda frame: with_weather(frame, series, sizes),
-        MACRO: lambda frame: with_macro(frame, series),
-        SUPPLY: lambda frame: with_supply(frame, series),
-        CYCLE: lambda frame: with_cycle(frame, series),
-        MICRO: lambda frame: with_microstructure(frame, series),
-        TECHNICAL: lambda frame: with_technical(frame, series),
-        SEASONAL: lambda frame: with_seasonal(frame, series.time),
+        TECHNICAL: technical.technical,
+        MICRO: technical.microstructure,
+        SEASONAL: seasonal.seasonal,
+        WEATHER: partial(outside.weather, sizes=sizes),
+        MACRO: outside.macro,
+        SUPPLY: outside.supply,
+        CYCLE: cycle.cycle,
     }
-    for group, add_group in builders.items():
-        if set(group) & set(features):
-            panel = add_group(panel)
-    return panel.select("market_id", series.time, "avg_price", *features)
+    families = [build(series) for members, build in builders.items() if set(members) & set(features)]
+    return add_families(panel, *families).selectExpr("market_id", series.time, "avg_price", *features)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotcast.features.family import Family
 from lotcast.functions.dates import on_circle
+from lotcast.functions.windows import Series
 from lotcast.sources.schemas import FESTIVAL_FLAGS
 
 # The months in which supply is lean, and those in which demand is strong.
@@ -17,13 +18,13 @@ SEASONAL = (*YEAR_CIRCLES, *FESTIVAL_FLAGS, "is_lean", "is_strong")
 MONTHLY_SEASONAL = ("month_sin", "month_cos", "is_lean", "is_strong")
 
 
-def with_seasonal(panel: DataFrame, time: str) -> DataFrame:
-    """Add those of :data:`SEASONAL` that follow from the date. The festival flags come with the panel."""
-    month = F.month(time)
-    return panel.withColumns(
-        {
+def seasonal(series: Series) -> Family:
+    """Those :data:`SEASONAL` features that follow from the date. The festival flags come with the panel."""
+    month = F.month(series.time)
+    return Family(
+        formulas={
             **on_circle("month", month, 12),
-            **on_circle("week", F.weekofyear(time), 52),
+            **on_circle("week", F.weekofyear(series.time), 52),
             "is_lean": month.isin(*LEAN_MONTHS).cast("int"),
             "is_strong": month.isin(*STRONG_MONTHS).cast("int"),
         }

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotcast.functions.numeric import clip, growth, over_at_least, pct_change
-from lotcast.functions.windows import Series
+from lotcast.features.family import Family
+from lotcast.functions.numeric import ColumnLike, clip, growth, over_at_least, pct_change
+from lotcast.functions.windows import Aggregate, Series
 from lotcast.operators.bars import MICROSTRUCTURE
-from lotcast.operators.fills import forward_fill
 
 # Window sizes in rows.
 LAGS = (1, 2, 3, 5, 7, 14, 21, 30)
@@ -42,48 +42,57 @@ TECHNICAL = (
 MICRO = ("disp_cv_1", "disp_cv_ma14", "range_pct_1", "unsold_1", "unsold_ma14", "n_auctions_ma14", "lot_size_rel")
 
 
-def with_technical(panel: DataFrame, series: Series) -> DataFrame:
-    """Add :data:`TECHNICAL`. Means and deviations need half their rows; the other windows need all."""
-    price, sold = F.col("avg_price"), F.col("sold_kg")
-    moves = panel.withColumn("move", price - series.lag(price))
-    windows = moves.withColumns(
-        {
+def technical(series: Series) -> Family:
+    """The :data:`TECHNICAL` features. Means and deviations need half their rows; the other windows need all."""
+    price, last_price, earlier_rows = F.col("avg_price"), F.col("lag_1"), F.col("earlier_rows")
+
+    def recent(aggregate: Aggregate, value: ColumnLike, rows: int, need: int) -> Column:
+        # Prices and volumes have no gaps, so the row's position counts their values.
+        return F.when(earlier_rows >= need, series.previous(aggregate, value, rows, need=1))
+
+    def mean_price(rows: int) -> Column:
+        # Beside a deviation, the direct mean costs nothing more, and it is exact where prices are flat.
+        if rows in DEVIATION_ROWS:
+            return recent(F.avg, "avg_price", rows, rows // 2)
+        return series.long_mean(price, rows, rows // 2)
+
+    return Family(
+        inputs={"earlier_rows": series.position(), "move": price - series.lag(price)},
+        windows={
             **{f"lag_{n}": series.lag(price, n) for n in (*LAGS, *(n + 1 for n in CHANGE_ROWS))},
-            **{f"ma_{n}": series.previous(F.avg, price, n, need=n // 2) for n in MEAN_ROWS},
-            **{f"std_{n}": series.previous(F.stddev_samp, price, n, need=n // 2) for n in DEVIATION_ROWS},
-            **{f"min_{n}": series.previous(F.min, price, n) for n in EXTREME_ROWS},
-            **{f"max_{n}": series.previous(F.max, price, n) for n in EXTREME_ROWS},
-            **{f"vol_ma_{n}": series.previous(F.avg, sold, n, need=n // 2) for n in VOLUME_ROWS},
-            "mean_gain": series.previous(F.avg, clip("move", lower=0.0), RSI_ROWS),
-            "mean_loss": -series.previous(F.avg, clip("move", upper=0.0), RSI_ROWS),
-            "recent_sold": series.previous(F.sum, sold, SELL_THROUGH_ROWS),
-            "recent_arrived": series.previous(F.sum, "arrived_kg", SELL_THROUGH_ROWS),
-            "last_sold": series.lag(sold),
+            **{f"ma_{n}": mean_price(n) for n in MEAN_ROWS},
+            **{f"std_{n}": recent(F.stddev_samp, "avg_price", n, n // 2) for n in DEVIATION_ROWS},
+            **{f"min_{n}": recent(F.min, "avg_price", n, n) for n in EXTREME_ROWS},
+            **{f"max_{n}": recent(F.max, "avg_price", n, n) for n in EXTREME_ROWS},
+            **{f"vol_ma_{n}": recent(F.avg, "sold_kg", n, n // 2) for n in VOLUME_ROWS},
+            "mean_gain": recent(F.avg, clip("move", lower=0.0), RSI_ROWS, RSI_ROWS + 1),
+            "mean_loss": -recent(F.avg, clip("move", upper=0.0), RSI_ROWS, RSI_ROWS + 1),
+            "recent_sold": recent(F.sum, "sold_kg", SELL_THROUGH_ROWS, SELL_THROUGH_ROWS),
+            "recent_arrived": recent(F.sum, "arrived_kg", SELL_THROUGH_ROWS, SELL_THROUGH_ROWS),
+            "last_sold": series.lag("sold_kg"),
             "last_max": series.lag("max_price"),
-        }
+        },
+        formulas={
+            **{f"pct_{n}": pct_change(last_price, f"lag_{n + 1}") for n in CHANGE_ROWS},
+            "rsi_14": 100 - 100 / (1 + over_at_least("mean_gain", "mean_loss", LEAST_LOSS)),
+            "boll_pos": over_at_least(last_price - F.col("ma_30"), "std_30", LEAST_DEVIATION) / 2,
+            "price_vs_ma30": over_at_least(last_price, "ma_30") - 1,
+            "price_vs_ma90": over_at_least(last_price, "ma_90") - 1,
+            "vol_ratio": over_at_least("last_sold", "vol_ma_30"),
+            "sell_through_14": over_at_least("recent_sold", "recent_arrived"),
+            "max_avg_spread": growth("last_max", last_price),
+        },
     )
-    last_price = F.col("lag_1")
-    ratios = {
-        **{f"pct_{n}": pct_change(last_price, f"lag_{n + 1}") for n in CHANGE_ROWS},
-        "rsi_14": 100 - 100 / (1 + over_at_least("mean_gain", "mean_loss", LEAST_LOSS)),
-        "boll_pos": over_at_least(last_price - F.col("ma_30"), "std_30", LEAST_DEVIATION) / 2,
-        "price_vs_ma30": over_at_least(last_price, "ma_30") - 1,
-        "price_vs_ma90": over_at_least(last_price, "ma_90") - 1,
-        "vol_ratio": over_at_least("last_sold", "vol_ma_30"),
-        "sell_through_14": over_at_least("recent_sold", "recent_arrived"),
-        "max_avg_spread": growth("last_max", last_price),
-    }
-    return windows.withColumns(ratios).select(*panel.columns, *TECHNICAL)
 
 
-def with_microstructure(panel: DataFrame, series: Series) -> DataFrame:
-    """Add :data:`MICRO`. The bar's own microstructure is carried over its gaps first.
+def microstructure(series: Series) -> Family:
+    """The :data:`MICRO` features. The bars' own microstructure is carried over its gaps first.
 
     Bars stored before those columns existed have such gaps, as have days without arrivals or lots.
     """
-    usual_lot = series.previous(F.avg, "avg_lot_kg", 60, need=30)
-    windows = forward_fill(panel, MICROSTRUCTURE, series).withColumns(
-        {
+    return Family(
+        inputs={name: series.carried(name) for name in MICROSTRUCTURE},
+        windows={
             "disp_cv_1": series.lag("price_disp_cv"),
             "disp_cv_ma14": series.previous(F.avg, "price_disp_cv", 14, need=7),
             "range_pct_1": series.lag("price_range_pct"),
@@ -91,7 +100,7 @@ def with_microstructure(panel: DataFrame, series: Series) -> DataFrame:
             "unsold_ma14": series.previous(F.avg, "unsold_pct", 14, need=7),
             "n_auctions_ma14": series.previous(F.avg, "n_auctions", 14, need=7),
             "last_lot": series.lag("avg_lot_kg"),
-            "usual_lot": usual_lot,
-        }
+            "usual_lot": series.long_mean("avg_lot_kg", 60, need=30),
+        },
+        formulas={"lot_size_rel": over_at_least("last_lot", "usual_lot")},
     )
-    return windows.withColumn("lot_size_rel", over_at_least("last_lot", "usual_lot")).drop("last_lot", "usual_lot")

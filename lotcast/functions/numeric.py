@@ -16,6 +16,15 @@ def column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def known(*names: str) -> Column:
+    """Whether none of the named columns is null.
+
+    Prefer this to ``dropna``: Spark can push its separate tests into a scan, whereas one test of many
+    computed columns takes the optimizer time that is exponential in their number.
+    """
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
 def finite(value: ColumnLike) -> Column:
     """Turn NaN and the infinities into null. Spark orders NaN above infinity."""
     value = column(value)

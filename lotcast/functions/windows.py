@@ -74,3 +74,20 @@ class Series:
     def trailing(self, aggregate: Aggregate, value: ColumnLike, rows: int, need: int | None = None) -> Column:
         """Aggregate the ``rows`` rows that end with this one. By default all of them are needed."""
         return self.between(aggregate, value, 1 - rows, 0, rows if need is None else need)
+
+    def _by_subtraction(self, aggregate: Column, rows: int) -> Column:
+        """An additive aggregate of the previous ``rows`` rows, as the difference of two running ones."""
+        newer, older = (aggregate.over(self.order.rowsBetween(Window.unboundedPreceding, -end)) for end in (1, rows + 1))
+        return newer - F.zeroifnull(older)
+
+    def long_sum(self, value: ColumnLike, rows: int, need: int) -> Column:
+        """The :meth:`previous` sum at a cost that does not grow with ``rows``.
+
+        Spark adds up a sliding frame anew for every row. Running totals avoid that, at the price of
+        about three of a double's sixteen digits.
+        """
+        return F.when(self._by_subtraction(F.count(value), rows) >= need, self._by_subtraction(F.sum(value), rows))
+
+    def long_mean(self, value: ColumnLike, rows: int, need: int) -> Column:
+        """The :meth:`previous` mean, by way of :meth:`long_sum`."""
+        return F.try_divide(self.long_sum(value, rows, need), self._by_subtraction(F.count(value), rows))

@@ -45,11 +45,10 @@ class History:
     def fitted_folds(self, spec: ModelSpec) -> Iterator[tuple[np.ndarray, Parameters]]:
         """Each fold's test rows, and the model of its training rows. A classifier needs both classes there."""
         fold, train_rows, y = self["fold"], self["train_rows"], self["y"]
-        for number in np.unique(fold[~np.isnan(fold)]):
-            test = np.flatnonzero(fold == number)
-            train = slice(int(train_rows[test[0]]))
-            if spec.target != "bear" or np.ptp(y[train]) > 0:
-                yield test, spec.learner.fit(self.x[train], y[train])
+        tests = [np.flatnonzero(fold == number) for number in np.unique(fold[~np.isnan(fold)])]
+        by_size = {int(train_rows[test[0]]): test for test in tests}
+        sizes = [size for size in by_size if spec.target != "bear" or np.ptp(y[:size]) > 0]
+        return zip((by_size[size] for size in sizes), spec.learner.fit_leading(self.x, y, sizes))
 
 
 def _output(samples: DataFrame, kept: Sequence[str], added: str):

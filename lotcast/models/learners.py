@@ -7,17 +7,20 @@ rows of a table; nothing is pickled, so saved models outlive upgrades of any lib
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from lotcast.models.trees import TreeGrower, Trees
+from lotcast.models.trees import Binned, TreeGrower, Trees
 
 Parameters = dict[str, np.ndarray]
 
 # A feature whose deviation is below this is a constant, and is not scaled.
 LEAST_DEVIATION = 1e-9
 SEED = 42
+# Trees are grown together until their matrices have about this many rows; more would not fit in the CPU's cache.
+BATCH_ROWS = 8000
 
 
 class Learner(ABC):
@@ -30,6 +33,10 @@ class Learner(ABC):
     def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
         """Learn the parameters."""
 
+    def fit_leading(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> Iterator[Parameters]:
+        """One model for each of ``sizes``, as if fitted to only that many leading rows."""
+        return (self.fit(x[:size], y[:size]) for size in sizes)
+
     @abstractmethod
     def predict(self, learned: Parameters, x: np.ndarray) -> np.ndarray:
         """The prediction for each row."""
@@ -125,6 +132,12 @@ class BayesianRidge(_Linear):
         return np.sqrt(learned["noise_variance"] + (uncertainty**2).sum(axis=1))
 
 
+def _batches(sizes: Sequence[int]) -> list[np.ndarray]:
+    """The places in ``sizes``, in runs that add up to about :data:`BATCH_ROWS`."""
+    run = (np.cumsum(sizes) - sizes) // BATCH_ROWS
+    return [np.flatnonzero(run == number) for number in np.unique(run)]
+
+
 class _TreeEnsemble(Learner):
     """Trees see single-precision features, so that the last bit of a distributed sum cannot move a split."""
 
@@ -158,16 +171,24 @@ class BoostedTrees(_TreeEnsemble):
         return 1.0
 
     def fit(self, x, y):
-        grower, random = TreeGrower(x.astype(np.float32), self.depth, self.min_leaf), np.random.default_rng(self.seed)
-        draws = (np.arange(len(y)) < max(1, int(self.subsample * len(y)))).astype(float)
-        base, grown = self._base(y), []
-        score = np.full(len(y), base)
-        for _ in range(self.trees):
-            predicted = self._output(score)
-            tree, step = grower.grow(y - predicted, random.permutation(draws), self._curvature(predicted) / self.rate)
-            score = score + step
-            grown.append(tree)
-        return {"base": np.array([base]), "gain": grower.gain, **Trees.joined(grown)._asdict()}
+        return next(self.fit_leading(x, y, [len(y)]))
+
+    def fit_leading(self, x, y, sizes):
+        x, sizes = x.astype(np.float32), np.asarray(sizes, int)
+        is_drawn = (np.random.default_rng(self.seed).random((len(y), self.trees)) < self.subsample).T
+        for batch in _batches(sizes):
+            grower = TreeGrower([Binned.of(x[:size]) for size in sizes[batch]], self.depth, self.min_leaf)
+            rows = np.concatenate([np.arange(size) for size in sizes[batch]])
+            base = np.array([self._base(y[:size]) for size in sizes[batch]])
+            target, score, grown = y[rows], base.repeat(sizes[batch]), []
+            for draws in is_drawn.take(rows, axis=1):
+                predicted = self._output(score)
+                trees, step = grower.grow(target - predicted, draws, self._curvature(predicted) / self.rate)
+                score = score + step
+                grown.append(trees)
+            nodes = Trees.joined(grown)
+            for place, roots in enumerate(nodes.root.reshape(self.trees, -1).T):
+                yield {**nodes._asdict(), "root": roots, "base": base[[place]], "gain": grower.gain[place]}
 
 
 @dataclass(frozen=True)
@@ -196,10 +217,13 @@ class Forest(_TreeEnsemble):
     name = "forest"
 
     def fit(self, x, y):
-        grower, random = TreeGrower(x.astype(np.float32), self.depth, self.min_leaf), np.random.default_rng(self.seed)
-        bootstraps = (np.bincount(random.integers(len(y), size=len(y)), minlength=len(y)) for _ in range(self.trees))
-        grown = [grower.grow(y - y.mean(), draws, curvature=float(self.trees))[0] for draws in bootstraps]
-        return {"base": y.mean(keepdims=True), "gain": grower.gain, **Trees.joined(grown)._asdict()}
+        (cells, edges), centred, grown = Binned.of(x.astype(np.float32)), y - y.mean(), []
+        draws = np.random.default_rng(self.seed).multinomial(len(y), np.full(len(y), 1 / len(y)), self.trees)
+        for batch in _batches(np.count_nonzero(draws, axis=1)):
+            tree, rows = draws[batch].nonzero()
+            grower = TreeGrower([Binned(cells[drawn > 0], edges) for drawn in draws[batch]], self.depth, self.min_leaf)
+            grown.append(grower.grow(centred[rows], draws[batch[tree], rows], curvature=self.trees)[0])
+        return {**Trees.joined(grown)._asdict(), "base": y.mean(keepdims=True)}
 
 
 @dataclass(frozen=True)

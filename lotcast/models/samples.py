@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotcast.data import MarketData
 from lotcast.features.latest import latest_inputs
 from lotcast.features.presets import build_features, feeds_needed
-from lotcast.functions.numeric import ColumnLike, column
+from lotcast.functions.numeric import ColumnLike, column, known
 from lotcast.functions.scores import Z_80, price_from_return
 from lotcast.models.specs import SPEC_KEY, ModelSpec
 from lotcast.operators.panels import MONTH, at_grain
@@ -76,7 +76,7 @@ def _one_per_spec(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     packed = {}
     for number, names in enumerate(feature_sets):
         packed[f"_x_{number}"] = F.expr(f"CAST(array({', '.join(names)}) AS array<double>)")
-        packed[f"_complete_{number}"] = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+        packed[f"_complete_{number}"] = known(*names)
     present = set(rows.columns)
 
     def sample(spec: ModelSpec) -> str:

@@ -1,4 +1,4 @@
-"""A small regression tree on binned features, for the few thousand rows of one market's history.
+"""Small regression trees on binned features, for the few thousand rows of one market's history.
 
 MLlib grows one model over a whole table. A backtest needs one per market, horizon and fold, so Spark
 hands each task its rows and this module does the arithmetic. It uses the usual histogram method:
@@ -12,11 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-BINS = 32
+BIN_BITS = 5
+BINS = 1 << BIN_BITS
 
 
 class Trees(NamedTuple):
-    """The nodes of one or more trees.
+    """The nodes of several trees.
 
     A row moves from a node to ``child``, or to the node after that if its ``feature`` exceeds the
     ``threshold``. A leaf is its own child. The prediction is the sum of the leaves' ``value``.
@@ -30,23 +31,22 @@ class Trees(NamedTuple):
 
     @classmethod
     def joined(cls, parts: Sequence[Trees]) -> Trees:
-        """One ensemble from single trees."""
-        sizes = [len(part.child) for part in parts]
-        root = np.cumsum([0, *sizes[:-1]])
-        _, feature, threshold, child, value = map(np.concatenate, zip(*parts))
-        return cls(root, feature, threshold, child + np.repeat(root, sizes), value)
+        """All the trees of ``parts``, in order."""
+        starts = np.cumsum([0, *(len(part.child) for part in parts)])
+        moved = [part._replace(root=part.root + start, child=part.child + start) for part, start in zip(parts, starts)]
+        return cls(*map(np.concatenate, zip(*moved)))
 
     @classmethod
     def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> Trees:
-        """Restore trees whose fields were stored as arrays of doubles."""
-        root, feature, child = (arrays[name].astype(np.intp) for name in ("root", "feature", "child"))
+        """Restore trees whose fields may have been stored as arrays of doubles."""
+        root, feature, child = (np.asarray(arrays[name], np.intp) for name in ("root", "feature", "child"))
         return cls(root, feature, arrays["threshold"], child, arrays["value"])
 
     def _descend(self, node: np.ndarray, value_of) -> list[np.ndarray]:
         """The nodes passed on the way from ``node`` to the leaves. ``value_of`` looks up features."""
         path = [node]
-        while (self.child[node] != node).any():
-            node = self.child[node] + (value_of(self.feature[node]) > self.threshold[node])
+        while ((child := self.child[node]) != node).any():
+            node = child + (value_of(self.feature[node]) > self.threshold[node])
             path.append(node)
         return path
 
@@ -76,74 +76,85 @@ class Trees(NamedTuple):
         return effects
 
 
+class Binned(NamedTuple):
+    """A matrix whose values are replaced by ``cells``, one per feature and bin, and each cell's upper edge."""
+
+    cells: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray) -> Binned:
+        """Cut each column at its own quantiles."""
+        edges = np.sort(x, axis=0)[(np.arange(1, BINS + 1) * len(x) - 1) // BINS].T
+        cells = [j * BINS + np.searchsorted(edges[j], x[:, j]) for j in range(x.shape[1])]
+        return cls(np.stack(cells, axis=1).astype(np.min_scalar_type(edges.size)), edges.ravel())
+
+
 class TreeGrower:
-    """Grows least-squares trees on one training matrix, which it bins once.
+    """Grows one least-squares tree on each of several matrices at once, which spares numpy calls.
 
     Histograms are complex: the real part sums the targets and the imaginary part counts the rows,
-    so one pass gives both.
+    so one pass gives both. ``gain`` adds up, per matrix and feature, the error that splits removed.
     """
 
-    def __init__(self, x: np.ndarray, depth: int, min_leaf: int):
+    def __init__(self, matrices: Sequence[Binned], depth: int, min_leaf: int):
         self.depth, self.min_leaf = depth, min_leaf
-        self.rows, self.width = x.shape
-        edges = np.sort(x, axis=0)[(np.arange(1, BINS + 1) * self.rows - 1) // BINS].T
-        self.thresholds = edges.ravel()
-        self.cells = np.stack([j * BINS + np.searchsorted(edges[j], x[:, j]) for j in range(self.width)], axis=1)
-        self.row_start = np.arange(self.rows) * self.width
-        self.gain = np.zeros(self.width)
+        self.cells = np.concatenate([matrix.cells for matrix in matrices])
+        self.edges = np.stack([matrix.edges for matrix in matrices])
+        self.root_of = np.repeat(np.arange(len(matrices)), [len(matrix.cells) for matrix in matrices])
+        self.row_start = np.arange(0, self.cells.size, self.cells.shape[1])
+        self.gain = np.zeros((len(matrices), self.cells.shape[1]))
 
     def _left_sums(self, packed: np.ndarray, rows: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
         """For each slot and cell, the sum over the slot's rows that a split there would send left."""
-        cells = self.cells.take(rows, axis=0)
-        if slots > 1:
-            cells += (slot * len(self.thresholds))[:, None]
-        sums = np.zeros(slots * len(self.thresholds), np.complex64)
-        np.add.at(sums, cells.ravel(), packed[rows].repeat(self.width))
-        return sums.reshape(-1, BINS).cumsum(axis=1).reshape(slots, -1)
+        sums = np.zeros((slots, self.edges.shape[1]), np.complex64)
+        cells = (slot * sums.shape[1]).repeat(self.cells.shape[1])
+        cells += self.cells.take(rows, axis=0).ravel()
+        np.add.at(sums.ravel(), cells, packed.take(rows).repeat(self.cells.shape[1]))
+        return sums.reshape(-1, BINS).cumsum(axis=1).reshape(sums.shape)
 
     def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes that a split improves, and for each the cell that lowers the squared error most."""
-        whole = sums[:, -1:]
-        left = sums.imag.copy()
+        """For each node, the cell at which a split removes the most squared error, and how much."""
+        whole, left = sums[:, -1:], sums.imag.copy()
         balance = left * (whole.imag - left)
-        gain = sums.real - left * (whole.real / whole.imag)
+        gain = sums.real - left * (whole.real / np.maximum(whole.imag, 1))
         gain *= gain
         gain *= balance >= self.min_leaf * np.maximum(whole.imag - self.min_leaf, self.min_leaf)
         gain /= np.maximum(balance, 1, out=balance)
         best = gain.argmax(axis=1)
-        reduction = gain[np.arange(len(best)), best] * whole.imag[:, 0]
-        np.add.at(self.gain, best // BINS, reduction)
-        improved = (reduction > 0).nonzero()[0]
-        return improved, best[improved]
+        return best, gain[np.arange(len(best)), best] * whole.imag[:, 0]
 
-    def grow(self, target: np.ndarray, draws: np.ndarray, curvature=1.0) -> tuple[Trees, np.ndarray]:
-        """Fit one tree to rows that count ``draws`` times each. Also gives every row's prediction.
+    def grow(self, target: np.ndarray, draws: np.ndarray, curvature: np.ndarray | float) -> tuple[Trees, np.ndarray]:
+        """Fit the trees to rows that count ``draws`` times each. Also gives every row's prediction.
 
-        A leaf's value is its rows' summed target over their summed ``curvature``: by default their mean.
+        A leaf's value is its rows' summed target over their summed ``curvature``.
         """
-        packed = ((target + 1j) * draws).astype(np.complex64)
-        capacity = min(2 ** (self.depth + 1), 2 * self.rows)
-        child, cell = np.arange(capacity), np.full(capacity, len(self.thresholds) - 1)
-        node, drawn, size = np.zeros(self.rows, np.intp), draws.nonzero()[0], 1
-        sums = self._left_sums(packed, drawn, node, 1)
+        packed, is_drawn = ((target + 1j) * draws).astype(np.complex64), draws > 0
+        size, last_cell = len(self.edges), self.edges.shape[1] - 1
+        capacity = min(size << (self.depth + 1), 2 * len(target))
+        child, cell, tree = np.arange(capacity), np.full(capacity, last_cell), np.arange(capacity)
+        node, frontier, rows = self.root_of, np.arange(size), is_drawn.nonzero()[0]
+        sums = self._left_sums(packed, rows, node.take(rows), size)
         for level in range(1, self.depth + 1):
-            parents, best = self._best_splits(sums)
-            if not len(parents):
+            best, gain = self._best_splits(sums)
+            np.add.at(self.gain, (tree[frontier], best >> BIN_BITS), gain)
+            splits = gain.nonzero()[0]
+            parent, best, left = frontier[splits], best[splits], size + 2 * np.arange(len(splits))
+            child[parent], cell[parent], tree[left], tree[left + 1] = left, best, tree[parent], tree[parent]
+            limit, size = cell.take(node), size + 2 * len(splits)
+            node = child.take(node) + (self.cells.take(self.row_start + (limit >> BIN_BITS)) > limit)
+            if level == self.depth or not len(splits):
                 break
-            split, left = parents + (size - len(sums)), np.arange(size, size + 2 * len(parents), 2)
-            child[split], cell[split] = left, best
-            limit = cell[node]
-            node = child[node] + (self.cells.take(self.row_start + limit // BINS) > limit)
-            first, size = size, size + 2 * len(parents)
-            if level < self.depth:
-                smaller = left + (2 * sums.imag[parents, best] > sums.imag[parents, -1])
-                is_smaller = np.zeros(size, bool)
-                is_smaller[smaller] = True
-                rows = drawn[is_smaller[node[drawn]]]
-                counted, both = self._left_sums(packed, rows, (node[rows] - first) >> 1, len(parents)), sums[parents]
-                sums = np.empty((2 * len(parents), len(self.thresholds)), np.complex64)
-                sums[smaller - first], sums[(smaller - first) ^ 1] = counted, both - counted
+            right_is_smaller = 2 * sums.imag[splits, best] > sums.imag[splits, -1]
+            smaller, larger, slot = left + right_is_smaller, left + ~right_is_smaller, np.full(size, -1)
+            slot[smaller] = np.arange(len(splits))
+            slot = slot.take(node)
+            rows = ((slot >= 0) & is_drawn).nonzero()[0]
+            counted = self._left_sums(packed, rows, slot.take(rows), len(splits))
+            sums = np.concatenate([counted, sums[splits] - counted])
+            can_split = sums.imag[:, -1] >= 2 * self.min_leaf
+            frontier, sums = np.concatenate([smaller, larger])[can_split], sums[can_split]
         value = np.bincount(node, target * draws, size) / np.maximum(np.bincount(node, curvature * draws, size), 1e-12)
         child, cell = child[:size], cell[:size]
-        threshold = np.where(child == np.arange(size), np.inf, self.thresholds[cell])
-        return Trees(np.zeros(1, np.intp), cell // BINS, threshold, child, value), value[node]
+        threshold = np.where(cell == last_cell, np.inf, self.edges[tree[:size], cell])
+        return Trees(np.arange(len(self.edges)), cell >> BIN_BITS, threshold, child, value), value.take(node)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotcast.functions.aggregates import last_known
 from lotcast.functions.labels import regime_label
-from lotcast.functions.numeric import NOISE, growth
+from lotcast.functions.numeric import NOISE, growth, known
 from lotcast.functions.scores import accuracy_score, relative_error
 from lotcast.operators.joins import asof_join
 from lotcast.operators.versions import finite_only, one_per_key
@@ -33,7 +33,7 @@ def forecast_ledger(runs: DataFrame, keep: str = "last") -> DataFrame:
     """One forecast per market, date and horizon: the ``last`` that any run gave, or the ``first``."""
     entries = runs.select(*RUN_KEY, "model_version", "run_id", F.posexplode("predictions").alias("place", "entry"))
     priced = finite_only(entries.select("*", "entry.*").drop("entry"), FORECAST_PRICES).where(
-        "market_id IS NOT NULL AND horizon_days IS NOT NULL AND predicted_price IS NOT NULL"
+        known("market_id", "horizon_days", "predicted_price")
     )
     target_date = F.date_add("forecast_date", "horizon_days").alias("target_date")
     kept = one_per_key(priced, FORECAST_KEY, ["run_id", "place"], keep)
@@ -43,7 +43,7 @@ def forecast_ledger(runs: DataFrame, keep: str = "last") -> DataFrame:
 def regime_ledger(runs: DataFrame) -> DataFrame:
     """The last bear probability given for each market and date, with its label."""
     calls = finite_only(runs.select(*RUN_KEY, "bear_probability", "model_version", "run_id"), ["bear_probability"])
-    kept = one_per_key(calls.dropna(subset="bear_probability"), RUN_KEY, ["run_id"])
+    kept = one_per_key(calls.where(known("bear_probability")), RUN_KEY, ["run_id"])
     label = regime_label("bear_probability").alias("regime_label")
     return kept.select(*RUN_KEY, "bear_probability", label, "model_version", "run_id")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotcast.functions.aggregates import steady_mean, total
-from lotcast.functions.numeric import clip, or_zero, over_positive
+from lotcast.functions.numeric import clip, known, or_zero, over_positive
 from lotcast.operators.versions import finite_only, one_per_key
 from lotcast.sources.schemas import AUCTION_NUMBERS
 
@@ -26,7 +26,7 @@ OVERSOLD_CAP = 1.5
 def current_reports(reports: DataFrame) -> DataFrame:
     """The latest version of each house's report for a market and day, among those with a date and a price."""
     usable = finite_only(reports.select("report_id", *REPORT_KEY, *AUCTION_NUMBERS), AUCTION_NUMBERS).where(
-        "market_id IS NOT NULL AND auction_date IS NOT NULL AND avg_price IS NOT NULL"
+        known("market_id", "auction_date", "avg_price")
     )
     return one_per_key(usable, REPORT_KEY, ["report_id"])
 

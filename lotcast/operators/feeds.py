@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotcast.functions import dates
-from lotcast.functions.numeric import finite
+from lotcast.functions.numeric import finite, known
 from lotcast.functions.windows import Series
 from lotcast.operators.bars import REPORT_KEY, current_reports
 from lotcast.operators.fills import forward_fill
@@ -32,8 +32,7 @@ QUOTES_START = date(2014, 11, 1)
 
 
 def _latest_lines(lines: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    known = " AND ".join(f"{name} IS NOT NULL" for name in key)
-    return one_per_key(lines.where(known), key, ["line_id"]).drop("line_id")
+    return one_per_key(lines.where(known(*key)), key, ["line_id"]).drop("line_id")
 
 
 def typed_reports(reports: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def weather(history: DataFrame) -> DataFrame:
 def merged_weather(history: DataFrame, files: DataFrame) -> DataFrame:
     """:func:`weather` overlaid with the landed responses, each row with its origin."""
     sources = [
-        with_origin(finite_only(history, WEATHER_MEASURES).dropna(subset="obs_date"), 0, "line_id"),
+        with_origin(finite_only(history, WEATHER_MEASURES).where(known("obs_date")), 0, "line_id"),
         with_origin(landed.weather_response_days(files), 1, "file_id", "place"),
     ]
     return merge_sources(sources, WEATHER_KEY)
@@ -68,36 +67,36 @@ def merged_weather(history: DataFrame, files: DataFrame) -> DataFrame:
 
 def _usable_quotes(history: DataFrame) -> DataFrame:
     quotes = history.select("line_id", *CLOSE_KEY, finite("close_px").alias("close_px"))
-    return quotes.where(F.col("symbol").isin(*SYMBOLS)).dropna(subset=["quote_date", "close_px"])
-
-
-def closes(history: DataFrame) -> DataFrame:
-    """The latest close of each followed symbol and date."""
-    return _latest_lines(_usable_quotes(history), CLOSE_KEY)
+    return quotes.where(F.col("symbol").isin(*SYMBOLS)).where(known("quote_date", "close_px"))
 
 
 def merged_closes(history: DataFrame, files: DataFrame) -> DataFrame:
-    """:func:`closes` overlaid with the landed quote files, each row with its origin."""
+    """The latest close of each followed symbol and date, with its origin. Landed quote files beat the history."""
     fetched = landed.quote_file_closes(files).where(F.col("symbol").isin(*SYMBOLS))
     sources = [with_origin(_usable_quotes(history), 0, "line_id"), with_origin(fetched, 1, "file_id")]
     return merge_sources(sources, CLOSE_KEY)
 
 
-def align_closes(symbol_closes: DataFrame) -> DataFrame:
-    """One row per quoted date, with a column for each symbol's latest close.
+def align_closes(closes: DataFrame, version: str) -> DataFrame:
+    """One row per quoted date, with a column for each symbol's latest close. The highest ``version`` of a close counts.
 
     The rows are pivoted first, so the one window sorts a calendar and nothing that grows.
     """
-    by_date = symbol_closes.groupBy("quote_date").agg(
-        *(F.max(F.when(F.col("symbol") == symbol, F.col("close_px"))).alias(symbol) for symbol in SYMBOLS)
+    by_date = closes.groupBy("quote_date").agg(
+        *(F.max_by("close_px", F.when(F.col("symbol") == symbol, F.col(version))).alias(symbol) for symbol in SYMBOLS)
     )
     return forward_fill(by_date, SYMBOLS, Series("quote_date", keys=()))
 
 
+def finance(history: DataFrame) -> DataFrame:
+    """:func:`align_closes` for the quote history alone."""
+    return align_closes(_usable_quotes(history), "line_id")
+
+
 def _dated_readings(lines: DataFrame) -> DataFrame:
     dated = {"climate_date": dates.season_date("yr", "season"), "year_season": F.concat_ws("_", "yr", "season")}
     readings = finite_only(lines, ["total", "anomaly"]).withColumns(dated)
-    return readings.drop("yr", "season").dropna(subset="climate_date")
+    return readings.drop("yr", "season").where(known("climate_date"))
 
 
 def climate(history: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def merged_climate(history: DataFrame, files: DataFrame) -> DataFrame:
     lines = landed.climate_text_lines(files)
     failed_fetch = F.when(F.col("place").isNull(), F.col("file_id"))
     reload_turn = lines.select(F.when(F.count("*") == 0, F.lit(0)).otherwise(F.max(failed_fetch))).scalar()
-    reloaded = history.withColumn("file_id", reload_turn).dropna(subset="file_id")
+    reloaded = history.withColumn("file_id", reload_turn).where(known("file_id"))
     sources = [with_origin(lines, 0, "file_id", "place"), with_origin(reloaded, 0, "file_id", "line_id")]
     return merge_sources([_dated_readings(rows) for rows in sources], ("climate_date", "year_season")).drop(*ORIGIN)
 
@@ -166,7 +165,7 @@ def pending_fetch_ranges(markets: DataFrame, weather_days: DataFrame, quotes: Da
     regions = (
         weather_days.select(*WEATHER_KEY)
         .unionByName(named_regions, allowMissingColumns=True)
-        .dropna(subset="region_id")
+        .where(known("region_id"))
         .groupBy("region_id")
         .agg(F.coalesce(F.date_add(F.max("obs_date"), 1), F.lit(WEATHER_START)).alias("start_date"))
         .select(F.lit("weather").alias("feed"), "region_id", "start_date", F.date_sub(today, 1).alias("end_date"))

@@ -33,3 +33,9 @@ def on_latest_date(frame: DataFrame, time: str, keys: Sequence[str] = MARKET) ->
     """All the rows that each series has on its latest date."""
     recency = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(time)))
     return frame.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+
+
+def last_days(frame: DataFrame, days: int, time: str, keys: Sequence[str] = MARKET) -> DataFrame:
+    """The rows at most ``days`` calendar days before the latest date of their series."""
+    age = F.datediff(F.max(time).over(Window.partitionBy(*keys)), time)
+    return frame.withColumn("_age", age).where(F.col("_age") <= days).drop("_age")

@@ -4,3 +4,35 @@ They are grouped by subject. Beside a query whose result can be stated in SQL li
 the same name; see :mod:`lotcast.plans.statements`. Those that keep tables or write files take a
 further folder, and use a new scratch folder if it is left out.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+SUBJECTS = (
+    "ingest",
+    "panels",
+    "features",
+    "forecasting",
+    "monitoring",
+    "publishing",
+    "prices",
+    "regimes",
+    "supply",
+    "houses",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of every subject, by name."""
+    modules = [import_module(f"{__name__}.{subject}.queries") for subject in SUBJECTS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotcast.analytics import seasons
 from lotcast.data import MarketData, StudyData
 from lotcast.features import cycle, outside, presets, seasonal, studies, technical
+from lotcast.features.family import add_families
 from lotcast.features.latest import latest_feature_values
 from lotcast.functions.dates import calendar_parts
 from lotcast.functions.windows import Series
@@ -52,7 +53,7 @@ def supply_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week's and month's five features of the rival's exports and the chief buyer's imports."""
     closes = panels.closing_panel(MarketData(spark, data_dir).panel("trade"), WEEK, MONTH)
     series = Series("period_end", ("market_id", "grain"))
-    return outside.with_supply(closes, series).select(*series.keys, series.time, *outside.SUPPLY)
+    return add_families(closes, outside.supply(series)).select(*series.keys, series.time, *outside.SUPPLY)
 
 
 def cycle_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def hindsight_cycle_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's price troughs as hindsight dates them, and every month's age in its cycle."""
     months = panels.closing_panel(MarketData(spark, data_dir).bars, MONTH).select("market_id", "period_end", "avg_price")
-    return cycle.with_hindsight_cycle_age(months, Series("period_end")).drop("avg_price")
+    return add_families(months, cycle.hindsight_cycle_age(Series("period_end"))).drop("avg_price")
 
 
 def rain_climatology_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:

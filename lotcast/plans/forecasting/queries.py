@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from lotcast.data import STUDY_FEEDS, MarketData, StudyData
 from lotcast.functions.aggregates import share
 from lotcast.functions.labels import regime_label
-from lotcast.models import selection, specs
+from lotcast.models import selection, serving, specs
 from lotcast.models.fitting import backtest
-from lotcast.models.samples import as_price, blend, feature_tables, training_samples, with_prices
-from lotcast.models.serving import refit_and_forecast
+from lotcast.models.samples import as_price, blend, feature_tables, staged_feature_tables, training_samples, with_prices
 from lotcast.operators.folds import fold_table
 from lotcast.operators.panels import DAY, MONTH, WEEK, mean_panel
 from lotcast.operators.scaling import impute_median
@@ -106,7 +105,22 @@ def bayesian_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's price in 90 days with an 80% band, from its whole history."""
     model = specs.QUARTER_MODEL
     months = impute_median(feature_tables(MarketData(spark, data_dir), [model])[MONTH], model.features)
-    return refit_and_forecast({MONTH: staged(months, "features")}, [model]).select("market_id", "anchor", *FORECAST_PRICES)
+    forecasts = serving.refit_and_forecast({MONTH: staged(months, "features")}, [model])
+    return forecasts.select("market_id", "anchor", *FORECAST_PRICES)
+
+
+def bear_probability_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's bear probability by the classifier fitted to all labelled months. The last six have no label yet."""
+    tables = staged_feature_tables(MarketData(spark, data_dir), [specs.REGIME_MODEL])
+    months = serving.fitted_history(tables, specs.REGIME_MODEL)
+    calls = months.selectExpr("market_id", "row_date AS period_end", "int(y) AS bear", "bear_probability")
+    return calls.withColumn("regime_label", regime_label("bear_probability"))
+
+
+def regime_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features that matter most to each market's regime classifier, and where they stand now."""
+    tables = staged_feature_tables(MarketData(spark, data_dir), [specs.REGIME_MODEL])
+    return serving.key_indicators(tables, specs.REGIME_MODEL)
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

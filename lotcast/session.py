@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# The library gives the same results without these. They keep logs in UTC and spare the time
-# that PySpark otherwise spends on recording the call site of every column expression.
+# The library gives the same results without these; they only save time on its wide plans.
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+    # A feature plan generates more classes than the default 100, and each task would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # PySpark otherwise records the call site of every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
