@@ -28,10 +28,9 @@ def annual_flows(trade: DataFrame) -> DataFrame:
 def top_partners(exports: DataFrame, count: int = TOP_PARTNERS) -> DataFrame:
     """The years of each market's largest destinations by value, with their share among all destinations."""
     bilateral = exports.where(F.col("partner") != WORLD)
+    totals = {"total_value_usd": F.sum("value_usd"), "total_kg": F.sum("net_wgt_kg"), "n_years": F.count("*")}
     partners = bilateral.groupBy("market_id", "partner").agg(
-        F.sum("value_usd").alias("total_value_usd"),
-        F.sum("net_wgt_kg").alias("total_kg"),
-        F.count("*").alias("n_years"),
+        *(value.alias(name) for name, value in totals.items()),
         F.collect_list(F.struct("yr", "value_usd")).alias("years"),
     )
     year_totals = bilateral.groupBy(*MARKET_YEAR).agg(F.sum("value_usd").alias("year_value"))
@@ -40,7 +39,7 @@ def top_partners(exports: DataFrame, count: int = TOP_PARTNERS) -> DataFrame:
         top_rows(partners, count, "partner_rank", F.desc("total_value_usd"), "partner")
         .select("*", F.inline("years"))
         .join(year_totals, MARKET_YEAR)
-        .select("market_id", "partner", "yr", "partner_rank", "total_value_usd", "total_kg", "n_years", "value_usd", share)
+        .select("market_id", "partner", "yr", "partner_rank", *totals, "value_usd", share)
     )
 
 
@@ -67,7 +66,8 @@ def producer_shares(farms: DataFrame) -> DataFrame:
     harvest, history = F.when(output.isNotNull(), F.struct("yr", output)), Window.partitionBy("market_id", "producer")
     spanned = rows.withColumns({"first": F.min(harvest).over(history), "last": F.max(harvest).over(history)})
     years = F.col("last.yr") - F.col("first.yr")
-    factor = F.when((years > 0) & (F.col("last.production_mt") > 0), over_positive("last.production_mt", "first.production_mt"))
+    first, last = F.col("first.production_mt"), F.col("last.production_mt")
+    factor = F.when((years > 0) & (last > 0), over_positive(last, first))
     return spanned.select(
         *MARKET_YEAR,
         "producer",

@@ -127,7 +127,9 @@ def stress_projection(
     def one_more_month(prices: Column, monthly_return: Column) -> Column:
         return F.array_append(prices, F.greatest(F.element_at(prices, -1) * (1 + monthly_return), F.lit(floor)))
 
-    scenarios = [F.struct(F.lit(name).alias("scenario"), F.lit(list(path)).alias("returns")) for name, path in paths.items()]
+    scenarios = [
+        F.struct(F.lit(name).alias("scenario"), F.lit(list(path)).alias("returns")) for name, path in paths.items()
+    ]
     projected = (
         months.groupBy("market_id")
         .agg(F.max_by("avg_price", "period_end").alias("base_price"))

@@ -67,7 +67,8 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     for mode, summary in DAILY_MODES.items():
-        command(mode, summary, _daily).add_argument("--strict", action="store_true", help="fail on any implausible forecast")
+        daily = command(mode, summary, _daily)
+        daily.add_argument("--strict", action="store_true", help="fail on any implausible forecast")
     command("export", "publish again from the warehouse, without collecting or training", _export)
     stream = command("stream", "load files into the warehouse as they land", _stream)
     stream.add_argument("name", choices=["bars", "validations", "tickers"])

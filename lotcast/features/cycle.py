@@ -40,7 +40,9 @@ def hindsight_cycle_age(series: Series, smooth: int = SMOOTH_ROWS, reach: int =
     )
 
 
-def cycle(series: Series, costs: CostModel = FARM_COSTS, smooth: int = SMOOTH_ROWS, reach: int = TROUGH_REACH) -> Family:
+def cycle(
+    series: Series, costs: CostModel = FARM_COSTS, smooth: int = SMOOTH_ROWS, reach: int = TROUGH_REACH
+) -> Family:
     """The :data:`CYCLE` features. A trough counts only once the ``reach`` rows that confirm it have passed."""
     return Family(
         inputs={"smooth_price": series.trailing(F.avg, "avg_price", smooth)},

@@ -77,8 +77,9 @@ class Series:
 
     def _by_subtraction(self, aggregate: Column, rows: int) -> Column:
         """An additive aggregate of the previous ``rows`` rows, as the difference of two running ones."""
-        newer, older = (aggregate.over(self.order.rowsBetween(Window.unboundedPreceding, -end)) for end in (1, rows + 1))
-        return newer - F.zeroifnull(older)
+        all_earlier = self.order.rowsBetween(Window.unboundedPreceding, -1)
+        too_old = self.order.rowsBetween(Window.unboundedPreceding, -rows - 1)
+        return aggregate.over(all_earlier) - F.zeroifnull(aggregate.over(too_old))
 
     def long_sum(self, value: ColumnLike, rows: int, need: int) -> Column:
         """The :meth:`previous` sum at a cost that does not grow with ``rows``.

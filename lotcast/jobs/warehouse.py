@@ -29,7 +29,10 @@ CLIMATE = "climate_date date, year_season string, total double, anomaly double"
 TRADE = f"market_id bigint, flow_kind string, month_end date, {typed(schemas.TRADE_MEASURES)}, best_kg double"
 SEARCH = f"market_id bigint, month_end date, {typed(schemas.SEARCH_INDICES, 'int')}"
 FESTIVALS = f"cal_date date, {typed(schemas.FESTIVAL_FLAGS, 'int')}"
-FORECASTS = f"market_id bigint, forecast_date date, horizon_days int, target_date date, {typed(schemas.FORECAST_PRICES)}, {_RUN}"
+FORECASTS = (
+    "market_id bigint, forecast_date date, horizon_days int, target_date date, "
+    f"{typed(schemas.FORECAST_PRICES)}, {_RUN}"
+)
 REGIME_CALLS = f"market_id bigint, forecast_date date, bear_probability double, regime_label string, {_RUN}"
 VALIDATIONS = (
     "market_id bigint, target_date date, horizon_days int, forecast_date date, "

@@ -27,8 +27,9 @@ cloudpickle.register_pickle_by_value(lotcast)
 
 PREDICTION_COLUMNS = "prediction double, spread double"
 
-# What a task gives back, piece by piece: the places of some samples, and an array for each new column.
-Task = Callable[[ModelSpec, "History"], Iterable[tuple[Sequence[int], Sequence]]]
+# A task gives its result piece by piece: the places of some samples, and their values in each new column.
+Piece = tuple[Sequence[int], Sequence[Sequence]]
+Task = Callable[[ModelSpec, "History"], Iterable[Piece]]
 
 
 class History:
@@ -51,31 +52,37 @@ class History:
         return zip((by_size[size] for size in sizes), spec.learner.fit_leading(self.x, y, sizes))
 
 
-def _output(samples: DataFrame, kept: Sequence[str], added: str):
-    """The schema of a task's result, and the function that assembles its pieces."""
-    schema = StructType([samples.schema[name] for name in kept] + StructType.fromDDL(added).fields).toNullable()
-    arrow_schema = to_arrow_schema(schema)
+class _Result:
+    """The layout of a task's result: the ``kept`` columns of its samples, and then the ``added`` ones."""
 
-    def assemble(table: pa.Table, pieces: Iterable[tuple[Sequence[int], Sequence]]) -> pa.Table:
-        parts = [
-            pa.table([*table.select(kept).take(rows).columns, *(pa.array(new, from_pandas=True) for new in columns)], schema=arrow_schema)
-            for rows, columns in pieces
-        ]
-        return pa.concat_tables(parts).combine_chunks() if parts else arrow_schema.empty_table()
+    def __init__(self, samples: DataFrame, kept: Sequence[str], added: str):
+        self.kept = list(kept)
+        self.schema = StructType([*(samples.schema[name] for name in kept), *StructType.fromDDL(added)]).toNullable()
 
-    return schema, assemble
+    def assemble(self, samples: pa.Table, pieces: Iterable[Piece]) -> pa.Table:
+        """One table from a task's pieces. NaN becomes null."""
+        schema = to_arrow_schema(self.schema)
+        tables = [schema.empty_table()]
+        for rows, columns in pieces:
+            added = [pa.array(values, from_pandas=True) for values in columns]
+            tables.append(pa.table([*samples.select(self.kept).take(rows).columns, *added], schema=schema))
+        return pa.concat_tables(tables).combine_chunks()
+
+
+def _spec_of(key: tuple[pa.Scalar, ...], specs: Sequence[ModelSpec]) -> ModelSpec:
+    _, *spec_key = (part.as_py() for part in key)
+    return next(spec for spec in specs if spec.key == tuple(spec_key))
 
 
 def per_model(samples: DataFrame, specs: Sequence[ModelSpec], task: Task, kept: Sequence[str], added: str) -> DataFrame:
     """Run ``task`` on every market and model. Its rows have the ``kept`` columns of a sample and the ``added`` ones."""
-    by_key = {spec.key: spec for spec in specs}
-    schema, assemble = _output(samples, list(kept), added)
+    result = _Result(samples, kept, added)
 
     def run(key, table):
         history = History(table)
-        return assemble(history.table, task(by_key[tuple(part.as_py() for part in key[1:])], history))
+        return result.assemble(history.table, task(_spec_of(key, specs), history))
 
-    return samples.groupBy(*MODEL_KEY).applyInArrow(run, schema)
+    return samples.groupBy(*MODEL_KEY).applyInArrow(run, result.schema)
 
 
 def predict_folds(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
@@ -86,7 +93,7 @@ def predict_folds(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
             x = history.x[test]
             yield test, (spec.learner.predict(learned, x), spec.learner.spread(learned, x))
 
-    return per_model(samples, specs, task, [name for name in samples.columns if name != "x"], PREDICTION_COLUMNS)
+    return per_model(samples, specs, task, samples.drop("x").columns, PREDICTION_COLUMNS)
 
 
 def with_folds(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
@@ -112,15 +119,14 @@ def fit(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
 
 def predict(models: DataFrame, inputs: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     """Give each input the ``prediction`` and ``spread`` of its model from :func:`fit`. Those without one drop out."""
-    by_key = {spec.key: spec for spec in specs}
-    schema, assemble = _output(inputs, [name for name in inputs.columns if name != "x"], PREDICTION_COLUMNS)
+    result = _Result(inputs, inputs.drop("x").columns, PREDICTION_COLUMNS)
 
     def run(key, model, table):
         if not len(model) or not len(table):
-            return assemble(table, [])
-        learner, history = by_key[tuple(part.as_py() for part in key[1:])].learner, History(table)
+            return result.assemble(table, [])
+        learner, history = _spec_of(key, specs).learner, History(table)
         learned = {name.as_py(): values.values.to_numpy() for name, values in zip(model["parameter"], model["values"])}
         outputs = learner.predict(learned, history.x), learner.spread(learned, history.x)
-        return assemble(history.table, [(np.arange(len(table)), outputs)])
+        return result.assemble(history.table, [(np.arange(len(table)), outputs)])
 
-    return models.groupBy(*MODEL_KEY).cogroup(inputs.groupBy(*MODEL_KEY)).applyInArrow(run, schema)
+    return models.groupBy(*MODEL_KEY).cogroup(inputs.groupBy(*MODEL_KEY)).applyInArrow(run, result.schema)

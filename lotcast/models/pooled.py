@@ -6,6 +6,7 @@ Pooling suits a study with one cut-off date for every market and few rows in eac
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
@@ -35,14 +36,15 @@ def fit_classifiers(training: DataFrame, features: Sequence[str], label: str, se
     if not 0 < positives < rows:
         return {}
     balance = F.when(F.col(label) == 1, rows / (2 * positives)).otherwise(rows / (2 * (rows - positives)))
-    examples = _with_vector(training, features).select("features", F.col(label).alias("label"), balance.alias("balance"))
+    examples = _with_vector(training, features).withColumns({"label": F.col(label), "balance": balance})
+    # MLlib sets the penalty against the mean loss rather than the summed loss.
+    penalty = 1 / (INVERSE_PENALTY * rows)
     estimators = {
-        # MLlib penalises the mean loss rather than the summed loss, hence the division by the rows.
-        "logistic": LogisticRegression(weightCol="balance", regParam=1 / (INVERSE_PENALTY * rows), standardization=False),
+        "logistic": LogisticRegression(weightCol="balance", regParam=penalty, standardization=False),
         "forest": RandomForestClassifier(weightCol="balance", numTrees=200, maxDepth=4, seed=seed),
         "boosted": GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.05, seed=seed),
     }
-    fits = (lambda estimator=estimator: estimator.fit(examples) for estimator in estimators.values())
+    fits = (partial(estimator.fit, examples) for estimator in estimators.values())
     return dict(zip(estimators, run_together(training.sparkSession, *fits)))
 
 
@@ -51,9 +53,11 @@ def classify(rows: DataFrame, features: Sequence[str], models: Mapping[str, Mode
     if not models:
         return rows.limit(0).selectExpr("*", "string(NULL) AS model", "double(NULL) AS probability")
     vectors, probability = _with_vector(rows, features), vector_to_array("probability")[1].alias("probability")
-    return union_all(
-        [model.transform(vectors).select(*rows.columns, F.lit(name).alias("model"), probability) for name, model in models.items()]
-    )
+    per_model = [
+        model.transform(vectors).select(*rows.columns, F.lit(name).alias("model"), probability)
+        for name, model in models.items()
+    ]
+    return union_all(per_model)
 
 
 def feature_weights(spark: SparkSession, features: Sequence[str], models: Mapping[str, Model]) -> DataFrame:

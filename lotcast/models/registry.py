@@ -33,7 +33,13 @@ class ModelSet:
     version: str
 
 
+def _identity(spec: ModelSpec) -> tuple[int, str, str, str]:
+    """What a saved model must share with an expected one: the manifest's first four columns."""
+    return *spec.key, spec.target
+
+
 def _count_values(parameters: DataFrame) -> int:
+    """How many numbers are stored. Counting them reads every file, and so proves that it can be read."""
     return parameters.select(F.sum(F.array_size("values"))).first()[0] or 0
 
 
@@ -49,7 +55,7 @@ class ModelRegistry:
         with self.editions.new("models") as folder:
             saved = save(parameters, f"{folder}/parameters")
             size = _count_values(saved)
-            entries = [(*spec.key, spec.target, list(spec.features), repr(spec.learner), version, size) for spec in specs]
+            entries = [(*_identity(spec), list(spec.features), repr(spec.learner), version, size) for spec in specs]
             literal_frame(self.spark, entries, MANIFEST_SCHEMA).coalesce(1).write.json(f"{folder}/manifest")
         return ModelSet(tuple(specs), saved, version)
 
@@ -70,9 +76,9 @@ class ModelRegistry:
         except (PySparkException, Py4JJavaError) as error:
             log.warning("The models in %s cannot be read: %s", folder, error)
             return None
-        features = {(e.horizon_days, e.variant, e.model, e.target): e.features for e in entries if e.stored_values == size}
-        if any((*spec.key, spec.target) not in features for spec in expected):
+        features = {tuple(entry[:4]): entry.features for entry in entries if entry.stored_values == size}
+        if any(_identity(spec) not in features for spec in expected):
             log.warning("The models in %s are incomplete or were made for other targets.", folder)
             return None
-        specs = tuple(spec.using(features[(*spec.key, spec.target)]) for spec in expected)
+        specs = tuple(spec.using(features[_identity(spec)]) for spec in expected)
         return ModelSet(specs, parameters, entries[0].model_version)

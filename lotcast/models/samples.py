@@ -7,8 +7,9 @@ A sample is one market, date and model. It holds the :data:`SPEC_KEY`, ``row_dat
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotcast.data import MarketData
@@ -17,6 +18,7 @@ from lotcast.features.presets import build_features, feeds_needed
 from lotcast.functions.numeric import ColumnLike, column, known
 from lotcast.functions.scores import Z_80, price_from_return
 from lotcast.models.specs import SPEC_KEY, ModelSpec
+from lotcast.operators.folds import TOO_FEW_ROWS
 from lotcast.operators.panels import MONTH, at_grain
 from lotcast.operators.targets import outcomes, with_future_prices
 from lotcast.operators.versions import union_all
@@ -61,7 +63,8 @@ def staged_feature_tables(data: MarketData, specs: Sequence[ModelSpec]) -> Featu
     if len(_by_grain(specs)) > 1:
         panel = staged(panel, "panel")
     plans = _feature_tables(panel, specs)
-    return dict(zip(plans, run_together(data.spark, *(lambda plan=plan: staged(plan, "features") for plan in plans.values()))))
+    tables = run_together(data.spark, *(partial(staged, plan, "features") for plan in plans.values()))
+    return dict(zip(plans, tables))
 
 
 def spec_table(spark: SparkSession, specs: Iterable[ModelSpec]) -> DataFrame:
@@ -115,6 +118,14 @@ def training_samples(tables: FeatureTables, specs: Sequence[ModelSpec], only: Da
     return usable.repartition(partitions, *MODEL_KEY)
 
 
+def feature_values(tables: FeatureTables, spec: ModelSpec) -> DataFrame:
+    """A model's inputs, one ``feature`` and ``value`` to a row, for markets with enough ``is_train`` rows."""
+    samples = all_samples(tables, [spec]).withColumn("targets", F.count("y").over(Window.partitionBy("market_id")))
+    named = F.inline(F.arrays_zip(F.lit(list(spec.features)).alias("feature"), F.col("x").alias("value")))
+    is_train = F.col("y").isNotNull().alias("is_train")
+    return samples.where(F.col("targets") > TOO_FEW_ROWS).select("market_id", "row_date", named, is_train)
+
+
 def latest_samples(tables: FeatureTables, specs: Sequence[ModelSpec]) -> DataFrame:
     """Each market's newest row as an input for every model.
 

@@ -97,18 +97,13 @@ def require_passed(verdicts: DataFrame) -> None:
 
 def forecast_archive(ledger: DataFrame, bars: DataFrame, horizon: int = ARCHIVE_HORIZON) -> DataFrame:
     """Every bar beside its forecast at ``horizon``, plus the forecasts of any horizon whose day has no bar."""
-    day = ["market_id", "archive_date"]
     actuals = bars.selectExpr("market_id", "bar_date AS archive_date", "avg_price AS actual_price")
-    forecasts = ledger.selectExpr(
-        "market_id",
-        "target_date AS archive_date",
-        "predicted_price",
-        "forecast_date AS model_run_date",
-        "horizon_days",
-        "model_version",
+    forecast = F.expr("struct(predicted_price, forecast_date AS model_run_date, horizon_days, model_version)")
+    by_day = ledger.groupBy("market_id", F.col("target_date").alias("archive_date")).agg(
+        F.collect_list(forecast).alias("forecasts")
     )
-    traded = actuals.join(forecasts.where(F.col("horizon_days") == horizon), day, "left")
-    return traded.unionByName(forecasts.join(actuals, day, "left_anti"), allowMissingColumns=True)
+    shown = F.filter("forecasts", lambda one: F.col("actual_price").isNull() | (one["horizon_days"] == horizon))
+    return actuals.join(by_day, ["market_id", "archive_date"], "full").select(*actuals.columns, F.inline_outer(shown))
 
 
 def merge_uploads(archive: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -23,12 +23,15 @@ MICROSTRUCTURE = ("n_auctions", "price_disp_cv", "price_range_pct", "unsold_pct"
 OVERSOLD_CAP = 1.5
 
 
+def usable_reports(reports: DataFrame) -> DataFrame:
+    """The reports that have a date and a price. NaN and the infinities count as missing."""
+    cleaned = finite_only(reports.select("report_id", *REPORT_KEY, *AUCTION_NUMBERS), AUCTION_NUMBERS)
+    return cleaned.where(known("market_id", "auction_date", "avg_price"))
+
+
 def current_reports(reports: DataFrame) -> DataFrame:
-    """The latest version of each house's report for a market and day, among those with a date and a price."""
-    usable = finite_only(reports.select("report_id", *REPORT_KEY, *AUCTION_NUMBERS), AUCTION_NUMBERS).where(
-        known("market_id", "auction_date", "avg_price")
-    )
-    return one_per_key(usable, REPORT_KEY, ["report_id"])
+    """The latest usable version of each house's report for a market and day."""
+    return one_per_key(usable_reports(reports), REPORT_KEY, ["report_id"])
 
 
 def flag_oversold(reports: DataFrame, cap: float = OVERSOLD_CAP) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotcast.functions import dates
 from lotcast.functions.numeric import finite, known
 from lotcast.functions.windows import Series
-from lotcast.operators.bars import REPORT_KEY, current_reports
+from lotcast.operators.bars import REPORT_KEY, current_reports, usable_reports
 from lotcast.operators.fills import forward_fill
 from lotcast.operators.versions import ORIGIN, finite_only, merge_sources, one_per_key, with_origin
 from lotcast.sources import landed
@@ -24,6 +24,8 @@ CLOSE_KEY = ("symbol", "quote_date")
 TRADE_KEY = ("market_id", "flow_kind", "month_end")
 SEARCH_KEY = ("market_id", "month_end")
 
+# The ranks of a feed's sources: the typed history is beaten by landed files, and those by ticker pages.
+HISTORY, LANDED, TICKER = 0, 1, 2
 # The partner under which customs report the total of all partners.
 WORLD = "World"
 # The dates from which a feed without any history is fetched.
@@ -37,18 +39,22 @@ def _latest_lines(lines: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 def typed_reports(reports: DataFrame) -> DataFrame:
     """The current reports of the typed table, with their origin."""
-    return with_origin(current_reports(reports), 0, "report_id")
+    return with_origin(current_reports(reports), HISTORY, "report_id")
 
 
 def ticker_reports(files: DataFrame, markets: DataFrame) -> DataFrame:
     """The reports on landed ticker pages, with their origin."""
-    return with_origin(landed.ticker_records(files, markets), 2, "file_id", "record_no")
+    return with_origin(landed.ticker_records(files, markets), TICKER, "file_id", "record_no")
 
 
 def merged_reports(reports: DataFrame, files: DataFrame, markets: DataFrame) -> DataFrame:
     """One report per market, day and house: ticker pages beat history tables, which beat the typed reports."""
-    tabled = with_origin(landed.history_table_rows(files), 1, "file_id", "row_no")
-    return merge_sources([typed_reports(reports), tabled, ticker_reports(files, markets)], REPORT_KEY)
+    sources = [
+        with_origin(usable_reports(reports), HISTORY, "report_id"),
+        with_origin(landed.history_table_rows(files), LANDED, "file_id", "row_no"),
+        ticker_reports(files, markets),
+    ]
+    return merge_sources(sources, REPORT_KEY)
 
 
 def weather(history: DataFrame) -> DataFrame:
@@ -59,8 +65,8 @@ def weather(history: DataFrame) -> DataFrame:
 def merged_weather(history: DataFrame, files: DataFrame) -> DataFrame:
     """:func:`weather` overlaid with the landed responses, each row with its origin."""
     sources = [
-        with_origin(finite_only(history, WEATHER_MEASURES).where(known("obs_date")), 0, "line_id"),
-        with_origin(landed.weather_response_days(files), 1, "file_id", "place"),
+        with_origin(finite_only(history, WEATHER_MEASURES).where(known("obs_date")), HISTORY, "line_id"),
+        with_origin(landed.weather_response_days(files), LANDED, "file_id", "place"),
     ]
     return merge_sources(sources, WEATHER_KEY)
 
@@ -73,7 +79,7 @@ def _usable_quotes(history: DataFrame) -> DataFrame:
 def merged_closes(history: DataFrame, files: DataFrame) -> DataFrame:
     """The latest close of each followed symbol and date, with its origin. Landed quote files beat the history."""
     fetched = landed.quote_file_closes(files).where(F.col("symbol").isin(*SYMBOLS))
-    sources = [with_origin(_usable_quotes(history), 0, "line_id"), with_origin(fetched, 1, "file_id")]
+    sources = [with_origin(_usable_quotes(history), HISTORY, "line_id"), with_origin(fetched, LANDED, "file_id")]
     return merge_sources(sources, CLOSE_KEY)
 
 
@@ -114,7 +120,7 @@ def merged_climate(history: DataFrame, files: DataFrame) -> DataFrame:
     failed_fetch = F.when(F.col("place").isNull(), F.col("file_id"))
     reload_turn = lines.select(F.when(F.count("*") == 0, F.lit(0)).otherwise(F.max(failed_fetch))).scalar()
     reloaded = history.withColumn("file_id", reload_turn).where(known("file_id"))
-    sources = [with_origin(lines, 0, "file_id", "place"), with_origin(reloaded, 0, "file_id", "line_id")]
+    sources = [with_origin(lines, LANDED, "file_id", "place"), with_origin(reloaded, LANDED, "file_id", "line_id")]
     return merge_sources([_dated_readings(rows) for rows in sources], ("climate_date", "year_season")).drop(*ORIGIN)
 
 

@@ -33,13 +33,15 @@ def walk_forward(rows: DataFrame, keys: Sequence[str], horizons: Collection[Hori
         "fold": F.when(is_tested, earlier_folds + 1).cast("int"),
         "train_rows": F.when(is_tested, test_start - by_horizon(horizons, lambda h: h.lead)),
     }
-    return rows.withColumns({"position": series.position(), "_length": series.length()}).withColumns(split).drop("_length")
+    numbered = rows.withColumns({"position": series.position(), "_length": series.length()})
+    return numbered.withColumns(split).drop("_length")
 
 
 def temporal_split(rows: DataFrame, keys: Sequence[str], train_percent: int) -> DataFrame:
     """Split into one fold. The leading ``train_percent`` of the rows, rounded down, train; all rows get that count."""
     series = Series("row_date", keys)
-    counted = rows.withColumns({"position": series.position(), "train_rows": F.floor(series.length() * train_percent / 100)})
+    train_rows = F.floor(series.length() * train_percent / 100)
+    counted = rows.withColumns({"position": series.position(), "train_rows": train_rows})
     return counted.withColumn("fold", F.when(F.col("position") >= F.col("train_rows"), 1))
 
 

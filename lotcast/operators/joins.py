@@ -37,8 +37,8 @@ def asof_join(left: DataFrame, *feeds: DataFrame, on: str, keys: Sequence[str] =
 
 def spread_over_days(feed: DataFrame, on: str, keys: Sequence[str] = ()) -> DataFrame:
     """One row per day from a feed's first date to its last, repeating each row until the next."""
-    last_day = F.coalesce(F.date_sub(Series(on, keys).lead(on), 1), on)
-    return feed.withColumn("_last_day", last_day).withColumn(on, F.explode(F.sequence(on, "_last_day"))).drop("_last_day")
+    spans = feed.withColumn("_last_day", F.coalesce(F.date_sub(Series(on, keys).lead(on), 1), on))
+    return spans.withColumn(on, F.explode(F.sequence(on, "_last_day"))).drop("_last_day")
 
 
 def shared_asof_join(left: DataFrame, feed: DataFrame, on: str) -> DataFrame:

@@ -88,7 +88,8 @@ def assemble_panel(
     if finance is not None:
         panel = panel.join(finance.withColumnRenamed("quote_date", "bar_date"), "bar_date", "left")
     if climate is not None:
-        panel = shared_asof_join(panel, climate.selectExpr("climate_date AS bar_date", "anomaly AS climate"), "bar_date")
+        readings = climate.selectExpr("climate_date AS bar_date", "anomaly AS climate")
+        panel = shared_asof_join(panel, readings, "bar_date")
     monthly = [] if trade is None else [_flow(trade, "export"), _flow(trade, "import")]
     if search is not None:
         monthly.append(search.selectExpr("market_id", "month_end AS bar_date", *SEARCH_COLUMNS))
@@ -119,7 +120,10 @@ def point_in_time_feeds(
     """For each bar, the monthly readings that had been published by then, with their own dates."""
     flows = [
         trade.where(F.col("flow_kind") == kind).selectExpr(
-            "market_id", f"month_end + {delays.trade} AS bar_date", f"month_end AS {kind}_month", f"best_kg AS {kind}_kg"
+            "market_id",
+            f"month_end + {delays.trade} AS bar_date",
+            f"month_end AS {kind}_month",
+            f"best_kg AS {kind}_kg",
         )
         for kind in ("export", "import")
     ]
@@ -176,7 +180,9 @@ def resample(panel: DataFrame, rules: Mapping[str, Aggregate], *grains: str) ->
 
     Partitioning by market, which costs nothing if the panel already is, serves the windows that follow too.
     """
-    periods = [F.struct(F.lit(name).alias("grain"), PERIOD_END[name]("bar_date").alias("period_end")) for name in grains]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), PERIOD_END[grain]("bar_date").alias("period_end")) for grain in grains
+    ]
     present = set(panel.columns)
     return (
         panel.repartition("market_id")

@@ -61,7 +61,7 @@ def by_horizon(horizons: Iterable[Horizon], value: Callable[[Horizon], int]) ->
 
 
 def with_future_prices(panel: DataFrame, horizons: Iterable[Horizon]) -> DataFrame:
-    """Add each horizon's future price to a panel of their grain, whose date and price become ``row_date`` and ``anchor``."""
+    """Add the horizons' future prices to their panel. Date and price become ``row_date`` and ``anchor``."""
     horizons = list(horizons)
     series = Series(time_column(horizons[0].grain))
     futures = {horizon.future_column: series.lead("avg_price", horizon.lead) for horizon in horizons}
@@ -87,5 +87,8 @@ def outcomes() -> dict[str, Column]:
 def forward_targets(panel: DataFrame, horizons: Iterable[Horizon]) -> DataFrame:
     """One row per panel row and horizon of its grain, with every kind of target."""
     horizons = list(horizons)
-    futures = [F.expr(f"struct({h.days} AS horizon_days, row_date, anchor, {h.future_column} AS future_price)") for h in horizons]
+    futures = [
+        F.expr(f"struct({horizon.days} AS horizon_days, row_date, anchor, {horizon.future_column} AS future_price)")
+        for horizon in horizons
+    ]
     return with_future_prices(panel, horizons).select("market_id", F.inline(F.array(*futures))).withColumns(outcomes())

@@ -6,7 +6,9 @@ WITH smoothed AS (
     WHERE grain = 'month'
     WINDOW w AS (PARTITION BY market_id ORDER BY period_end)
 ), confirmed AS (
-    SELECT *, if(lag(smooth, 6) OVER w <= min(smooth) OVER (w ROWS 12 PRECEDING), lag(period_end, 6) OVER w, NULL) AS trough
+    SELECT *,
+           if(lag(smooth, 6) OVER w <= min(smooth) OVER (w ROWS 12 PRECEDING), lag(period_end, 6) OVER w, NULL)
+               AS trough
     FROM smoothed
     WINDOW w AS (PARTITION BY market_id ORDER BY period_end)
 )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.analytics import seasons
 from lotcast.data import MarketData, StudyData
@@ -12,15 +11,13 @@ from lotcast.features.family import add_families
 from lotcast.features.latest import latest_feature_values
 from lotcast.functions.dates import calendar_parts
 from lotcast.functions.windows import Series
-from lotcast.models.samples import all_samples, feature_tables
+from lotcast.models.samples import feature_values, staged_feature_tables
 from lotcast.models.specs import QUARTER_MODEL
 from lotcast.operators import panels, scaling
 from lotcast.operators.bars import BAR_KEY
-from lotcast.operators.folds import TOO_FEW_ROWS
 from lotcast.operators.panels import DAY, MONTH, WEEK
 from lotcast.operators.versions import union_all
 from lotcast.sources import sinks
-from lotcast.sources.files import staged
 
 
 def technical_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +81,8 @@ def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hindsight_cycle_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's price troughs as hindsight dates them, and every month's age in its cycle."""
-    months = panels.closing_panel(MarketData(spark, data_dir).bars, MONTH).select("market_id", "period_end", "avg_price")
-    return add_families(months, cycle.hindsight_cycle_age(Series("period_end"))).drop("avg_price")
+    months = panels.closing_panel(MarketData(spark, data_dir).bars.select(*BAR_KEY, "avg_price"), MONTH)
+    return add_families(months, cycle.hindsight_cycle_age(Series("period_end"))).drop("grain", "avg_price")
 
 
 def rain_climatology_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +97,8 @@ def latest_feature_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_monthly_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 90-day model's inputs, median-filled and standardized. The scaling is stored in ``out_dir`` for reuse."""
-    months = all_samples(feature_tables(MarketData(spark, data_dir), [QUARTER_MODEL]), [QUARTER_MODEL])
-    trainable = months.withColumn("train_rows", F.count("y").over(Window.partitionBy("market_id"))).where(
-        F.col("train_rows") > TOO_FEW_ROWS
-    )
-    rows = staged(trainable.selectExpr("market_id", "row_date AS period_end", "y IS NOT NULL AS is_train", "x"), "months")
-    named = F.explode(F.map_from_arrays(F.lit(list(QUARTER_MODEL.features)), "x")).alias("feature", "value")
-    values = rows.select("market_id", "period_end", named, "is_train")
+    tables = staged_feature_tables(MarketData(spark, data_dir), [QUARTER_MODEL])
+    values = feature_values(tables, QUARTER_MODEL).withColumnRenamed("row_date", "period_end")
     with sinks.output_editions(spark, out_dir).new("scaling") as folder:
         stored = sinks.save(scaling.fit_scaling(values), folder)
     return scaling.apply_scaling(values, stored).drop("value")

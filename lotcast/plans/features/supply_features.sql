@@ -1,7 +1,8 @@
 -- Every week's and month's features of exports and imports.
 -- needs: closing_panels
 WITH carried AS (
-    SELECT *, last_value(export_kg IGNORE NULLS) OVER w AS exported, last_value(import_kg IGNORE NULLS) OVER w AS imported
+    SELECT *, last_value(export_kg IGNORE NULLS) OVER w AS exported,
+           last_value(import_kg IGNORE NULLS) OVER w AS imported
     FROM closing_panels
     WINDOW w AS (PARTITION BY market_id, grain ORDER BY period_end)
 )

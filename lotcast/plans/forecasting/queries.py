@@ -28,6 +28,7 @@ from lotcast.sources.sinks import save_with_reports
 from lotcast.studies import contests, feature_sets, price_levels, regimes
 
 MARKET_HORIZON = ["market_id", "horizon_days"]
+BAR_FOLD = (*MARKET_HORIZON, "row_date AS bar_date", "fold")
 PERIOD_FOLD = ("market_id", "row_date AS period_end", "fold")
 
 
@@ -58,13 +59,14 @@ def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of forecasting no change, by market and horizon: the mark that every model has to beat."""
     data = MarketData(spark, data_dir)
     known = union_all([data.targets(grain) for grain in (DAY, WEEK, MONTH)]).where("log_return IS NOT NULL")
-    return price_scores(known.withColumnsRenamed({"anchor": "predicted_price", "future_price": "actual_price"}), MARKET_HORIZON)
+    no_change = known.withColumnsRenamed({"anchor": "predicted_price", "future_price": "actual_price"})
+    return price_scores(no_change, MARKET_HORIZON)
 
 
 def boosted_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backtest the 1 to 14 day boosted models of the log return."""
     tested = with_prices(_backtest(spark, data_dir, *specs.DAILY_MODELS.values()))
-    rows = tested.selectExpr(*MARKET_HORIZON, "row_date AS bar_date", "fold", "anchor", "actual_price", "predicted_price")
+    rows = tested.selectExpr(*BAR_FOLD, "anchor", "actual_price", "predicted_price")
     return save_with_reports(rows, out_dir, scores=_scores_by(MARKET_HORIZON))
 
 
@@ -78,7 +80,8 @@ def ridge_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def blended_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backtest the 28-day forecast as it is served: the mean of the ridge and the boosted return."""
     own_prices = [
-        F.max(F.when(F.col("model") == name, as_price("prediction"))).alias(f"{name}_price") for name in ("ridge", "boosted")
+        F.max(F.when(F.col("model") == name, as_price("prediction"))).alias(f"{name}_price")
+        for name in ("ridge", "boosted")
     ]
     tested = with_prices(blend(_backtest(spark, data_dir, specs.MONTH_RIDGE, specs.MONTH_BOOSTED), *own_prices))
     rows = tested.selectExpr(*PERIOD_FOLD, "anchor", "actual_price", "ridge_price", "boosted_price", "predicted_price")
@@ -110,7 +113,7 @@ def bayesian_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bear_probability_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every month's bear probability by the classifier fitted to all labelled months. The last six have no label yet."""
+    """Every month's bear probability by the classifier fitted to all labelled months, so mostly in sample."""
     tables = staged_feature_tables(MarketData(spark, data_dir), [specs.REGIME_MODEL])
     months = serving.fitted_history(tables, specs.REGIME_MODEL)
     calls = months.selectExpr("market_id", "row_date AS period_end", "int(y) AS bear", "bear_probability")
@@ -165,12 +168,13 @@ def weekly_model_contest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regime_classifier_contest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Three classifiers' bear probabilities for every month. Their test ``scores`` and ``weights`` go to ``out_dir``."""
+    """Three classifiers' bear probabilities for every month. Test ``scores`` and ``weights`` go to ``out_dir``."""
     contest = regimes.regime_contest(MarketData(spark, data_dir).months("weather", "finance", "climate"))
-    return save_with_reports(contest.probabilities, out_dir, scores=regimes.held_out_scores, weights=lambda _: contest.weights)
+    reports = {"scores": regimes.held_out_scores, "weights": lambda _: contest.weights}
+    return save_with_reports(contest.probabilities, out_dir, **reports)
 
 
 def multi_horizon_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The model card of price-level models at 7, 14, 28 and 90 days and of the regime. ``fold_scores`` go to ``out_dir``."""
+    """The model card of four price-level models and the regime classifier. ``fold_scores`` go to ``out_dir``."""
     study = price_levels.level_study(StudyData(spark, data_dir))
     return save_with_reports(study.model_card, out_dir, fold_scores=lambda _: study.fold_scores)

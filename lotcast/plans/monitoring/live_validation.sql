@@ -1,7 +1,8 @@
 -- Every forecast against the nearest bar within two days of its target.
 -- needs: forecasts_with_spot
 SELECT f.market_id, forecast_date, horizon_days, target_date, predicted_price,
-       CASE WHEN bar_date IS NULL THEN 'pending' WHEN bar_date = target_date THEN 'confirmed' ELSE 'proxy' END AS status,
+       CASE WHEN bar_date IS NULL THEN 'pending' WHEN bar_date = target_date THEN 'confirmed' ELSE 'proxy' END
+           AS status,
        bar_date AS actual_date, avg_price AS actual_price,
        avg_price - predicted_price AS error,
        abs(avg_price - predicted_price) / nullif(avg_price, 0) * 100 AS error_pct,

@@ -36,7 +36,9 @@ def append_only_ledger(spark: SparkSession, data_dir: str, store_dir: str | None
     return table.read()
 
 
-def validate_forecasts(spark: SparkSession, data_dir: str, store_dir: str | None = None, on: date | None = None) -> DataFrame:
+def validate_forecasts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, on: date | None = None
+) -> DataFrame:
     """Score all matured forecasts, or those due ``on`` one date, and return the stored validation log."""
     data, log = MarketData(spark, data_dir), Warehouse(spark, store_dir).validations
     log.upsert(ledgers.validations(data.forecasts, data.bars, on))
@@ -55,7 +57,8 @@ def sanity_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
 def live_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every forecast against the nearest actual price within two days. A ``summary`` per run goes to ``out_dir``."""
     data = MarketData(spark, data_dir)
-    return save_with_reports(accuracy.live_validation(data.forecasts, data.bars), out_dir, summary=accuracy.live_summary)
+    checks = accuracy.live_validation(data.forecasts, data.bars)
+    return save_with_reports(checks, out_dir, summary=accuracy.live_summary)
 
 
 def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def merge_archive_uploads(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Publish the archive with uploaded actual and predicted prices merged in, and a score for each day."""
     data = MarketData(spark, data_dir)
     uploads = landed.archive_upload_lines(data.raw("landed_files"))
-    return _publish_archive(ledgers.merge_uploads(ledgers.forecast_archive(data.forecasts, data.bars), uploads), out_dir)
+    archive = ledgers.forecast_archive(data.forecasts, data.bars)
+    return _publish_archive(ledgers.merge_uploads(archive, uploads), out_dir)
 
 
 def export_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

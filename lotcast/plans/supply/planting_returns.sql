@@ -1,7 +1,8 @@
 -- Planting years, ranked by the prices three to seven years later.
 -- needs: daily_bars
 WITH years AS (
-    SELECT market_id, year(bar_date)::INT AS yr, avg(avg_price) AS price FROM daily_bars GROUP BY ALL HAVING count(*) >= 30
+    SELECT market_id, year(bar_date)::INT AS yr, avg(avg_price) AS price
+    FROM daily_bars GROUP BY ALL HAVING count(*) >= 30
 ), harvests AS (
     SELECT planted.market_id, planted.yr AS planting_year, avg(harvested.price) AS harvest_price
     FROM years planted

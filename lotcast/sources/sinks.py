@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ def output_editions(spark: SparkSession, out_dir: str | None) -> Editions:
     return Editions(spark, out_dir or scratch_folder(spark, "output"))
 
 
-def as_json(documents: DataFrame) -> DataFrame:
-    """Each nested row as its ``market_id`` and the text of one JSON ``document``."""
-    return documents.select("market_id", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("document"))
+def as_json(documents: DataFrame, updated_at: datetime | None = None) -> DataFrame:
+    """Each nested row as its ``market_id`` and the text of one JSON ``document``, stamped with a time in UTC."""
+    stamp = (updated_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    text = F.to_json(F.struct(F.lit(stamp).alias("updated_at"), "*"), {"ignoreNullFields": "false"})
+    return documents.select("market_id", text.alias("document"))
 
 
 def write_documents(texts: DataFrame, path: str) -> None:

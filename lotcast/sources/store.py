@@ -72,7 +72,7 @@ class KeyedTable:
 
     def months_of(self, rows: DataFrame) -> Column:
         """A filter for :meth:`read` that covers ``rows``: one range of dates for each month in which they fall."""
-        spans = rows.groupBy(F.last_day(self.time)).agg(F.min(self.time).cast("string"), F.max(self.time).cast("string"))
+        spans = rows.groupBy(F.last_day(self.time)).agg(F.min(self.time), F.max(self.time))
         ranges = [f"{self.time} BETWEEN DATE '{first}' AND DATE '{last}'" for _, first, last in spans.collect()]
         return F.expr(" OR ".join(ranges) or "false")
 

@@ -35,7 +35,9 @@ class Landing:
     interval: str | None = None
 
 
-def _start(name: str, table: str, landing: Landing, warehouse: Warehouse, load: Callable[[DataFrame], None]) -> StreamingQuery:
+def _start(
+    name: str, table: str, landing: Landing, warehouse: Warehouse, load: Callable[[DataFrame], None]
+) -> StreamingQuery:
     reader = warehouse.spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", landing.files_per_batch)
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     return (
@@ -49,7 +51,11 @@ def _start(name: str, table: str, landing: Landing, warehouse: Warehouse, load:
 
 def stream_bars(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep ``warehouse.bars`` current as auction reports land, rebuilding the days that each batch changes."""
-    return _start("bars", "auction_reports", landing, warehouse, lambda batch: load_reports(warehouse, feeds.typed_reports(batch)))
+
+    def load(batch: DataFrame) -> None:
+        load_reports(warehouse, feeds.typed_reports(batch))
+
+    return _start("bars", "auction_reports", landing, warehouse, load)
 
 
 def stream_validations(landing: Landing, warehouse: Warehouse) -> StreamingQuery:

@@ -28,8 +28,8 @@ def test_names_compare_exactly_and_null_is_one(current):
 
 
 def test_overselling_is_flagged_and_capped(current):
-    flagged = bars.flag_oversold(current(report(1, 1, 9.0, sold=25.0), report(2, 2, 9.0, sold=99.0), report(3, 3, 9.0, None)))
-    assert rows(flagged, "report_id", "oversold", "capped_sold_kg") == [(1, True, 25.0), (2, True, 30.0), (3, False, None)]
+    flagged = bars.flag_oversold(current(*(report(n, n, 9.0, sold) for n, sold in enumerate([None, 25.0, 99.0]))))
+    assert rows(flagged, "oversold", "capped_sold_kg") == [(False, None), (True, 25.0), (True, 30.0)]
 
 
 def test_price_is_weighted_but_dispersion_is_not(current):

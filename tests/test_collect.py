@@ -13,11 +13,13 @@ def test_files_give_the_same_bars_in_one_run_or_in_several(spark, tmp_path):
     typed = [report(1, 1, 100.0), report(2, 1, 300.0, auctioneer="B"), report(3, 2, 100.0)]
     lines = [[day(number).isoformat(), "A", "2", "20", "10", "999", "150"] for number in (1, 2)]
     table = landed(9, "history_table", html_table(*lines))
-    older, newer = (landed(n, "ticker_page", ticker_text("01-Jan-2024", price)) for n, price in ((1, "180"), (2, "200")))
+    older = landed(1, "ticker_page", ticker_text("01-Jan-2024", "180"))
+    newer = landed(2, "ticker_page", ticker_text("01-Jan-2024", "200"))
     deliveries = [{"landed_files": [newer]}, {"landed_files": [older, table]}, {"auction_reports": typed}]
 
     for number, delivery in enumerate(deliveries):
-        stepwise = queries.collect_auctions(spark, write_tables(tmp_path / f"run{number}", **delivery), str(tmp_path / "store"))
+        data_dir = write_tables(tmp_path / f"run{number}", **delivery)
+        stepwise = queries.collect_auctions(spark, data_dir, str(tmp_path / "store"))
     everything = write_tables(tmp_path / "all", auction_reports=typed, landed_files=[older, newer, table])
 
     assert rows(stepwise, "bar_date", "avg_price") == [(day(1), 250.0), (day(2), 150.0)]
@@ -30,7 +32,8 @@ def test_a_restart_finishes_a_load_that_stopped(spark, tmp_path):
         raise InterruptedError
 
     warehouse = Warehouse(spark, str(tmp_path))
-    first, correction = (feeds.typed_reports(raw_table(spark, "auction_reports", [report(n, 1, 100.0 * n)])) for n in (1, 2))
+    first = feeds.typed_reports(raw_table(spark, "auction_reports", [report(1, 1, 100.0)]))
+    correction = feeds.typed_reports(raw_table(spark, "auction_reports", [report(2, 1, 200.0)]))
     load_reports(warehouse, first)
     with pytest.raises(InterruptedError):
         load_reports(warehouse, correction, on_bars=stop)

@@ -103,7 +103,8 @@ def test_mean_of_equal_values_is_exact(apply):
 
 
 def test_correlation_is_null_for_a_constant(frame):
-    pairs = frame([(0.1 + 0.2, 1.0, 2.0), (0.3, 2.0, 4.0), (0.3, 3.0, 6.0), (9.0, None, 0.0)], "c double, x double, y double")
+    values = [(0.1 + 0.2, 1.0, 2.0), (0.3, 2.0, 4.0), (0.3, 3.0, 6.0), (9.0, None, 0.0)]
+    pairs = frame(values, "c double, x double, y double")
     found = pairs.select(aggregates.correlation("c", "x"), aggregates.correlation("x", "y")).first()
     assert tuple(found) == (None, pytest.approx(1))
 

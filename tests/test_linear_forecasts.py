@@ -83,7 +83,8 @@ def test_recursive_forecast(spark, rough_dir):
         if len(train) <= 20:
             continue
         predict = textbook.ridge(train[list(NEXT_DAY)].to_numpy(float), train.avg_price.to_numpy(), 1)
-        inputs, prices, today = days.iloc[-1].to_dict(), list(history.avg_price), pd.Timestamp(history.bar_date.iloc[-1])
+        inputs, prices = days.iloc[-1].to_dict(), list(history.avg_price)
+        today = pd.Timestamp(history.bar_date.iloc[-1])
         for _ in range(30):
             yesterday, today = today, today + pd.offsets.BDay()
             angle = 2 * np.pi * today.month / 12

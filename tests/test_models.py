@@ -89,7 +89,8 @@ def test_without_folds_the_first_features_are_chosen(tables_of):
 
 def test_elimination_keeps_the_signal_to_the_end(tables):
     thinned = selection.recursive_elimination(training_samples(tables, [TREES]), TREES, step=1, at_least=1)
-    assert rows(thinned.where("features_left = 1 AND selected"), "market_id", "feature") == [(n, "signal") for n in (1, 2, 3)]
+    survivors = thinned.where("features_left = 1 AND selected")
+    assert rows(survivors, "market_id", "feature") == [(n, "signal") for n in (1, 2, 3)]
 
 
 def test_key_indicators_show_the_newest_value(tables):
@@ -119,12 +120,14 @@ class TestRegistry:
         assert (loaded.specs, loaded.version) == (self.SPECS, "v-test")
         fresh = rows(serving.refit_and_forecast(tables, self.SPECS), "market_id", "predicted_price")
         assert [market_id for market_id, _ in fresh] == [1, 2, 3]
-        assert rows(serving.latest_forecasts(loaded.parameters, tables, loaded.specs), "market_id", "predicted_price") == fresh
+        reloaded = serving.latest_forecasts(loaded.parameters, tables, loaded.specs)
+        assert rows(reloaded, "market_id", "predicted_price") == fresh
 
     def test_unsuitable_damaged_and_unfinished_sets_do_not_load(self, registry):
         folder = Path(registry.editions.latest())
         assert registry.load([replace(LINE, target="future_price")]) is None
-        max(folder.glob("parameters/*.parquet"), key=lambda path: path.stat().st_size).write_text("damaged for the test")
+        largest = max(folder.glob("parameters/*.parquet"), key=lambda path: path.stat().st_size)
+        largest.write_text("damaged for the test")
         assert registry.load([LINE]) is None
         (folder / "_FINISHED").unlink()
         assert registry.editions.latest() is None and registry.load([LINE]) is None

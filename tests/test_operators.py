@@ -6,7 +6,6 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from lotcast.functions.windows import Series
 from lotcast.operators import fills, folds, joins, ranking, scoring, targets, versions
@@ -30,7 +29,8 @@ def latest_value(feed, market, on):
 
 def test_asof_join_takes_the_latest_row_with_its_nulls(frame):
     first, second = readings(1), readings(2)
-    found = joins.asof_join(frame(LEFT, DATED), frame(first, f"{DATED}, a int"), frame(second, f"{DATED}, b int"), on="d")
+    feeds = frame(first, f"{DATED}, a int"), frame(second, f"{DATED}, b int")
+    found = joins.asof_join(frame(LEFT, DATED), *feeds, on="d")
     assert rows(found) == [(*row, latest_value(first, *row), latest_value(second, *row)) for row in LEFT]
 
 
@@ -54,8 +54,8 @@ def test_nearest_join_prefers_the_earlier_of_two(frame):
 def test_range_join_across_years(frame):
     days = [(1, day(number)) for number in range(-400, 800, 37)]
     ranges = [(1, day(-30), day(414)), (1, day(7), day(7)), (1, day(500), day(40_000)), (1, day(90), day(-90))]
-    odd_ranges = [(1, None, day(99)), (2, day(1), day(99))]
-    found = joins.range_join(frame(days, DATED), frame(ranges + odd_ranges, "market_id bigint, a date, b date"), "d", "a", "b")
+    spans = frame([*ranges, (1, None, day(99)), (2, day(1), day(99))], "market_id bigint, a date, b date")
+    found = joins.range_join(frame(days, DATED), spans, "d", "a", "b")
     assert rows(found) == sorted((1, on, a, b) for _, on in days for _, a, b in ranges if a <= on <= b)
 
 
@@ -89,7 +89,8 @@ def test_folds_are_full_and_purged(frame):
 
 def test_unknown_outcomes_have_no_label(frame):
     prices = [100.0, 100.0, 0.0, 100.0, 100.0, 100.0, 79.0, 90.0, 50.0]
-    months = frame([(1, day(30 * n), price) for n, price in enumerate(prices)], "market_id int, period_end date, avg_price double")
+    dated = [(1, day(30 * n), price) for n, price in enumerate(prices)]
+    months = frame(dated, "market_id int, period_end date, avg_price double")
     labelled = rows(targets.forward_targets(months, [targets.HORIZONS[180]]), "row_date", "bear", "crash")
     assert [row[1:] for row in labelled] == [(1, 1), (0, 0)] + [(None, None)] * 7
 

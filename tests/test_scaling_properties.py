@@ -41,7 +41,8 @@ def test_approximate_quartiles_are_within_a_percent_of_their_rank(spark, rough_d
 
 def test_reports_are_combined_before_each_shuffle_and_never_sorted(spark, small_dir):
     plan = plan_of(QUERIES["daily_bars"](spark, small_dir))
-    assert len(re.findall(r"Exchange hashpartitioning\(market_id#\d+L, auction_date.*\n.*HashAggregate.*partial_", plan)) == 2
+    combined_first = r"Exchange hashpartitioning\(market_id#\d+L, auction_date.*\n.*HashAggregate.*partial_"
+    assert len(re.findall(combined_first, plan)) == 2
     assert plan.count("Exchange") == 2 and "Sort" not in plan and "Window" not in plan
 
 
@@ -58,7 +59,8 @@ def test_joins_resampling_and_all_features_share_one_shuffle_by_market(spark, sm
 
 def test_the_panel_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, small_dir):
     large = spark.newSession()
-    for setting, value in {"autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "7", "ansi.enabled": "false"}.items():
+    settings = {"autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "7", "ansi.enabled": "false"}
+    for setting, value in settings.items():
         large.conf.set(f"spark.sql.{setting}", value)
     shuffled = QUERIES["daily_panel"](large, small_dir)
     assert_same_rows(shuffled, QUERIES["daily_panel"](spark, small_dir))

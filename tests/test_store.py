@@ -82,7 +82,8 @@ def test_staged_rows_go_to_the_shared_folder(spark, frame):
 def test_a_feed_may_be_csv_or_absent(spark, tmp_path):
     header = "line_id,market_id,flow_kind,partner,period_code,value_usd,qty_kg,net_wgt_kg\n"
     (tmp_path / "trade_flows.csv").write_text(header + '1,2,export,"Oz, Rep. of",202401,n/a,,7\n')
-    assert rows(read_table(spark, str(tmp_path), "trade_flows")) == [(1, 2, "export", "Oz, Rep. of", 202401, None, None, 7)]
+    flows = read_table(spark, str(tmp_path), "trade_flows")
+    assert rows(flows) == [(1, 2, "export", "Oz, Rep. of", 202401, None, None, 7)]
     assert rows(read_table(spark, str(tmp_path), "festival_days")) == []
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path / "misspelt"), "festival_days")

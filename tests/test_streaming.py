@@ -27,7 +27,8 @@ def test_bars_equal_the_batch_whatever_the_order_of_arrival(spark, tmp_path):
 
 def test_a_corrected_price_is_scored_again(spark, tmp_path):
     warehouse, folder = Warehouse(spark, str(tmp_path / "store")), tmp_path / "landing"
-    warehouse.forecasts.upsert(forecast_ledger(raw_table(spark, "forecast_runs", [forecast_run(1, 1, {1: 110.0, 7: 120.0})])))
+    runs = raw_table(spark, "forecast_runs", [forecast_run(1, 1, {1: 110.0, 7: 120.0})])
+    warehouse.forecasts.upsert(forecast_ledger(runs))
     for report_id, price, error in [(1, 100.0, 10.0), (2, 105.0, 5.0)]:
         write_table(folder / f"{report_id}.parquet", "auction_reports", [report(report_id, 2, price)])
         landing.stream_validations(landing.Landing(str(folder)), warehouse).awaitTermination()
@@ -36,9 +37,11 @@ def test_a_corrected_price_is_scored_again(spark, tmp_path):
 
 def test_the_newest_ticker_page_wins_and_a_bad_one_does_no_harm(spark, tmp_path):
     warehouse, folder = Warehouse(spark, str(tmp_path / "store")), tmp_path / "landing"
-    pages = {7: ticker_text("01-Jan-2024", "100") + ticker_text("01-Jan-2024", "101"), 3: ticker_text("01-Jan-2024", "90"), 9: None}
+    first, second, older = (ticker_text("01-Jan-2024", price) for price in ("100", "101", "90"))
+    pages = {7: first + second, 3: older, 9: None}
     for file_id, body in pages.items():
         write_table(folder / f"{file_id}.parquet", "landed_files", [landed(file_id, "ticker_page", body)])
     markets = raw_table(spark, "markets", [{"market_id": 1, "product": "Small Pod"}])
-    landing.stream_ticker_reports(landing.Landing(str(folder), files_per_batch=1), warehouse, markets).awaitTermination()
+    one_at_a_time = landing.Landing(str(folder), files_per_batch=1)
+    landing.stream_ticker_reports(one_at_a_time, warehouse, markets).awaitTermination()
     assert rows(landing.stored_ticker_reports(warehouse), "file_id", "avg_price") == [(7, 101.0)]
