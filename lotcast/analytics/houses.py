@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from lotcast.functions.aggregates import share, steady_mean
 from lotcast.functions.numeric import NOISE, known, over_positive, pct_change
 from lotcast.functions.windows import Series
-
-HOUSE = ["market_id", "auctioneer"]
-MARKET_DAY = ["market_id", "auction_date"]
+from lotcast.keys import HOUSE, MARKET_DAY
 
 # A premium is reported from this many contested days on, and counts as one above this many percent.
 LEAST_AUCTIONS = 100

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from lotcast.functions.aggregates import total
 from lotcast.functions.numeric import or_zero, over_at_least, over_positive, tonnes
+from lotcast.keys import MARKET_YEAR
 from lotcast.operators.feeds import WORLD
 from lotcast.operators.ranking import top_rows
 from lotcast.sources.schemas import PRODUCERS
 
-MARKET_YEAR = ["market_id", "yr"]
 TOP_PARTNERS = 15
 
 

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.features.presets import build_features, feeds_needed
+from lotcast.keys import BAR_KEY
 from lotcast.monitoring import ledgers
 from lotcast.operators import bars, feeds, panels, targets
 from lotcast.session import run_together
@@ -106,7 +107,7 @@ class MarketData:
 
     def targets(self, grain: str) -> DataFrame:
         """The targets of all horizons at one grain. Several grains in one plan share the shuffle of the bars."""
-        prices = self.bars.select(*bars.BAR_KEY, "avg_price").repartition("market_id")
+        prices = self.bars.select(*BAR_KEY, "avg_price").repartition("market_id")
         return targets.forward_targets(panels.at_grain(prices, grain), targets.horizons_at(grain))
 
 

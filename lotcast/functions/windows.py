@@ -12,11 +12,10 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from lotcast.functions.numeric import ColumnLike
+from lotcast.keys import MARKET
 
 Aggregate = Callable[[ColumnLike], Column]
 
-MARKET = ("market_id",)
-
 
 class Series:
     """The rows that share ``keys``, in the order of ``time``.

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from lotcast.data import MarketData
-from lotcast.monitoring.ledgers import FORECAST_KEY, RUN_KEY, VALIDATION_KEY
-from lotcast.operators.bars import BAR_KEY, REPORT_KEY
-from lotcast.operators.feeds import CLOSE_KEY, SEARCH_KEY, TRADE_KEY, WEATHER_KEY
+from lotcast.keys import (
+    BAR_KEY,
+    CLOSE_KEY,
+    FORECAST_KEY,
+    REPORT_KEY,
+    RUN_KEY,
+    SEARCH_KEY,
+    TRADE_KEY,
+    VALIDATION_KEY,
+    WEATHER_KEY,
+)
 from lotcast.operators.versions import ORIGIN, ORIGIN_SCHEMA
 from lotcast.sources import schemas
 from lotcast.sources.files import scratch_folder

@@ -17,8 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import lotcast
+from lotcast.keys import MODEL_KEY
 from lotcast.models.learners import Parameters
-from lotcast.models.samples import MODEL_KEY, FeatureTables, training_samples
+from lotcast.models.samples import FeatureTables, training_samples
 from lotcast.models.specs import ModelSpec
 from lotcast.operators.folds import TOO_FEW_ROWS, walk_forward
 

@@ -1,6 +1,6 @@
 """The rows that models learn from, and the way back from what they predict to prices.
 
-A sample is one market, date and model. It holds the :data:`SPEC_KEY`, ``row_date``, ``anchor``,
+A sample is one market, date and model. It holds the ``MODEL_KEY``, ``row_date``, ``anchor``,
 ``future_price``, the kind of ``target`` and its value ``y``, and the features as an array ``x``.
 """
 
@@ -17,7 +17,8 @@ from lotcast.features.latest import latest_inputs
 from lotcast.features.presets import build_features, feeds_needed
 from lotcast.functions.numeric import ColumnLike, column, known
 from lotcast.functions.scores import Z_80, price_from_return
-from lotcast.models.specs import SPEC_KEY, ModelSpec
+from lotcast.keys import MODEL_KEY
+from lotcast.models.specs import ModelSpec
 from lotcast.operators.folds import TOO_FEW_ROWS
 from lotcast.operators.panels import MONTH, at_grain
 from lotcast.operators.targets import outcomes, with_future_prices
@@ -26,8 +27,6 @@ from lotcast.session import run_together
 from lotcast.sources.files import staged
 from lotcast.sources.tables import literal_frame
 
-MODEL_KEY = ("market_id", *SPEC_KEY)
-
 # Per grain, each market's rows with ``row_date``, ``anchor``, the features and the horizons' future prices.
 FeatureTables = Mapping[str, DataFrame]
 
@@ -112,7 +111,7 @@ def training_samples(tables: FeatureTables, specs: Sequence[ModelSpec], only: Da
     """
     usable = all_samples(tables, specs).where("has_inputs AND y IS NOT NULL").drop("has_inputs")
     if only is not None:
-        usable = usable.join(only, list(MODEL_KEY), "left_semi")
+        usable = usable.join(only, MODEL_KEY, "left_semi")
     spark = usable.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     return usable.repartition(partitions, *MODEL_KEY)

@@ -9,9 +9,8 @@ from lotcast.features import presets
 from lotcast.models.learners import BayesianRidge, BoostedClassifier, BoostedTrees, Learner, MedianFilled, Ridge
 from lotcast.operators.targets import HORIZONS, REGIME_DAYS, Horizon
 
-MODEL_VERSION = "v2.2"
-# The columns that tell one model of a market from another.
-SPEC_KEY = ("horizon_days", "variant", "model")
+# Recorded with every forecast. Raise it when the served models below change.
+MODEL_VERSION = "lotcast-1"
 
 
 @dataclass(frozen=True)
@@ -31,7 +30,7 @@ class ModelSpec:
 
     @property
     def key(self) -> tuple[int, str, str]:
-        """The model's values in :data:`SPEC_KEY`."""
+        """The model's ``horizon_days``, ``variant`` and ``model``, which tell it from a market's others."""
         return self.horizon.days, self.variant, self.learner.name
 
     def using(self, features: Iterable[str], variant: str | None = None) -> ModelSpec:

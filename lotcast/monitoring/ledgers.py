@@ -11,14 +11,11 @@ from lotcast.functions.aggregates import last_known
 from lotcast.functions.labels import regime_label
 from lotcast.functions.numeric import NOISE, growth, known
 from lotcast.functions.scores import accuracy_score, relative_error
+from lotcast.keys import FORECAST_KEY, RUN_KEY, VALIDATION_KEY
 from lotcast.operators.joins import asof_join
 from lotcast.operators.versions import finite_only, one_per_key
 from lotcast.sources.schemas import FORECAST_PRICES
 
-RUN_KEY = ("market_id", "forecast_date")
-FORECAST_KEY = (*RUN_KEY, "horizon_days")
-VALIDATION_KEY = ("market_id", "target_date", "horizon_days")
-
 # A shortest-horizon forecast further than this share from the spot price points to a bug, not to a move.
 SANITY_LIMIT = 0.10
 # The horizon whose forecasts the archive shows beside the actual prices.

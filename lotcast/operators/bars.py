@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from lotcast.functions.aggregates import steady_mean, total
 from lotcast.functions.numeric import clip, known, or_zero, over_positive
+from lotcast.keys import REPORT_KEY
 from lotcast.operators.versions import finite_only, one_per_key
 from lotcast.sources.schemas import AUCTION_NUMBERS
 
-REPORT_KEY = ("market_id", "auction_date", "auctioneer")
-BAR_KEY = ("market_id", "bar_date")
 MICROSTRUCTURE = ("n_auctions", "price_disp_cv", "price_range_pct", "unsold_pct", "avg_lot_kg")
 
 # Carried-over stock lets sales exceed arrivals, but not credibly by more than this factor.

@@ -5,6 +5,7 @@ Where a feed also arrives as landed documents, pass them as ``files``; they beat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,17 +14,13 @@ from pyspark.sql import functions as F
 from lotcast.functions import dates
 from lotcast.functions.numeric import finite, known
 from lotcast.functions.windows import Series
-from lotcast.operators.bars import REPORT_KEY, current_reports, usable_reports
+from lotcast.keys import CLOSE_KEY, MARKET_YEAR, REPORT_KEY, SEARCH_KEY, TRADE_KEY, WEATHER_KEY
+from lotcast.operators.bars import current_reports, usable_reports
 from lotcast.operators.fills import forward_fill
 from lotcast.operators.versions import ORIGIN, finite_only, merge_sources, one_per_key, with_origin
 from lotcast.sources import landed
 from lotcast.sources.schemas import FARM_MEASURES, SEARCH_INDICES, SYMBOLS, TRADE_MEASURES, WEATHER_MEASURES
 
-WEATHER_KEY = ("region_id", "obs_date")
-CLOSE_KEY = ("symbol", "quote_date")
-TRADE_KEY = ("market_id", "flow_kind", "month_end")
-SEARCH_KEY = ("market_id", "month_end")
-
 # The ranks of a feed's sources: the typed history is beaten by landed files, and those by ticker pages.
 HISTORY, LANDED, TICKER = 0, 1, 2
 # The partner under which customs report the total of all partners.
@@ -33,7 +30,7 @@ WEATHER_START = date(2014, 1, 1)
 QUOTES_START = date(2014, 11, 1)
 
 
-def _latest_lines(lines: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def _latest_lines(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     return one_per_key(lines.where(known(*key)), key, ["line_id"]).drop("line_id")
 
 
@@ -158,7 +155,7 @@ def festivals(calendar: DataFrame) -> DataFrame:
 
 def farm_years(statistics: DataFrame) -> DataFrame:
     """The latest farm statistics of each market and year."""
-    return _latest_lines(finite_only(statistics, FARM_MEASURES), ("market_id", "yr"))
+    return _latest_lines(finite_only(statistics, FARM_MEASURES), MARKET_YEAR)
 
 
 def pending_fetch_ranges(markets: DataFrame, weather_days: DataFrame, quotes: DataFrame, run_date: date) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotcast.functions.numeric import ascending_range
-from lotcast.functions.windows import MARKET, Series
+from lotcast.functions.windows import Series
+from lotcast.keys import MARKET
 from lotcast.operators.versions import union_all
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lotcast.functions import dates
 from lotcast.functions.aggregates import last_known, steady_mean, total
 from lotcast.functions.windows import Aggregate, Series
-from lotcast.operators.bars import BAR_KEY, MICROSTRUCTURE
+from lotcast.keys import BAR_KEY
+from lotcast.operators.bars import MICROSTRUCTURE
 from lotcast.operators.fills import backward_fill, forward_fill
 from lotcast.operators.joins import asof_join, shared_asof_join
 from lotcast.sources.schemas import FESTIVAL_FLAGS, SYMBOLS, WEATHER_MEASURES

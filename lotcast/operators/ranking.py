@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotcast.functions.numeric import ColumnLike
-from lotcast.functions.windows import MARKET
+from lotcast.keys import MARKET
 
 
 def rank_by(*order: ColumnLike, keys: Sequence[str] = MARKET) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotcast.functions.numeric import NOISE, or_zero
-
-FEATURE_KEY = ["market_id", "feature"]
+from lotcast.keys import FEATURE_KEY
 
 
 def _as_divisor(deviation: Column) -> Column:

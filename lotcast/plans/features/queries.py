@@ -11,10 +11,10 @@ from lotcast.features.family import add_families
 from lotcast.features.latest import latest_feature_values
 from lotcast.functions.dates import calendar_parts
 from lotcast.functions.windows import Series
+from lotcast.keys import BAR_KEY
 from lotcast.models.samples import feature_values, staged_feature_tables
 from lotcast.models.specs import QUARTER_MODEL
 from lotcast.operators import panels, scaling
-from lotcast.operators.bars import BAR_KEY
 from lotcast.operators.panels import DAY, MONTH, WEEK
 from lotcast.operators.versions import union_all
 from lotcast.sources import sinks

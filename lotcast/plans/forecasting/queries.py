@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lotcast.data import STUDY_FEEDS, MarketData, StudyData
 from lotcast.functions.aggregates import share
 from lotcast.functions.labels import regime_label
+from lotcast.keys import MARKET_HORIZON
 from lotcast.models import selection, serving, specs
 from lotcast.models.fitting import backtest
 from lotcast.models.samples import as_price, blend, feature_tables, staged_feature_tables, training_samples, with_prices
@@ -27,7 +28,6 @@ from lotcast.sources.schemas import FORECAST_PRICES
 from lotcast.sources.sinks import save_with_reports
 from lotcast.studies import contests, feature_sets, price_levels, regimes
 
-MARKET_HORIZON = ["market_id", "horizon_days"]
 BAR_FOLD = (*MARKET_HORIZON, "row_date AS bar_date", "fold")
 PERIOD_FOLD = ("market_id", "row_date AS period_end", "fold")
 

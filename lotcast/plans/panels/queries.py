@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.data import ALL_FEEDS, STUDY_FEEDS, MarketData
+from lotcast.keys import BAR_KEY
 from lotcast.operators import panels
-from lotcast.operators.bars import BAR_KEY
 from lotcast.operators.panels import MONTH, WEEK
 from lotcast.sources.schemas import FESTIVAL_FLAGS
 

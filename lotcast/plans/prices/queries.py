@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.analytics import influences, seasons, statistics
 from lotcast.data import ALL_FEEDS, STUDY_FEEDS, MarketData
-from lotcast.operators.bars import BAR_KEY
+from lotcast.keys import BAR_KEY
 from lotcast.sources.schemas import AUCTION_NUMBERS
 
 

@@ -71,9 +71,13 @@ class KeyedTable:
         return versions.upsert(snapshot, changes[0], self.key) if changes else snapshot
 
     def months_of(self, rows: DataFrame) -> Column:
-        """A filter for :meth:`read` that covers ``rows``: one range of dates for each month in which they fall."""
-        spans = rows.groupBy(F.last_day(self.time)).agg(F.min(self.time), F.max(self.time))
-        ranges = [f"{self.time} BETWEEN DATE '{first}' AND DATE '{last}'" for _, first, last in spans.collect()]
+        """A filter for :meth:`read` that covers ``rows``: a range of dates for each run of months that they touch."""
+        month = F.year(self.time) * 12 + F.month(self.time)
+        spans = sorted(rows.groupBy(month).agg(F.min(self.time), F.max(self.time)).collect())
+        touched = {number for number, _, _ in spans}
+        starts = [first for number, first, _ in spans if number - 1 not in touched]
+        ends = [last for number, _, last in spans if number + 1 not in touched]
+        ranges = [f"{self.time} BETWEEN DATE '{start}' AND DATE '{end}'" for start, end in zip(starts, ends)]
         return F.expr(" OR ".join(ranges) or "false")
 
     def changes(self, rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotcast.jobs.collect import load_reports
 from lotcast.jobs.warehouse import Warehouse
+from lotcast.keys import REPORT_KEY
 from lotcast.monitoring.ledgers import validations
 from lotcast.operators import feeds
-from lotcast.operators.bars import REPORT_KEY
 from lotcast.operators.versions import merge_sources
 from lotcast.sources.schemas import AUCTION_NUMBERS, RAW_SCHEMAS
 

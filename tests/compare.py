@@ -21,6 +21,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """In the order of the exact columns, which hold every result's key."""
     return table.sort_by([(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)])

@@ -10,15 +10,11 @@ from lotcast.data import MarketData
 from lotcast.features.presets import DAILY_FEATURES, MONTHLY_FEATURES
 from lotcast.operators.panels import DAY, MONTH
 from lotcast.plans import all_queries
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 QUERIES = all_queries()
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def test_later_bars_change_no_feature(spark, small_dir):
     cut = date(2022, 12, 31)
     whole, shortened = MarketData(spark, small_dir), MarketData(spark, small_dir)
