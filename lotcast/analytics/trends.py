@@ -54,17 +54,17 @@ def with_trend_metrics(months: DataFrame) -> DataFrame:
 
     ``rain_vs_ma12`` is null if the panel has no weather.
     """
-    series, price = Series("period_end"), F.col("avg_price")
-    rain = F.col("rain_mm") if "rain_mm" in months.columns else F.lit(None).cast("double")
+    series, price = Series("period_end"), "avg_price"
+    rain = "rain_mm" if "rain_mm" in months.columns else "double(NULL)"
     windows = months.withColumns(
         {
-            **{f"ma_{n}": series.trailing(F.avg, price, n) for n in (3, 6, 12)},
-            **{f"std_{n}": series.trailing(F.stddev_samp, price, n) for n in (3, 6)},
+            **{f"ma_{n}": series.trailing("avg", price, n) for n in (3, 6, 12)},
+            **{f"std_{n}": series.trailing("stddev_samp", price, n) for n in (3, 6)},
             **{f"pct_{n}": pct_change(price, series.lag(price, n)) for n in (3, 6, 12)},
             "volume_trend": pct_change("sold_kg", series.lag("sold_kg", 3)),
-            "vol_vs_ma12": pct_change("sold_kg", series.trailing(F.avg, "sold_kg", 12)),
-            "rain_vs_ma12": pct_change(rain, series.trailing(F.avg, rain, 12)),
-            "zscore": F.try_divide(price - F.avg(price).over(series.so_far), F.stddev_samp(price).over(series.so_far)),
+            "vol_vs_ma12": pct_change("sold_kg", series.trailing("avg", "sold_kg", 12)),
+            "rain_vs_ma12": pct_change(F.expr(rain), series.trailing("avg", rain, 12)),
+            "zscore": F.try_divide(F.col(price) - series.running("avg", price), series.running("stddev_samp", price)),
         }
     )
     return windows.withColumns(
@@ -92,7 +92,7 @@ def warning_scorecard(metrics: DataFrame, markets: DataFrame) -> DataFrame:
     series = Series("period_end")
     windows = {
         "climate": series.carried("climate"),
-        "volume": pct_change(series.trailing(F.avg, "sold_kg", 3), series.trailing(F.avg, "sold_kg", 12)),
+        "volume": pct_change(series.trailing("avg", "sold_kg", 3), series.trailing("avg", "sold_kg", 12)),
         "currency": pct_change("fx", series.lag("fx", 5)),
         "is_last": series.lead("period_end").isNull(),
     }

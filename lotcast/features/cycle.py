@@ -22,11 +22,11 @@ CYCLE = ("price_to_cost", "months_since_trough", "cycle_age_norm", "plantation_m
 
 def _is_trough(series: Series, reach: int, rows_ago: int) -> Column:
     """Whether no ``smooth_price`` within ``reach`` rows undercuts the one ``rows_ago`` rows back."""
-    lowest_near = series.between(F.min, "smooth_price", -rows_ago - reach, -rows_ago + reach, need=1)
+    lowest_near = series.between("min", "smooth_price", -rows_ago - reach, -rows_ago + reach, need=1)
     return F.coalesce(series.lag("smooth_price", rows_ago) <= lowest_near + NOISE, F.lit(False))
 
 
-def _age_since(trough_date: Column, series: Series) -> dict[str, Column]:
+def _age_since(trough_date: str, series: Series) -> dict[str, Column]:
     months = months_since(series.carried(trough_date), series.time)
     return {"months_since_trough": months, "cycle_age_norm": months / CYCLE_MONTHS}
 
@@ -34,9 +34,9 @@ def _age_since(trough_date: Column, series: Series) -> dict[str, Column]:
 def hindsight_cycle_age(series: Series, smooth: int = SMOOTH_ROWS, reach: int = TROUGH_REACH) -> Family:
     """``smooth_price``, ``is_trough`` and the cycle's age, from a centred mean. This looks ahead."""
     return Family(
-        inputs={"smooth_price": series.between(F.avg, "avg_price", -(smooth // 2), (smooth - 1) // 2, need=smooth)},
+        inputs={"smooth_price": series.between("avg", "avg_price", -(smooth // 2), (smooth - 1) // 2, need=smooth)},
         windows={"is_trough": _is_trough(series, reach, rows_ago=0)},
-        formulas=_age_since(F.when(F.col("is_trough"), F.col(series.time)), series),
+        formulas=_age_since(f"IF(is_trough, {series.time}, NULL)", series),
     )
 
 
@@ -45,16 +45,16 @@ def cycle(
 ) -> Family:
     """The :data:`CYCLE` features. A trough counts only once the ``reach`` rows that confirm it have passed."""
     return Family(
-        inputs={"smooth_price": series.trailing(F.avg, "avg_price", smooth)},
+        inputs={"smooth_price": series.trailing("avg", "avg_price", smooth)},
         windows={
             "confirmed_trough": F.when(_is_trough(series, reach, rows_ago=reach), series.lag(series.time, reach)),
             "price_to_cost": series.lag("avg_price") / costs.cost_floor(series.time),
-            "plantation_ma12": series.trailing(F.avg, "plantation_idx", 12, need=6),
-            "recent_volume": series.previous(F.avg, "sold_kg", 3, need=1),
-            "usual_volume": series.previous(F.avg, "sold_kg", 24, need=12),
+            "plantation_ma12": series.trailing("avg", "plantation_idx", 12, need=6),
+            "recent_volume": series.previous("avg", "sold_kg", 3, need=1),
+            "usual_volume": series.previous("avg", "sold_kg", 24, need=12),
         },
         formulas={
-            **_age_since(F.col("confirmed_trough"), series),
+            **_age_since("confirmed_trough", series),
             "price_interest": F.col("price_idx").cast("double"),
             "vol_vs_2yr": over_at_least("recent_volume", "usual_volume"),
         },

@@ -96,7 +96,7 @@ def supply(series: Series) -> Family:
     return Family(
         inputs={f"known_{flow}": series.carried(f"{flow}_kg") for flow in flows},
         windows={
-            **{f"{flow}_mt_3": tonnes(series.trailing(F.sum, f"{flow}_kg", 3, need=1)) for flow in flows},
+            **{f"{flow}_mt_3": tonnes(series.trailing("sum", f"{flow}_kg", 3, need=1)) for flow in flows},
             **{f"{flow}_pct_12": pct_change(f"known_{flow}", series.lag(f"known_{flow}", 12)) for flow in flows},
         },
         formulas={"export_unit_price": over_at_least("export_usd", "export_kg")},

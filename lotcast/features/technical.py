@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lotcast.features.family import Family
-from lotcast.functions.numeric import ColumnLike, clip, growth, over_at_least, pct_change
-from lotcast.functions.windows import Aggregate, Series
+from lotcast.functions.numeric import growth, over_at_least, pct_change
+from lotcast.functions.windows import Series
 from lotcast.operators.bars import MICROSTRUCTURE
 
 # Window sizes in rows.
@@ -44,31 +44,31 @@ MICRO = ("disp_cv_1", "disp_cv_ma14", "range_pct_1", "unsold_1", "unsold_ma14",
 
 def technical(series: Series) -> Family:
     """The :data:`TECHNICAL` features. Means and deviations need half their rows; the other windows need all."""
-    price, last_price, earlier_rows = F.col("avg_price"), F.col("lag_1"), F.col("earlier_rows")
+    price, last_price = "avg_price", F.col("lag_1")
 
-    def recent(aggregate: Aggregate, value: ColumnLike, rows: int, need: int) -> Column:
-        # Prices and volumes have no gaps, so the row's position counts their values.
-        return F.when(earlier_rows >= need, series.previous(aggregate, value, rows, need=1))
+    def recent(aggregate: str, value: str, rows: int, need: int) -> Column:
+        # Prices have no gaps, so the row's position counts their values.
+        return F.when(F.expr(f"earlier_rows >= {need}"), series.previous(aggregate, value, rows, need=1))
 
     def mean_price(rows: int) -> Column:
-        # Beside a deviation, the direct mean costs nothing more, and it is exact where prices are flat.
+        # Beside a deviation, the direct mean costs little more, and it is exact where prices are flat.
         if rows in DEVIATION_ROWS:
-            return recent(F.avg, "avg_price", rows, rows // 2)
+            return recent("avg", price, rows, rows // 2)
         return series.long_mean(price, rows, rows // 2)
 
     return Family(
-        inputs={"earlier_rows": series.position(), "move": price - series.lag(price)},
+        inputs={"earlier_rows": series.position(), "move": F.col(price) - series.lag(price)},
         windows={
             **{f"lag_{n}": series.lag(price, n) for n in (*LAGS, *(n + 1 for n in CHANGE_ROWS))},
             **{f"ma_{n}": mean_price(n) for n in MEAN_ROWS},
-            **{f"std_{n}": recent(F.stddev_samp, "avg_price", n, n // 2) for n in DEVIATION_ROWS},
-            **{f"min_{n}": recent(F.min, "avg_price", n, n) for n in EXTREME_ROWS},
-            **{f"max_{n}": recent(F.max, "avg_price", n, n) for n in EXTREME_ROWS},
-            **{f"vol_ma_{n}": recent(F.avg, "sold_kg", n, n // 2) for n in VOLUME_ROWS},
-            "mean_gain": recent(F.avg, clip("move", lower=0.0), RSI_ROWS, RSI_ROWS + 1),
-            "mean_loss": -recent(F.avg, clip("move", upper=0.0), RSI_ROWS, RSI_ROWS + 1),
-            "recent_sold": recent(F.sum, "sold_kg", SELL_THROUGH_ROWS, SELL_THROUGH_ROWS),
-            "recent_arrived": recent(F.sum, "arrived_kg", SELL_THROUGH_ROWS, SELL_THROUGH_ROWS),
+            **{f"std_{n}": recent("stddev_samp", price, n, n // 2) for n in DEVIATION_ROWS},
+            **{f"min_{n}": recent("min", price, n, n) for n in EXTREME_ROWS},
+            **{f"max_{n}": recent("max", price, n, n) for n in EXTREME_ROWS},
+            **{f"vol_ma_{n}": series.long_mean("sold_kg", n, n // 2) for n in VOLUME_ROWS},
+            "mean_gain": recent("avg", "greatest(move, 0)", RSI_ROWS, RSI_ROWS + 1),
+            "mean_loss": recent("avg", "greatest(-move, 0)", RSI_ROWS, RSI_ROWS + 1),
+            "recent_sold": series.long_sum("sold_kg", SELL_THROUGH_ROWS, SELL_THROUGH_ROWS),
+            "recent_arrived": series.long_sum("arrived_kg", SELL_THROUGH_ROWS, SELL_THROUGH_ROWS),
             "last_sold": series.lag("sold_kg"),
             "last_max": series.lag("max_price"),
         },
@@ -94,11 +94,11 @@ def microstructure(series: Series) -> Family:
         inputs={name: series.carried(name) for name in MICROSTRUCTURE},
         windows={
             "disp_cv_1": series.lag("price_disp_cv"),
-            "disp_cv_ma14": series.previous(F.avg, "price_disp_cv", 14, need=7),
+            "disp_cv_ma14": series.previous("avg", "price_disp_cv", 14, need=7),
             "range_pct_1": series.lag("price_range_pct"),
             "unsold_1": series.lag("unsold_pct"),
-            "unsold_ma14": series.previous(F.avg, "unsold_pct", 14, need=7),
-            "n_auctions_ma14": series.previous(F.avg, "n_auctions", 14, need=7),
+            "unsold_ma14": series.previous("avg", "unsold_pct", 14, need=7),
+            "n_auctions_ma14": series.previous("avg", "n_auctions", 14, need=7),
             "last_lot": series.lag("avg_lot_kg"),
             "usual_lot": series.long_mean("avg_lot_kg", 60, need=30),
         },

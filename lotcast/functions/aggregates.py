@@ -27,10 +27,9 @@ def root_mean_square(value: ColumnLike) -> Column:
     return F.sqrt(F.avg(value * value))
 
 
-def last_known(value: ColumnLike, time: ColumnLike) -> Column:
-    """The latest value that is not null."""
-    value = column(value)
-    return F.max_by(value, F.when(value.isNotNull(), column(time)))
+def last_known(name: str, time: str) -> Column:
+    """A column's latest value that is not null. ``time`` may be any SQL expression that orders the rows."""
+    return F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {time}))")
 
 
 def steady_mean(value: ColumnLike, weight: ColumnLike | None = None) -> Column:

@@ -6,88 +6,101 @@ however many reports or markets there are. Aggregate raw reports to bars before
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotcast.functions.numeric import ColumnLike
 from lotcast.keys import MARKET
 
-Aggregate = Callable[[ColumnLike], Column]
+
+def _bound(offset: int | None) -> str:
+    if offset is None:
+        return "UNBOUNDED PRECEDING"
+    if offset == 0:
+        return "CURRENT ROW"
+    return f"{-offset} PRECEDING" if offset < 0 else f"{offset} FOLLOWING"
 
 
 class Series:
     """The rows that share ``keys``, in the order of ``time``.
 
     Expressions from one instance share a window specification, so any number of them costs one
-    shuffle and one sort.
+    shuffle and one sort. A ``value`` is a column's name or any SQL expression, and an ``aggregate``
+    is the name of a SQL function. Feature plans hold hundreds of these windows, and as SQL each takes
+    one call into the JVM instead of dozens.
     """
 
     def __init__(self, time: str, keys: Sequence[str] = MARKET):
         self.time = time
         self.keys = tuple(keys)
-        self.order = Window.partitionBy(*keys).orderBy(time)
-        self.so_far = self.order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        self.whole = self.order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
+        self._order = f"{partition}ORDER BY {time}"
+
+    def _over(self, start: int | None, end: int) -> str:
+        return f"OVER ({self._order} ROWS BETWEEN {_bound(start)} AND {_bound(end)})"
 
-    def lag(self, value: ColumnLike, rows: int = 1) -> Column:
+    def lag(self, value: str, rows: int = 1) -> Column:
         """The value ``rows`` rows earlier."""
-        return F.lag(value, rows).over(self.order)
+        return F.expr(f"lag({value}, {rows}) OVER ({self._order})")
 
-    def lead(self, value: ColumnLike, rows: int = 1) -> Column:
+    def lead(self, value: str, rows: int = 1) -> Column:
         """The value ``rows`` rows later."""
-        return F.lead(value, rows).over(self.order)
+        return F.expr(f"lead({value}, {rows}) OVER ({self._order})")
 
     def position(self) -> Column:
         """The number of earlier rows."""
-        return F.row_number().over(self.order) - 1
+        return F.expr(f"row_number() OVER ({self._order}) - 1")
 
     def length(self) -> Column:
         """The number of rows in the whole series."""
-        return F.count(F.lit(1)).over(self.whole)
+        return F.expr(f"count(*) OVER ({self._order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)")
+
+    def running(self, aggregate: str, value: str) -> Column:
+        """Aggregate all rows up to this one."""
+        return F.expr(f"{aggregate}({value}) {self._over(None, 0)}")
 
-    def carried(self, value: ColumnLike) -> Column:
+    def carried(self, value: str) -> Column:
         """The latest value up to this row that is not null, however old."""
-        return F.last(value, ignorenulls=True).over(self.so_far)
+        return F.expr(f"last({value}) IGNORE NULLS {self._over(None, 0)}")
 
-    def upcoming(self, value: ColumnLike) -> Column:
+    def upcoming(self, value: str) -> Column:
         """The earliest value from this row on that is not null.
 
         This sorts backwards, because Spark rescans a frame with an open end for every row.
         """
-        backwards = Window.partitionBy(*self.keys).orderBy(F.desc(self.time))
-        from_the_end = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.last(value, ignorenulls=True).over(from_the_end)
+        return Series(f"{self.time} DESC", self.keys).carried(value)
 
-    def between(self, aggregate: Aggregate, value: ColumnLike, start: int, end: int, need: int) -> Column:
+    def between(self, aggregate: str, value: str, start: int, end: int, need: int) -> Column:
         """Aggregate the rows at offsets ``start`` to ``end``; null with fewer than ``need`` values."""
-        frame = self.order.rowsBetween(start, end)
-        result = aggregate(value).over(frame)
-        return result if need <= 1 else F.when(F.count(value).over(frame) >= need, result)
+        over = self._over(start, end)
+        result = f"{aggregate}({value}) {over}"
+        return F.expr(result if need <= 1 else f"IF(count({value}) {over} >= {need}, {result}, NULL)")
 
-    def previous(self, aggregate: Aggregate, value: ColumnLike, rows: int, need: int | None = None) -> Column:
+    def previous(self, aggregate: str, value: str, rows: int, need: int | None = None) -> Column:
         """Aggregate the ``rows`` rows before this one. By default all of them are needed."""
         return self.between(aggregate, value, -rows, -1, rows if need is None else need)
 
-    def trailing(self, aggregate: Aggregate, value: ColumnLike, rows: int, need: int | None = None) -> Column:
+    def trailing(self, aggregate: str, value: str, rows: int, need: int | None = None) -> Column:
         """Aggregate the ``rows`` rows that end with this one. By default all of them are needed."""
         return self.between(aggregate, value, 1 - rows, 0, rows if need is None else need)
 
-    def _by_subtraction(self, aggregate: Column, rows: int) -> Column:
-        """An additive aggregate of the previous ``rows`` rows, as the difference of two running ones."""
-        all_earlier = self.order.rowsBetween(Window.unboundedPreceding, -1)
-        too_old = self.order.rowsBetween(Window.unboundedPreceding, -rows - 1)
-        return aggregate.over(all_earlier) - F.zeroifnull(aggregate.over(too_old))
+    def _by_subtraction(self, value: str, rows: int) -> list[str]:
+        """The sum and the count of the previous ``rows`` rows, each as the difference of two running ones."""
+        all_earlier, too_old = self._over(None, -1), self._over(None, -rows - 1)
+        parts = f"sum({value})", f"count({value})"
+        return [f"({part} {all_earlier} - coalesce({part} {too_old}, 0))" for part in parts]
 
-    def long_sum(self, value: ColumnLike, rows: int, need: int) -> Column:
+    def long_sum(self, value: str, rows: int, need: int) -> Column:
         """The :meth:`previous` sum at a cost that does not grow with ``rows``.
 
         Spark adds up a sliding frame anew for every row. Running totals avoid that, at the price of
         about three of a double's sixteen digits.
         """
-        return F.when(self._by_subtraction(F.count(value), rows) >= need, self._by_subtraction(F.sum(value), rows))
+        total, count = self._by_subtraction(value, rows)
+        return F.expr(f"IF({count} >= {need}, {total}, NULL)")
 
-    def long_mean(self, value: ColumnLike, rows: int, need: int) -> Column:
-        """The :meth:`previous` mean, by way of :meth:`long_sum`."""
-        return F.try_divide(self.long_sum(value, rows, need), self._by_subtraction(F.count(value), rows))
+    def long_mean(self, value: str, rows: int, need: int) -> Column:
+        """The :meth:`previous` mean, computed like :meth:`long_sum`."""
+        total, count = self._by_subtraction(value, rows)
+        return F.expr(f"IF({count} >= {need}, try_divide({total}, {count}), NULL)")

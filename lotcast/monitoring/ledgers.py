@@ -107,7 +107,7 @@ def merge_uploads(archive: DataFrame, uploads: DataFrame) -> DataFrame:
     """One scored row per market and date. The latest uploaded price beats the archive's; a blank erases nothing."""
     day, prices = ["market_id", "archive_date"], ["actual_price", "predicted_price"]
     archived = archive.selectExpr(*day, *prices, "0 AS source", "0L AS file_id", "-horizon_days AS place")
-    turn = F.struct("source", "file_id", "place")
+    turn = "struct(source, file_id, place)"
     merged = (
         archived.unionByName(uploads.withColumn("source", F.lit(1)))
         .groupBy(*day)

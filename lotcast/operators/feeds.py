@@ -86,7 +86,7 @@ def align_closes(closes: DataFrame, version: str) -> DataFrame:
     The rows are pivoted first, so the one window sorts a calendar and nothing that grows.
     """
     by_date = closes.groupBy("quote_date").agg(
-        *(F.max_by("close_px", F.when(F.col("symbol") == symbol, F.col(version))).alias(symbol) for symbol in SYMBOLS)
+        *(F.expr(f"max_by(close_px, {version}) FILTER (WHERE symbol = '{symbol}') AS {symbol}") for symbol in SYMBOLS)
     )
     return forward_fill(by_date, SYMBOLS, Series("quote_date", keys=()))
 
@@ -127,10 +127,9 @@ def monthly_trade(flows: DataFrame) -> DataFrame:
     ``best_kg`` is the more reliable weight: an exporter's quantity unless it is missing or 0, and
     otherwise the net weight.
     """
-    totals = flows.where((F.col("partner") == WORLD) & F.col("flow_kind").isin("export", "import"))
+    totals = flows.where(f"partner = '{WORLD}' AND flow_kind IN ('export', 'import')")
     dated = finite_only(totals, TRADE_MEASURES).withColumn("month_end", dates.period_month_end("period_code"))
-    has_quantity = (F.col("flow_kind") == "export") & (F.col("qty_kg") != 0)
-    best_kg = F.when(has_quantity, F.col("qty_kg")).otherwise(F.col("net_wgt_kg"))
+    best_kg = F.expr("IF(flow_kind = 'export' AND qty_kg <> 0, qty_kg, net_wgt_kg)")
     return _latest_lines(dated.select("line_id", *TRADE_KEY, *TRADE_MEASURES), TRADE_KEY).withColumn("best_kg", best_kg)
 
 

@@ -26,7 +26,7 @@ def interpolate(frame: DataFrame, name: str, series: Series) -> DataFrame:
     Rows before the first known one stay null, and rows after the last repeat it.
     """
     position = F.col("_position")
-    known = F.when(F.col(name).isNotNull(), F.struct(position.alias("at"), F.col(name).alias("value")))
+    known = f"IF({name} IS NULL, NULL, named_struct('at', _position, 'value', {name}))"
     flanked = frame.withColumn("_position", series.position()).withColumns(
         {"_before": series.carried(known), "_after": series.upcoming(known)}
     )

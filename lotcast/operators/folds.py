@@ -47,7 +47,7 @@ def temporal_split(rows: DataFrame, keys: Sequence[str], train_percent: int) ->
 
 def fold_table(rows: DataFrame, keys: Sequence[str], horizons: Collection[Horizon]) -> DataFrame:
     """One row per :func:`walk_forward` fold, with its sizes and the dates at its edges."""
-    series, day = Series("row_date", keys), F.col("row_date")
+    series, day = Series("row_date", keys), "row_date"
     before_purge = [F.when(F.col("horizon_days") == h.days, series.lag(day, h.lead + 1)) for h in horizons]
     return (
         walk_forward(rows.withColumn("train_end", F.coalesce(*before_purge)), keys, horizons)

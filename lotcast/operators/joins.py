@@ -20,19 +20,17 @@ def asof_join(left: DataFrame, *feeds: DataFrame, on: str, keys: Sequence[str] =
     them. A feed's row is taken whole, with its nulls. All frames are merged in one shuffle, which
     leaves the result partitioned by ``keys`` for the windows that usually follow.
     """
-    shared = [*keys, on]
-    packed = [
-        feed.select(*shared, F.struct(*(name for name in feed.columns if name not in shared)).alias(f"_feed_{number}"))
-        for number, feed in enumerate(feeds)
-    ]
-    names = [frame.columns[-1] for frame in packed]
-    merged = union_all([left.withColumn("_is_left", F.lit(True)), *packed])
+    shared, packed = [*keys, on], {}
+    for number, feed in enumerate(feeds):
+        payload = ", ".join(name for name in feed.columns if name not in shared)
+        packed[f"_feed_{number}"] = feed.selectExpr(*shared, f"struct({payload}) AS _feed_{number}")
+    merged = union_all([left.withColumn("_is_left", F.lit(True)), *packed.values()])
     # Nulls sort first, so a feed's row comes before the left rows of its own date.
-    so_far = Series(on, keys).so_far.orderBy(on, "_is_left")
+    series = Series(f"{on}, _is_left", keys)
     return (
-        merged.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in names})
+        merged.withColumns({name: series.carried(name) for name in packed})
         .where("_is_left")
-        .select(*left.columns, *(f"{name}.*" for name in names))
+        .selectExpr(*left.columns, *(f"{name}.*" for name in packed))
     )
 
 

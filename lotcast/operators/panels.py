@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotcast.functions import dates
 from lotcast.functions.aggregates import last_known, steady_mean, total
-from lotcast.functions.windows import Aggregate, Series
+from lotcast.functions.windows import Series
 from lotcast.keys import BAR_KEY
 from lotcast.operators.bars import MICROSTRUCTURE
 from lotcast.operators.fills import backward_fill, forward_fill
@@ -42,13 +42,9 @@ def time_column(grain: str) -> str:
 
 
 def _with_weather(bars: DataFrame, markets: DataFrame, weather: DataFrame) -> DataFrame:
-    days = weather.withColumnRenamed("obs_date", "bar_date")
-    home = days.select(F.col("region_id").alias("home_region_id"), "bar_date", *WEATHER_MEASURES)
-    rival = days.select(
-        F.col("region_id").alias("rival_region_id"),
-        "bar_date",
-        *(F.col(measure).alias(name) for name, measure in RIVAL_WEATHER.items()),
-    )
+    home = weather.selectExpr("region_id AS home_region_id", "obs_date AS bar_date", *WEATHER_MEASURES)
+    rival_measures = [f"{measure} AS {name}" for name, measure in RIVAL_WEATHER.items()]
+    rival = weather.selectExpr("region_id AS rival_region_id", "obs_date AS bar_date", *rival_measures)
     return (
         bars.join(markets.select("market_id", "home_region_id", "rival_region_id"), "market_id", "left")
         .join(rival, ["rival_region_id", "bar_date"], "left")
@@ -57,7 +53,7 @@ def _with_weather(bars: DataFrame, markets: DataFrame, weather: DataFrame) -> Da
 
 
 def _flow(trade: DataFrame, kind: str) -> DataFrame:
-    return trade.where(F.col("flow_kind") == kind).selectExpr(
+    return trade.where(f"flow_kind = '{kind}'").selectExpr(
         "market_id", "month_end AS bar_date", f"best_kg AS {kind}_kg", f"value_usd AS {kind}_usd"
     )
 
@@ -99,7 +95,7 @@ def assemble_panel(
     if finance is not None:
         panel = forward_fill(panel, SYMBOLS, Series("bar_date"))
     added = set(panel.columns)
-    return panel.select(*bars.columns, *(name for name in FEED_COLUMNS if name in added))
+    return panel.selectExpr(*bars.columns, *(name for name in FEED_COLUMNS if name in added))
 
 
 @dataclass(frozen=True)
@@ -120,7 +116,7 @@ def point_in_time_feeds(
 ) -> DataFrame:
     """For each bar, the monthly readings that had been published by then, with their own dates."""
     flows = [
-        trade.where(F.col("flow_kind") == kind).selectExpr(
+        trade.where(f"flow_kind = '{kind}'").selectExpr(
             "market_id",
             f"month_end + {delays.trade} AS bar_date",
             f"month_end AS {kind}_month",
@@ -150,10 +146,13 @@ def _last(name: str) -> Column:
     return last_known(name, "bar_date")
 
 
+# Per column, the function that makes its aggregate from its name.
+Rules = Mapping[str, Callable[[str], Column]]
+
 FLOWING = ("sold_kg", "arrived_kg", "rain_mm", "rival_rain_mm")
 
 # How the forecasting models see a period: as it closed.
-CLOSING_RULES: Mapping[str, Aggregate] = {
+CLOSING_RULES: Rules = {
     **dict.fromkeys(("avg_price", "max_price"), _last),
     **dict.fromkeys(FLOWING, total),
     **dict.fromkeys(MICROSTRUCTURE, F.avg),
@@ -162,7 +161,7 @@ CLOSING_RULES: Mapping[str, Aggregate] = {
 }
 
 # How the studies see a period: as it was on average.
-MEAN_RULES: Mapping[str, Aggregate] = {
+MEAN_RULES: Rules = {
     "avg_price": steady_mean,
     "max_price": F.max,
     **dict.fromkeys((*FLOWING, "n_auctions"), total),
@@ -176,7 +175,7 @@ MEAN_RULES: Mapping[str, Aggregate] = {
 RAIN_DAY_MM = 1
 
 
-def resample(panel: DataFrame, rules: Mapping[str, Aggregate], *grains: str) -> DataFrame:
+def resample(panel: DataFrame, rules: Rules, *grains: str) -> DataFrame:
     """One row per market, grain and period with a bar. Rules for columns that the panel lacks are skipped.
 
     Partitioning by market, which costs nothing if the panel already is, serves the windows that follow too.
@@ -184,12 +183,13 @@ def resample(panel: DataFrame, rules: Mapping[str, Aggregate], *grains: str) ->
     periods = [
         F.struct(F.lit(grain).alias("grain"), PERIOD_END[grain]("bar_date").alias("period_end")) for grain in grains
     ]
-    present = set(panel.columns)
+    keys, names = ["market_id", "grain", "period_end"], [name for name in rules if name in panel.columns]
     return (
         panel.repartition("market_id")
         .select("*", F.inline(F.array(*periods)))
-        .groupBy("market_id", "grain", "period_end")
-        .agg(*(rule(name).alias(name) for name, rule in rules.items() if name in present))
+        .groupBy(*keys)
+        .agg(*(rules[name](name) for name in names))
+        .toDF(*keys, *names)
     )
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +32,15 @@ def one_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str], keep
     This is an aggregate rather than a window, so the copies of a hot key collapse before the
     shuffle. Rows that tie in ``order`` must be copies of each other.
     """
-    pick = {"last": F.max_by, "first": F.min_by}[keep]
+    pick = {"last": "max_by", "first": "min_by"}[keep]
     values = [name for name in frame.columns if name not in key]
     if len(order) == 1:
         # One buffer per column stays in a hash aggregate, and lets unused columns be pruned from the scan.
-        kept = frame.groupBy(*key).agg(*(pick(name, order[0]).alias(name) for name in values))
+        kept = frame.groupBy(*key).agg(*(F.expr(f"{pick}({name}, {order[0]}) AS {name}") for name in values))
     else:
-        kept = frame.groupBy(*key).agg(pick(F.struct(*values), F.struct(*order)).alias("kept")).select(*key, "kept.*")
-    return kept.select(*frame.columns)
+        row = F.expr(f"{pick}(struct({', '.join(values)}), struct({', '.join(order)})) AS kept")
+        kept = frame.groupBy(*key).agg(row).selectExpr(*key, "kept.*")
+    return kept.selectExpr(*frame.columns)
 
 
 def with_origin(frame: DataFrame, rank: int, source_id: str, place: str | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def merge_sources(sources: Sequence[DataFrame], key: Sequence[str]) -> DataFrame
 
 def agree_on(columns: Sequence[str], left: str, right: str) -> Column:
     """The join condition that two aliased frames are equal in ``columns``, nulls included."""
-    return reduce(and_, (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns))
+    return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in columns))
 
 
 def without_keys(frame: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -77,6 +77,7 @@ def insert_new(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> Da
 def conform_schema(frame: DataFrame, schema: StructType) -> DataFrame:
     """Give a frame exactly the columns of ``schema``, adding those it lacks as nulls."""
     present = set(frame.columns)
-    return frame.select(
-        *((F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
+    sources = {field: field.name if field.name in present else "NULL" for field in schema}
+    return frame.selectExpr(
+        *(f"CAST({source} AS {field.dataType.simpleString()}) AS {field.name}" for field, source in sources.items())
     )

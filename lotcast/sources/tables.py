@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotcast.operators.versions import conform_schema
 from lotcast.sources.files import exists
 from lotcast.sources.schemas import RAW_SCHEMAS
 
@@ -20,7 +20,7 @@ REQUIRED_TABLES = ("markets", "auction_reports")
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    return conform_schema(spark.range(0), fields).limit(0)
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -115,10 +115,10 @@ def test_windows_match_pandas(frame):
     table = frame([(1, t, None if pd.isna(x) else x) for t, x in values.items()], "market_id int, t int, x double")
     series, before = Series("t"), values.shift().rolling(20, min_periods=13)
     cases = [
-        (series.previous(F.sum, "x", 20, need=13), before.sum()),
+        (series.previous("sum", "x", 20, need=13), before.sum()),
         (series.long_sum("x", 20, need=13), before.sum()),
         (series.long_mean("x", 20, need=13), before.mean()),
-        (series.trailing(F.stddev_samp, "x", 4), values.rolling(4).std()),
+        (series.trailing("stddev_samp", "x", 4), values.rolling(4).std()),
         (series.carried("x"), values.ffill()),
         (series.upcoming("x"), values.bfill()),
     ]
