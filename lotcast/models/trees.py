@@ -14,6 +14,8 @@ import numpy as np
 
 BIN_BITS = 5
 BINS = 1 << BIN_BITS
+# Rows are added to the histograms this many at a time, so that the temporary arrays stay in the CPU's cache.
+CHUNK_ROWS = 1024
 
 
 class Trees(NamedTuple):
@@ -106,21 +108,27 @@ class TreeGrower:
         self.gain = np.zeros((len(matrices), self.cells.shape[1]))
 
     def _left_sums(self, packed: np.ndarray, rows: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
-        """For each slot and cell, the sum over the slot's rows that a split there would send left."""
+        """For each slot and cell, the sum over the slot's ``rows`` that a split there would send left."""
         sums = np.zeros((slots, self.edges.shape[1]), np.complex64)
-        cells = (slot * sums.shape[1]).repeat(self.cells.shape[1])
-        cells += self.cells.take(rows, axis=0).ravel()
-        np.add.at(sums.ravel(), cells, packed.take(rows).repeat(self.cells.shape[1]))
-        return sums.reshape(-1, BINS).cumsum(axis=1).reshape(sums.shape)
+        for start in range(0, len(rows), CHUNK_ROWS):
+            chunk = rows[start : start + CHUNK_ROWS]
+            cells = self.cells.take(chunk, axis=0).astype(np.intp)
+            cells += (slot.take(chunk) * sums.shape[1])[:, None]
+            np.add.at(sums.ravel(), cells.ravel(), packed.take(chunk).repeat(cells.shape[1]))
+        by_feature = sums.reshape(-1, BINS)
+        by_feature.cumsum(axis=1, out=by_feature)
+        return sums
 
     def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each node, the cell at which a split removes the most squared error, and how much."""
         whole, left = sums[:, -1:], sums.imag.copy()
-        balance = left * (whole.imag - left)
-        gain = sums.real - left * (whole.real / np.maximum(whole.imag, 1))
+        balance = whole.imag - left
+        balance *= left
+        gain = np.multiply(left, whole.real / np.maximum(whole.imag, 1), out=left)
+        gain -= sums.real
         gain *= gain
-        gain *= balance >= self.min_leaf * np.maximum(whole.imag - self.min_leaf, self.min_leaf)
-        gain /= np.maximum(balance, 1, out=balance)
+        balance[balance < self.min_leaf * np.maximum(whole.imag - self.min_leaf, self.min_leaf)] = np.inf
+        gain /= balance
         best = gain.argmax(axis=1)
         return best, gain[np.arange(len(best)), best] * whole.imag[:, 0]
 
@@ -133,27 +141,35 @@ class TreeGrower:
         size, last_cell = len(self.edges), self.edges.shape[1] - 1
         capacity = min(size << (self.depth + 1), 2 * len(target))
         child, cell, tree = np.arange(capacity), np.full(capacity, last_cell), np.arange(capacity)
-        node, frontier, rows = self.root_of, np.arange(size), is_drawn.nonzero()[0]
-        sums = self._left_sums(packed, rows, node.take(rows), size)
+        node, frontier = self.root_of, np.arange(size)
+        sums = self._left_sums(packed, is_drawn.nonzero()[0], node, size)
         for level in range(1, self.depth + 1):
+            # Split the frontier's nodes, and move their rows down.
             best, gain = self._best_splits(sums)
             np.add.at(self.gain, (tree[frontier], best >> BIN_BITS), gain)
             splits = gain.nonzero()[0]
             parent, best, left = frontier[splits], best[splits], size + 2 * np.arange(len(splits))
-            child[parent], cell[parent], tree[left], tree[left + 1] = left, best, tree[parent], tree[parent]
+            child[parent], cell[parent] = left, best
+            tree[left] = tree[left + 1] = tree[parent]
             limit, size = cell.take(node), size + 2 * len(splits)
             node = child.take(node) + (self.cells.take(self.row_start + (limit >> BIN_BITS)) > limit)
             if level == self.depth or not len(splits):
                 break
-            right_is_smaller = 2 * sums.imag[splits, best] > sums.imag[splits, -1]
+
+            # Sum up each smaller child, and keep as the new frontier the children that are large enough to split.
+            in_left, in_both = sums.imag[splits, best], sums.imag[splits, -1]
+            goes_on = np.maximum(in_left, in_both - in_left) >= 2 * self.min_leaf
+            splits, left, right_is_smaller = splits[goes_on], left[goes_on], (2 * in_left > in_both)[goes_on]
             smaller, larger, slot = left + right_is_smaller, left + ~right_is_smaller, np.full(size, -1)
             slot[smaller] = np.arange(len(splits))
             slot = slot.take(node)
-            rows = ((slot >= 0) & is_drawn).nonzero()[0]
-            counted = self._left_sums(packed, rows, slot.take(rows), len(splits))
-            sums = np.concatenate([counted, sums[splits] - counted])
-            can_split = sums.imag[:, -1] >= 2 * self.min_leaf
-            frontier, sums = np.concatenate([smaller, larger])[can_split], sums[can_split]
+            smaller_sums = self._left_sums(packed, ((slot >= 0) & is_drawn).nonzero()[0], slot, len(splits))
+            larger_sums = sums.take(splits, axis=0)
+            larger_sums -= smaller_sums
+            goes_on = smaller_sums.imag[:, -1] >= 2 * self.min_leaf
+            frontier = np.concatenate([larger, smaller[goes_on]])
+            sums = np.concatenate([larger_sums, smaller_sums[goes_on]])
+
         value = np.bincount(node, target * draws, size) / np.maximum(np.bincount(node, curvature * draws, size), 1e-12)
         child, cell = child[:size], cell[:size]
         threshold = np.where(cell == last_cell, np.inf, self.edges[tree[:size], cell])
