@@ -25,7 +25,7 @@ class KeyedTable:
     A write costs as much as the rows that it changes and appears whole or not at all. The first
     write creates the table. If ``precedence`` names columns, a stored row gives way only to one that
     ranks at least as high in them, so the order in which rows are loaded does not matter. Files are
-    sorted by the date column ``time``, which lets a read for some dates skip the rest.
+    sorted by the date column ``time``, which the key must determine; a write reads only its own dates.
     """
 
     def __init__(
@@ -70,15 +70,15 @@ class KeyedTable:
             changes = [versions.one_per_key(versions.union_all(numbered), self.key, ["_edition"]).drop("_edition")]
         return versions.upsert(snapshot, changes[0], self.key) if changes else snapshot
 
-    def months_of(self, rows: DataFrame) -> Column:
-        """A filter for :meth:`read` that covers ``rows``: a range of dates for each run of months that they touch."""
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that ``rows`` could meet: a range of dates for each run of months that they touch."""
         month = F.year(self.time) * 12 + F.month(self.time)
         spans = sorted(rows.groupBy(month).agg(F.min(self.time), F.max(self.time)).collect())
         touched = {number for number, _, _ in spans}
         starts = [first for number, first, _ in spans if number - 1 not in touched]
         ends = [last for number, _, last in spans if number + 1 not in touched]
         ranges = [f"{self.time} BETWEEN DATE '{start}' AND DATE '{end}'" for start, end in zip(starts, ends)]
-        return F.expr(" OR ".join(ranges) or "false")
+        return self.read(F.expr(" OR ".join(ranges) or "false"))
 
     def changes(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Those of ``rows`` that differ from their ``stored`` row and are not outranked by it."""
@@ -110,11 +110,11 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace or add whole rows, given one per key. Only those that change the table are written."""
-        self.put(self.changes(rows, self.read()) if self.exists() else rows)
+        self.put(self.changes(rows, self.read_around(rows)) if self.exists() else rows)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, given one per key."""
-        self.put(versions.without_keys(rows, self.read(), self.key) if self.exists() else rows)
+        self.put(versions.without_keys(rows, self.read_around(rows), self.key) if self.exists() else rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -59,7 +59,7 @@ def stream_bars(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
 
 
 def stream_validations(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
-    """Like :func:`stream_bars`, and also score the recorded forecasts of every day whose bar appears or changes."""
+    """Run this instead of :func:`stream_bars` to also score the forecasts for each day whose bar appears or changes."""
 
     def rescore(bars: DataFrame) -> None:
         warehouse.validations.put(validations(warehouse.forecasts.read(), bars))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from lotcast.data import MarketData
 from lotcast.features.presets import DAILY_FEATURES, MONTHLY_FEATURES
+from lotcast.operators.bars import current_reports
 from lotcast.operators.panels import DAY, MONTH
 from lotcast.plans import all_queries
+from lotcast.sources.schemas import AUCTION_NUMBERS
 from tests.compare import assert_same_rows, plan_of
 
 QUERIES = all_queries()
@@ -42,6 +44,25 @@ def test_reports_are_combined_before_each_shuffle_and_never_sorted(spark, small_
     assert plan.count("Exchange") == 2 and "Sort" not in plan and "Window" not in plan
 
 
+def test_a_hot_market_is_spread_evenly_and_copies_collapse(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    third = 60_000
+    copies, hot_market, others = (
+        session.range(third).selectExpr(*keys)
+        for keys in (
+            ("-1L AS report_id", "1L AS market_id", "0 AS day", "'A' AS auctioneer"),
+            ("id", "2L", "int(id % 2000)", "string(id)"),
+            (f"id + {third}", "3 + id DIV 2000", "int(id % 2000)", "'A'"),
+        )
+    )
+    numbers = [f"1D AS {name}" for name in AUCTION_NUMBERS]
+    reports = copies.union(hot_market).union(others).selectExpr("*", "date_from_unix_date(day) auction_date", *numbers)
+    loads = [count for _, count in current_reports(reports).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2 * third + 1
+    assert len(loads) > 1 and max(loads) < 1.05 * min(loads)
+
+
 def test_scans_read_only_the_columns_needed(spark, small_dir):
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(QUERIES["month_year_pivot"](spark, small_dir)))
     needed = {"report_id", "market_id", "auction_date", "auctioneer", "sold_kg", "avg_price"}

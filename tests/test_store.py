@@ -49,8 +49,8 @@ def test_a_read_can_be_limited_to_the_months_of_a_batch(table, frame):
     stored = table()
     stored.put(frame([(day(number), 1, 1.0) for number in (5, 25, 45, 75, 105)], LAYOUT))
     batch = frame([(day(number), 2, 2.0) for number in (20, 50, 105)], LAYOUT)
-    assert rows(stored.read(stored.months_of(batch)), "d") == [(day(25),), (day(45),), (day(105),)]
-    assert rows(stored.read(stored.months_of(batch.limit(0)))) == []
+    assert rows(stored.read_around(batch), "d") == [(day(25),), (day(45),), (day(105),)]
+    assert rows(stored.read_around(batch.limit(0))) == []
 
 
 def test_a_write_that_stops_is_never_seen(table, frame):
