@@ -175,20 +175,25 @@ class BoostedTrees(_TreeEnsemble):
 
     def fit_leading(self, x, y, sizes):
         x, sizes = x.astype(np.float32), np.asarray(sizes, int)
+        # Drawing row by row keeps a row's draws the same however many rows follow it.
         is_drawn = (np.random.default_rng(self.seed).random((len(y), self.trees)) < self.subsample).T
         for batch in _batches(sizes):
-            grower = TreeGrower([Binned.of(x[:size]) for size in sizes[batch]], self.depth, self.min_leaf)
-            rows = np.concatenate([np.arange(size) for size in sizes[batch]])
-            base = np.array([self._base(y[:size]) for size in sizes[batch]])
-            target, score, grown = y[rows], base.repeat(sizes[batch]), []
-            for draws in is_drawn.take(rows, axis=1):
-                predicted = self._output(score)
-                trees, step = grower.grow(target - predicted, draws, self._curvature(predicted) / self.rate)
-                score = score + step
-                grown.append(trees)
-            nodes = Trees.joined(grown)
-            for place, roots in enumerate(nodes.root.reshape(self.trees, -1).T):
-                yield {**nodes._asdict(), "root": roots, "base": base[[place]], "gain": grower.gain[place]}
+            yield from self._fit_together(x, y, is_drawn, sizes[batch])
+
+    def _fit_together(self, x, y, is_drawn, sizes) -> Iterator[Parameters]:
+        """Boost one model per size in step. They share their arrays of nodes, and differ in their roots."""
+        grower = TreeGrower([Binned.of(x[:size]) for size in sizes], self.depth, self.min_leaf)
+        rows = np.concatenate([np.arange(size) for size in sizes])
+        base = np.array([self._base(y[:size]) for size in sizes])
+        target, score, grown = y[rows], base.repeat(sizes), []
+        for draws in is_drawn.take(rows, axis=1):
+            predicted = self._output(score)
+            trees, step = grower.grow(target - predicted, draws, self.rate, self._curvature(predicted))
+            score = score + step
+            grown.append(trees)
+        nodes = Trees.joined(grown)
+        for place, roots in enumerate(nodes.root.reshape(self.trees, -1).T):
+            yield {**nodes._asdict(), "root": roots, "base": base[[place]], "gain": grower.gain[place]}
 
 
 @dataclass(frozen=True)
@@ -217,12 +222,14 @@ class Forest(_TreeEnsemble):
     name = "forest"
 
     def fit(self, x, y):
-        (cells, edges), centred, grown = Binned.of(x.astype(np.float32)), y - y.mean(), []
+        cells, edges = Binned.of(x.astype(np.float32))
         draws = np.random.default_rng(self.seed).multinomial(len(y), np.full(len(y), 1 / len(y)), self.trees)
+        grown = []
         for batch in _batches(np.count_nonzero(draws, axis=1)):
             tree, rows = draws[batch].nonzero()
             grower = TreeGrower([Binned(cells[drawn > 0], edges) for drawn in draws[batch]], self.depth, self.min_leaf)
-            grown.append(grower.grow(centred[rows], draws[batch[tree], rows], curvature=self.trees)[0])
+            trees, _ = grower.grow(y[rows] - y.mean(), draws[batch[tree], rows], scale=1 / self.trees)
+            grown.append(trees)
         return {**Trees.joined(grown)._asdict(), "base": y.mean(keepdims=True)}
 
 

@@ -7,7 +7,7 @@ quantile bins, one level at a time, and the larger child's sums by subtraction.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +44,7 @@ class Trees(NamedTuple):
         root, feature, child = (np.asarray(arrays[name], np.intp) for name in ("root", "feature", "child"))
         return cls(root, feature, arrays["threshold"], child, arrays["value"])
 
-    def _descend(self, node: np.ndarray, value_of) -> list[np.ndarray]:
+    def _descend(self, node: np.ndarray, value_of: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
         """The nodes passed on the way from ``node`` to the leaves. ``value_of`` looks up features."""
         path = [node]
         while ((child := self.child[node]) != node).any():
@@ -92,6 +92,29 @@ class Binned(NamedTuple):
         return cls(np.stack(cells, axis=1).astype(np.min_scalar_type(edges.size)), edges.ravel())
 
 
+class _Nodes:
+    """The nodes of trees that are still growing. A leaf tests the last cell, which no row exceeds."""
+
+    def __init__(self, edges: np.ndarray, capacity: int):
+        self.edges, self.count, self.leaf_cell = edges, len(edges), edges.shape[1] - 1
+        self.child, self.tree = np.arange(capacity), np.arange(capacity)
+        self.cell = np.full(capacity, self.leaf_cell)
+
+    def split(self, parents: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Give each parent two children, and return the left ones."""
+        left = self.count + 2 * np.arange(len(parents))
+        self.child[parents], self.cell[parents] = left, cells
+        self.tree[left] = self.tree[left + 1] = self.tree[parents]
+        self.count += 2 * len(parents)
+        return left
+
+    def finished(self, value: np.ndarray) -> Trees:
+        """The trees, testing feature values instead of cells."""
+        child, cell, tree = self.child[: self.count], self.cell[: self.count], self.tree[: self.count]
+        threshold = np.where(cell == self.leaf_cell, np.inf, self.edges[tree, cell])
+        return Trees(np.arange(len(self.edges)), cell >> BIN_BITS, threshold, child, value)
+
+
 class TreeGrower:
     """Grows one least-squares tree on each of several matrices at once, which spares numpy calls.
 
@@ -107,13 +130,13 @@ class TreeGrower:
         self.row_start = np.arange(0, self.cells.size, self.cells.shape[1])
         self.gain = np.zeros((len(matrices), self.cells.shape[1]))
 
-    def _left_sums(self, packed: np.ndarray, rows: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
-        """For each slot and cell, the sum over the slot's ``rows`` that a split there would send left."""
-        sums = np.zeros((slots, self.edges.shape[1]), np.complex64)
+    def _left_sums(self, packed: np.ndarray, chosen: np.ndarray, slot_of: np.ndarray, slots: int) -> np.ndarray:
+        """For each slot and cell, the sum over the ``chosen`` rows that a split there would send left."""
+        sums, rows = np.zeros((slots, self.edges.shape[1]), np.complex64), chosen.nonzero()[0]
         for start in range(0, len(rows), CHUNK_ROWS):
             chunk = rows[start : start + CHUNK_ROWS]
             cells = self.cells.take(chunk, axis=0).astype(np.intp)
-            cells += (slot.take(chunk) * sums.shape[1])[:, None]
+            cells += (slot_of.take(chunk) * sums.shape[1])[:, None]
             np.add.at(sums.ravel(), cells.ravel(), packed.take(chunk).repeat(cells.shape[1]))
         by_feature = sums.reshape(-1, BINS)
         by_feature.cumsum(axis=1, out=by_feature)
@@ -132,45 +155,45 @@ class TreeGrower:
         best = gain.argmax(axis=1)
         return best, gain[np.arange(len(best)), best] * whole.imag[:, 0]
 
-    def grow(self, target: np.ndarray, draws: np.ndarray, curvature: np.ndarray | float) -> tuple[Trees, np.ndarray]:
+    def grow(
+        self, target: np.ndarray, draws: np.ndarray, scale: float = 1.0, curvature: np.ndarray | float = 1.0
+    ) -> tuple[Trees, np.ndarray]:
         """Fit the trees to rows that count ``draws`` times each. Also gives every row's prediction.
 
-        A leaf's value is its rows' summed target over their summed ``curvature``.
+        A leaf's value is ``scale`` times its rows' mean target, or the Newton step if given a loss's ``curvature``.
         """
         packed, is_drawn = ((target + 1j) * draws).astype(np.complex64), draws > 0
-        size, last_cell = len(self.edges), self.edges.shape[1] - 1
-        capacity = min(size << (self.depth + 1), 2 * len(target))
-        child, cell, tree = np.arange(capacity), np.full(capacity, last_cell), np.arange(capacity)
-        node, frontier = self.root_of, np.arange(size)
-        sums = self._left_sums(packed, is_drawn.nonzero()[0], node, size)
+        nodes = _Nodes(self.edges, capacity=min(len(self.edges) << (self.depth + 1), 2 * len(target)))
+        node_of, frontier = self.root_of, np.arange(nodes.count)
+        sums = self._left_sums(packed, is_drawn, node_of, len(frontier))
         for level in range(1, self.depth + 1):
             # Split the frontier's nodes, and move their rows down.
             best, gain = self._best_splits(sums)
-            np.add.at(self.gain, (tree[frontier], best >> BIN_BITS), gain)
+            np.add.at(self.gain, (nodes.tree[frontier], best >> BIN_BITS), gain)
             splits = gain.nonzero()[0]
-            parent, best, left = frontier[splits], best[splits], size + 2 * np.arange(len(splits))
-            child[parent], cell[parent] = left, best
-            tree[left] = tree[left + 1] = tree[parent]
-            limit, size = cell.take(node), size + 2 * len(splits)
-            node = child.take(node) + (self.cells.take(self.row_start + (limit >> BIN_BITS)) > limit)
+            left = nodes.split(frontier[splits], best[splits])
+            limit = nodes.cell.take(node_of)
+            node_of = nodes.child.take(node_of) + (self.cells.take(self.row_start + (limit >> BIN_BITS)) > limit)
             if level == self.depth or not len(splits):
                 break
 
-            # Sum up each smaller child, and keep as the new frontier the children that are large enough to split.
-            in_left, in_both = sums.imag[splits, best], sums.imag[splits, -1]
+            # Go on only with the pairs whose larger child is large enough to split.
+            in_left, in_both = sums.imag[splits, best[splits]], sums.imag[splits, -1]
             goes_on = np.maximum(in_left, in_both - in_left) >= 2 * self.min_leaf
-            splits, left, right_is_smaller = splits[goes_on], left[goes_on], (2 * in_left > in_both)[goes_on]
-            smaller, larger, slot = left + right_is_smaller, left + ~right_is_smaller, np.full(size, -1)
-            slot[smaller] = np.arange(len(splits))
-            slot = slot.take(node)
-            smaller_sums = self._left_sums(packed, ((slot >= 0) & is_drawn).nonzero()[0], slot, len(splits))
-            larger_sums = sums.take(splits, axis=0)
+            left_is_larger = (2 * in_left > in_both)[goes_on]
+            smaller, larger = left[goes_on] + left_is_larger, left[goes_on] + ~left_is_larger
+
+            # Sum up the smaller children from their rows, and the larger ones by subtraction.
+            slot = np.full(nodes.count, -1)
+            slot[smaller] = np.arange(len(smaller))
+            slot_of = slot.take(node_of)
+            smaller_sums = self._left_sums(packed, is_drawn & (slot_of >= 0), slot_of, len(smaller))
+            larger_sums = sums.take(splits[goes_on], axis=0)
             larger_sums -= smaller_sums
-            goes_on = smaller_sums.imag[:, -1] >= 2 * self.min_leaf
-            frontier = np.concatenate([larger, smaller[goes_on]])
-            sums = np.concatenate([larger_sums, smaller_sums[goes_on]])
-
-        value = np.bincount(node, target * draws, size) / np.maximum(np.bincount(node, curvature * draws, size), 1e-12)
-        child, cell = child[:size], cell[:size]
-        threshold = np.where(cell == last_cell, np.inf, self.edges[tree[:size], cell])
-        return Trees(np.arange(len(self.edges)), cell >> BIN_BITS, threshold, child, value), value.take(node)
+            can_split = smaller_sums.imag[:, -1] >= 2 * self.min_leaf
+            frontier = np.concatenate([larger, smaller[can_split]])
+            sums = np.concatenate([larger_sums, smaller_sums[can_split]])
+
+        totals, weights = (np.bincount(node_of, part * draws, nodes.count) for part in (target, curvature))
+        value = scale * totals / np.maximum(weights, 1e-12)
+        return nodes.finished(value), value.take(node_of)

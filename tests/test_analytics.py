@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 
 from lotcast.analytics import houses, statistics, trade, trends
+from lotcast.features.outside import CALENDAR_WEEK_WINDOWS
 from lotcast.features.presets import build_features
-from lotcast.operators.panels import DAY
+from lotcast.operators.panels import DAY, WEEK
+from lotcast.sources.schemas import typed
 from tests.builders import day, rows
 
 BARS = "market_id int, bar_date date, avg_price double, max_price double, sold_kg double, arrived_kg double"
@@ -21,6 +23,14 @@ def test_warm_up_and_strength_of_a_rising_and_a_flat_market(frame):
     assert flat[1:] == (0, pytest.approx(0, abs=1e-10)) and rising[1] == pytest.approx(100)
 
 
+def test_calendar_week_windows_fill_within_a_year(frame):
+    measures = "avg_price rain_mm rival_rain_mm temp_max_c humidity_pct climate".split()
+    weeks = [(1, day(7 * n), *[float(n)] * len(measures)) for n in range(53)]
+    panel = frame(weeks, f"market_id int, period_end date, {typed(measures)}")
+    features = build_features(panel, WEEK, ["climate_lag6m", "climate_lag12m"], CALENDAR_WEEK_WINDOWS)
+    assert rows(features)[-1][-2:] == (26, 0)
+
+
 def test_a_histogram_ends_with_the_greatest_and_puts_a_constant_in_the_first_bin(frame):
     values = frame([(1, 0.0), (1, 0.1), (1, 0.3), (2, 7.0), (2, 7.0)], "k int, x double")
     found = rows(statistics.histogram(values, "x", ["k"], bins=3), "k", "bin", "n")

@@ -33,7 +33,7 @@ def test_trees_equal_an_exhaustive_search_where_bins_lose_nothing(depth, min_lea
     x = random.integers(8, size=(400, 4)).astype(float)
     y = x[:, 0] * (x[:, 1] > 3) + random.normal(size=400)
     grower = TreeGrower([Binned.of(x)], depth, min_leaf)
-    tree, fitted = grower.grow(y, np.ones(400), curvature=1.0)
+    tree, fitted = grower.grow(y, np.ones(400))
     np.testing.assert_allclose(fitted, exhaustive_tree(x, y, depth, min_leaf))
     np.testing.assert_allclose(tree.predict(x), fitted)
     assert grower.gain.sum() == pytest.approx(400 * fitted.var(), rel=1e-4)
