@@ -10,11 +10,10 @@ the radius are paired, and numpy compares them by exclusive-or and bit counts.
 from __future__ import annotations
 
 import math
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from lotcast.llm.arrays import expand, steps
 from lotcast.llm.components import connected_components, least_reachable
 from lotcast.llm.frames import attach, group_count, materialized, unused_name
 from lotcast.llm.texts import Texts, Words
+from lotcast.llm.xxh64 import xxh64
 
 BITS = 64
 HASH_SEED = 42
@@ -43,8 +43,7 @@ def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
 
     votes = np.zeros((len(texts), 8, 8))
     for part in steps(len(owners), _HASHED_SHINGLES):
-        strings = map(data.__getitem__, map(slice, starts[part].tolist(), ends[part].tolist()))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, strings, repeat(HASH_SEED)), "<u8", part.stop - part.start)
+        hashes = xxh64(data, starts[part], ends[part], HASH_SEED)
         first, stop = owners[part.start], owners[part.stop - 1] + 1
         cells = (owners[part] - first) * 256
         for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
@@ -99,7 +98,7 @@ def _compare_tiles(pairs: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     sides = [np.split(tiles.flatten().to_numpy(), np.cumsum(tiles.value_lengths())[:-1]) for tiles in pairs.columns]
     edges = [np.zeros((2, 0), np.int64)]
     for left, right in zip(*sides):
-        distances = np.bitwise_count(left[:, None] ^ right)
+        distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
         linked = np.flatnonzero((distances <= radius) & (distances > 0))
         if len(linked):
             nodes = np.concatenate([left, right])
@@ -118,7 +117,8 @@ def fingerprint_edges(prints: DataFrame, radius: int, bucket_size: int = 4096, t
     buckets = math.ceil(prints.count() / bucket_size) or 1
     tiles = materialized(_tiles(prints, radius, buckets, tile_size), "tiles")
     heavier = F.explode(F.sequence("weight", F.col("weight") + radius)).alias("weight")
-    seekers = tiles.select("table", "bucket", heavier, F.struct("weight", "part").alias("place"), F.col("tile").alias("own"))
+    place = F.struct("weight", "part").alias("place")
+    seekers = tiles.select("table", "bucket", heavier, place, F.col("tile").alias("own"))
     pairs = seekers.join(tiles, ["table", "bucket", "weight"]).where(F.col("place") <= F.struct("weight", "part"))
 
     def compare(batches):
@@ -130,7 +130,12 @@ def fingerprint_edges(prints: DataFrame, radius: int, bucket_size: int = 4096, t
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text", **sizes: int
+    docs: DataFrame,
+    shingle_words: int = 4,
+    radius: int = 4,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    **sizes: int,
 ) -> DataFrame:
     """One row per input row: its id, its ``fingerprint`` (bigint) and the ``component_id`` of its group.
 
@@ -145,7 +150,7 @@ def near_duplicate_groups(
 
 
 def _grouped(rows: DataFrame, radius: int, **sizes: int) -> DataFrame:
-    """Give rows of ``id`` and ``fingerprint`` their group's ``label`` and ``component_id``. Copies are merged first."""
+    """Give rows of ``id`` and ``fingerprint`` a ``label`` and ``component_id``. Equal ones are compared once."""
     prints = materialized(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
     labels = connected_components(fingerprint_edges(prints, radius, **sizes)).toDF("fingerprint", "label")
     labelled = prints.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))

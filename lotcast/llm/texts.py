@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from lotcast.llm.arrays import offsets_of, portions
+from lotcast.llm.arrays import portions
 
 SPACE = ord(" ")
 # Lower-cases A-Z, and turns tab, line feed, vertical tab, form feed and carriage return into spaces.
