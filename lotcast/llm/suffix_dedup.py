@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +126,8 @@ class Block:
         width = self.length + self.reach
         lengths = pieces.windows.astype(np.int64) + self.length - 1
         rows = sliding_window_view(np.pad(self.texts.data, (0, width)), width)[pieces.start]
-        return Texts(rows[np.tri(self.reach + 1, width, self.length - 1, bool)[pieces.windows - 1]], offsets_of(lengths))
+        inside = np.tri(self.reach + 1, width, self.length - 1, bool)[pieces.windows - 1]
+        return Texts(rows[inside], offsets_of(lengths))
 
     def leaders(self, pieces: Pieces) -> np.ndarray:
         """For each piece, an identical one that stands in for it: itself, or one that lies before it."""
@@ -232,29 +234,31 @@ class _Tasks:
 
         texts, rows = block.texts, block.rows_at(starts)
         spans = pa.StructArray.from_arrays([starts - texts.offsets[rows], ends - texts.offsets[rows]], ["start", "end"])
-        span_offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        stays = _alternating(np.concatenate([[0], np.column_stack([starts, ends]).ravel(), texts.offsets[-1:]]))
-        kept = Texts(texts.data[stays], texts.offsets - offsets_of(ends - starts)[span_offsets])
+        span_offsets = np.searchsorted(starts, texts.offsets).astype(np.int32)
+        readable = _without(texts, *_to_whole_characters(texts, starts, ends)).view(pa.string())
         fields = {
             "n_bytes": pa.array(texts.lengths),
-            "removed_spans": pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans),
-            "kept": kept.to_arrow().cast(pa.binary()),
-            "text": _whole_characters(texts, stays, starts, ends, block.table["text"].is_null().to_numpy()),
+            "removed_spans": pa.ListArray.from_arrays(span_offsets, spans),
+            "kept": _without(texts, starts, ends),
+            "text": pc.if_else(block.table["text"].is_null().combine_chunks(), None, readable),
         }
         return pa.table({"row": block.table["row"], "cut": pa.StructArray.from_arrays(fields.values(), list(fields))})
 
 
-def _whole_characters(
-    texts: Texts, stays: np.ndarray, starts: np.ndarray, ends: np.ndarray, missing: np.ndarray
-) -> pa.Array:
-    """The bytes that stay as strings, less the characters that a span cuts in two."""
-    continues, stays = np.append(texts.data & 0xC0 == 0x80, False), stays.copy()
-    while len(starts := starts[continues[starts]] - 1):
-        stays[starts] = False
-    while len(ends := ends[continues[ends]] + 1):
-        stays[ends - 1] = False
-    strings = Texts(texts.data[stays], offsets_of(stays)[texts.offsets]).to_arrow().cast(pa.binary()).view(pa.string())
-    return strings.take(pa.array(np.arange(len(texts)), mask=missing)) if missing.any() else strings
+def _without(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts as binary values, less some spans that are in order, do not overlap and each lie within one text."""
+    stays = _alternating(np.concatenate([[0], np.column_stack([starts, ends]).ravel(), texts.offsets[-1:]]))
+    removed_before = offsets_of(ends - starts)[np.searchsorted(starts, texts.offsets)]
+    return Texts(texts.data[stays], texts.offsets - removed_before).to_arrow().cast(pa.binary())
+
+
+def _to_whole_characters(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Widen spans over the UTF-8 characters that they cut in two, of which at most three bytes lie outside."""
+    following = np.searchsorted(texts.offsets, starts, "right")
+    for _ in range(3):
+        starts = starts - ((texts.data[starts] & 0xC0 == 0x80) & (starts > texts.offsets[following - 1]))
+        ends = ends + ((texts.data.take(ends, mode="clip") & 0xC0 == 0x80) & (ends < texts.offsets[following]))
+    return np.maximum(starts, np.append(0, ends)[:-1]), ends
 
 
 def remove_repeats(
@@ -286,12 +290,11 @@ def remove_repeats(
     groups = group_count(docs.sparkSession, size, block_bytes)
     tasks = _Tasks(min_length, groups, crowd)
 
-    others = [F.lit(True).alias(name) if name == text_col else docs[n] for n, name in enumerate(docs.columns)]
     dealt = docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(groups)).cast("int").alias("block"),
         F.col(id_col).cast("bigint").alias("id"),
         F.col(text_col).cast("string").alias("text"),
-        F.struct(*others).alias("row"),
+        F.struct("*").withField(text_col, F.lit("")).alias("row"),
     )
     blocks = grouped(dealt, "block", groups)
 

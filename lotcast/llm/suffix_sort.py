@@ -77,15 +77,17 @@ def _merge_sort(hashes: PrefixHashes, starts: np.ndarray, bucket_sizes: np.ndarr
         slots, places, sizes = slots[unsorted], places[unsorted], sizes[unsorted]
         in_right = places & width > 0
         movers, suffixes = slots[in_right], starts[order]
-        left_runs = movers - places[in_right] % (2 * width)
+        left_ends = movers - places[in_right] % width
 
-        inside = np.flatnonzero(hashes.precedes(suffixes[movers], suffixes[left_runs + width - 1], depth))
-        seeking, passed, step = suffixes[movers[inside]], left_runs[inside], width // 2
+        inside = np.flatnonzero(hashes.precedes(suffixes[movers], suffixes[left_ends - 1], depth))
+        seeking, passed, step = suffixes[movers[inside]], left_ends[inside] - width, width // 2
         while step:
             passed += step * ~hashes.precedes(seeking, suffixes[passed + step - 1], depth)
             step //= 2
-        targets = movers.copy()
-        targets[inside] -= left_runs[inside] + width - passed
+        reached = left_ends.copy()
+        reached[inside] = passed
+        # Movers keep their order even if a collision misled one, so the result is always a permutation.
+        targets = movers - (left_ends - np.maximum.accumulate(reached))
 
         free = np.ones(len(order), bool)
         free[targets] = False
