@@ -56,7 +56,7 @@ def parse(text: str) -> Any:
 
 
 def violations(value: Any, schema: dict | bool, path: str = "$") -> Iterator[str]:
-    """Where ``value`` breaks ``schema``, as ``path: keyword``. A keyword that cannot be checked is reported, not skipped."""
+    """Where ``value`` breaks ``schema``, as ``path: keyword``. An unknown keyword is reported, not skipped."""
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path}: not allowed"]
         return

@@ -10,7 +10,9 @@ however long it is.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -32,30 +34,34 @@ _CALL = ["conv_id", "call_id"]
 _EDGES_PER_GROUP = 100_000
 
 
-def _check_arguments(text: str | None, schema_text: str | None) -> dict:
-    """A call's ``arguments`` as canonical JSON, and their ``faults``. Text that is no JSON is kept as a string."""
+def _checked_arguments(text: str | None, schema: str | None) -> tuple[Any, list[str]]:
+    """A call's arguments and their faults. Text that is no JSON is kept as a string."""
     try:
         arguments = parse(text or "{}")
     except ValueError:
-        return {"arguments": canonical(text), "faults": ["malformed_arguments"]}
+        return text, ["malformed_arguments"]
     try:
-        faults = [f"invalid_arguments {fault}" for fault in violations(arguments, parse(schema_text or "true"))]
-    except Exception:
-        # A broken definition can fail in any way, and must not stop the calls of all other tools.
-        faults = ["unusable_schema"]
-    return {"arguments": canonical(arguments), "faults": faults}
+        return arguments, [f"invalid_arguments {fault}" for fault in violations(arguments, parse(schema or "true"))]
+    except (AttributeError, KeyError, RecursionError, TypeError, ValueError, re.error):
+        return arguments, ["unusable_schema"]
 
 
-def _checked(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    def check(texts, schemas):
-        kind = pa.struct({"arguments": pa.string(), "faults": pa.list_(pa.string())})
-        return pa.array(map(_check_arguments, texts.to_pylist(), schemas.to_pylist()), kind)
+def _serialised(message: dict) -> dict:
+    """A message's canonical ``json``, and the ``faults`` of its arguments."""
+    record, faults = {"role": message["role"]}, []
+    if message["role"] == CALL_ROLE:
+        record["arguments"], faults = _checked_arguments(message["text"], message["schema"])
+        record |= {"name": message["tool"], "depends_on": message["depends_on"]}
+    else:
+        record["content"] = message["text"]
+    if message["role"] in (CALL_ROLE, RESULT_ROLE):
+        record["id"] = message["call_id"]
+    return {"json": canonical(record), "faults": faults}
 
-    named = tools.select(F.col("name").alias("tool"), F.coalesce("schema", F.lit("true")).alias("schema")).dropna()
-    schemas = materialized(named.groupBy("tool").agg(F.max("schema").alias("schema")), "tool-schemas")
-    verdict = F.arrow_udf(check, "arguments string, faults array<string>")("text", "schema").alias("verdict")
-    checked = calls.join(schemas, "tool", "left").select(*calls.columns, F.isnull("schema").alias("unknown_tool"), verdict)
-    return checked.select(*calls.columns, "unknown_tool", "verdict.*")
+
+def _serialise(messages):
+    kind = pa.struct({"json": pa.string(), "faults": pa.list_(pa.string())})
+    return pa.array(map(_serialised, messages.to_pylist()), kind)
 
 
 def _order_locally(edges: pa.Table) -> pa.Table:
@@ -86,7 +92,7 @@ def _topological_places(calls: DataFrame, edges: DataFrame, part_turns: int) ->
     Calls in or behind a cycle get no row. One pass orders every part of a conversation as far as the calls
     that it needs from other parts are placed, so only chains that cross parts take further passes.
     """
-    free = calls.join(edges, _CALL, "left_anti").select(*_CALL, F.col("turn").alias("at"), F.lit(0).cast("bigint").alias("depth"))
+    free = calls.join(edges, _CALL, "left_anti").selectExpr(*_CALL, "turn AS at", "0L AS depth")
     placed = materialized(free, "placed-calls")
     while size := edges.count():
         groups = group_count(calls.sparkSession, size, _EDGES_PER_GROUP)
@@ -106,14 +112,40 @@ def _part(turn: str, part_turns: int) -> Column:
     return F.floor(F.col(turn) / part_turns)
 
 
-def _to_json(**fields: Column) -> Column:
-    return F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields))), {"ignoreNullFields": "false"})
-
-
 def _problems(**conditions: Column) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
+def _distinct_messages(messages: DataFrame) -> DataFrame:
+    """The messages in their standard layout, each with an ``origin`` that orders and identifies it."""
+    given = {name.lower() for name in messages.columns}
+    absent = {name: F.lit(None) for name in ("call_id", "tool", "depends_on") if name not in given}
+    fields = [F.col(name).cast(kind).alias(name) for name, kind in MESSAGE_COLUMNS.items()]
+    as_set = F.sort_array(F.array_distinct(F.array_compact(F.coalesce("depends_on", F.array()))))
+    tidied = {"text": F.make_valid_utf8("text"), "depends_on": as_set}
+    rows = messages.withColumns(absent).select("conv_id", *fields).withColumns(tidied).distinct()
+    digest = F.xxhash64(F.to_json(F.struct(*MESSAGE_COLUMNS)))
+    return materialized(rows.withColumn("origin", F.struct("turn", digest.alias("digest"))), "messages")
+
+
+def _links(rows: DataFrame, part_turns: int) -> DataFrame:
+    """For each call id: the origins of its first ``call`` and ``result``, its place, and if a need is ``unmet``."""
+    linkable = rows.dropna(subset=[*_CALL, "turn"])
+    calls, results = (linkable.where(F.col("role") == role).groupBy(_CALL) for role in (CALL_ROLE, RESULT_ROLE))
+    calls = calls.agg(F.min(F.struct(F.col("origin").alias("call"), "turn", "depends_on")).alias("first"))
+    calls = materialized(calls.select(*_CALL, "first.*"), "calls")
+
+    needs = calls.select(*_CALL, "turn", F.explode("depends_on").alias("needs"))
+    needed = calls.selectExpr("conv_id", "call_id AS needs", "turn AS needed_turn")
+    needs = materialized(needs.join(needed, ["conv_id", "needs"], "left"), "dependencies")
+    unmet = needs.where("needed_turn IS NULL").selectExpr(*_CALL, "true AS unmet").distinct()
+    places = _topological_places(calls, needs.dropna(subset="needed_turn"), part_turns)
+
+    answers = results.agg(F.min("origin").alias("result")).hint("shuffle_hash")
+    pairs = calls.select(*_CALL, "call").join(places, _CALL, "left").join(unmet, _CALL, "left")
+    return pairs.join(answers, _CALL, "full")
+
+
 def link_tool_calls(messages: DataFrame, tools: DataFrame, part_turns: int = 1024) -> DataFrame:
     """One row per distinct message: its ``conv_id``, ``role``, sort key ``place``, canonical ``json`` and ``problems``.
 
@@ -129,68 +161,36 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, part_turns: int = 102
     links to nothing. Null or empty arguments count as ``{}``. What cannot be ordered stays at its own turn, and
     messages that tie are ordered by a hash of their content.
     """
-    given = {name.lower() for name in messages.columns}
-    fields = [(F.col(name) if name in given else F.lit(None)).cast(kind).alias(name) for name, kind in MESSAGE_COLUMNS.items()]
-    rows = messages.select("conv_id", *fields).distinct()
-    digest = F.xxhash64(F.to_json(F.struct(*MESSAGE_COLUMNS)))
-    rows = materialized(rows.withColumn("origin", F.struct("turn", digest.alias("digest"))), "messages")
+    rows = _distinct_messages(messages)
+    named = tools.select(F.col("name").alias("tool"), F.coalesce("schema", F.lit("true")).alias("schema")).dropna()
+    schemas = materialized(named.groupBy("tool").agg(F.max("schema").alias("schema")), "tool-schemas")
     is_call, is_result = (F.col("role").eqNullSafe(role) for role in (CALL_ROLE, RESULT_ROLE))
+    joined = rows.where(is_call | is_result).join(schemas, "tool", "left").join(_links(rows, part_turns), _CALL, "left")
+    joined = joined.unionByName(rows.where(~is_call & ~is_result), allowMissingColumns=True)
 
-    linkable = rows.dropna(subset=[*_CALL, "turn"])
-    first_calls = linkable.where(is_call).groupBy(_CALL).agg(F.min(F.struct("origin", "depends_on")).alias("first"))
-    first_calls = materialized(first_calls.select(*_CALL, "first.origin.turn", "first.*"), "calls")
-    needs = first_calls.select(*_CALL, "turn", F.explode(F.array_distinct(F.array_compact("depends_on"))).alias("needs"))
-    needed = first_calls.select("conv_id", F.col("call_id").alias("needs"), F.col("turn").alias("needed_turn"))
-    needs = materialized(needs.join(needed, ["conv_id", "needs"], "left"), "dependencies")
-    unmet = needs.where("needed_turn IS NULL").select(*_CALL, F.lit(True).alias("unmet")).distinct()
-    places = _topological_places(first_calls, needs.dropna(subset="needed_turn"), part_turns)
-
-    first_results = linkable.where(is_result).groupBy(_CALL).agg(F.min("origin").alias("result"))
-    links = first_calls.select(*_CALL, F.col("origin").alias("call")).join(first_results.hint("shuffle_hash"), _CALL, "full")
-    links = materialized(links.join(places, _CALL, "left").join(unmet, _CALL, "left"), "links")
-
-    def finished(some: DataFrame, linked: Column, side: int, json: Column, problems: Column) -> DataFrame:
-        """A linked call or result takes the place of the call; any other message keeps its own."""
-        place = F.struct(
-            F.when(linked, F.coalesce("at", "call.turn")).otherwise(F.col("turn")).alias("at"),
-            F.when(linked, F.coalesce("depth", F.lit(0))).otherwise(-1).alias("depth"),
-            F.when(linked, F.col("call")).otherwise(F.col("origin")).alias("origin"),
-            F.lit(side).alias("side"),
-        )
-        problems = F.concat(_problems(unplaced=F.isnull("conv_id") | F.isnull("turn")), problems)
-        return some.select("conv_id", "role", place.alias("place"), json.alias("json"), problems.alias("problems"))
-
+    # A linked call and its result take the place of the call; any other message keeps its own.
     leads, answers = F.col("origin") == F.col("call"), F.col("origin") == F.col("result")
-    call_fields = _to_json(
-        depends_on=F.array_sort(F.array_distinct(F.array_compact(F.coalesce("depends_on", F.array())))),
-        id=F.col("call_id"),
-        name=F.col("tool"),
-        role=F.col("role"),
+    linked = leads | (answers & F.isnotnull("call"))
+    place = F.struct(
+        F.when(linked, F.coalesce("at", "call.turn")).otherwise(F.col("turn")).alias("at"),
+        F.when(linked, F.coalesce("depth", F.lit(0))).otherwise(-1).alias("depth"),
+        F.when(linked, F.col("call")).otherwise(F.col("origin")).alias("origin"),
+        is_result.alias("is_result"),
     )
-    call_problems = _problems(
-        duplicate_call=~leads,
-        missing_result=F.isnull("result") | F.isnull("call"),
+    problems = _problems(
+        unplaced=F.isnull("conv_id") | F.isnull("turn"),
+        duplicate_call=is_call & ~leads,
+        duplicate_result=is_result & ~answers,
+        missing_result=is_call & F.isnull("result"),
+        orphan_result=is_result & F.isnull("call"),
         unknown_dependency=leads & F.col("unmet"),
         cyclic_dependency=leads & F.isnull("at"),
-        unknown_tool=F.col("unknown_tool"),
-    )
-    calls = finished(
-        _checked(rows.where(is_call), tools).join(links, _CALL, "left"),
-        leads,
-        0,
-        F.concat(F.lit('{"arguments":'), "arguments", F.lit(","), F.substr(call_fields, F.lit(2))),
-        F.concat(call_problems, "faults"),
+        unknown_tool=is_call & F.isnull("schema"),
     )
-    results = finished(
-        rows.where(is_result).join(links, _CALL, "left"),
-        answers & F.isnotnull("call"),
-        1,
-        _to_json(content=F.col("text"), id=F.col("call_id"), role=F.col("role")),
-        _problems(duplicate_result=~answers, orphan_result=F.isnull("call") | F.isnull("result")),
+    written = F.arrow_udf(_serialise, "json string, faults array<string>")(F.struct(*MESSAGE_COLUMNS, "schema"))
+    return joined.withColumn("written", written).select(
+        "conv_id", "role", place.alias("place"), "written.json", F.concat(problems, "written.faults").alias("problems")
     )
-    plain = rows.where(~is_call & ~is_result).join(links.limit(0), _CALL, "left")
-    others = finished(plain, F.lit(False), 0, _to_json(content=F.col("text"), role=F.col("role")), F.array())
-    return calls.union(results).union(others)
 
 
 def format_conversations(messages: DataFrame, tools: DataFrame, part_turns: int = 1024) -> DataFrame:
