@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lotcast.llm.arrays import expand, offsets_of, steps
+from lotcast.llm.arrays import expand, steps
 from lotcast.llm.texts import Texts
 
 CHUNK_BYTES, CHUNK_STRIDE = 72, 64
@@ -20,27 +20,29 @@ EMBEDDING, FILTER_WIDTH, FILTERS, HIDDEN = 8, 4, 32, 16
 # The symbol that fills up a text shorter than one chunk.
 PADDING = 256
 # Chunks convolved at a time: few enough for the activations to stay in the processor's cache.
-_SCORED_CHUNKS = 32
+_CONVOLVED_CHUNKS = 24
+_CUT_CHUNKS = 1024
 _TEXTS_PER_CLASS, _CHUNKS_PER_TEXT = 16, 8
 _LEARNING_RATE, _WEIGHT_DECAY = 0.02, 0.01
 
 
 class Chunks:
-    """Where the chunks of some texts start. A text's last chunk ends with it, and an empty text has one chunk."""
+    """Chunks of some texts, each named by the number of its text and the byte there at which it starts."""
 
     def __init__(self, texts: Texts):
-        spare = np.maximum(texts.lengths - CHUNK_BYTES, 0)
-        self.counts = -(-spare // CHUNK_STRIDE) + 1
-        owners, places = expand(self.counts)
-        self.starts = texts.offsets[owners] + np.minimum(places * CHUNK_STRIDE, spare[owners])
-        self.filled = np.minimum(texts.lengths, CHUNK_BYTES)[owners]
-        self.firsts = offsets_of(self.counts)[:-1]
+        self.offsets, self.lengths = texts.offsets, texts.lengths
+        self.last_starts = np.maximum(self.lengths - CHUNK_BYTES, 0)
         self.windows = sliding_window_view(np.pad(texts.data, (0, CHUNK_BYTES)), CHUNK_BYTES)
 
-    def symbols(self, chosen: np.ndarray | slice) -> np.ndarray:
-        """What the filters see of the chosen chunks, by position, chunk and place under the filter."""
-        inside = np.arange(CHUNK_BYTES) < self.filled[chosen, None]
-        rows = np.where(inside, self.windows[self.starts[chosen]], np.intp(PADDING))
+    def covering(self) -> tuple[np.ndarray, np.ndarray]:
+        """Overlapping chunks that cover every text. A text's last chunk ends with it, and an empty text has one."""
+        owners, places = expand(-(-self.last_starts // CHUNK_STRIDE) + 1)
+        return owners, np.minimum(places * CHUNK_STRIDE, self.last_starts[owners])
+
+    def symbols(self, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """What the filters see of some chunks, by position, chunk and place under the filter."""
+        inside = np.arange(CHUNK_BYTES) < self.lengths[owners, None]
+        rows = np.where(inside, self.windows[self.offsets[owners] + starts], np.intp(PADDING))
         return sliding_window_view(rows.T, FILTER_WIDTH, axis=0)
 
 
@@ -78,14 +80,16 @@ class ByteNetwork(NamedTuple):
     def probabilities(self, texts: Texts) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         chunks = Chunks(texts)
-        pooled = np.empty((len(chunks.starts), FILTERS), np.float32)
-        for part in steps(len(pooled), _SCORED_CHUNKS):
-            self._convolve(chunks.symbols(part)).max(axis=0, out=pooled[part])
-        votes = (self._activate(pooled) @ self.output).astype(np.float64)
-        return _sigmoid(np.add.reduceat(votes, chunks.firsts) / chunks.counts + self.output_bias)
+        owners, starts = chunks.covering()
+        votes = np.empty(len(owners))
+        for part in steps(len(owners), _CUT_CHUNKS):
+            symbols = chunks.symbols(owners[part], starts[part])
+            pooled = [self._convolve(symbols[:, few]).max(axis=0) for few in steps(symbols.shape[1], _CONVOLVED_CHUNKS)]
+            votes[part] = self._activate(np.concatenate(pooled)) @ self.output
+        return _sigmoid(np.bincount(owners, votes) / np.bincount(owners) + self.output_bias)
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> ByteNetwork:
-        """The gradient of the mean log loss, for texts that each have equally many consecutive chunks in ``symbols``."""
+        """The gradient of the mean log loss, for texts with equally many consecutive chunks in ``symbols``."""
         responses = self._convolve(symbols)
         peaks, per_text = responses.argmax(axis=0), symbols.shape[1] // len(labels)
         pooled = np.take_along_axis(responses, peaks[None], axis=0)[0]
@@ -127,7 +131,7 @@ def train_network(texts: Texts, labels: np.ndarray, updates: int, seed: int) ->
     for update in range(1, updates + 1):
         batch = np.concatenate([random.choice(members, _TEXTS_PER_CLASS) for members in classes])
         owners = np.repeat(batch, _CHUNKS_PER_TEXT)
-        symbols = chunks.symbols(chunks.firsts[owners] + random.integers(chunks.counts[owners]))
+        symbols = chunks.symbols(owners, random.integers(chunks.last_starts[owners] + 1))
         rate = _LEARNING_RATE * (1 - (update - 1) / updates)
         for weights, gradient, mean, square in zip(network, network.gradients(symbols, labels[batch]), means, squares):
             mean += 0.1 * (gradient - mean)
