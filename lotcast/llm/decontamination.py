@@ -51,9 +51,8 @@ class SpacedSeeds:
     def __post_init__(self):
         if not all(set(mask) <= {"0", "1"} and "1" in mask and len(mask) <= self.window for mask in self.masks):
             raise ValueError("A mask is made of ones and zeros, and fits the window")
-        placed = [
-            {shift + place for place in _cared(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
-        ]
+        shifts = [(mask, shift) for mask in self.masks for shift in range(self.window - len(mask) + 1)]
+        placed = [{shift + place for place in _cared(mask)} for mask, shift in shifts]
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(places.isdisjoint(replaced) for places in placed):
                 raise ValueError(f"The masks would miss a window with substitutions at {replaced}")
@@ -97,13 +96,14 @@ def _seed_batches(batch: pa.RecordBatch, rule: SpacedSeeds, bit_filter: np.ndarr
                 at = starts[:, None] + around
                 inside = (at >= words.offsets[rows, None]) & (at < words.offsets[rows + 1, None])
                 context = np.where(inside, hashes.take(at, mode="clip"), _OUTSIDE).view(np.int64)
+                contexts = pa.FixedSizeListArray.from_arrays(context.ravel(), len(around)).cast(pa.list_(pa.int64()))
                 yield pa.record_batch(
                     {
                         "owner": batch["owner"].take(first_row + rows),
                         "seed": seeds[starts - stretch.start].view(np.int64),
                         "mask": np.full(len(rows), number, np.int32),
                         "start": (starts - words.offsets[rows]).astype(np.int32),
-                        "context": pa.FixedSizeListArray.from_arrays(context.ravel(), len(around)).cast(pa.list_(pa.int64())),
+                        "context": contexts,
                     }
                 )
         first_row += len(part)
@@ -121,7 +121,7 @@ def _seeds(rows: DataFrame, owner: Column, text_col: str, rule: SpacedSeeds, pas
 def _bit_filter(seeds: DataFrame) -> np.ndarray:
     """The filter of all ``seeds``. Spark combines its cells, of which there is a fixed number."""
     bits = F.expr("shiftleft(1L, int(shiftright(seed, 32) & 63)) | shiftleft(1L, int(shiftright(seed, 38) & 63))")
-    address, cells = seeds.groupBy(F.shiftrightunsigned("seed", 64 - _FILTER_BITS)).agg(F.bit_or(bits)).toArrow().columns
+    address, cells = seeds.groupBy(F.shiftrightunsigned("seed", 64 - _FILTER_BITS)).agg(F.bit_or(bits)).toArrow()
     bit_filter = np.zeros(1 << _FILTER_BITS, np.int64)
     bit_filter[address.to_numpy()] = cells.to_numpy()
     return bit_filter.view(np.uint64)
@@ -177,7 +177,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds, id_col:
 
 
 def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds = SpacedSeeds(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: SpacedSeeds = SpacedSeeds(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Compare every whole text with every ``text`` of ``benchmark``, which also has an ``item_id``.
 
@@ -197,7 +201,11 @@ def flag_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds = SpacedSeeds(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: SpacedSeeds = SpacedSeeds(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """The rows that :func:`flag_contamination` finds clean, unchanged."""
     identity, mark = _identity(id_col, text_col), unused_name(docs, "contaminated")

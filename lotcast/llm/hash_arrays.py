@@ -82,7 +82,8 @@ class MappedTable:
             entries, distinct, width = header.tolist()
             rows = np.frombuffer(image, "<f8", distinct * width, header.nbytes).reshape(distinct, width)
             hashes = np.frombuffer(image, "<u8", entries, header.nbytes + rows.nbytes)
-            codes = np.frombuffer(image, np.min_scalar_type(distinct), entries, header.nbytes + rows.nbytes + hashes.nbytes)
+            codes_at = header.nbytes + rows.nbytes + hashes.nbytes
+            codes = np.frombuffer(image, np.min_scalar_type(distinct), entries, codes_at)
             self.mapped[number] = hashes, codes, rows
         return self.mapped[number]
 

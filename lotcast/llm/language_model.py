@@ -294,11 +294,10 @@ def score_texts(docs: DataFrame, model: KneserNeyModel, text_col: str = "text")
     """
     folders = [WorkerFolder.of(docs.sparkSession, f"{model.folder}/{model.arrays}-{n}") for n in range(model.order + 1)]
 
-    def scores(columns):
+    def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(model, folders)
         for column in columns:
             yield from map(scorer.score, Texts.of(column).in_portions(_SCORED_BYTES))
 
-    score = F.arrow_udf(scores, _SCORE_FIELDS, F.ArrowUDFType.SCALAR_ITER)
-    scored = with_fields(docs, score(F.col(text_col).cast("string")))
+    scored = with_fields(docs, F.arrow_udf(scores, _SCORE_FIELDS)(F.col(text_col).cast("string")))
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

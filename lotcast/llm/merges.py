@@ -107,13 +107,14 @@ class Encoder:
         return np.multiply(place_keys ^ self.piece_keys[pieces], GOLDEN_GAMMA) >> 32 < self.skip_below
 
     def _merge_in_lockstep(self, symbols: np.ndarray, place_keys: np.ndarray) -> np.ndarray:
-        """Work through the agendas of the runs that are the columns of ``symbols``, one candidate of each at a time."""
+        """Work through the agendas of the runs in the columns of ``symbols``, one candidate of each at a time."""
         length, runs = symbols.shape
         # Cells are numbered row by row. One more row of non-pieces serves as the neighbour beyond either end.
         symbols, place_keys = np.append(symbols, np.full(runs, NO_PIECE, np.int32)), place_keys.ravel()
         cells = np.arange(len(symbols))
         after, before, places = cells + runs, cells - runs, np.repeat(np.arange(length + 1, dtype=np.int32), runs)
-        pieces = np.pad(self._merger(symbols[: -2 * runs], symbols[runs:-runs]), (0, 2 * runs), constant_values=NO_PIECE)
+        pieces = np.full(len(symbols), NO_PIECE, np.int32)
+        pieces[: -2 * runs] = self._merger(symbols[: -2 * runs], symbols[runs:-runs])
         agenda = self.priorities[pieces] | places
         while True:
             best = agenda.reshape(-1, runs)[: length - 1].min(axis=0)
@@ -171,7 +172,7 @@ class Encoder:
                 symbols[at] = self._merge_in_lockstep(symbols[at], place_keys[at])
 
     def encode(self, texts: Texts, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, and where each text's begin. Dropout depends on a text's key, the place and the piece."""
+        """All ids, and where each text's begin. Dropout depends on the text's key, the place and the piece."""
         added = (texts.lengths > 0) & self.model.adds_space
         data = np.insert(texts.data, texts.offsets[:-1][added], ord(" "))
         at_byte = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
@@ -180,7 +181,7 @@ class Encoder:
         origins = np.repeat(mix(keys) - text_starts[:-1].astype(np.uint64), np.diff(text_starts))
         self._merge(symbols, mix(origins + np.arange(len(symbols), dtype=np.uint64)), text_starts)
 
-        # A character without a piece is spelled in bytes. So is a literal space mark, which keeps it apart from a space.
+        # A character without a piece is spelled in bytes. So is a literal space mark, to tell it from a space.
         left = np.flatnonzero(symbols != MERGED_AWAY)
         ids, widths = symbols[left], np.ones(len(left), np.int64)
         unknown = left[ids == NO_PIECE]

@@ -47,6 +47,10 @@ def _split(points: np.ndarray, rows: np.ndarray, parts: int) -> list[np.ndarray]
     return _split(points, rows[:cut], parts // 2) + _split(points, rows[cut:], parts - parts // 2)
 
 
+def _most_central(points: np.ndarray, rows: np.ndarray) -> int:
+    return rows[_squared_lengths(points[rows] - points[rows].mean(axis=0)).argmin()]
+
+
 def bulk_load(vectors: np.ndarray, page_size: int) -> Entries:
     """A balanced tree over one or more vectors, with at most ``page_size`` entries to a page."""
     lengths = _squared_lengths(vectors)
@@ -59,7 +63,7 @@ def bulk_load(vectors: np.ndarray, page_size: int) -> Entries:
             while capacity * page_size < len(rows):
                 capacity *= page_size
             parts = _split(points, rows, math.ceil(len(rows) / capacity))
-            rows = np.array([part[_squared_lengths(points[part] - points[part].mean(axis=0)).argmin()] for part in parts])
+            rows = np.array([_most_central(points, part) for part in parts])
             radii = np.sqrt([_squared_lengths(points[part] - points[row]).max() for part, row in zip(parts, rows)])
             children = len(waiting) + np.arange(len(parts))
             waiting += zip(parts, rows)
@@ -79,7 +83,7 @@ class MTree:
         self.computed = 0
 
     def search(self, query: np.ndarray, k: int, excluded: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and products of the ``k`` best vectors, ties going to the smaller id, visiting the nearest page first."""
+        """The ids and products of the ``k`` best vectors, ties to the smaller id, nearest page first."""
         length = float(_squared_lengths(query))
         both, may_overflow = self.sphere + length, self.sphere * length >= 2.0**124
         slack, reach = _TOLERANCE * math.sqrt(both), math.inf
@@ -91,13 +95,15 @@ class MTree:
             possible = np.flatnonzero(np.abs(parent_distances - to_parent) - radii <= reach)
             self.computed += len(possible)
             if may_overflow:
-                scores = (vectors[possible].astype(object) @ query.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
+                unbounded = vectors[possible].astype(object) @ query.astype(object)
+                scores = unbounded.clip(_LONG.min, _LONG.max).astype(np.int64)
             else:
                 scores = vectors[possible] @ query
 
             if children[0] != NO_CHILD:
                 distances = np.sqrt(np.maximum(both - 2.0 * scores, 0))
-                for entry in zip((distances - radii[possible]).tolist(), children[possible].tolist(), distances.tolist()):
+                bounds = distances - radii[possible]
+                for entry in zip(bounds.tolist(), children[possible].tolist(), distances.tolist()):
                     heapq.heappush(pending, entry)
                 continue
             wanted = (scores >= (best_scores[-1] if len(best_ids) == k else _LONG.min)) & (ids[possible] != excluded)

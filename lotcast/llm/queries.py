@@ -94,8 +94,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place among eight equal shards, and the shard that it would have among nine."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    size = (F.octet_length(content).cast("bigint") + 1).alias("size")
-    docs = _texts(spark, data_dir).select("doc_id", size, F.crc32(content).alias("text_crc32"), F.lit("key").alias("law"))
+    digests = {"size": F.octet_length(content).cast("bigint") + 1, "text_crc32": F.crc32(content), "law": F.lit("key")}
+    docs = _texts(spark, data_dir).withColumns(digests).drop("text")
     grown = rendezvous_shard("doc_id", (*SHARD_WEIGHTS, 1.0))
     return assign_shards(docs, "doc_id", SHARD_WEIGHTS).withColumn("grown_shard", grown)
 

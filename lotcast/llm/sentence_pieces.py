@@ -5,6 +5,8 @@ Both are scans without a shuffle. The vocabulary, of about a megabyte, travels w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,7 +42,7 @@ def encode_texts(
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1")
 
-    def encode(batches):
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = Encoder(model, dropout)
         for column, keys in batches:
             texts = Texts.of(column)
@@ -51,7 +53,7 @@ def encode_texts(
                 fields = pa.ListArray.from_arrays(offsets.astype(np.int32), ids), np.diff(offsets), lossless
                 yield pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "lossless"])
 
-    encoded = F.arrow_udf(encode, "token_ids array<int>, n_tokens bigint, lossless boolean", F.ArrowUDFType.SCALAR_ITER)
+    encoded = F.arrow_udf(encode, "token_ids array<int>, n_tokens bigint, lossless boolean")
     key = F.xxhash64(F.lit(seed).cast("bigint"), F.col(id_col).cast("string"))
     return with_fields(docs, encoded(F.make_valid_utf8(F.col(text_col).cast("string")), key))
 
@@ -65,7 +67,7 @@ def decode_tokens(
     nothing, and byte pieces that do not form a character become U+FFFD.
     """
 
-    def decode(batches):
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
             ids = lists.flatten().fill_null(NO_PIECE).to_numpy()
@@ -73,5 +75,5 @@ def decode_tokens(
                 texts = model.decode(ids[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first])
                 yield texts.to_arrow().cast(pa.binary())
 
-    decoded = F.arrow_udf(decode, "binary", F.ArrowUDFType.SCALAR_ITER)(tokens_col)
+    decoded = F.arrow_udf(decode, "binary")(tokens_col)
     return rows.withColumn(text_col, F.make_valid_utf8(decoded.cast("string")))

@@ -65,6 +65,6 @@ def assign_shards(rows: DataFrame, key_col: str, weights: Sequence[float], range
     counts = split.groupBy(*by_part.values()).count().toDF(*by_part, "size")
     before = F.sum("size").over(Window.partitionBy("shard").orderBy("range", "part")) - F.col("size")
     offsets = materialized(counts.select(*by_part, before.alias(offset)), "slot-offsets")
-    within = F.row_number().over(Window.partitionBy(*by_part.values()).orderBy(F.col(place)["draw"], F.col(place)["serial"]))
-    numbered = attach(split, offsets, by_part).withColumns({"shard": by_part["shard"], "slot": F.col(offset) + within - 1})
-    return numbered.drop(place, parts, offset)
+    in_part = Window.partitionBy(*by_part.values()).orderBy(F.col(place)["draw"], F.col(place)["serial"])
+    numbers = {"shard": by_part["shard"], "slot": F.col(offset) + F.row_number().over(in_part) - 1}
+    return attach(split, offsets, by_part).withColumns(numbers).drop(place, parts, offset)

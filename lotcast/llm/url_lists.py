@@ -80,7 +80,8 @@ def _covering_patterns(fetches: DataFrame, most_labels: int, most_segments: int)
         "kept_segments", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments))))
     )
     host = F.slice("labels", -F.col("kept_labels"), F.col("kept_labels"))
-    return paths.select(*fetches.columns, _pattern(host, F.slice("segments", 1, F.col("kept_segments"))).alias("pattern"))
+    path = F.slice("segments", 1, F.col("kept_segments"))
+    return paths.select(*fetches.columns, _pattern(host, path).alias("pattern"))
 
 
 def judge_captures(

@@ -58,10 +58,23 @@ def build_index(vectors: DataFrame, tree_size: int = 16_384, page_size: int = 12
     return materialized(grouped(dealt, "tree", trees).applyInArrow(build, INDEX_SCHEMA), "m-trees")
 
 
+def _answers(entries: pa.Table, asked: pa.Table, k: int, exclude_own: bool) -> pa.Table:
+    """What one tree has for one block of queries."""
+    found = [np.zeros((4, 0), np.int64)]
+    if len(entries) and len(asked):
+        entries = entries.sort_by("page").append_column("row", pa.array(np.arange(len(entries))))
+        layout, vectors = Entries(*(entries[name].to_numpy() for name in Entries._fields)), _matrix(entries["vector"])
+        tree, queries = MTree(layout, vectors, entries["id"].to_numpy()), _matrix(asked["vector"], vectors.shape[1])
+        for own, digest, query in zip(asked["id"].to_numpy(), asked["digest"].to_numpy(), queries):
+            best = tree.search(query, k, own if exclude_own else None)
+            found.append(np.stack(np.broadcast_arrays(own, digest, *best)))
+    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "digest", "id", "score"])
+
+
 def top_k(
     index: DataFrame, queries: DataFrame, k: int = 10, exclude_own: bool = True, block_size: int = 4096
 ) -> DataFrame:
-    """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id``, ``rank``, ``id``, ``score``.
+    """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``id``, ``score``.
 
     ``queries`` are rows of :func:`quantized`. Ties go to the smaller id. With ``exclude_own``, rows with the
     query's id are no candidates. A repeated query is answered once, and different vectors under one id each;
@@ -75,14 +88,7 @@ def top_k(
     blocks = math.ceil(queries.count() / block_size) or 1
 
     def answer(entries, asked):
-        found = [np.zeros((4, 0), np.int64)]
-        if len(entries) and len(asked):
-            entries = entries.sort_by("page").append_column("row", pa.array(np.arange(len(entries))))
-            vectors = _matrix(entries["vector"])
-            tree = MTree(Entries(*(entries[name].to_numpy() for name in Entries._fields)), vectors, entries["id"].to_numpy())
-            for own, digest, query in zip(asked["id"].to_numpy(), asked["digest"].to_numpy(), _matrix(asked["vector"], vectors.shape[1])):
-                found.append(np.stack(np.broadcast_arrays(own, digest, *tree.search(query, k, own if exclude_own else None))))
-        return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "digest", "id", "score"])
+        return _answers(entries, asked, k, exclude_own)
 
     first_meeting, digest = F.col("tree") * blocks, F.xxhash64("id", "vector")
     entries = index.withColumn("meeting", F.explode(F.sequence(first_meeting, first_meeting + (blocks - 1))))
