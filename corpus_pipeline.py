@@ -36,8 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document of which nothing is left goes. Empty and null texts lose nothing, and stay.
     """
-    others = [docs[n] for n, name in enumerate(docs.columns) if name != "text"]
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")), min_length=50)
+    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")), min_length=50)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     remaining = cut.where("n_bytes = 0 OR text != ''")
     return remaining.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
