@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,50 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies in a folder; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    unfinished = location.suffix(f".{uuid.uuid4().hex}.tmp")
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(f"Cannot create {path}; is another writer at work?")
+
+
+def move_onto(spark: SparkSession, source: str, target: str) -> None:
+    """Make the file ``source`` the new content of ``target``, in one step where the file system can."""
+    (file_system, origin), (_, location) = _locate(spark, source), _locate(spark, target)
+    kinds = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kinds, 1)
+    options[0] = kinds.OVERWRITE
+    file_system.mkdirs(location.getParent())
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(origin), file_system.makeQualified(location), options)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has just made, under a name that it drew at random."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The path by which the operating system knows ``path``, or None if it lies in a remote store."""
     file_system, location = _locate(spark, path)
@@ -47,16 +91,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def save(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame as Parquet and give it back as written."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into a scratch table, for use by several later steps.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage, and tells the
     optimizer its true size.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return save(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def staged_briefly(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`staged`, but only until the block ends, so that a stream leaves nothing behind for each batch."""
+    folder = scratch_folder(frame.sparkSession, purpose)
+    try:
+        yield save(frame, f"{folder}/rows")
+    finally:
+        remove_own(frame.sparkSession, folder)
 
 
 class Editions:
@@ -71,11 +128,8 @@ class Editions:
         self.root = root.rstrip("/")
 
     def _started(self) -> list[str]:
-        file_system, location = _locate(self.spark, self.root)
-        if not file_system.exists(location):
-            return []
-        paths = (f"{self.root}/{entry.getPath().getName()}" for entry in file_system.listStatus(location))
-        return sorted(path for path in paths if EDITION_NAME.search(path))
+        paths = (f"{self.root}/{name}" for name in names_in(self.spark, self.root))
+        return [path for path in paths if EDITION_NAME.search(path)]
 
     def newest_first(self) -> Iterator[str]:
         """The paths of the finished editions."""
