@@ -64,12 +64,13 @@ CALENDAR_WEEK_WINDOWS = WeatherWindows(half_year=26, year=52, year_need=26, usua
 def weather(series: Series, sizes: WeatherWindows = DAILY_WINDOWS) -> Family:
     """The :data:`WEATHER` features, from earlier rows only."""
     return Family(
+        inputs=series.block_sums("rain_mm", "rival_rain_mm"),
         windows={
             **{name: series.long_sum(rain, n, n // sizes.rows_per_value) for name, (rain, n) in RAIN_SUMS.items()},
             "recent_rain": series.long_sum("rain_mm", 28, sizes.recent_need),
             "usual_rain": series.long_mean("rain_mm", sizes.year, sizes.year_need),
-            "temp_ma_28": series.long_mean("temp_max_c", 28, need=14),
-            "humidity_ma_28": series.long_mean("humidity_pct", 28, need=14),
+            "temp_ma_28": series.previous("avg", "temp_max_c", 28, need=14),
+            "humidity_ma_28": series.previous("avg", "humidity_pct", 28, need=14),
             "climate_lag1": series.lag("climate"),
             "climate_lag6m": series.lag("climate", sizes.half_year),
             "climate_lag12m": series.lag("climate", sizes.year),

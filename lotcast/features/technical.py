@@ -50,25 +50,19 @@ def technical(series: Series) -> Family:
         # Prices have no gaps, so the row's position counts their values.
         return F.when(F.expr(f"earlier_rows >= {need}"), series.previous(aggregate, value, rows, need=1))
 
-    def mean_price(rows: int) -> Column:
-        # Beside a deviation, the direct mean costs little more, and it is exact where prices are flat.
-        if rows in DEVIATION_ROWS:
-            return recent("avg", price, rows, rows // 2)
-        return series.long_mean(price, rows, rows // 2)
-
     return Family(
         inputs={"earlier_rows": series.position(), "move": F.col(price) - series.lag(price)},
         windows={
             **{f"lag_{n}": series.lag(price, n) for n in (*LAGS, *(n + 1 for n in CHANGE_ROWS))},
-            **{f"ma_{n}": mean_price(n) for n in MEAN_ROWS},
+            **{f"ma_{n}": recent("avg", price, n, n // 2) for n in MEAN_ROWS},
             **{f"std_{n}": recent("stddev_samp", price, n, n // 2) for n in DEVIATION_ROWS},
             **{f"min_{n}": recent("min", price, n, n) for n in EXTREME_ROWS},
             **{f"max_{n}": recent("max", price, n, n) for n in EXTREME_ROWS},
-            **{f"vol_ma_{n}": series.long_mean("sold_kg", n, n // 2) for n in VOLUME_ROWS},
+            **{f"vol_ma_{n}": series.previous("avg", "sold_kg", n, n // 2) for n in VOLUME_ROWS},
             "mean_gain": recent("avg", "greatest(move, 0)", RSI_ROWS, RSI_ROWS + 1),
             "mean_loss": recent("avg", "greatest(-move, 0)", RSI_ROWS, RSI_ROWS + 1),
-            "recent_sold": series.long_sum("sold_kg", SELL_THROUGH_ROWS, SELL_THROUGH_ROWS),
-            "recent_arrived": series.long_sum("arrived_kg", SELL_THROUGH_ROWS, SELL_THROUGH_ROWS),
+            "recent_sold": series.previous("sum", "sold_kg", SELL_THROUGH_ROWS),
+            "recent_arrived": series.previous("sum", "arrived_kg", SELL_THROUGH_ROWS),
             "last_sold": series.lag("sold_kg"),
             "last_max": series.lag("max_price"),
         },
@@ -100,7 +94,7 @@ def microstructure(series: Series) -> Family:
             "unsold_ma14": series.previous("avg", "unsold_pct", 14, need=7),
             "n_auctions_ma14": series.previous("avg", "n_auctions", 14, need=7),
             "last_lot": series.lag("avg_lot_kg"),
-            "usual_lot": series.long_mean("avg_lot_kg", 60, need=30),
+            "usual_lot": series.previous("avg", "avg_lot_kg", 60, need=30),
         },
         formulas={"lot_size_rel": over_at_least("last_lot", "usual_lot")},
     )

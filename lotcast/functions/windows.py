@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from lotcast.keys import MARKET
 
+# Long frames are added up from sums of this many rows.
+BLOCK_ROWS = 28
+
 
 def _bound(offset: int | None) -> str:
     if offset is None:
@@ -85,22 +88,29 @@ class Series:
         """Aggregate the ``rows`` rows that end with this one. By default all of them are needed."""
         return self.between(aggregate, value, 1 - rows, 0, rows if need is None else need)
 
-    def _by_subtraction(self, value: str, rows: int) -> list[str]:
-        """The sum and the count of the previous ``rows`` rows, each as the difference of two running ones."""
-        all_earlier, too_old = self._over(None, -1), self._over(None, -rows - 1)
-        parts = f"sum({value})", f"count({value})"
-        return [f"({part} {all_earlier} - coalesce({part} {too_old}, 0))" for part in parts]
+    def block_sums(self, *names: str) -> dict[str, Column]:
+        """The columns that :meth:`long_sum` and :meth:`long_mean` need, to be added in an earlier step."""
+        return {f"{name}_block": self.previous("sum", name, BLOCK_ROWS, need=1) for name in names}
 
-    def long_sum(self, value: str, rows: int, need: int) -> Column:
-        """The :meth:`previous` sum at a cost that does not grow with ``rows``.
+    def _long_totals(self, name: str, rows: int) -> tuple[str, str]:
+        """The sum and the count of a column's previous ``rows`` rows.
 
-        Spark adds up a sliding frame anew for every row. Running totals avoid that, at the price of
-        about three of a double's sixteen digits.
+        The sum adds only values inside the frame. A difference of running totals would carry the rounding of one
+        huge value into every later row; for the count, which is whole, that difference is exact.
         """
-        total, count = self._by_subtraction(value, rows)
+        whole = rows - rows % BLOCK_ROWS
+        parts = [f"lag({name}_block, {back}) OVER ({self._order})" for back in range(0, whole, BLOCK_ROWS)]
+        if whole < rows:
+            parts.append(f"sum({name}) {self._over(-rows, -whole - 1)}")
+        count = f"(count({name}) {self._over(None, -1)} - count({name}) {self._over(None, -rows - 1)})"
+        return " + ".join(f"coalesce({part}, 0)" for part in parts), count
+
+    def long_sum(self, name: str, rows: int, need: int) -> Column:
+        """The :meth:`previous` sum of hundreds of rows. Spark would add them all up anew for every row."""
+        total, count = self._long_totals(name, rows)
         return F.expr(f"IF({count} >= {need}, {total}, NULL)")
 
-    def long_mean(self, value: str, rows: int, need: int) -> Column:
+    def long_mean(self, name: str, rows: int, need: int) -> Column:
         """The :meth:`previous` mean, computed like :meth:`long_sum`."""
-        total, count = self._by_subtraction(value, rows)
+        total, count = self._long_totals(name, rows)
         return F.expr(f"IF({count} >= {need}, try_divide({total}, {count}), NULL)")

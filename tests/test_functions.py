@@ -117,10 +117,12 @@ def test_windows_match_pandas(frame):
     cases = [
         (series.previous("sum", "x", 20, need=13), before.sum()),
         (series.long_sum("x", 20, need=13), before.sum()),
-        (series.long_mean("x", 20, need=13), before.mean()),
+        (series.long_sum("x", 56, need=36), values.shift().rolling(56, min_periods=36).sum()),
+        (series.long_mean("x", 91, need=13), values.shift().rolling(91, min_periods=13).mean()),
         (series.trailing("stddev_samp", "x", 4), values.rolling(4).std()),
         (series.carried("x"), values.ffill()),
         (series.upcoming("x"), values.bfill()),
     ]
+    table = table.withColumns(series.block_sums("x"))
     found = table.select("t", *(window for window, _ in cases)).orderBy("t").drop("t").collect()
     np.testing.assert_allclose(np.array(found, float).T, [expected for _, expected in cases])
