@@ -17,6 +17,8 @@ from lotcast.sources.tables import read_table
 
 STUDY_FEEDS = ("weather", "finance", "climate", "festivals")
 ALL_FEEDS = (*STUDY_FEEDS, "trade", "search")
+# Prices can be studied and forecast without any of these.
+FEED_TABLES = ("weather_days", "quote_days", "climate_index", "festival_days", "trade_flows", "search_interest")
 
 
 class MarketData:
@@ -29,9 +31,9 @@ class MarketData:
         self.spark = spark
         self.data_dir = data_dir
 
-    def raw(self, name: str) -> DataFrame:
-        """A raw table, as delivered."""
-        return read_table(self.spark, self.data_dir, name)
+    def raw(self, name: str, optional: bool = False) -> DataFrame:
+        """A raw table, as delivered. It must be there, unless it is an outside feed or said to be ``optional``."""
+        return read_table(self.spark, self.data_dir, name, optional or name in FEED_TABLES)
 
     @cached_property
     def markets(self) -> DataFrame:

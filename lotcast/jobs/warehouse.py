@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.data import MarketData
 from lotcast.keys import (
@@ -46,6 +46,10 @@ VALIDATIONS = (
     "market_id bigint, target_date date, horizon_days int, forecast_date date, "
     "predicted_price double, actual_price double, abs_error double, pct_error double"
 )
+LOADED_FILES = "file_id bigint, fetched_on date"
+
+# Tables are partitioned by month. Thin ones take these many months at a time, as do calendars that never grow large.
+YEAR, CENTURY = 12, 1200
 
 
 class Warehouse:
@@ -64,23 +68,38 @@ class Warehouse:
         self.ticker_reports = self._table("ticker_reports", REPORTS, REPORT_KEY, "auction_date", ORIGIN)
         self.bars = self._table("bars", BARS, BAR_KEY, "bar_date")
         self.weather = self._table("weather", WEATHER, WEATHER_KEY, "obs_date", ORIGIN)
-        self.closes = self._table("closes", CLOSES, CLOSE_KEY, "quote_date", ORIGIN)
-        self.finance = self._table("finance", FINANCE, ["quote_date"], "quote_date")
-        self.climate = self._table("climate", CLIMATE, ["year_season"], "climate_date")
-        self.trade = self._table("trade", TRADE, TRADE_KEY, "month_end")
-        self.search = self._table("search", SEARCH, SEARCH_KEY, "month_end")
-        self.festivals = self._table("festivals", FESTIVALS, ["cal_date"], "cal_date")
-        self.forecasts = self._table("forecasts", FORECASTS, FORECAST_KEY, "forecast_date", ["run_id"])
-        self.first_forecasts = self._table("first_forecasts", FORECASTS, FORECAST_KEY, "forecast_date")
-        self.regime_calls = self._table("regime_calls", REGIME_CALLS, RUN_KEY, "forecast_date", ["run_id"])
+        self.closes = self._table("closes", CLOSES, CLOSE_KEY, "quote_date", ORIGIN, months=CENTURY)
+        self.finance = self._table("finance", FINANCE, ["quote_date"], "quote_date", months=CENTURY)
+        self.climate = self._table("climate", CLIMATE, ["year_season"], "climate_date", months=CENTURY)
+        self.trade = self._table("trade", TRADE, TRADE_KEY, "month_end", months=YEAR)
+        self.search = self._table("search", SEARCH, SEARCH_KEY, "month_end", months=YEAR)
+        self.festivals = self._table("festivals", FESTIVALS, ["cal_date"], "cal_date", months=CENTURY)
+        self.forecasts = self._table("forecasts", FORECASTS, FORECAST_KEY, "target_date", ["run_id"])
+        self.first_forecasts = self._table("first_forecasts", FORECASTS, FORECAST_KEY, "target_date")
+        self.suspect_forecasts = self._table("suspect_forecasts", FORECASTS, FORECAST_KEY, "target_date", months=YEAR)
+        self.regime_calls = self._table("regime_calls", REGIME_CALLS, RUN_KEY, "forecast_date", ["run_id"], months=YEAR)
         self.validations = self._table("validations", VALIDATIONS, VALIDATION_KEY, "target_date")
 
-    def _table(self, name: str, *layout) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", *layout)
+    def _table(self, name: str, *layout, months: int = 1) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", *layout, months=months)
+
+    def forecasts_due(self, bars: DataFrame) -> DataFrame:
+        """The stored forecasts that could target the days of ``bars``. The rest of the ledger is not read."""
+        return self.forecasts.read_around(bars.selectExpr("bar_date AS target_date"))
+
+    def loaded_files(self, feed: str) -> KeyedTable:
+        """The landed files that a feed's collector has dealt with."""
+        return self._table(f"loaded_files/{feed}", LOADED_FILES, ["file_id"], "fetched_on", months=YEAR)
 
 
 def _stored(name: str) -> property:
-    return property(lambda data: getattr(data.warehouse, name).read().drop(*ORIGIN))
+    def read(data: StoredData) -> DataFrame:
+        table = getattr(data.warehouse, name)
+        if not table.exists():
+            raise FileNotFoundError(f"There is no table at {table.root}; run the daily job first.")
+        return table.read().drop(*ORIGIN)
+
+    return property(read)
 
 
 class StoredData(MarketData):

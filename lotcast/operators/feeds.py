@@ -17,7 +17,7 @@ from lotcast.functions.windows import Series
 from lotcast.keys import CLOSE_KEY, MARKET_YEAR, REPORT_KEY, SEARCH_KEY, TRADE_KEY, WEATHER_KEY
 from lotcast.operators.bars import current_reports, usable_reports
 from lotcast.operators.fills import forward_fill
-from lotcast.operators.versions import ORIGIN, finite_only, merge_sources, one_per_key, with_origin
+from lotcast.operators.versions import ORIGIN, finite_only, merge_sources, one_per_key, overlay, with_origin
 from lotcast.sources import landed
 from lotcast.sources.schemas import FARM_MEASURES, SEARCH_INDICES, SYMBOLS, TRADE_MEASURES, WEATHER_MEASURES
 
@@ -46,12 +46,9 @@ def ticker_reports(files: DataFrame, markets: DataFrame) -> DataFrame:
 
 def merged_reports(reports: DataFrame, files: DataFrame, markets: DataFrame) -> DataFrame:
     """One report per market, day and house: ticker pages beat history tables, which beat the typed reports."""
-    sources = [
-        with_origin(usable_reports(reports), HISTORY, "report_id"),
-        with_origin(landed.history_table_rows(files), LANDED, "file_id", "row_no"),
-        ticker_reports(files, markets),
-    ]
-    return merge_sources(sources, REPORT_KEY)
+    typed = with_origin(usable_reports(reports), HISTORY, "report_id")
+    tabled = with_origin(landed.history_table_rows(files), LANDED, "file_id", "row_no")
+    return overlay(typed, [tabled, ticker_reports(files, markets)], REPORT_KEY)
 
 
 def weather(history: DataFrame) -> DataFrame:
@@ -61,11 +58,9 @@ def weather(history: DataFrame) -> DataFrame:
 
 def merged_weather(history: DataFrame, files: DataFrame) -> DataFrame:
     """:func:`weather` overlaid with the landed responses, each row with its origin."""
-    sources = [
-        with_origin(finite_only(history, WEATHER_MEASURES).where(known("obs_date")), HISTORY, "line_id"),
-        with_origin(landed.weather_response_days(files), LANDED, "file_id", "place"),
-    ]
-    return merge_sources(sources, WEATHER_KEY)
+    readings = with_origin(finite_only(history, WEATHER_MEASURES).where(known("obs_date")), HISTORY, "line_id")
+    fetched = with_origin(landed.weather_response_days(files), LANDED, "file_id", "place")
+    return overlay(readings, [fetched], WEATHER_KEY)
 
 
 def _usable_quotes(history: DataFrame) -> DataFrame:
@@ -75,9 +70,8 @@ def _usable_quotes(history: DataFrame) -> DataFrame:
 
 def merged_closes(history: DataFrame, files: DataFrame) -> DataFrame:
     """The latest close of each followed symbol and date, with its origin. Landed quote files beat the history."""
-    fetched = landed.quote_file_closes(files).where(F.col("symbol").isin(*SYMBOLS))
-    sources = [with_origin(_usable_quotes(history), HISTORY, "line_id"), with_origin(fetched, LANDED, "file_id")]
-    return merge_sources(sources, CLOSE_KEY)
+    fetched = with_origin(landed.quote_file_closes(files).where(F.col("symbol").isin(*SYMBOLS)), LANDED, "file_id")
+    return overlay(with_origin(_usable_quotes(history), HISTORY, "line_id"), [fetched], CLOSE_KEY)
 
 
 def align_closes(closes: DataFrame, version: str) -> DataFrame:

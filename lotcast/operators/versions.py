@@ -54,6 +54,16 @@ def merge_sources(sources: Sequence[DataFrame], key: Sequence[str]) -> DataFrame
     return one_per_key(union_all(sources), key, ORIGIN)
 
 
+def overlay(history: DataFrame, updates: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """:func:`merge_sources` where every update outranks the ``history``, whose rows have ids of their own.
+
+    The few updates are merged first. One number then ranks all rows, so the history is hashed and never sorted.
+    """
+    on_top = merge_sources(updates, key).withColumn("_turn", F.lit(2**63 - 1))
+    ranked = union_all([history.withColumn("_turn", F.col("source_id")), on_top])
+    return one_per_key(ranked, key, ["_turn"]).drop("_turn")
+
+
 def agree_on(columns: Sequence[str], left: str, right: str) -> Column:
     """The join condition that two aliased frames are equal in ``columns``, nulls included."""
     return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in columns))

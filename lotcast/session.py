@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Adaptive execution describes the whole plan again after every stage.
     "spark.sql.ui.explainMode": "simple",
+    # A stored table has a folder per month, and listing a few hundred is quicker without a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.ui.enabled": "false",
 }
 
@@ -29,11 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+def run_together(spark: SparkSession, *jobs: Callable[[], Result], at_most: int | None = None) -> list[Result]:
     """Submit independent jobs at the same time, so that small ones do not leave the cluster idle.
 
-    All of them finish before the first failure, if there is one, is raised.
+    Up to ``at_most`` run at once. All of them finish before the first failure, if there is one, is raised.
     """
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(at_most or max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -2,83 +2,113 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+import uuid
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotcast.operators import versions
-from lotcast.sources.files import Editions
+from lotcast.sources import files
 from lotcast.sources.tables import empty_frame
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
-# A table is compacted when it has this many editions of changes.
-MOST_CHANGES = 48
+# A period is compacted when it has this many writes of changes.
+MOST_CHANGES = 24
+
+
+class Edition(NamedTuple):
+    """A table after its write ``number``: the columns that all its files have, and each period's writes in order."""
+
+    number: int
+    columns: list[str]
+    periods: dict[str, list[str]]
 
 
 class KeyedTable:
-    """A table with one row per ``key``, stored as a snapshot and the changes since.
+    """A table with one row per ``key``, partitioned into periods of ``months`` by the date column ``time``.
 
-    A write costs as much as the rows that it changes and appears whole or not at all. The first
-    write creates the table. If ``precedence`` names columns, a stored row gives way only to one that
-    ranks at least as high in them, so the order in which rows are loaded does not matter. Files are
-    sorted by the date column ``time``, which the key must determine; a write reads only its own dates.
+    The key must determine that date. A write adds files with only the changed rows under ``data``, and then
+    a small edition under ``log`` that lists what is live; so it appears whole or not at all, and one that changes
+    nothing leaves no trace. Reads, writes and compaction open only the periods that they concern. If
+    ``precedence`` names columns, a stored row gives way only to one that ranks at least as high in them, so the
+    order in which rows are loaded does not matter. There must be one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str, precedence: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        time: str,
+        precedence: Sequence[str] = (),
+        months: int = 1,
     ):
-        self.spark = spark
-        self.editions = Editions(spark, path)
+        self.spark, self.root = spark, path.rstrip("/")
         self.ddl, self.key, self.time, self.precedence = schema, tuple(key), time, tuple(precedence)
+        first_month = f"(year({time}) * 12 + month({time}) - 1) DIV {months} * {months}"
+        self._period = f"int({first_month} DIV 12 * 100 + {first_month} % 12 + 1)"
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
-    def _live_paths(self) -> list[str]:
-        """The latest snapshot, then the changes to it in order."""
-        paths = []
-        for path in self.editions.newest_first():
-            paths.insert(0, path)
-            if path.endswith(SNAPSHOT):
-                break
-        return paths
-
-    def _scan(self, path: str, within: Column | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(path)
-        return rows if within is None else rows.where(within)
+    def _log_path(self, number: int) -> str:
+        return f"{self.root}/log/{number:08d}.json"
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        versions.conform_schema(rows, self.schema).sortWithinPartitions(self.time).write.parquet(path)
+    def edition(self) -> Edition:
+        """The newest edition, or number 0 if there is none. It is found by bisection, without listing the log."""
+        last, step = 0, 1
+        while files.exists(self.spark, self._log_path(last + step)):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step * files.exists(self.spark, self._log_path(last + step))
+        if not last:
+            return Edition(0, self.schema.names, {})
+        return Edition(**json.loads(files.read_text(self.spark, self._log_path(last))))
 
     def exists(self) -> bool:
-        """Whether the table has been created."""
-        return self.editions.latest() is not None
-
-    def read(self, within: Column | None = None) -> DataFrame:
-        """The rows as they are now; later writes do not affect the frame. ``within`` filters on key columns."""
-        paths = self._live_paths()
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        snapshot, *changes = (self._scan(path, within) for path in paths)
-        if len(changes) > 1:
-            numbered = [rows.withColumn("_edition", F.lit(number)) for number, rows in enumerate(changes)]
-            changes = [versions.one_per_key(versions.union_all(numbered), self.key, ["_edition"]).drop("_edition")]
-        return versions.upsert(snapshot, changes[0], self.key) if changes else snapshot
+        """Whether the table has been created, which the first write does even without rows."""
+        return files.exists(self.spark, self._log_path(1))
+
+    def _scan(self, parts: Collection[tuple[str, str]], within: str = "true") -> DataFrame:
+        """The rows of some pairs of a write and a period, with the ``_edition`` that wrote them."""
+        layout = f"{self.ddl}, _edition int"
+        if not parts:
+            return empty_frame(self.spark, layout)
+        paths = (f"{self.root}/data/{write}/period={period}" for write, period in parts)
+        return self.spark.read.schema(layout).option("recursiveFileLookup", True).parquet(*paths).where(within)
+
+    def _read(self, periods: Collection[str] | None = None, within: str = "true") -> DataFrame:
+        live = [item for item in self.edition().periods.items() if periods is None or item[0] in periods]
+        rows = self._scan([(writes[0], period) for period, writes in live if len(writes) == 1], within)
+        if changes := [(write, period) for period, writes in live for write in writes[1:]]:
+            bases = self._scan([(writes[0], period) for period, writes in live if len(writes) > 1], within)
+            newest = self._scan(changes, within)
+            if any(len(writes) > 2 for _, writes in live):
+                newest = versions.one_per_key(newest, self.key, ["_edition"])
+            rows = rows.union(versions.upsert(bases, newest, self.key))
+        return rows.drop("_edition")
+
+    def read(self) -> DataFrame:
+        """The rows as they are now; later writes do not affect the frame."""
+        return self._read()
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows that ``rows`` could meet: a range of dates for each run of months that they touch."""
         month = F.year(self.time) * 12 + F.month(self.time)
-        spans = sorted(rows.groupBy(month).agg(F.min(self.time), F.max(self.time)).collect())
-        touched = {number for number, _, _ in spans}
-        starts = [first for number, first, _ in spans if number - 1 not in touched]
-        ends = [last for number, _, last in spans if number + 1 not in touched]
+        months = rows.groupBy(month).agg(F.min(self.time).alias(self.time), F.max(self.time))
+        spans = sorted(months.selectExpr("*", self._period).collect())
+        touched = {number for number, *_ in spans}
+        starts = [first for number, first, _, _ in spans if number - 1 not in touched]
+        ends = [last for number, _, last, _ in spans if number + 1 not in touched]
         ranges = [f"{self.time} BETWEEN DATE '{start}' AND DATE '{end}'" for start, end in zip(starts, ends)]
-        return self.read(F.expr(" OR ".join(ranges) or "false"))
+        return self._read({str(period) for *_, period in spans}, " OR ".join(ranges))
 
     def changes(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Those of ``rows`` that differ from their ``stored`` row and are not outranked by it."""
@@ -89,6 +119,21 @@ class KeyedTable:
         offered = versions.conform_schema(rows, self.schema).alias("new")
         return offered.join(stored.alias("old"), versions.agree_on(self.key, "new", "old") & stands, "left_anti")
 
+    def _write(self, rows: DataFrame, number: int) -> dict[str, list[str]]:
+        """Write rows that no edition lists yet. Gives the name of the write for each period that it has rows in."""
+        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/data/{name}"
+        marks = {"_edition": F.lit(number), "period": F.expr(self._period)}
+        dated = versions.conform_schema(rows, self.schema).withColumns(marks).hint("rebalance", "period")
+        dated.sortWithinPartitions("period", self.time).write.partitionBy("period").parquet(folder)
+        periods = [entry.removeprefix("period=") for entry in files.names_in(self.spark, folder) if "=" in entry]
+        if not periods:
+            files.remove_own(self.spark, folder)
+        return {period: [name] for period in periods}
+
+    def _commit(self, edition: Edition) -> None:
+        files.write_text(self.spark, self._log_path(edition.number), json.dumps(edition._asdict()))
+
     @contextmanager
     def writing(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Write rows that replace their keys outright, and give them back as written.
@@ -96,37 +141,61 @@ class KeyedTable:
         They become part of the table when the block ends. Tables derived from them should be written
         inside it: after a stop the rows then still count as changes, and a restart redoes the rest.
         """
-        depth = len(self._live_paths())
-        with self.editions.new(CHANGES if depth else SNAPSHOT) as path:
-            self._write(rows, path)
-            yield self._scan(path)
-        if depth >= MOST_CHANGES:
-            self.compact()
+        number, columns, periods = self.edition()
+        written = self._write(rows, number + 1)
+        yield self._scan([(name, period) for period, (name,) in written.items()]).drop("_edition")
+        if written or not number:
+            periods |= {period: periods.get(period, []) + names for period, names in written.items()}
+            self._commit(Edition(number + 1, columns, periods))
+        if crowded := [period for period, writes in periods.items() if len(writes) > MOST_CHANGES]:
+            self.compact(crowded)
 
     def put(self, rows: DataFrame) -> None:
         """Replace whole rows by key without looking at the stored ones."""
         with self.writing(rows):
             pass
 
+    @contextmanager
+    def meeting(self, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Give ``rows``, computed once however often they are read, and the stored rows that they could meet."""
+        if not self.edition().periods:
+            yield rows, empty_frame(self.spark, self.schema)
+            return
+        with files.staged_briefly(rows, "incoming") as incoming:
+            yield incoming, self.read_around(incoming)
+
     def upsert(self, rows: DataFrame) -> None:
         """Replace or add whole rows, given one per key. Only those that change the table are written."""
-        self.put(self.changes(rows, self.read_around(rows)) if self.exists() else rows)
+        with self.meeting(rows) as (incoming, stored):
+            self.put(self.changes(incoming, stored))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, given one per key."""
-        self.put(versions.without_keys(rows, self.read_around(rows), self.key) if self.exists() else rows)
+        with self.meeting(rows) as (incoming, stored):
+            self.put(versions.without_keys(incoming, stored, self.key))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        with self.editions.new(SNAPSHOT) as path:
-            self._write(rows, path)
+        number = self.edition().number + 1
+        self._commit(Edition(number, self.schema.names, self._write(rows, number)))
 
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot. The editions before it are never read again."""
-        self.replace(self.read())
+    def compact(self, periods: Collection[str]) -> None:
+        """Fold the changes of some periods, named like ``202401``, into one write. Other periods are left alone."""
+        number, columns, live = self.edition()
+        self._commit(Edition(number + 1, columns, live | self._write(self._read(periods), number + 1)))
 
     def migrate(self) -> None:
         """Rewrite a table whose files predate some of its columns, adding those as nulls."""
-        paths = self._live_paths()
-        if paths and not set(self.schema.names) <= set(self.spark.read.parquet(paths[0]).columns):
-            self.compact()
+        if not set(self.schema.names) <= set(self.edition().columns):
+            self.replace(self.read())
+
+    def superseded(self) -> list[str]:
+        """The folders that the newest edition does not use. With no reader or writer at work, they may be cleared."""
+        live = {(write, f"period={period}") for period, writes in self.edition().periods.items() for write in writes}
+        data = f"{self.root}/data"
+        return [
+            f"{data}/{write}/{part}"
+            for write in files.names_in(self.spark, data)
+            for part in files.names_in(self.spark, f"{data}/{write}")
+            if "=" in part and (write, part) not in live
+        ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -13,8 +14,7 @@ from lotcast.operators.versions import conform_schema
 from lotcast.sources.files import exists
 from lotcast.sources.schemas import RAW_SCHEMAS
 
-# Without these there is nothing to work on. Any other table may be absent.
-REQUIRED_TABLES = ("markets", "auction_reports")
+log = logging.getLogger(__name__)
 
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -43,11 +43,21 @@ def read_feed_csv(spark: SparkSession, path: str, schema: str, rename: Mapping[s
     return rows.withColumnsRenamed(dict(rename or {}))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet`` in ``data_dir``. An optional table falls back to ``NAME.csv``, then to no rows."""
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` holds a table in either format."""
+    return any(exists(spark, f"{data_dir}/{name}.{extension}") for extension in ("parquet", "csv"))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
+    """Read ``NAME.parquet`` or else ``NAME.csv`` in ``data_dir``.
+
+    A missing table is an error, unless it is ``optional``: that is logged, and reads as no rows.
+    """
     path = f"{data_dir}/{name}.parquet"
-    if name in REQUIRED_TABLES or exists(spark, path):
+    if exists(spark, path):
         return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
-    if not exists(spark, data_dir):
-        raise FileNotFoundError(f"No data folder at {data_dir}")
+    if not has_table(spark, data_dir, name):
+        if not optional or not exists(spark, data_dir):
+            raise FileNotFoundError(f"No table {name} in {data_dir}")
+        log.warning("There is no %s in %s; going on without it.", name, data_dir)
     return read_feed_csv(spark, f"{data_dir}/{name}.csv", RAW_SCHEMAS[name])

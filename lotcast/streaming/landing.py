@@ -62,7 +62,7 @@ def stream_validations(landing: Landing, warehouse: Warehouse) -> StreamingQuery
     """Run this instead of :func:`stream_bars` to also score the forecasts for each day whose bar appears or changes."""
 
     def rescore(bars: DataFrame) -> None:
-        warehouse.validations.put(validations(warehouse.forecasts.read(), bars))
+        warehouse.validations.put(validations(warehouse.forecasts_due(bars), bars))
 
     def load(batch: DataFrame) -> None:
         load_reports(warehouse, feeds.typed_reports(batch), on_bars=rescore)

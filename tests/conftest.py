@@ -15,8 +15,9 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         # The tests run many short queries, for which the optimizing compiler costs more than it saves.
@@ -30,10 +31,22 @@ def spark():
     return session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest set of raw tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    """Raw tables with enough markets to judge a model's accuracy."""
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

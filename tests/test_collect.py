@@ -2,11 +2,13 @@
 
 import pytest
 
-from lotcast.jobs.collect import load_reports
+from lotcast.data import MarketData
+from lotcast.jobs.collect import load_reports, new_files
 from lotcast.jobs.warehouse import Warehouse
 from lotcast.operators import feeds
 from lotcast.plans.ingest import queries
 from tests.builders import day, html_table, landed, raw_table, report, rows, ticker_text, write_tables
+from tests.compare import plan_of
 
 
 def test_files_give_the_same_bars_in_one_run_or_in_several(spark, tmp_path):
@@ -27,6 +29,28 @@ def test_files_give_the_same_bars_in_one_run_or_in_several(spark, tmp_path):
     assert rows(stepwise) == rows(queries.collect_auctions(spark, everything, str(tmp_path / "store")))
 
 
+def test_only_new_files_are_offered_for_parsing(spark, tmp_path):
+    loaded = Warehouse(spark, str(tmp_path / "store")).loaded_files("auctions")
+    landing = [landed(5, "ticker_page", "a"), landed(6, "ticker_page", "b", market_id=2), landed(7, "quote_csv", "c")]
+    markets = [{"market_id": n, "product": "Small Pod"} for n in (1, 2)]
+
+    def offered(name, **tables):
+        with new_files(MarketData(spark, write_tables(tmp_path / name, **tables)), loaded, "ticker_page") as files:
+            return [file_id for (file_id,) in rows(files, "file_id")]
+
+    assert offered("first", landed_files=landing) == [5, 6]
+    landing.append(landed(1, "ticker_page", "late, with a lower id"))
+    assert offered("market 2 is known", landed_files=landing, markets=markets) == [1, 6]
+    assert offered("again", landed_files=landing, markets=markets) == []
+
+
+def test_the_typed_reports_are_merged_without_a_sort(spark, small_dir):
+    data = MarketData(spark, small_dir)
+    plan = plan_of(feeds.merged_reports(data.raw("auction_reports"), data.raw("landed_files"), data.markets))
+    above_their_scan = plan[: plan.index("FileScan parquet [report_id")]
+    assert "HashAggregate" in above_their_scan and "Sort" not in above_their_scan
+
+
 def test_a_restart_finishes_a_load_that_stopped(spark, tmp_path):
     def stop(_):
         raise InterruptedError

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from lotcast.plans.monitoring.queries import validate_forecasts
 from lotcast.sources import files, store
 from lotcast.sources.store import KeyedTable
 from lotcast.sources.tables import read_feed_csv, read_table
@@ -17,6 +18,10 @@ def table(spark, tmp_path):
     return lambda layout=LAYOUT, **options: KeyedTable(spark, str(tmp_path / "table"), layout, ["d"], "d", **options)
 
 
+def last_write(stored: KeyedTable):
+    return stored.spark.read.parquet(str(max(Path(stored.root, "data").iterdir())))
+
+
 def test_a_missing_table_reads_as_empty(table):
     assert not table().exists()
     assert (table().read().columns, rows(table().read())) == (["d", "version", "x"], [])
@@ -28,7 +33,25 @@ def test_upserts_replace_whole_rows_and_write_only_changes(spark, table, frame):
     stored.upsert(frame([(day(2), 1, 5.0), (day(3), 1, 3.0)], LAYOUT))
     stored.upsert(frame([(day(1), 1, 1.0), (day(2), 0, None)], LAYOUT))
     assert rows(stored.read()) == [(day(1), 1, 1.0), (day(2), 0, None), (day(3), 1, 3.0)]
-    assert rows(spark.read.parquet(stored.editions.latest())) == [(day(2), 0, None)]
+    assert rows(last_write(stored), "d", "version", "x") == [(day(2), 0, None)]
+
+
+def test_a_rerun_writes_nothing(table, frame, tmp_path):
+    stored, batch = table(), frame([(day(1), 1, 1.0)], LAYOUT)
+    stored.upsert(batch)
+    before = set(tmp_path.rglob("*"))
+    stored.upsert(batch)
+    assert set(tmp_path.rglob("*")) == before and stored.edition().number == 1
+
+
+def test_an_upsert_opens_only_the_files_of_its_own_month(table, frame, tmp_path):
+    stored = table()
+    stored.put(frame([(day(number), 1, 1.0) for number in (5, 45, 75)], LAYOUT))
+    for path in tmp_path.glob("table/data/*/period=20240[13]/*.parquet"):
+        path.write_text("damaged for the test")
+    february = frame([(day(45), 2, 2.0)], LAYOUT)
+    stored.upsert(february)
+    assert rows(stored.read_around(february)) == [(day(45), 2, 2.0)]
 
 
 def test_precedence_keeps_the_higher_version(table, frame):
@@ -62,39 +85,44 @@ def test_a_write_that_stops_is_never_seen(table, frame):
     assert rows(stored.read()) == [(day(1), 1, 1.0), (day(2), 1, 2.0)]
 
 
-def test_many_changes_are_compacted(table, frame, monkeypatch):
-    monkeypatch.setattr(store, "MOST_CHANGES", 2)
+def test_compaction_folds_a_busy_month_and_leaves_the_others_alone(table, frame, monkeypatch):
+    monkeypatch.setattr(store, "MOST_CHANGES", 3)
     stored = table()
-    for version in range(3):
-        stored.put(frame([(day(1), version, 1.0), (day(2 + version), version, 2.0)], LAYOUT))
-    assert stored.editions.latest().endswith("00000004-snapshot")
-    assert rows(stored.read(), "d", "version") == [(day(1), 2), (day(2), 0), (day(3), 1), (day(4), 2)]
+    stored.put(frame([(day(45), 0, 0.0)], LAYOUT))
+    february = stored.edition().periods["202402"]
+    for version in range(4):
+        stored.put(frame([(day(1), version, 1.0), (day(2 + version % 3), version, 2.0)], LAYOUT))
+    edition = stored.edition()
+    assert (edition.number, len(edition.periods["202401"]), edition.periods["202402"]) == (6, 1, february)
+    assert rows(stored.read(), "d", "version") == [(day(1), 3), (day(2), 3), (day(3), 1), (day(4), 2), (day(45), 0)]
+    assert [Path(folder).name for folder in stored.superseded()] == ["period=202401"] * 4
 
 
-def test_migration_adds_columns_once(spark, table, frame):
+def test_migration_adds_columns_once(table, frame):
     table("d date, x double").replace(frame([(day(1), 1.0)], "d date, x double"))
     stored = table()
     stored.migrate()
-    migrated = stored.editions.latest()
     stored.migrate()
-    assert stored.editions.latest() == migrated
-    assert rows(spark.read.parquet(migrated)) == [(day(1), None, 1.0)]
+    assert stored.edition().number == 2
+    assert rows(last_write(stored), "d", "version", "x") == [(day(1), None, 1.0)]
 
 
 def test_staged_rows_go_to_the_shared_folder(spark, frame):
     (written,) = files.staged(frame([(1,)], "x int"), "test").inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert Path(shared.removeprefix("file:")) in Path(written.removeprefix("file:")).parents
+    assert Path(spark.conf.get("spark.checkpoint.dir")) in Path(written.removeprefix("file:")).parents
 
 
-def test_a_feed_may_be_csv_or_absent(spark, tmp_path):
+def test_a_table_may_be_csv_and_only_an_optional_one_absent(spark, tmp_path, caplog):
     header = "line_id,market_id,flow_kind,partner,period_code,value_usd,qty_kg,net_wgt_kg\n"
     (tmp_path / "trade_flows.csv").write_text(header + '1,2,export,"Oz, Rep. of",202401,n/a,,7\n')
     flows = read_table(spark, str(tmp_path), "trade_flows")
     assert rows(flows) == [(1, 2, "export", "Oz, Rep. of", 202401, None, None, 7)]
-    assert rows(read_table(spark, str(tmp_path), "festival_days")) == []
+    assert rows(read_table(spark, str(tmp_path), "festival_days", optional=True)) == []
+    assert "no festival_days" in caplog.text
+    with pytest.raises(FileNotFoundError, match="forecast_runs"):
+        validate_forecasts(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
-        read_table(spark, str(tmp_path / "misspelt"), "festival_days")
+        read_table(spark, str(tmp_path / "misspelt"), "festival_days", optional=True)
 
 
 def test_a_csv_feed_can_be_renamed_but_not_reordered(spark, tmp_path):

@@ -25,10 +25,12 @@ def test_bars_equal_the_batch_whatever_the_order_of_arrival(spark, tmp_path):
     assert rows(batch, "avg_price") == [(250.0,), (300.0,)]
 
 
-def test_a_corrected_price_is_scored_again(spark, tmp_path):
+def test_a_corrected_price_is_scored_again_from_its_own_month_of_the_ledger(spark, tmp_path):
     warehouse, folder = Warehouse(spark, str(tmp_path / "store")), tmp_path / "landing"
-    runs = raw_table(spark, "forecast_runs", [forecast_run(1, 1, {1: 110.0, 7: 120.0})])
+    runs = raw_table(spark, "forecast_runs", [forecast_run(1, 1, {1: 110.0, 7: 120.0, 90: 130.0})])
     warehouse.forecasts.upsert(forecast_ledger(runs))
+    (due_in_march,) = tmp_path.glob("store/forecasts/data/*/period=202403/*.parquet")
+    due_in_march.write_text("damaged for the test")
     for report_id, price, error in [(1, 100.0, 10.0), (2, 105.0, 5.0)]:
         write_table(folder / f"{report_id}.parquet", "auction_reports", [report(report_id, 2, price)])
         landing.stream_validations(landing.Landing(str(folder)), warehouse).awaitTermination()
