@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from functools import partial
 
@@ -49,6 +50,11 @@ FAMILIES = {
 }
 
 
+def is_price(feature: str) -> bool:
+    """Whether a feature of any set is a price or a difference of prices, and so scales with its market's level."""
+    return bool(re.fullmatch(r"(lag|ma|mean|std|min|max|roll_mean|roll_std|change)_\d+", feature))
+
+
 def family_of(feature: str) -> str:
     """The family under which a feature is reported."""
     return next(family for family, members in FAMILIES.items() if feature in members)

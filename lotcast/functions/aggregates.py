@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from lotcast.functions.numeric import ColumnLike, clip, column, or_zero, over_positive
@@ -56,3 +56,11 @@ def correlation(x: ColumnLike, y: ColumnLike) -> Column:
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(varies(x) & varies(y), clip(r, -1.0, 1.0))
+
+
+def correlation_over(x: Column, y: Column, window: WindowSpec, least_range: float = 1e-6) -> Column:
+    """Pearson's r over a window's rows that have both values; null if either side spans less than ``least_range``."""
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    moves = [F.max(side).over(window) - F.min(side).over(window) >= least_range for side in (x, y)]
+    r = F.try_divide(F.covar_pop(x, y).over(window), F.stddev_pop(x).over(window) * F.stddev_pop(y).over(window))
+    return F.when(moves[0] & moves[1], F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))

@@ -46,9 +46,14 @@ def error_metrics(predicted: ColumnLike, actual: ColumnLike) -> list[Column]:
     ]
 
 
+def same_direction(predicted: ColumnLike, actual: ColumnLike, base: ColumnLike) -> Column:
+    """Whether the predicted and the actual price are both above, below or equal to ``base``."""
+    return side_of(predicted, base, SAME_PRICE) == side_of(actual, base, SAME_PRICE)
+
+
 def direction_accuracy(predicted: ColumnLike, actual: ColumnLike, base: ColumnLike) -> Column:
-    """The share of rows whose predicted and actual price are both above, below or equal to ``base``."""
-    return share(side_of(predicted, base, SAME_PRICE) == side_of(actual, base, SAME_PRICE))
+    """The share of rows with the :func:`same_direction`."""
+    return share(same_direction(predicted, actual, base))
 
 
 def within_band(actual: ColumnLike, lower: ColumnLike, upper: ColumnLike) -> Column:

@@ -1,133 +1,77 @@
-"""Fitting one model per market, for many markets and models in one Spark job.
-
-Samples are grouped by market and model. A group is one row per date at most, so the calendar bounds
-it at a few megabytes, and the job scales by having more groups. Learners are seeded, so a task that
-is run again after a lost executor gives the same answer.
-"""
+"""Backtesting, fitting and applying any mix of models: linear ones per market, and trees that markets share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-import lotcast
 from lotcast.keys import MODEL_KEY
-from lotcast.models.learners import Parameters
-from lotcast.models.samples import FeatureTables, training_samples
-from lotcast.models.specs import ModelSpec
+from lotcast.models import per_market, shared
+from lotcast.models.samples import FeatureTables, Samples, of_model, training_samples
+from lotcast.models.specs import ModelSpec, by_kind
 from lotcast.operators.folds import TOO_FEW_ROWS, walk_forward
-
-# Tasks carry the code that they need, so executors do not have to install this package.
-cloudpickle.register_pickle_by_value(lotcast)
-
-PREDICTION_COLUMNS = "prediction double, spread double"
-
-# A task gives its result piece by piece: the places of some samples, and their values in each new column.
-Piece = tuple[Sequence[int], Sequence[Sequence]]
-Task = Callable[[ModelSpec, "History"], Iterable[Piece]]
-
-
-class History:
-    """The samples of one market and model in date order, as arrays. A missing feature is NaN."""
-
-    def __init__(self, table: pa.Table):
-        self.table = table.sort_by("row_date")
-        values = self.table["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        self.x = values.reshape(len(table), -1)
-
-    def __getitem__(self, name: str) -> np.ndarray:
-        return self.table[name].to_numpy()
-
-    def fitted_folds(self, spec: ModelSpec) -> Iterator[tuple[np.ndarray, Parameters]]:
-        """Each fold's test rows, and the model of its training rows. A classifier needs both classes there."""
-        fold, train_rows, y = self["fold"], self["train_rows"], self["y"]
-        tests = [np.flatnonzero(fold == number) for number in np.unique(fold[~np.isnan(fold)])]
-        by_size = {int(train_rows[test[0]]): test for test in tests}
-        sizes = [size for size in by_size if spec.target != "bear" or np.ptp(y[:size]) > 0]
-        return zip((by_size[size] for size in sizes), spec.learner.fit_leading(self.x, y, sizes))
-
-
-class _Result:
-    """The layout of a task's result: the ``kept`` columns of its samples, and then the ``added`` ones."""
-
-    def __init__(self, samples: DataFrame, kept: Sequence[str], added: str):
-        self.kept = list(kept)
-        self.schema = StructType([*(samples.schema[name] for name in kept), *StructType.fromDDL(added)]).toNullable()
-
-    def assemble(self, samples: pa.Table, pieces: Iterable[Piece]) -> pa.Table:
-        """One table from a task's pieces. NaN becomes null."""
-        schema = to_arrow_schema(self.schema)
-        tables = [schema.empty_table()]
-        for rows, columns in pieces:
-            added = [pa.array(values, from_pandas=True) for values in columns]
-            tables.append(pa.table([*samples.select(self.kept).take(rows).columns, *added], schema=schema))
-        return pa.concat_tables(tables).combine_chunks()
-
-
-def _spec_of(key: tuple[pa.Scalar, ...], specs: Sequence[ModelSpec]) -> ModelSpec:
-    _, *spec_key = (part.as_py() for part in key)
-    return next(spec for spec in specs if spec.key == tuple(spec_key))
+from lotcast.operators.versions import union_all
+from lotcast.session import run_together
+from lotcast.sources.files import staged
 
 
-def per_model(samples: DataFrame, specs: Sequence[ModelSpec], task: Task, kept: Sequence[str], added: str) -> DataFrame:
-    """Run ``task`` on every market and model. Its rows have the ``kept`` columns of a sample and the ``added`` ones."""
-    result = _Result(samples, kept, added)
+@dataclass(frozen=True)
+class Fitted:
+    """Each market's ``parameters``, and the ``trees`` that all markets share, by the keys of their specs.
 
-    def run(key, table):
-        history = History(table)
-        return result.assemble(history.table, task(_spec_of(key, specs), history))
+    A market is trained for a model if it has parameters for it. For trees, that is just its number of samples.
+    """
 
-    return samples.groupBy(*MODEL_KEY).applyInArrow(run, result.schema)
+    parameters: DataFrame
+    trees: Mapping[tuple, shared.SharedModel]
 
 
-def predict_folds(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """Give the test rows of split samples the ``prediction`` and ``spread`` of their own fold's model."""
-
-    def task(spec, history):
-        for test, learned in history.fitted_folds(spec):
-            x = history.x[test]
-            yield test, (spec.learner.predict(learned, x), spec.learner.spread(learned, x))
-
-    return per_model(samples, specs, task, samples.drop("x").columns, PREDICTION_COLUMNS)
-
-
-def with_folds(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
+def with_folds(samples: Samples) -> Samples:
     """Split each model's samples into its horizon's walk-forward folds."""
-    return walk_forward(samples, MODEL_KEY, [spec.horizon for spec in specs])
-
-
-def backtest(tables: FeatureTables, specs: Sequence[ModelSpec]) -> DataFrame:
-    """Out-of-sample predictions over purged walk-forward folds, refitting for every fold."""
-    return predict_folds(with_folds(training_samples(tables, specs), specs), specs)
-
-
-def fit(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """Fit every model that has enough samples to all of them. Each ``parameter`` is a row with its ``values``."""
-
-    def task(spec, history):
-        if len(history.x) > TOO_FEW_ROWS:
-            learned = spec.learner.fit(history.x, history["y"])
-            yield [0] * len(learned), (list(learned), [values.astype(float) for values in learned.values()])
-
-    return per_model(samples, specs, task, MODEL_KEY, "parameter string, values array<double>")
-
-
-def predict(models: DataFrame, inputs: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """Give each input the ``prediction`` and ``spread`` of its model from :func:`fit`. Those without one drop out."""
-    result = _Result(inputs, inputs.drop("x").columns, PREDICTION_COLUMNS)
-
-    def run(key, model, table):
-        if not len(model) or not len(table):
-            return result.assemble(table, [])
-        learner, history = _spec_of(key, specs).learner, History(table)
-        learned = {name.as_py(): values.values.to_numpy() for name, values in zip(model["parameter"], model["values"])}
-        outputs = learner.predict(learned, history.x), learner.spread(learned, history.x)
-        return result.assemble(history.table, [(np.arange(len(table)), outputs)])
-
-    return models.groupBy(*MODEL_KEY).cogroup(inputs.groupBy(*MODEL_KEY)).applyInArrow(run, result.schema)
+    return lambda specs: walk_forward(samples(specs), MODEL_KEY, [spec.horizon for spec in specs])
+
+
+def predict_folds(samples: Samples, specs: Sequence[ModelSpec], refit_growth: float = shared.REFIT_GROWTH) -> DataFrame:
+    """Give the test rows of purged walk-forward folds a ``prediction`` and ``spread`` from earlier outcomes only.
+
+    Linear models are refitted for every fold, and trees whenever history has grown by ``refit_growth``.
+    """
+    (linear, trees), split, parts = by_kind(specs), with_folds(samples), []
+    if linear:
+        parts.append(per_market.predict_folds(split(linear), linear))
+    if trials := shared.walk_forward_trials(split, trees, refit_growth):
+        parts.append(shared.run_trials(trials))
+    return union_all(parts or [shared.without_predictions(split(specs))])
+
+
+def backtest(tables: FeatureTables, specs: Sequence[ModelSpec], refit_growth: float = shared.REFIT_GROWTH) -> DataFrame:
+    """:func:`predict_folds` over all usable rows. Trees read ``tables`` many times, so stage those first."""
+    return predict_folds(partial(training_samples, tables), specs, refit_growth)
+
+
+def fit(tables: FeatureTables, specs: Sequence[ModelSpec]) -> Fitted:
+    """Fit every model to all its usable rows. Trees learn from short histories too, but do not serve them."""
+    (linear, trees), parameters, models = by_kind(specs), [], []
+    if linear:
+        parameters.append(per_market.fit(training_samples(tables, linear), linear))
+    if trees:
+        sizes = training_samples(tables, trees).groupBy(MODEL_KEY).count().where(F.col("count") > TOO_FEW_ROWS)
+        parameters.append(sizes.selectExpr(*MODEL_KEY, "'samples' AS parameter", "array(double(count)) AS values"))
+        fits = (partial(shared.fit_shared, spec, training_samples(tables, [spec])) for spec in trees)
+        models = run_together(sizes.sparkSession, *fits, at_most=shared.CONCURRENT_FITS)
+    return Fitted(union_all(parameters), {model.spec.key: model for model in models if model})
+
+
+def predict(fitted: Fitted, inputs: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
+    """Give each input its model's ``prediction`` and ``spread``. Those of untrained markets have no row."""
+    (linear, trees), parts = by_kind(specs), []
+    if trees:
+        inputs = staged(inputs.join(fitted.parameters, MODEL_KEY, "left_semi"), "inputs")
+    if linear:
+        parts.append(per_market.predict(fitted.parameters.where(of_model(*linear)), inputs, linear))
+    parts += [fitted.trees[spec.key].predict(inputs.where(of_model(spec))) for spec in trees if spec.key in fitted.trees]
+    return union_all(parts or [shared.without_predictions(inputs)])

@@ -1,4 +1,4 @@
-"""The estimators that a task fits to one market's rows.
+"""The linear models, which a task solves for one market's rows.
 
 A learner holds only settings. What it learns is a dictionary of flat arrays, which Spark stores as
 rows of a table; nothing is pickled, so saved models outlive upgrades of any library.
@@ -7,20 +7,14 @@ rows of a table; nothing is pickled, so saved models outlive upgrades of any lib
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from lotcast.models.trees import Binned, TreeGrower, Trees
-
 Parameters = dict[str, np.ndarray]
 
 # A feature whose deviation is below this is a constant, and is not scaled.
 LEAST_DEVIATION = 1e-9
-SEED = 42
-# Trees are grown together until their matrices have about this many rows; more would not fit in the CPU's cache.
-BATCH_ROWS = 8000
 
 
 class Learner(ABC):
@@ -33,10 +27,6 @@ class Learner(ABC):
     def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
         """Learn the parameters."""
 
-    def fit_leading(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> Iterator[Parameters]:
-        """One model for each of ``sizes``, as if fitted to only that many leading rows."""
-        return (self.fit(x[:size], y[:size]) for size in sizes)
-
     @abstractmethod
     def predict(self, learned: Parameters, x: np.ndarray) -> np.ndarray:
         """The prediction for each row."""
@@ -132,107 +122,6 @@ class BayesianRidge(_Linear):
         return np.sqrt(learned["noise_variance"] + (uncertainty**2).sum(axis=1))
 
 
-def _batches(sizes: Sequence[int]) -> list[np.ndarray]:
-    """The places in ``sizes``, in runs that add up to about :data:`BATCH_ROWS`."""
-    run = (np.cumsum(sizes) - sizes) // BATCH_ROWS
-    return [np.flatnonzero(run == number) for number in np.unique(run)]
-
-
-class _TreeEnsemble(Learner):
-    """Trees see single-precision features, so that the last bit of a distributed sum cannot move a split."""
-
-    def _output(self, score: np.ndarray) -> np.ndarray:
-        return score
-
-    def predict(self, learned, x):
-        return self._output(learned["base"] + Trees.from_arrays(learned).predict(x.astype(np.float32)))
-
-    def predict_swapped(self, learned, x, donor):
-        trees, x, donor = Trees.from_arrays(learned), x.astype(np.float32), donor.astype(np.float32)
-        return self._output(learned["base"] + trees.predict(x)[:, None] + trees.swap_effects(x, donor))
-
-
-@dataclass(frozen=True)
-class BoostedTrees(_TreeEnsemble):
-    """Stochastic gradient boosting of the squared error (Friedman 2002)."""
-
-    trees: int
-    depth: int
-    rate: float
-    min_leaf: int = 1
-    subsample: float = 0.8
-    seed: int = SEED
-    name = "boosted"
-
-    def _base(self, y: np.ndarray) -> float:
-        return y.mean()
-
-    def _curvature(self, predicted: np.ndarray):
-        return 1.0
-
-    def fit(self, x, y):
-        return next(self.fit_leading(x, y, [len(y)]))
-
-    def fit_leading(self, x, y, sizes):
-        x, sizes = x.astype(np.float32), np.asarray(sizes, int)
-        # Drawing row by row keeps a row's draws the same however many rows follow it.
-        is_drawn = (np.random.default_rng(self.seed).random((len(y), self.trees)) < self.subsample).T
-        for batch in _batches(sizes):
-            yield from self._fit_together(x, y, is_drawn, sizes[batch])
-
-    def _fit_together(self, x, y, is_drawn, sizes) -> Iterator[Parameters]:
-        """Boost one model per size in step. They share their arrays of nodes, and differ in their roots."""
-        grower = TreeGrower([Binned.of(x[:size]) for size in sizes], self.depth, self.min_leaf)
-        rows = np.concatenate([np.arange(size) for size in sizes])
-        base = np.array([self._base(y[:size]) for size in sizes])
-        target, score, grown = y[rows], base.repeat(sizes), []
-        for draws in is_drawn.take(rows, axis=1):
-            predicted = self._output(score)
-            trees, step = grower.grow(target - predicted, draws, self.rate, self._curvature(predicted))
-            score = score + step
-            grown.append(trees)
-        nodes = Trees.joined(grown)
-        for place, roots in enumerate(nodes.root.reshape(self.trees, -1).T):
-            yield {**nodes._asdict(), "root": roots, "base": base[[place]], "gain": grower.gain[place]}
-
-
-@dataclass(frozen=True)
-class BoostedClassifier(BoostedTrees):
-    """Gradient boosting of the log loss for a 0/1 target. Predictions are probabilities."""
-
-    def _base(self, y):
-        prior = np.clip(y.mean(), 1e-6, 1 - 1e-6)
-        return np.log(prior / (1 - prior))
-
-    def _curvature(self, predicted):
-        return predicted * (1 - predicted)
-
-    def _output(self, score):
-        return (1 + np.tanh(score / 2)) / 2
-
-
-@dataclass(frozen=True)
-class Forest(_TreeEnsemble):
-    """The mean of trees grown on bootstrap samples, each choosing among all features (Breiman 2001)."""
-
-    trees: int
-    depth: int
-    min_leaf: int
-    seed: int = SEED
-    name = "forest"
-
-    def fit(self, x, y):
-        cells, edges = Binned.of(x.astype(np.float32))
-        draws = np.random.default_rng(self.seed).multinomial(len(y), np.full(len(y), 1 / len(y)), self.trees)
-        grown = []
-        for batch in _batches(np.count_nonzero(draws, axis=1)):
-            tree, rows = draws[batch].nonzero()
-            grower = TreeGrower([Binned(cells[drawn > 0], edges) for drawn in draws[batch]], self.depth, self.min_leaf)
-            trees, _ = grower.grow(y[rows] - y.mean(), draws[batch[tree], rows], scale=1 / self.trees)
-            grown.append(trees)
-        return {**Trees.joined(grown)._asdict(), "base": y.mean(keepdims=True)}
-
-
 @dataclass(frozen=True)
 class MedianFilled(Learner):
     """Another learner, whose missing inputs take the training rows' median, or 0 if those have none."""

@@ -1,12 +1,13 @@
 """The rows that models learn from, and the way back from what they predict to prices.
 
 A sample is one market, date and model. It holds the ``MODEL_KEY``, ``row_date``, ``anchor``,
-``future_price``, the kind of ``target`` and its value ``y``, and the features as an array ``x``.
+``future_price`` and its ``outcome_date``, the kind of ``target`` and its value ``y``, and the features as
+an array ``x``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from lotcast.features.presets import build_features, feeds_needed
 from lotcast.functions.numeric import ColumnLike, column, known
 from lotcast.functions.scores import Z_80, price_from_return
 from lotcast.keys import MODEL_KEY
-from lotcast.models.specs import ModelSpec
+from lotcast.models.specs import ModelSpec, by_kind
 from lotcast.operators.folds import TOO_FEW_ROWS
 from lotcast.operators.panels import MONTH, at_grain
 from lotcast.operators.targets import outcomes, with_future_prices
@@ -29,6 +30,14 @@ from lotcast.sources.tables import literal_frame
 
 # Per grain, each market's rows with ``row_date``, ``anchor``, the features and the horizons' future prices.
 FeatureTables = Mapping[str, DataFrame]
+# Gives the samples of just the models asked for, so that each fit reads only its own features.
+Samples = Callable[[Sequence[ModelSpec]], DataFrame]
+
+
+def of_model(*specs: ModelSpec) -> Column:
+    """Whether a row belongs to one of the models."""
+    tests = ("horizon_days = {} AND variant = '{}' AND model = '{}'".format(*spec.key) for spec in specs)
+    return F.expr(" OR ".join(tests))
 
 
 def _by_grain(specs: Iterable[ModelSpec]) -> dict[str, list[ModelSpec]]:
@@ -82,11 +91,12 @@ def _one_per_spec(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     present = set(rows.columns)
 
     def sample(spec: ModelSpec) -> str:
-        number, future = feature_sets.index(spec.features), spec.horizon.future_column
+        number, outcome = feature_sets.index(spec.features), (spec.horizon.future_column, spec.horizon.date_column)
+        price, dated = (name if name in present else "NULL" for name in outcome)
         return f"""struct(
             {spec.horizon.days} AS horizon_days, '{spec.variant}' AS variant, '{spec.learner.name}' AS model,
             '{spec.target}' AS target, double({spec.weight}) AS weight,
-            double({future if future in present else "NULL"}) AS future_price,
+            double({price}) AS future_price, date({dated}) AS outcome_date,
             {"true" if spec.learner.accepts_gaps else f"_complete_{number}"} AS has_inputs, _x_{number} AS x)"""
 
     stacked = f"inline(array({', '.join(map(sample, specs))}))"
@@ -102,16 +112,18 @@ def all_samples(tables: FeatureTables, specs: Sequence[ModelSpec]) -> DataFrame:
 
 
 def training_samples(tables: FeatureTables, specs: Sequence[ModelSpec], only: DataFrame | None = None) -> DataFrame:
-    """The samples that have their target and the inputs that their learner needs, partitioned by model.
+    """The samples that have their target and the inputs that their learner needs.
 
     ``only`` limits them to the markets and models that it lists.
 
-    Fitting costs far more per byte than Spark assumes when it merges small partitions. So their
-    number is fixed, at several per core, which also evens out long and short histories.
+    Those of linear models come partitioned by market and model. Fitting costs far more per byte than Spark
+    assumes when it merges small partitions, so their number is fixed, at several per core.
     """
     usable = all_samples(tables, specs).where("has_inputs AND y IS NOT NULL").drop("has_inputs")
     if only is not None:
         usable = usable.join(only, MODEL_KEY, "left_semi")
+    if not by_kind(specs)[0]:
+        return usable
     spark = usable.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     return usable.repartition(partitions, *MODEL_KEY)
@@ -135,7 +147,7 @@ def latest_samples(tables: FeatureTables, specs: Sequence[ModelSpec]) -> DataFra
             _one_per_spec(latest_inputs(tables[grain], _features_of(group), carry=grain != MONTH), group)
             for grain, group in _by_grain(specs).items()
         ]
-    ).drop("has_inputs", "future_price")
+    ).drop("has_inputs", "future_price", "outcome_date")
 
 
 def as_price(prediction: ColumnLike) -> Column:

@@ -6,16 +6,17 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from lotcast.features import presets
-from lotcast.models.learners import BayesianRidge, BoostedClassifier, BoostedTrees, Learner, MedianFilled, Ridge
+from lotcast.models.ensembles import BoostedClassifier, BoostedTrees, Ensemble
+from lotcast.models.learners import BayesianRidge, Learner, MedianFilled, Ridge
 from lotcast.operators.targets import HORIZONS, REGIME_DAYS, Horizon
 
 # Recorded with every forecast. Raise it when the served models below change.
-MODEL_VERSION = "lotcast-1"
+MODEL_VERSION = "lotcast-2"
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """One model, fitted separately to every market.
+    """One model. A linear learner is fitted to every market separately; all markets share an ensemble.
 
     ``target`` is ``log_return``, ``price_change``, ``future_price`` or ``bear``. ``variant`` names the
     feature set. Models that share a horizon and a variant can be blended by ``weight``.
@@ -23,7 +24,7 @@ class ModelSpec:
 
     horizon: Horizon
     features: tuple[str, ...]
-    learner: Learner
+    learner: Learner | Ensemble
     target: str = "log_return"
     variant: str = "standard"
     weight: float = 1.0
@@ -38,6 +39,12 @@ class ModelSpec:
         return replace(self, features=tuple(features), variant=variant or self.variant)
 
 
+def by_kind(specs: Sequence[ModelSpec]) -> tuple[list[ModelSpec], list[ModelSpec]]:
+    """The linear models, and the tree ensembles."""
+    trees = [spec for spec in specs if isinstance(spec.learner, Ensemble)]
+    return [spec for spec in specs if spec not in trees], trees
+
+
 def _daily(days: int, rate: float, min_leaf: int, features: tuple[str, ...] = presets.WEEK_AHEAD_FEATURES) -> ModelSpec:
     return ModelSpec(HORIZONS[days], features, BoostedTrees(trees=100, depth=4, rate=rate, min_leaf=min_leaf))
 
@@ -55,7 +62,7 @@ QUARTER_MODEL = ModelSpec(HORIZONS[90], presets.QUARTER_FEATURES, MedianFilled(B
 REGIME_MODEL = ModelSpec(
     HORIZONS[REGIME_DAYS],
     presets.REGIME_FEATURES,
-    MedianFilled(BoostedClassifier(trees=100, depth=3, rate=0.05)),
+    BoostedClassifier(trees=100, depth=3, rate=0.05, accepts_gaps=True),
     target="bear",
 )
 SERVED_MODELS = (*DAILY_MODELS.values(), MONTH_BOOSTED, MONTH_RIDGE, QUARTER_MODEL, REGIME_MODEL)

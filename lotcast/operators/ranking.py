@@ -35,7 +35,11 @@ def on_latest_date(frame: DataFrame, time: str, keys: Sequence[str] = MARKET) ->
     return frame.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
 
+def days_before_latest(time: str, keys: Sequence[str] = MARKET) -> Column:
+    """The calendar days from a row to the latest date of its series."""
+    return F.datediff(F.max(time).over(Window.partitionBy(*keys)), time)
+
+
 def last_days(frame: DataFrame, days: int, time: str, keys: Sequence[str] = MARKET) -> DataFrame:
     """The rows at most ``days`` calendar days before the latest date of their series."""
-    age = F.datediff(F.max(time).over(Window.partitionBy(*keys)), time)
-    return frame.withColumn("_age", age).where(F.col("_age") <= days).drop("_age")
+    return frame.withColumn("_age", days_before_latest(time, keys)).where(F.col("_age") <= days).drop("_age")

@@ -33,6 +33,11 @@ class Horizon:
         """The column in which :func:`with_future_prices` puts this horizon's outcome."""
         return f"future_{self.days}"
 
+    @property
+    def date_column(self) -> str:
+        """The column in which it puts the date on which that outcome becomes known."""
+        return f"future_date_{self.days}"
+
 
 def weeks_ahead(weeks: int) -> Horizon:
     """A horizon on weekly rows."""
@@ -61,10 +66,11 @@ def by_horizon(horizons: Iterable[Horizon], value: Callable[[Horizon], int]) ->
 
 
 def with_future_prices(panel: DataFrame, horizons: Iterable[Horizon]) -> DataFrame:
-    """Add the horizons' future prices to their panel. Date and price become ``row_date`` and ``anchor``."""
+    """Add the horizons' future prices and dates to their panel. Date and price become ``row_date`` and ``anchor``."""
     horizons = list(horizons)
     series = Series(time_column(horizons[0].grain))
     futures = {horizon.future_column: series.lead("avg_price", horizon.lead) for horizon in horizons}
+    futures |= {horizon.date_column: series.lead(series.time, horizon.lead) for horizon in horizons}
     return panel.withColumns(futures).withColumnsRenamed({series.time: "row_date", "avg_price": "anchor"})
 
 

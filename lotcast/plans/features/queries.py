@@ -68,6 +68,12 @@ def weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return MarketData(spark, data_dir).features(WEEK, presets.WEEKLY_FEATURES)
 
 
+def calendar_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly features with a year of 52 weeks for climate and usual rain, so that they fill five years sooner."""
+    weeks = panels.at_grain(MarketData(spark, data_dir).panel(*presets.feeds_needed(presets.WEEKLY_FEATURES)), WEEK)
+    return presets.build_features(weeks, WEEK, presets.WEEKLY_FEATURES, outside.CALENDAR_WEEK_WINDOWS)
+
+
 def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's closing price and the 62 features that the 90-day and regime models choose from."""
     return MarketData(spark, data_dir).features(MONTH, presets.MONTHLY_FEATURES)

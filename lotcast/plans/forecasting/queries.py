@@ -6,6 +6,7 @@ A backtest returns its test rows, and saves them with a ``scores`` report in ``o
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,17 @@ from lotcast.data import STUDY_FEEDS, MarketData, StudyData
 from lotcast.functions.aggregates import share
 from lotcast.functions.labels import regime_label
 from lotcast.keys import MARKET_HORIZON
-from lotcast.models import selection, serving, specs
+from lotcast.models import elimination, selection, serving, specs
 from lotcast.models.fitting import backtest
-from lotcast.models.samples import as_price, blend, feature_tables, staged_feature_tables, training_samples, with_prices
+from lotcast.models.samples import (
+    FeatureTables,
+    as_price,
+    blend,
+    feature_tables,
+    staged_feature_tables,
+    training_samples,
+    with_prices,
+)
 from lotcast.operators.folds import fold_table
 from lotcast.operators.panels import DAY, MONTH, WEEK, mean_panel
 from lotcast.operators.scaling import impute_median
@@ -33,11 +42,18 @@ PERIOD_FOLD = ("market_id", "row_date AS period_end", "fold")
 
 
 def _backtest(spark: SparkSession, data_dir: str, *models: specs.ModelSpec) -> DataFrame:
-    return backtest(feature_tables(MarketData(spark, data_dir), models), models)
+    build = staged_feature_tables if specs.by_kind(models)[1] else feature_tables
+    return backtest(build(MarketData(spark, data_dir), models), models)
 
 
-def _samples(spark: SparkSession, data_dir: str, *models: specs.ModelSpec) -> DataFrame:
-    return training_samples(feature_tables(MarketData(spark, data_dir), models), models)
+def _tables(spark: SparkSession, data_dir: str, *models: specs.ModelSpec) -> FeatureTables:
+    return staged_feature_tables(MarketData(spark, data_dir), models)
+
+
+def _filled_months(spark: SparkSession, data_dir: str) -> FeatureTables:
+    """The 90-day model's features, with each market's gaps filled by its medians over all months."""
+    months = feature_tables(MarketData(spark, data_dir), [specs.QUARTER_MODEL])[MONTH]
+    return {MONTH: staged(impute_median(months, specs.QUARTER_MODEL.features), "features")}
 
 
 def _scores_by(keys: Sequence[str], *extra: Column) -> Callable[[DataFrame], DataFrame]:
@@ -106,24 +122,25 @@ def bear_regime_backtest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def bayesian_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's price in 90 days with an 80% band, from its whole history."""
-    model = specs.QUARTER_MODEL
-    months = impute_median(feature_tables(MarketData(spark, data_dir), [model])[MONTH], model.features)
-    forecasts = serving.refit_and_forecast({MONTH: staged(months, "features")}, [model])
+    forecasts = serving.refit_and_forecast(_filled_months(spark, data_dir), [specs.QUARTER_MODEL])
     return forecasts.select("market_id", "anchor", *FORECAST_PRICES)
 
 
+def bayesian_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives each market's 90-day forecast: its standardized weights, ranked, and each feature's latest value."""
+    return serving.ranked_coefficients(_filled_months(spark, data_dir), specs.QUARTER_MODEL)
+
+
 def bear_probability_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's bear probability by the classifier fitted to all labelled months, so mostly in sample."""
-    tables = staged_feature_tables(MarketData(spark, data_dir), [specs.REGIME_MODEL])
-    months = serving.fitted_history(tables, specs.REGIME_MODEL)
-    calls = months.selectExpr("market_id", "row_date AS period_end", "int(y) AS bear", "bear_probability")
+    months = serving.fitted_history(_tables(spark, data_dir, specs.REGIME_MODEL), specs.REGIME_MODEL)
+    calls = months.selectExpr("market_id", "row_date AS period_end", "int(y) AS bear", "trained", "bear_probability")
     return calls.withColumn("regime_label", regime_label("bear_probability"))
 
 
 def regime_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five features that matter most to each market's regime classifier, and where they stand now."""
-    tables = staged_feature_tables(MarketData(spark, data_dir), [specs.REGIME_MODEL])
-    return serving.key_indicators(tables, specs.REGIME_MODEL)
+    """The five features that matter most to the regime classifier, and where they stand now in each market."""
+    return serving.key_indicators(_tables(spark, data_dir, specs.REGIME_MODEL), specs.REGIME_MODEL)
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +150,8 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank and choose the features of the 7, 14, 90 and 180 day models by shuffling them on held-out folds."""
-    return selection.permutation_ranking(_samples(spark, data_dir, *selection.CANDIDATE_MODELS))
+    tables = _tables(spark, data_dir, *selection.CANDIDATE_MODELS)
+    return selection.permutation_ranking(spark, partial(training_samples, tables))
 
 
 def holdout_selection_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +160,17 @@ def holdout_selection_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin each market's 28-day features three at a time on its first 80% of weeks, keeping at least ten."""
-    return selection.recursive_elimination(_samples(spark, data_dir, selection.ELIMINATION_MODEL))
+    """Thin the 28-day features by threes on all markets' first 80% of weeks, and show each market's errors."""
+    model = elimination.ELIMINATION_MODEL
+    tables = _tables(spark, data_dir, model)
+    thinning = elimination.recursive_elimination(training_samples(tables, [model]), model)
+    return thinning.report(tables[WEEK].select("market_id").distinct())
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all daily features by their use in the 7-day boosted models, and total that by family."""
+    """Rank all daily features by their use in one 7-day boosted model of all markets, and total that by family."""
     model = selection.CANDIDATE_MODELS[0]
-    return selection.split_importance(_samples(spark, data_dir, model), model)
+    return selection.importance_by_family(training_samples(_tables(spark, data_dir, model), [model]), model)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +188,11 @@ def weekly_model_contest(spark: SparkSession, data_dir: str) -> DataFrame:
     return contests.weekly_contest(mean_panel(MarketData(spark, data_dir).panel(*STUDY_FEEDS), WEEK))
 
 
+def weekly_direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the weekly contest's models called the direction of the price, week by week and over all test weeks."""
+    return contests.weekly_directions(mean_panel(MarketData(spark, data_dir).panel(*STUDY_FEEDS), WEEK))
+
+
 def regime_classifier_contest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Three classifiers' bear probabilities for every month. Test ``scores`` and ``weights`` go to ``out_dir``."""
     contest = regimes.regime_contest(MarketData(spark, data_dir).months("weather", "finance", "climate"))

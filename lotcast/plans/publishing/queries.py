@@ -1,7 +1,7 @@
 """The published documents, one at a time, and the whole scheduled jobs.
 
-A document query writes its documents as a new edition in ``out_dir``, and returns the unrounded
-figures behind them as flat rows.
+A document query publishes its documents under a fixed name in ``out_dir``, in place of the last ones, and
+returns the unrounded figures behind them as flat rows.
 """
 
 from __future__ import annotations
@@ -14,19 +14,19 @@ from lotcast.jobs.warehouse import StoredData, Warehouse
 from lotcast.models.samples import staged_feature_tables
 from lotcast.models.specs import MODEL_VERSION
 from lotcast.monitoring import accuracy, documents, ledgers
+from lotcast.monitoring.price_archive import publish_archive
 from lotcast.sources import landed, sinks
-from lotcast.sources.files import Editions, staged
+from lotcast.sources.files import staged
+from lotcast.sources.publication import Publication
 
 
 def _publish(nested: DataFrame, name: str, out_dir: str | None) -> None:
-    with sinks.output_editions(nested.sparkSession, out_dir).new(name) as folder:
-        sinks.write_documents(sinks.as_json(nested), folder)
+    Publication(nested.sparkSession, out_dir).publish({name: (sinks.as_json(nested), sinks.write_documents)})
 
 
-def _publish_archive(archive: DataFrame, out_dir: str | None) -> DataFrame:
+def _publish_archive(archive: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     rows = staged(archive, "archive")
-    with sinks.output_editions(archive.sparkSession, out_dir).new("archive") as folder:
-        sinks.write_archive(rows, folder)
+    Publication(archive.sparkSession, out_dir).publish({name: (rows, sinks.write_archive)})
     return rows
 
 
@@ -63,7 +63,7 @@ def insights_document(spark: SparkSession, data_dir: str, out_dir: str | None =
 def forecast_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the actual prices with their 7-day forecasts, and all forecasts that have no actual price."""
     data = MarketData(spark, data_dir)
-    return _publish_archive(ledgers.forecast_archive(data.forecasts, data.bars), out_dir)
+    return _publish_archive(ledgers.forecast_archive(data.forecasts, data.bars), export.ARCHIVE, out_dir)
 
 
 def merge_archive_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,20 +71,30 @@ def merge_archive_uploads(spark: SparkSession, data_dir: str, out_dir: str | Non
     data = MarketData(spark, data_dir)
     uploads = landed.archive_upload_lines(data.raw("landed_files"))
     archive = ledgers.forecast_archive(data.forecasts, data.bars)
-    return _publish_archive(ledgers.merge_uploads(archive, uploads), out_dir)
+    return _publish_archive(ledgers.merge_uploads(archive, uploads), "merged_archive", out_dir)
 
 
-def export_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def price_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each market's whole history, last 730 days and last 30, by day, week and month, and read that back."""
+    return publish_archive(MarketData(spark, data_dir).bars, Publication(spark, out_dir))
+
+
+def export_run(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Publish all five documents without collecting or training, and count what each holds.
 
-    They show the warehouse in ``store_dir`` if it has bars, and otherwise the raw tables.
+    With ``store_dir`` they show that warehouse, which must have all the tables that they need, and go to
+    its ``exports`` unless ``out_dir`` is given. Without it they show the raw tables.
     """
-    warehouse = Warehouse(spark, store_dir)
-    if warehouse.bars.exists():
-        data = StoredData(warehouse, data_dir)
-    else:
+    if store_dir is None:
         data = MarketData(spark, data_dir).staging("bars", "forecasts")
-    return export.export_contents(spark, export.export(data, Editions(spark, warehouse.exports_dir)))
+    else:
+        data = StoredData(Warehouse(spark, store_dir), data_dir)
+        out_dir = out_dir or data.warehouse.exports_dir
+    publication = Publication(spark, out_dir)
+    export.export(data, publication)
+    return export.export_contents(publication)
 
 
 def retrain_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

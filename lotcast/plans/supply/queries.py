@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcast.analytics import farming, seasons, trade
+from lotcast.analytics import farming, seasons, structure, trade
 from lotcast.data import MarketData
-from lotcast.operators.feeds import yearly_exports
+from lotcast.operators.feeds import monthly_trade, yearly_exports
 from lotcast.sources.tables import read_table
 
 
 def annual_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's monthly exports and imports, totalled by year."""
-    return trade.annual_flows(MarketData(spark, data_dir).trade)
+    return trade.annual_flows(monthly_trade(read_table(spark, data_dir, "trade_flows")))
 
 
 def top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,15 @@ def monthly_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A production cost beside every monthly price."""
     data = MarketData(spark, data_dir)
     return farming.monthly_cost_curve(data.months(), data.farms)
+
+
+def dollar_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly price in dollars beside export and import unit prices and volumes, with its link to exports."""
+    data = MarketData(spark, data_dir)
+    return structure.dollar_prices(data.months("finance"), data.trade)
+
+
+def structural_forces_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly price beside harvest, cost, search interest, climate, rival supply and season."""
+    data = MarketData(spark, data_dir)
+    return structure.structural_forces(data.months("climate"), data.farms, data.search, data.trade)

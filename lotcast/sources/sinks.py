@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.sources.files import Editions, scratch_folder
+from lotcast.sources.files import Editions, save, scratch_folder
 from lotcast.sources.landed import ARCHIVE_HEADERS
 
 ARCHIVE_LAYOUT = (
@@ -31,7 +31,7 @@ def as_json(documents: DataFrame, updated_at: datetime | None = None) -> DataFra
 
 def write_documents(texts: DataFrame, path: str) -> None:
     """Write the result of :func:`as_json` as JSON Lines: one market's document on each line."""
-    texts.select("document").write.text(path)
+    texts.sortWithinPartitions("market_id").select("document").write.text(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -40,27 +40,25 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(market.alias("market_id"), F.col("value").alias("document"))
 
 
-def write_archive(archive: DataFrame, path: str) -> None:
-    """Write an archive as headered CSV. A market's rows lie together in one file, in date order."""
-    order = [name for name in ("market_id", "archive_date", "horizon_days") if name in archive.columns]
-    ordered = archive.repartition("market_id").sortWithinPartitions(*order)
-    ordered.withColumnsRenamed(ARCHIVE_HEADERS).write.csv(
+def write_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write each partition as headered CSV, sorted by ``order``."""
+    rows.sortWithinPartitions(*order).write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
+def write_archive(archive: DataFrame, path: str) -> None:
+    """Write an archive that is partitioned by market under its published headers, each market in date order."""
+    order = [name for name in ("market_id", "archive_date", "horizon_days") if name in archive.columns]
+    write_csv(archive.withColumnsRenamed(ARCHIVE_HEADERS), path, [ARCHIVE_HEADERS.get(name, name) for name in order])
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read back the forecast archive from what :func:`write_archive` wrote."""
     rows = spark.read.csv(path, schema=ARCHIVE_LAYOUT, header=True, escape='"', multiLine=True)
     return rows.withColumnsRenamed({theirs: ours for ours, theirs in ARCHIVE_HEADERS.items()})
 
 
-def save(frame: DataFrame, path: str) -> DataFrame:
-    """Write a frame as Parquet and give it back as written."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def save_with_reports(result: DataFrame, out_dir: str | None, **reports: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Save ``result`` and the named reports on it side by side in a new edition, computing the result once."""
     with output_editions(result.sparkSession, out_dir).new("run") as folder:

@@ -1,27 +1,35 @@
 """The daily job from raw tables to published documents, with a few quick models."""
 
 import json
+from dataclasses import replace
+from math import inf
 from pathlib import Path
 
 import pytest
 
 from lotcast import cli
 from lotcast.data import MarketData
-from lotcast.jobs.daily import run_daily
+from lotcast.jobs.daily import report_suspects, run_daily
 from lotcast.jobs.retrain import Recipe
 from lotcast.jobs.warehouse import Warehouse
 from lotcast.models.specs import DAILY_MODELS, QUARTER_MODEL, REGIME_MODEL
 from lotcast.monitoring.ledgers import ImplausibleForecastError
 from lotcast.sources.files import Editions
+from lotcast.sources.schemas import FORECAST_PRICES, typed
 from tests.builders import day, forecast_run, report, rows, write_tables
 
-RECIPE = Recipe([spec.using(["month_sin"]) for spec in (DAILY_MODELS[1], QUARTER_MODEL, REGIME_MODEL)], (), "v-test")
+# Shared trees can tell the soaring market from the steady one only by a feature of its own.
+QUICK_TREES = [
+    replace(spec.using([feature]), learner=replace(spec.learner, trees=5))
+    for spec, feature in ((DAILY_MODELS[1], "lag_1"), (REGIME_MODEL, "month_sin"))
+]
+RECIPE = Recipe([*QUICK_TREES, QUARTER_MODEL.using(["month_sin"])], (), "v-test")
 LAST_DAY = 1000
 STEADY, SOARING, NEW = 1, 2, 3
 
 
-def documents(spark, warehouse, name: str) -> dict[int, dict]:
-    folder = Path(Editions(spark, warehouse.exports_dir).latest(), name)
+def documents(warehouse, name: str) -> dict[int, dict]:
+    folder = Path(warehouse.exports_dir, name)
     lines = [json.loads(line) for path in folder.glob("part-*") for line in path.read_text().splitlines()]
     return {document["market_id"]: document for document in lines}
 
@@ -69,15 +77,17 @@ def test_only_published_forecasts_are_recorded_and_only_due_ones_scored(sheet, w
     assert rows(warehouse.validations.read(), "target_date", "abs_error") == [(day(LAST_DAY), 14.0)]
 
 
-def test_a_blocked_market_is_not_exported(spark, sheet, warehouse):
+def test_a_blocked_market_is_not_exported(sheet, warehouse):
     for name in ("dashboard", "price_history", "track_record", "insights"):
-        assert set(documents(spark, warehouse, name)) == {STEADY, NEW}
+        assert set(documents(warehouse, name)) == {STEADY, NEW}
 
 
 def test_a_rerun_reuses_the_models_and_doubles_nothing(spark, sheet, source, warehouse):
     tables = [warehouse.bars, warehouse.forecasts, warehouse.regime_calls, warehouse.validations]
     before, models = [rows(table.read()) for table in tables], Editions(spark, warehouse.models_dir).latest()
+    editions = [table.edition() for table in tables]
     assert rows(run_daily(source, warehouse, RECIPE)) == rows(sheet)
+    assert [table.edition() for table in tables] == editions
     assert [rows(table.read()) for table in tables] == before
     assert Editions(spark, warehouse.models_dir).latest() == models
 
@@ -87,7 +97,16 @@ def test_strict_mode_stops_before_recording_or_publishing(spark, source, tmp_pat
     with pytest.raises(ImplausibleForecastError, match=f"Market {SOARING}"):
         run_daily(source, warehouse, Recipe(RECIPE.served[:1], ()), strict=True)
     assert rows(warehouse.forecasts.read(), "run_id") == [(40,), (41,)]
-    assert Editions(spark, warehouse.exports_dir).latest() is None
+    assert not Path(warehouse.exports_dir).exists()
+
+
+def test_impossible_prices_that_the_gate_would_miss_are_reported(spark, frame, tmp_path, caplog):
+    prices = {1: (0.0, 0.0, inf), 2: (inf, 5.0, inf), 3: (5.0, 4.0, inf), 4: (5.0, 4.0, 6.0), 5: (5.0, None, None)}
+    layout = f"market_id bigint, forecast_date date, horizon_days int, target_date date, {typed(FORECAST_PRICES)}"
+    forecasts = frame([(market, day(0), 90, day(90), *band) for market, band in prices.items()], layout)
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert report_suspects(warehouse, forecasts, "v-test") == 3 and "3 forecasts" in caplog.text
+    assert rows(warehouse.suspect_forecasts.read(), "market_id", "predicted_price") == [(1, 0), (2, inf), (3, 5)]
 
 
 def test_the_command_line_reports_success_and_failure(spark, source, tmp_path):

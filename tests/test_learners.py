@@ -1,10 +1,9 @@
-"""The estimators on their own, against brute force and planted signals."""
+"""The linear learners on their own, against textbook fits."""
 
 import numpy as np
 import pytest
 
-from lotcast.models.learners import BayesianRidge, BoostedClassifier, BoostedTrees, Forest, MedianFilled, Ridge
-from lotcast.models.trees import Binned, TreeGrower
+from lotcast.models.learners import BayesianRidge, MedianFilled, Ridge
 from tests import textbook
 
 
@@ -15,66 +14,13 @@ def planted(rows: int, seed: int = 0):
     return x, np.sign(x[:, 0]) + x[:, 1] + random.normal(0, 0.3, rows)
 
 
-def exhaustive_tree(x, y, depth, min_leaf):
-    """The fitted values of a tree that tries every split of every feature."""
-    splits = [x[:, j] <= value for j in range(x.shape[1]) for value in np.unique(x[:, j])]
-    allowed = [left for left in splits if min(left.sum(), (~left).sum()) >= min_leaf]
-    fitted = np.full(len(y), y.mean())
-    if depth and allowed:
-        left = min(allowed, key=lambda left: y[left].var() * left.sum() + y[~left].var() * (~left).sum())
-        for side in (left, ~left):
-            fitted[side] = exhaustive_tree(x[side], y[side], depth - 1, min_leaf)
-    return fitted
-
-
-@pytest.mark.parametrize(("depth", "min_leaf"), [(1, 1), (4, 1), (4, 25), (12, 5)])
-def test_trees_equal_an_exhaustive_search_where_bins_lose_nothing(depth, min_leaf):
-    random = np.random.default_rng(depth)
-    x = random.integers(8, size=(400, 4)).astype(float)
-    y = x[:, 0] * (x[:, 1] > 3) + random.normal(size=400)
-    grower = TreeGrower([Binned.of(x)], depth, min_leaf)
-    tree, fitted = grower.grow(y, np.ones(400))
-    np.testing.assert_allclose(fitted, exhaustive_tree(x, y, depth, min_leaf))
-    np.testing.assert_allclose(tree.predict(x), fitted)
-    assert grower.gain.sum() == pytest.approx(400 * fitted.var(), rel=1e-4)
-
-
-@pytest.mark.parametrize("learner", [BoostedTrees(100, 4, 0.1, min_leaf=10), Forest(50, 10, min_leaf=5)])
-def test_ensembles_recover_a_planted_signal(learner):
-    (x, y), (test, truth) = planted(1000), planted(500, seed=1)
-    assert np.mean((learner.predict(learner.fit(x, y), test) - truth) ** 2) < 0.1 * truth.var()
-
-
-def test_gain_goes_to_the_features_that_matter():
-    gain = BoostedTrees(50, 3, 0.1).fit(*planted(1000))["gain"]
-    assert gain[:2].sum() > 0.95 * gain.sum()
-    assert gain[5] == 0
-
-
-def test_classifier_gives_probabilities_even_for_one_class():
-    (x, y), (test, truth), learner = planted(600), planted(500, seed=1), BoostedClassifier(100, 3, 0.05)
-    probability = learner.predict(learner.fit(x, 1.0 * (y > 0)), test)
-    assert 0 <= probability.min() < 0.05 and 0.95 < probability.max() <= 1
-    assert np.mean((probability > 0.5) == (truth > 0)) > 0.88
-    assert learner.predict(learner.fit(x, np.zeros(600)), test).max() < 1e-5
-
-
 def test_a_constant_target_is_predicted_exactly():
     x, _ = planted(50)
-    for learner in (BoostedTrees(5, 3, 0.1), Forest(5, 3, 1), Ridge(10), BayesianRidge()):
+    for learner in (Ridge(10), BayesianRidge()):
         np.testing.assert_array_equal(learner.predict(learner.fit(x, np.zeros(50)), x), 0)
 
 
-def test_folds_fitted_together_know_nothing_of_later_rows():
-    (x, y), learner, sizes = planted(400), BoostedTrees(20, 3, 0.1, min_leaf=5), [60, 200, 340]
-    for size, together in zip(sizes, learner.fit_leading(x, y, sizes), strict=True):
-        alone = learner.fit(x[:size], y[:size])
-        np.testing.assert_array_equal(learner.predict(together, x), learner.predict(alone, x))
-
-
-@pytest.mark.parametrize(
-    "learner", [BoostedTrees(30, 5, 0.1), BoostedClassifier(30, 3, 0.1), Forest(10, 8, 2), MedianFilled(Ridge(1))]
-)
+@pytest.mark.parametrize("learner", [BayesianRidge(), MedianFilled(Ridge(1))])
 def test_swapped_predictions_equal_predicting_again(learner):
     x, y = planted(200)
     learned, donor = learner.fit(x, 1.0 * (y > 0)), x[::-1]

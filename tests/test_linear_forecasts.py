@@ -72,6 +72,22 @@ def test_bayesian_forecast(spark, rough_dir):
     assert_close(queries.bayesian_forecast(spark, rough_dir), ["market_id"], BAND, expected)
 
 
+def test_bayesian_coefficients_are_the_effect_of_one_deviation(spark, rough_dir):
+    found = queries.bayesian_coefficients(spark, rough_dir).toPandas()
+    histories = labelled(rough_dir, "monthly_features", 90).groupby("market_id")
+    assert set(found.market_id) == {market for market, months in histories if months.log_return.count() > 20}
+    for market, own in found.groupby("market_id"):
+        months, own = histories.get_group(market), own.set_index("feature").loc[list(QUARTER_FEATURES)]
+        features, y = months[list(QUARTER_FEATURES)].astype(float), months.log_return.dropna()
+        x = features.fillna(features.median()).fillna(0)
+        scaled, _ = textbook.standardized(x.loc[y.index].to_numpy(), 0)
+        effects, _ = textbook.bayesian_ridge(scaled, y.to_numpy(), np.eye(len(own)))
+        np.testing.assert_allclose(own.coefficient, effects - y.mean(), atol=2e-9)
+        np.testing.assert_allclose(own.latest_value, x.iloc[-1])
+        assert own.sort_values("coefficient_rank").coefficient.round(6).is_monotonic_decreasing
+        assert set(own.n_train) == {len(y)}
+
+
 def test_recursive_forecast(spark, rough_dir):
     features, bars = (
         run_sql(statement(name), rough_dir).to_pandas().sort_values("bar_date").groupby("market_id")

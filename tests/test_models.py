@@ -1,20 +1,25 @@
 """Backtests, selection and saved models on series with a planted signal."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from lotcast.models import fitting, selection, serving
-from lotcast.models.learners import BoostedClassifier, BoostedTrees, Ridge
+from lotcast.models import fitting, selection, serving, shared
+from lotcast.models.elimination import recursive_elimination
+from lotcast.models.ensembles import BoostedClassifier, BoostedTrees, Forest
+from lotcast.models.learners import Ridge
 from lotcast.models.registry import ModelRegistry
 from lotcast.models.samples import training_samples
 from lotcast.models.specs import ModelSpec
 from lotcast.operators.panels import DAY
 from lotcast.operators.targets import Horizon, with_future_prices
+from lotcast.sources.files import staged
 from tests.builders import day, rows
 
 FEATURES = ("noise", "signal", "constant", "other_noise")
@@ -35,7 +40,7 @@ def market(market_id: int, days: int) -> pd.DataFrame:
 def tables_of(spark):
     def build(*markets, horizon=TOMORROW):
         days = spark.createDataFrame(pa.Table.from_pandas(pd.concat(markets), preserve_index=False))
-        return {DAY: with_future_prices(days, [horizon])}
+        return {DAY: staged(with_future_prices(days, [horizon]), "features")}
 
     return build
 
@@ -53,14 +58,66 @@ def test_backtest_finds_the_signal_out_of_sample(tables):
     assert all(own.prediction.corr(own.y) > 0.9 for _, own in tested.groupby("model"))
 
 
-def test_a_fold_depends_neither_on_later_prices_nor_on_other_markets(tables, tables_of):
-    altered = market(1, 320).head(260).copy()
-    altered.loc[150:, "avg_price"] *= np.linspace(2, 9, 110)
-    first_two = "market_id = 1 AND fold <= 2"
-    before, after = (fitting.backtest(each, [TREES]).where(first_two) for each in (tables, tables_of(altered)))
+def with_later_prices_changed(history: pd.DataFrame, first_day: int) -> pd.DataFrame:
+    later = history.bar_date >= day(first_day)
+    return history.assign(avg_price=history.avg_price * np.where(later, 2 + history.index % 7, 1))
+
+
+def test_a_linear_fold_depends_neither_on_later_prices_nor_on_other_markets(tables, tables_of):
+    altered = tables_of(with_later_prices_changed(market(1, 320).head(260), 150))
+    before, after = (fitting.backtest(each, [LINE]).where("market_id = 1 AND fold <= 2") for each in (tables, altered))
     assert rows(before, "row_date", "prediction") == rows(after, "row_date", "prediction")
 
 
+def test_no_markets_later_prices_change_an_earlier_fold_of_shared_trees(tables_of):
+    starts_later = market(2, 210).assign(bar_date=[day(n + 30) for n in range(210)])
+    markets, spec = [market(1, 260), starts_later], replace(TREES, learner=BoostedTrees(3, 2, 0.2))
+    before, after = (
+        fitting.backtest(tables_of(*each), [spec], refit_growth=1)
+        for each in (markets, [with_later_prices_changed(history, 150) for history in markets])
+    )
+    started_by_then, columns = F.expr("market_id + fold <= 3"), ("market_id", "row_date", "prediction")
+    assert rows(before.where(started_by_then), *columns) == rows(after.where(started_by_then), *columns)
+    assert not set(rows(before.where(~started_by_then), *columns)) & set(rows(after.where(~started_by_then), *columns))
+
+
+def test_refits_follow_the_growth_of_history():
+    starts = [day(n) for n in (100, 130, 199, 200, 390, 410)]
+    assert shared.cut_offs(day(0), starts, 2) == [day(100), day(200), day(410)]
+    assert shared.cut_offs(day(0), starts, 1) == starts
+
+
+def test_shared_trees_serve_markets_at_any_price_level(tables_of):
+    def at_level(market_id: int, level: float) -> pd.DataFrame:
+        """The planted signal is how far ``lag_1`` lies from the price."""
+        history = market(market_id, 300).eval(f"avg_price = avg_price * {level}")
+        return history.eval("lag_1 = avg_price * (1 + signal / 10)")
+
+    spec = ModelSpec(TOMORROW, ("lag_1", "noise"), Forest(12, 5, min_leaf=3, trees_at_once=5), target="price_change")
+    samples = training_samples(tables_of(at_level(1, 1), at_level(2, 1000)), [spec])
+    tested = shared.run_trials([shared.Trial(spec, samples.where("market_id = 1"), samples.where("market_id = 2"))])
+    moves = tested.selectExpr("prediction / anchor AS predicted", "y / anchor AS actual").toPandas()
+    assert len(moves) == 299 and ((moves.predicted - moves.actual) ** 2).mean() < 0.1 * moves.actual.var()
+
+
+def test_importance_pools_markets_that_are_each_too_short_for_a_model(tables_of):
+    samples = training_samples(tables_of(*(market(n, 21) for n in range(20))), [TREES])
+    importance = dict(rows(selection.gain_ranking(samples, TREES), "feature", "importance"))
+    assert importance["signal"] > 0.95 and importance["constant"] == 0 and sum(importance.values()) == pytest.approx(1)
+
+
+def test_without_any_usable_row_markets_are_shown_as_untrained(tables_of):
+    tables = tables_of(market(1, 1), market(2, 1))
+    assert rows(serving.fitted_history(tables, TREES), "trained", "prediction") == [(False, None)] * 2
+    assert rows(serving.key_indicators(tables, TREES, count=1), "trained", "importance") == [(False, None)] * 2
+
+
+def test_trees_fill_gaps_with_the_training_median_or_zero(tables_of):
+    history = market(1, 5).assign(noise=[1, np.nan, 4, 9, 99], signal=np.nan)
+    spec = ModelSpec(TOMORROW, ("noise", "signal"), BoostedTrees(1, 1, 0.1, accepts_gaps=True))
+    assert shared.fit_shared(spec, training_samples(tables_of(history), [spec])).medians == [4, 0]
+
+
 def test_rows_without_a_feature_or_a_positive_price_are_not_used(tables_of):
     damaged = market(1, 154)
     damaged.loc[10, "noise"], damaged.loc[120, "avg_price"] = np.nan, 0.0
@@ -75,27 +132,29 @@ def test_classifier_skips_the_folds_that_teach_one_class(tables_of):
     assert set(fitting.backtest(tables_of(calm_at_first, horizon=horizon), [spec]).toPandas().fold) == {2, 3}
 
 
-def test_shuffling_ranks_the_signal_first_and_a_constant_at_zero(tables):
-    ranking = selection.permutation_ranking(training_samples(tables, [TREES]), [TREES], top_k={1: 1})
+@pytest.mark.parametrize("spec", [TREES, LINE], ids=["trees", "line"])
+def test_shuffling_ranks_the_signal_first_and_a_constant_at_zero(spark, tables, spec):
+    ranking = selection.permutation_ranking(spark, partial(training_samples, tables), [spec], top_k={1: 1})
     importance = dict(rows(ranking, "feature", "importance"))
     assert importance["signal"] > 5 and importance["constant"] == 0
     assert selection.chosen_features(ranking) == {1: ("signal",)}
 
 
-def test_without_folds_the_first_features_are_chosen(tables_of):
-    samples = training_samples(tables_of(market(1, 50)), [TREES])
-    assert selection.chosen_features(selection.permutation_ranking(samples, [TREES], top_k={1: 2})) == {1: FEATURES[:2]}
+def test_without_folds_the_first_features_are_chosen(spark, tables_of):
+    ranking = selection.permutation_ranking(spark, partial(training_samples, tables_of(market(1, 50))), [TREES], {1: 2})
+    assert selection.chosen_features(ranking) == {1: FEATURES[:2]}
 
 
-def test_elimination_keeps_the_signal_to_the_end(tables):
-    thinned = selection.recursive_elimination(training_samples(tables, [TREES]), TREES, step=1, at_least=1)
-    survivors = thinned.where("features_left = 1 AND selected")
-    assert rows(survivors, "market_id", "feature") == [(n, "signal") for n in (1, 2, 3)]
+def test_elimination_keeps_the_signal_to_the_end_and_reports_every_market(spark, tables):
+    spec = replace(TREES, learner=BoostedTrees(3, 2, 0.2))
+    thinning = recursive_elimination(training_samples(tables, [spec]), spec, step=2, at_least=1)
+    survivors = thinning.report(spark.range(1, 6).toDF("market_id")).where("features_left = 1 AND selected")
+    assert rows(survivors, "market_id", "feature", "trained") == [(n, "signal", n < 5) for n in range(1, 6)]
 
 
-def test_key_indicators_show_the_newest_value(tables):
-    leading = serving.key_indicators(tables, TREES, count=1).where("market_id = 1").first()
-    assert (leading.feature, leading.latest_value) == ("signal", market(1, 320).signal.iloc[-1])
+def test_key_indicators_show_every_markets_newest_value(tables):
+    leading = rows(serving.key_indicators(tables, TREES, count=1), "market_id", "feature", "latest_value")
+    assert leading[0] == (1, "signal", market(1, 320).signal.iloc[-1]) and len(leading) == 4
 
 
 def test_a_forecast_is_anchored_on_the_newest_price_despite_a_missing_feature(tables_of):
@@ -106,26 +165,35 @@ def test_a_forecast_is_anchored_on_the_newest_price_despite_a_missing_feature(ta
     assert forecast.predicted_price == pytest.approx(forecast.anchor * np.exp(0.1 * history.signal[198]), rel=0.01)
 
 
-class TestRegistry:
-    SPECS = (TREES.using(["signal", "noise"]), LINE)
+SAVED = (TREES.using(["signal", "noise"]), LINE)
 
+
+@pytest.fixture(scope="module")
+def fitted(tables):
+    return fitting.fit(tables, SAVED)
+
+
+class TestRegistry:
     @pytest.fixture
-    def registry(self, spark, tables, tmp_path):
+    def registry(self, spark, fitted, tmp_path):
         registry = ModelRegistry(spark, str(tmp_path))
-        registry.save(self.SPECS, fitting.fit(training_samples(tables, self.SPECS), self.SPECS), "v-test")
+        registry.save(SAVED, fitted, "v-test")
         return registry
 
     def test_reloaded_models_predict_like_fresh_ones(self, registry, tables):
         loaded = registry.load([TREES, LINE])
-        assert (loaded.specs, loaded.version) == (self.SPECS, "v-test")
-        fresh = rows(serving.refit_and_forecast(tables, self.SPECS), "market_id", "predicted_price")
+        assert (loaded.specs, loaded.version) == (SAVED, "v-test")
+        fresh = rows(serving.refit_and_forecast(tables, SAVED), "market_id", "predicted_price")
         assert [market_id for market_id, _ in fresh] == [1, 2, 3]
-        reloaded = serving.latest_forecasts(loaded.parameters, tables, loaded.specs)
+        reloaded = serving.latest_forecasts(loaded.fitted, tables, loaded.specs)
         assert rows(reloaded, "market_id", "predicted_price") == fresh
 
     def test_unsuitable_damaged_and_unfinished_sets_do_not_load(self, registry):
         folder = Path(registry.editions.latest())
         assert registry.load([replace(LINE, target="future_price")]) is None
+        for path in folder.glob("trees/**/data/*.parquet"):
+            path.write_text("damaged for the test")
+        assert registry.load([TREES]) is None and registry.load([LINE]) is not None
         largest = max(folder.glob("parameters/*.parquet"), key=lambda path: path.stat().st_size)
         largest.write_text("damaged for the test")
         assert registry.load([LINE]) is None

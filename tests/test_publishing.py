@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,11 @@ import pytest
 from lotcast.data import MarketData
 from lotcast.jobs.export import export, read_export
 from lotcast.monitoring.ledgers import ImplausibleForecastError
+from lotcast.plans.ingest.queries import collect_auctions
 from lotcast.plans.monitoring import queries
-from lotcast.sources.files import Editions
+from lotcast.plans.publishing.queries import export_run
+from lotcast.sources.publication import Publication
+from lotcast.sources.sinks import write_csv
 from tests.builders import day, forecast_run, report, rows, write_tables
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
@@ -22,23 +26,20 @@ RUNS = [
 ]
 
 
-def published(spark, folder: str, name: str) -> dict[int, dict]:
-    return {market: json.loads(text) for market, text in read_export(spark, folder, name).collect()}
+def published(publication: Publication, name: str) -> dict[int, dict]:
+    return {market: json.loads(text) for market, text in read_export(publication, name).collect()}
 
 
 @pytest.fixture(scope="module")
-def editions(spark, tmp_path_factory):
-    return Editions(spark, str(tmp_path_factory.mktemp("exports")))
-
-
-@pytest.fixture(scope="module")
-def folder(spark, editions, tmp_path_factory):
+def exports(spark, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("raw"), auction_reports=REPORTS, forecast_runs=RUNS)
-    return export(MarketData(spark, data_dir), editions, model_version="v9", updated_at=NOON)
+    publication = Publication(spark, str(tmp_path_factory.mktemp("exports")), parts=1)
+    export(MarketData(spark, data_dir), publication, model_version="v9", updated_at=NOON)
+    return publication
 
 
-def test_dashboard(spark, folder):
-    first, second = (published(spark, folder, "dashboard")[market] for market in (1, 2))
+def test_dashboard(exports):
+    first, second = (published(exports, "dashboard")[market] for market in (1, 2))
     assert (first["updated_at"], first["model_version"]) == ("2024-03-01T12:00:00Z", "v9")
     assert (first["spot_price"]["daily_change"], first["spot_price"]["daily_change_pct"]) == (10.0, 3.35)
     assert first["forecasts"] == [
@@ -49,39 +50,66 @@ def test_dashboard(spark, folder):
     assert (second["forecasts"], second["regime"], second["spot_price"]["daily_change"]) == ([], None, 0)
 
 
-def test_track_record(spark, folder):
-    first, second = (published(spark, folder, "track_record")[market] for market in (1, 2))
+def test_track_record(exports):
+    first, second = (published(exports, "track_record")[market] for market in (1, 2))
     assert first["metrics_by_horizon"] == {"7": {"n": 1, "mape": 0.0321, "mae": 10.0, "rmse": 10.0, "hit_5pct": 1.0}}
     assert [entry["date"] for entry in first["recent_validations"]] == ["2024-01-08"]
     assert (second["total_predictions"], second["metrics_by_horizon"], second["recent_validations"]) == (0, {}, [])
 
 
-def test_price_history_and_insights(spark, folder):
-    assert [entry["avg_price"] for entry in published(spark, folder, "price_history")[1]["prices"]] == [300.0, 310.04]
-    insights = published(spark, folder, "insights")[1]
+def test_price_history_and_insights(exports):
+    assert [entry["avg_price"] for entry in published(exports, "price_history")[1]["prices"]] == [300.0, 310.04]
+    insights = published(exports, "insights")[1]
     assert insights["price_timeline"]["all_time_high"] == 310 and insights["regimes"] == []
     assert [entry["month"] for entry in insights["seasonality"]["monthly"]] == list(range(1, 13))
     assert insights["planting_analysis"]["cost_schedule"][1] == {"year": 2015, "day_wage": 223, "cost_per_kg": 368}
 
 
-def test_archive_is_headered_csv_in_date_order(spark, folder):
-    (path,) = Path(folder, "archive").glob("part-*")
+def test_archive_is_headered_csv_in_date_order(exports):
+    (path,) = Path(exports.path("archive")).glob("part-*")
     header, *lines = path.read_text().splitlines()
     assert header.startswith("market_id,date,actual_avg_price_inr_per_kg,predicted_avg_price_inr_per_kg,")
     assert len(lines) == 5 and lines == sorted(lines)
-    assert ('v1, "beta"',) in rows(read_export(spark, folder, "archive"), "model_version")
+    assert ('v1, "beta"',) in rows(read_export(exports, "archive"), "model_version")
+
 
+def test_a_second_export_replaces_the_first_but_for_a_withheld_market(spark, frame, exports, tmp_path):
+    def of_first_market():
+        return published(exports, "dashboard")[1], rows(read_export(exports, "archive").where("market_id = 1"))
 
-def test_a_withheld_market_keeps_its_last_documents(spark, frame, folder, editions, tmp_path):
     later = [*REPORTS, report(4, 9, 999.0), report(5, 9, 60.0, market_id=2)]
-    data = MarketData(spark, write_tables(tmp_path, auction_reports=later))
-    newer = export(data, editions, withheld=frame([(1,)], "market_id bigint"))
-    dashboards = published(spark, newer, "dashboard")
-    assert editions.latest() == newer != folder
-    assert dashboards[1] == published(spark, folder, "dashboard")[1]
-    assert dashboards[2]["spot_price"]["avg_price"] == 60
-    before, after = (rows(read_export(spark, each, "archive").where("market_id = 1")) for each in (folder, newer))
-    assert before == after
+    data = MarketData(spark, write_tables(tmp_path, auction_reports=later, forecast_runs=[]))
+    before, paths = of_first_market(), set(Path(exports.root).rglob("*"))
+    export(data, exports, withheld=frame([(1,)], "market_id bigint"))
+    assert of_first_market() == before and published(exports, "dashboard")[2]["spot_price"]["avg_price"] == 60
+    assert set(Path(exports.root).rglob("*")) == paths
+
+
+def test_a_stop_leaves_the_old_publication_and_a_restart_touches_only_its_own_files(spark, tmp_path):
+    def stop(rows, path):
+        raise InterruptedError
+
+    def markets(count):
+        return spark.range(count).toDF("market_id"), partial(write_csv, order=["market_id"])
+
+    def shown():
+        return spark.read.csv(str(tmp_path / "list"), header=True, pathGlobFilter="part-*").count()
+
+    Publication(spark, str(tmp_path), parts=4).publish({"list": markets(20)})
+    (tmp_path / "list" / "notes.txt").write_text("put here by someone else")
+    with pytest.raises(InterruptedError):
+        Publication(spark, str(tmp_path)).publish({"list": markets(1), "other": (markets(1)[0], stop)})
+    assert shown() == 20
+    Publication(spark, str(tmp_path), parts=2).publish({"list": markets(1)})
+    assert shown() == 1 and (tmp_path / "list" / "notes.txt").exists()
+    assert [path.name for path in tmp_path.iterdir()] == ["list"]
+
+
+def test_exporting_a_store_that_lacks_a_table_fails(spark, tmp_path):
+    data_dir, store = write_tables(tmp_path, auction_reports=REPORTS, forecast_runs=RUNS), str(tmp_path / "store")
+    collect_auctions(spark, data_dir, store)
+    with pytest.raises(FileNotFoundError, match="forecasts"):
+        export_run(spark, data_dir, store)
 
 
 def test_sanity_gate_on_its_limits(spark, tmp_path):

@@ -7,11 +7,14 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lotcast.data import MarketData
-from lotcast.features.presets import DAILY_FEATURES, MONTHLY_FEATURES
-from lotcast.operators.bars import current_reports
+from lotcast.features.outside import WEATHER
+from lotcast.features.presets import DAILY_FEATURES, MONTHLY_FEATURES, build_features
+from lotcast.features.studies import with_next_day_features
+from lotcast.features.technical import MICRO, TECHNICAL
+from lotcast.operators.bars import MICROSTRUCTURE, current_reports
 from lotcast.operators.panels import DAY, MONTH
 from lotcast.plans import all_queries
-from lotcast.sources.schemas import AUCTION_NUMBERS
+from lotcast.sources.schemas import AUCTION_NUMBERS, WEATHER_MEASURES
 from tests.compare import assert_same_rows, plan_of
 
 QUERIES = all_queries()
@@ -25,6 +28,26 @@ def test_later_bars_change_no_feature(spark, small_dir):
         assert_same_rows(shortened.features(grain, names), whole.features(grain, names).where(F.col(time) <= cut))
 
 
+def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window(spark):
+    measures = ("avg_price", "max_price", "sold_kg", "arrived_kg", *MICROSTRUCTURE, *WEATHER_MEASURES, "rival_rain_mm")
+
+    def late_features(first_value: float):
+        values = [f"IF(id = 0, {first_value}D, 1000.1D + id % 11) AS {name}" for name in (*measures, "climate")]
+        panel = spark.range(400).selectExpr("1L AS market_id", "date_from_unix_date(int(id)) AS bar_date", *values)
+        plans = build_features(panel, DAY, (*TECHNICAL, *MICRO, *WEATHER)), with_next_day_features(panel)
+        return [plan.where("unix_date(bar_date) > 365") for plan in plans]
+
+    for spoiled, plain in zip(late_features(1e18), late_features(1000.0)):
+        assert_same_rows(spoiled, plain, tolerance=0)
+
+
+def test_calendar_weeks_fill_the_climate_lags_within_a_year(spark, small_dir):
+    lags = ["market_id", "period_end", "climate_lag1", "climate_lag6m", "climate_lag12m"]
+    weeks = QUERIES["calendar_week_features"](spark, small_dir).select(lags).toPandas().sort_values("period_end")
+    for name, rows in (("climate_lag6m", 26), ("climate_lag12m", 52)):
+        np.testing.assert_array_equal(weeks[name], weeks.groupby("market_id").climate_lag1.shift(rows - 1))
+
+
 def test_approximate_quartiles_are_within_a_percent_of_their_rank(spark, rough_dir):
     reports = MarketData(spark, rough_dir).reports.withColumn("month_no", F.month("auction_date")).toPandas()
     boxes = QUERIES["price_quartiles_approx"](spark, rough_dir).collect()
