@@ -28,7 +28,8 @@ def by_brute_force(rows, length):
                 removed[start : start + length] = b"x" * length
         kept = bytes(value for value, gone in zip(data, removed) if not gone)
         spans = tuple(run.span() for run in re.finditer(b"x+", removed))
-        yield doc_id, len(data), spans, kept, text and kept.decode(errors="ignore")
+        readable = "".join(data[slice(*run.span())].decode(errors="ignore") for run in re.finditer(b"\0+", removed))
+        yield doc_id, len(data), spans, kept, text and readable
 
 
 def planted_rows():
