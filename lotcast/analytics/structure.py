@@ -25,8 +25,8 @@ def _with_flow(months: DataFrame, trade: DataFrame, kind: str) -> DataFrame:
         F.col("value_usd").alias(f"{kind}_usd"),
         over_at_least("value_usd", "best_kg").alias(f"{kind}_unit_price"),
     )
-    weighed = Series("period_end", ["market_id", f"{kind}_mt IS NULL"])
-    return months.join(flow, _MARKET_MONTH, "left").withColumn(f"{kind}_mt_ma12", weighed.trailing("avg", f"{kind}_mt", 12))
+    mean = Series("period_end", ["market_id", f"{kind}_mt IS NULL"]).trailing("avg", f"{kind}_mt", 12)
+    return months.join(flow, _MARKET_MONTH, "left").withColumn(f"{kind}_mt_ma12", mean)
 
 
 def _with_price(value: Column) -> Column:
@@ -36,21 +36,23 @@ def _with_price(value: Column) -> Column:
 def dollar_prices(months: DataFrame, trade: DataFrame) -> DataFrame:
     """Each month's price in dollars beside the export and import figures, and how price moves with the exports."""
     rows = _with_flow(_with_flow(months, trade, "export"), trade, "import")
-    paired = F.col("export_unit_price").isNotNull()
+    paired, correlated = F.isnotnull("export_unit_price"), ("export_mt", "export_usd", "export_unit_price")
     return rows.select(
         *_MARKET_MONTH,
         "avg_price",
         F.try_divide("avg_price", "fx").alias("price_usd"),
         *(f"{kind}_{measure}" for kind in ("export", "import") for measure in _FLOW_MEASURES),
         F.count("export_unit_price").over(Window.partitionBy("market_id")).alias("n_pairs"),
-        *(_with_price(F.when(paired, F.col(f"export_{name}"))).alias(f"r_export_{name}") for name in _FLOW_MEASURES[:3]),
+        *(_with_price(F.when(paired, F.col(name))).alias(f"r_{name}") for name in correlated),
     )
 
 
 def structural_forces(months: DataFrame, farms: DataFrame, search: DataFrame, trade: DataFrame) -> DataFrame:
-    """Each month's price beside cost, harvest, searches, climate, rival supply and season, and how searches track it."""
+    """Each month's price beside cost, harvest, searches, climate, rival supply and season."""
     harvests = farms.selectExpr(
-        *MARKET_YEAR, "home_production_mt AS production_mt", "try_divide(production_mt * 1000, home_area_ha) AS yield_kg_ha"
+        *MARKET_YEAR,
+        "home_production_mt AS production_mt",
+        "try_divide(home_production_mt * 1000, home_area_ha) AS yield_kg_ha",
     )
     searches = search.selectExpr("market_id", "month_end AS period_end", *_SEARCHES)
     costed = monthly_cost_curve(months, farms, keep=["climate"]).withColumn("yr", F.year("period_end"))
@@ -58,7 +60,8 @@ def structural_forces(months: DataFrame, farms: DataFrame, search: DataFrame, tr
     searched = F.col("price_idx").isNotNull()
     return rows.select(
         *_MARKET_MONTH,
-        *("avg_price", "cost_per_kg", "production_mt", "yield_kg_ha", *_SEARCHES, "climate", "export_mt", "export_mt_ma12"),
+        *("avg_price", "cost_per_kg", "production_mt", "yield_kg_ha", *_SEARCHES),
+        *("climate", "export_mt", "export_mt_ma12"),
         pct_change("avg_price", F.avg("avg_price").over(Window.partitionBy(MARKET_YEAR))).alias("seasonal_dev"),
         *(_with_price(F.when(searched, F.col(name).cast("double"))).alias(f"r_{name}") for name in _SEARCHES[:2]),
     )

@@ -87,5 +87,7 @@ class Forest(Ensemble):
 
     def parts(self):
         # MLlib adds a partition's number to the seed, so the parts' seeds lie far apart.
-        firsts = range(0, self.trees, self.trees_at_once)
-        return [replace(self, trees=min(self.trees_at_once, self.trees - n), seed=self.seed + (n << 20)) for n in firsts]
+        return [
+            replace(self, trees=min(self.trees_at_once, self.trees - done), seed=self.seed + (done << 20))
+            for done in range(0, self.trees, self.trees_at_once)
+        ]

@@ -73,5 +73,5 @@ def predict(fitted: Fitted, inputs: DataFrame, specs: Sequence[ModelSpec]) -> Da
         inputs = staged(inputs.join(fitted.parameters, MODEL_KEY, "left_semi"), "inputs")
     if linear:
         parts.append(per_market.predict(fitted.parameters.where(of_model(*linear)), inputs, linear))
-    parts += [fitted.trees[spec.key].predict(inputs.where(of_model(spec))) for spec in trees if spec.key in fitted.trees]
+    parts += [model.predict(inputs.where(of_model(spec))) for spec in trees if (model := fitted.trees.get(spec.key))]
     return union_all(parts or [shared.without_predictions(inputs)])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lotcast.features.presets import is_price
 from lotcast.functions.windows import Series
 from lotcast.keys import MODEL_KEY
+from lotcast.models.ensembles import Ensemble
 from lotcast.models.samples import Samples
 from lotcast.models.specs import ModelSpec
 from lotcast.session import run_together
@@ -69,7 +70,8 @@ class SharedModel:
 
     def with_output(self, rows: DataFrame, inputs: Column, name: str) -> DataFrame:
         """Add the column ``name``: what the model makes of ``inputs``, in the units of its target."""
-        scored = self.model.transform(rows.select(F.struct("*").alias("row"), array_to_vector(inputs).alias("features")))
+        vectors = rows.select(F.struct("*").alias("row"), array_to_vector(inputs).alias("features"))
+        scored = self.model.transform(vectors)
         output = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
         return scored.select("row.*", output.alias(name)).withColumn(name, F.col(name) * _target_unit(self.spec))
 
@@ -100,15 +102,17 @@ def fit_shared(spec: ModelSpec, samples: DataFrame) -> SharedModel | None:
     if not count:
         return None
     if spark.sparkContext.getCheckpointDir() is None:
-        # Boosting adds to its lineage with every tree, and cuts it there.
         spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
     label = (F.col("y") / _target_unit(spec)).cast("float").alias("label")
+    # Without the checkpoint, each of the fit's hundreds of jobs would ship the whole plan of its rows.
     examples = (
         _filled(rows, medians)
-        .select("market_id", "row_date", "inputs", label)
+        .select("market_id", "row_date", F.col("inputs").cast("array<float>"), label)
         .repartition(math.ceil(count / ROWS_PER_TASK), "market_id", "row_date")
         .sortWithinPartitions("market_id", "row_date")
-        .select(array_to_vector(F.col("inputs")).alias("features"), "label")
+        .select("inputs", "label")
+        .checkpoint()
+        .select(array_to_vector(F.col("inputs").cast("array<double>")).alias("features"), "label")
     )
     return SharedModel(spec, spec.learner.estimator().fit(examples), medians)
 
@@ -146,13 +150,13 @@ def without_predictions(samples: DataFrame) -> DataFrame:
 def run_trials(trials: Sequence[Trial]) -> DataFrame:
     """The predictions of one or more trials. A trial without training rows makes none."""
 
-    def predictions(trial: Trial, part: ModelSpec) -> DataFrame:
-        if (model := fit_shared(part, trial.train)) is None:
+    def predictions(trial: Trial, part: Ensemble) -> DataFrame:
+        if (model := fit_shared(replace(trial.spec, learner=part), trial.train)) is None:
             return without_predictions(trial.test)
-        share = part.learner.trees / trial.spec.learner.trees
+        share = part.trees / trial.spec.learner.trees
         return model.predict(trial.test).withColumn("prediction", F.col("prediction") * share)
 
-    jobs = [partial(predictions, one, replace(one.spec, learner=part)) for one in trials for part in one.spec.learner.parts()]
+    jobs = [partial(predictions, trial, part) for trial in trials for part in trial.spec.learner.parts()]
     rows = written_together(trials[0].train.sparkSession, jobs)
     if len(jobs) == len(trials):
         return rows
@@ -198,5 +202,6 @@ def walk_forward_trials(split: Samples, specs: Sequence[ModelSpec], growth: floa
         tested, dates = _test_rows(samples), refits[spec.key]
         for start, end in zip(dates, [*dates[1:], date.max]):
             own_folds = tested.where(f"fold_start >= DATE '{start}' AND fold_start < DATE '{end}'")
-            trials.append(Trial(spec, samples.where(f"outcome_date < DATE '{start}'"), own_folds.select(samples.columns)))
+            known_by_then = samples.where(f"outcome_date < DATE '{start}'")
+            trials.append(Trial(spec, known_by_then, own_folds.select(samples.columns)))
     return trials

@@ -26,8 +26,8 @@ _LAYOUT = f"market_id bigint, span string, grain string, period_end date, n_bars
 def archive_rows(bars: DataFrame, spans: Mapping[str, int | None] = SPAN_DAYS) -> DataFrame:
     """Each period as it closed, for every span and grain. A period that a span cuts holds only the bars inside it."""
     covering = [F.lit(name) if days is None else F.when(F.col("age") <= days, name) for name, days in spans.items()]
-    ends = {DAY: F.col, **PERIOD_END}
-    periods = [F.struct(F.lit(grain).alias("grain"), end("bar_date").alias("period_end")) for grain, end in ends.items()]
+    ends = {DAY: F.col, **PERIOD_END}.items()
+    periods = [F.struct(F.lit(grain).alias("grain"), end("bar_date").alias("period_end")) for grain, end in ends]
     return (
         bars.withColumn("age", days_before_latest("bar_date"))
         .withColumn("span", F.explode(F.array_compact(F.array(*covering))))

@@ -1,7 +1,9 @@
 -- Monthly dollar prices beside the export and import figures, and the price's correlation with the exports.
 -- needs: mean_panels, collect_trade_flows
 WITH months AS (
-    SELECT market_id, period_end, avg_price, avg_price / nullif(fx, 0) AS price_usd FROM mean_panels WHERE grain = 'month'
+    SELECT market_id, period_end, avg_price, avg_price / nullif(fx, 0) AS price_usd
+    FROM mean_panels
+    WHERE grain = 'month'
 ), flows AS (
     SELECT m.market_id, period_end, avg_price, flow_kind, best_kg / 1000 AS mt, value_usd AS usd,
            value_usd / if(best_kg < 1, 1, best_kg) AS unit_price

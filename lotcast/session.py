@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# The library gives the same results without these; they only save time on its wide plans.
+# The library gives the same results without these; they only save time and space.
 DEFAULT_SETTINGS = {
     # A feature plan generates more classes than the default 100, and each task would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "5000",
@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # A stored table has a folder per month, and listing a few hundred is quicker without a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # A tree fit makes thousands of small broadcasts, each of which takes a whole block, and a checkpoint.
+    "spark.broadcast.blockSize": "256k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
