@@ -18,6 +18,8 @@ class Ensemble(ABC):
     name: str
     trees: int
     accepts_gaps = False
+    # Roughly the heap that the Spark application needs for each such fit in progress.
+    heap_bytes = 100 << 20
 
     @abstractmethod
     def estimator(self) -> Estimator:
@@ -74,6 +76,7 @@ class Forest(Ensemble):
     trees_at_once: int = 20
     seed: int = SEED
     name = "forest"
+    heap_bytes = 400 << 20
 
     def estimator(self):
         return RandomForestRegressor(

@@ -7,6 +7,7 @@ row's own price. The number of fits depends only on the calendar; more markets m
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -24,6 +25,7 @@ from lotcast.keys import MODEL_KEY
 from lotcast.models.ensembles import Ensemble
 from lotcast.models.samples import Samples
 from lotcast.models.specs import ModelSpec
+from lotcast.operators.versions import union_all
 from lotcast.session import run_together
 from lotcast.sources.files import scratch_folder
 
@@ -117,10 +119,12 @@ def fit_shared(spec: ModelSpec, samples: DataFrame) -> SharedModel | None:
     return SharedModel(spec, spec.learner.estimator().fit(examples), medians)
 
 
-def written_together(spark: SparkSession, jobs: Sequence[Callable[[], DataFrame]]) -> DataFrame:
+def written_together(
+    spark: SparkSession, jobs: Sequence[Callable[[], DataFrame]], heap_bytes: int = Ensemble.heap_bytes
+) -> DataFrame:
     """Run one or more jobs that each fit a model and give rows, and stack those.
 
-    Each job's rows are written at once, so only the models at work are held in memory.
+    Each job's rows are written at once, so only the models at work are held in memory, at ``heap_bytes`` each.
     """
     folder = scratch_folder(spark, "predictions")
     paths = [f"{folder}/{number}" for number in range(len(jobs))]
@@ -130,7 +134,9 @@ def written_together(spark: SparkSession, jobs: Sequence[Callable[[], DataFrame]
         rows.write.parquet(path)
         return rows.schema
 
-    schemas = run_together(spark, *(partial(write, *pair) for pair in zip(jobs, paths)), at_most=CONCURRENT_FITS)
+    room = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // heap_bytes
+    writes = (partial(write, job, path) for job, path in zip(jobs, paths))
+    schemas = run_together(spark, *writes, at_most=max(1, min(CONCURRENT_FITS, room)))
     return spark.read.schema(schemas[0]).parquet(*paths)
 
 
@@ -156,9 +162,13 @@ def run_trials(trials: Sequence[Trial]) -> DataFrame:
         share = part.trees / trial.spec.learner.trees
         return model.predict(trial.test).withColumn("prediction", F.col("prediction") * share)
 
-    jobs = [partial(predictions, trial, part) for trial in trials for part in trial.spec.learner.parts()]
-    rows = written_together(trials[0].train.sparkSession, jobs)
-    if len(jobs) == len(trials):
+    spark, by_size = trials[0].train.sparkSession, defaultdict(list)
+    for trial in trials:
+        for part in trial.spec.learner.parts():
+            by_size[part.heap_bytes].append(partial(predictions, trial, part))
+    batches = (partial(written_together, spark, jobs, size) for size, jobs in by_size.items())
+    rows = union_all(run_together(spark, *batches))
+    if sum(map(len, by_size.values())) == len(trials):
         return rows
     return rows.groupBy(rows.drop("prediction").columns).agg(F.sum("prediction").alias("prediction"))
 

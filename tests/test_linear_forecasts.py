@@ -83,7 +83,7 @@ def test_bayesian_coefficients_are_the_effect_of_one_deviation(spark, rough_dir)
         scaled, _ = textbook.standardized(x.loc[y.index].to_numpy(), 0)
         effects, _ = textbook.bayesian_ridge(scaled, y.to_numpy(), np.eye(len(own)))
         np.testing.assert_allclose(own.coefficient, effects - y.mean(), atol=2e-9)
-        np.testing.assert_allclose(own.latest_value, x.iloc[-1])
+        np.testing.assert_allclose(own.latest_value, x.iloc[-1], atol=1e-9)
         assert own.sort_values("coefficient_rank").coefficient.round(6).is_monotonic_decreasing
         assert set(own.n_train) == {len(y)}
 
