@@ -21,6 +21,22 @@ from lotcast.llm.vector_search import build_index, quantized, top_k
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SHARD_WEIGHTS = (1.0,) * 8
 
+# What :func:`nearest_vectors` gives for vectors of one length, in DuckDB's SQL and by scoring every pair.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON v.vec_id <> q.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` in ``data_dir``."""

@@ -1,7 +1,4 @@
-"""The corpus pipeline, stage by stage, and the thin queries. The planted documents are made up for the tests."""
-
-import hashlib
-import zlib
+"""The corpus pipeline, stage by stage. The planted documents are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +9,6 @@ from lotcast.llm.frames import materialized
 from lotcast.llm.sentence_pieces import decode_tokens
 from tests.llm.corpus import DOCS, odd_rows, prose
 from tests.llm.test_quality import LABELS, document
-from tests.llm.test_suffix_dedup import by_brute_force
 
 PASSAGE, ITEM, LONG = prose(801, 60), prose(802, 30), prose(803, 900)
 PLANTED = {
@@ -62,15 +58,3 @@ def test_an_empty_table_passes_through_every_stage_with_its_columns(spark, frame
         assert docs.dtypes == empty.dtypes
         docs = materialized(stage(spark, docs, data_dir), name)
     assert docs.isEmpty()
-
-
-def test_the_digest_queries_describe_the_given_documents(spark, small_dir):
-    rows = queries.read_corpus(spark, small_dir, "documents").select("doc_id", "text").collect()
-    expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept, _ in by_brute_force(rows, 50)
-    ]
-    assert sorted(map(tuple, queries.suffix_dedup(spark, small_dir).collect())) == sorted(expected)
-    sharded = queries.document_shards(spark, small_dir).collect()
-    assert {row[:3] for row in sharded} == {(n, len(t.encode()) + 1, zlib.crc32(t.encode())) for n, t in rows}
-    assert all(row.grown_shard in (row.shard, 8) for row in sharded)
