@@ -65,7 +65,7 @@ class BoostedClassifier(BoostedTrees):
 
 @dataclass(frozen=True)
 class Forest(Ensemble):
-    """The mean of trees grown on bootstrap samples, each choosing among all features.
+    """The mean of trees grown on bootstrap samples, each split choosing among a third of the features.
 
     Deep trees on all markets' rows are large, so a forest is fitted and applied ``trees_at_once`` at a time.
     """
@@ -83,7 +83,7 @@ class Forest(Ensemble):
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy="all",
+            featureSubsetStrategy="onethird",
             maxMemoryInMB=24,
             seed=self.seed,
         )
