@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.sources.files import staged
+from lotcast.sources.files import remove_own, save, scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Hashing deals groups out unevenly; with several to a task, that evens out.
@@ -52,12 +52,23 @@ def grouped(rows: DataFrame, column: str, groups: int) -> GroupedData:
     return rows.repartition(max(math.ceil(groups / _GROUPS_PER_TASK), 2 * cores), column).groupBy(column)
 
 
+class ScratchTable:
+    """Rows written to a new folder in the shared scratch space. Spark frees the shuffle files that led to them."""
+
+    def __init__(self, rows: DataFrame, purpose: str):
+        self.folder, settings = scratch_folder(rows.sparkSession, purpose), rows.sparkSession.conf
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            self.rows = save(rows, f"{self.folder}/rows")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+
+    def discard(self) -> None:
+        """Free the space now, rather than when the application ends."""
+        remove_own(self.rows.sparkSession, self.folder)
+
+
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder, and have Spark free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return staged(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    """The rows of a :class:`ScratchTable`: computed once, cut from their lineage, and safe from lost executors."""
+    return ScratchTable(rows, purpose).rows

@@ -1,9 +1,9 @@
 """Read-only tables of sorted 64-bit hashes, which Spark writes in shards and workers map into memory.
 
-A shard is one file: three counts, the distinct rows of values, the sorted hashes, and for each hash the
-number of its row. Few rows are distinct among n-gram counts, so an entry takes about ten bytes without
-losing anything (Pauls and Klein, 2011). The operating system pages the files in and shares them among
-the workers of a machine, so a table need not fit into memory.
+A shard is one file: a header, the distinct rows of values, the sorted hashes, a directory that leads close to
+any of them, and for each hash the number of its row. Few rows are distinct among n-gram counts, so an entry
+takes about ten bytes without losing anything (Pauls and Klein, 2011). The operating system pages the files in
+and shares them among the workers of a machine, so a table need not fit into memory.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.llm.arrays import mix, run_offsets, shard_slices
+from lotcast.llm.arrays import mix, offsets_of, run_offsets, shard_slices
 from lotcast.sources.files import mounted_path
 
 SHARD_SCHEMA = "shard int, image binary"
+_ENTRIES_PER_SLOT = 8
 
 
 def shard_image(shard: int, sorted_hashes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
@@ -32,8 +33,13 @@ def shard_image(shard: int, sorted_hashes: np.ndarray, values: np.ndarray) -> pa
         digests = mix(digests ^ column)
     codes = pa.array(digests).dictionary_encode().indices.to_numpy()
     rows = values[run_offsets(np.maximum.accumulate(codes))[:-1]]
-    header = np.array([len(sorted_hashes), *rows.shape], "<i8")
-    parts = header, rows, sorted_hashes.astype("<u8"), codes.astype(np.min_scalar_type(len(rows)))
+    # Hashes are evenly spread, so their leading bits deal them into slots of a few entries each.
+    distances = sorted_hashes - sorted_hashes[0]
+    shift = (int(distances[-1]) * _ENTRIES_PER_SLOT // max(len(distances), 2 * _ENTRIES_PER_SLOT)).bit_length()
+    slot_sizes = np.bincount((distances >> shift).view(np.int64))
+    header = np.array([len(distances), *rows.shape, len(slot_sizes), shift, slot_sizes.max()], "<i8")
+    directory, codes = offsets_of(slot_sizes)[:-1].astype("<u4"), codes.astype(np.min_scalar_type(len(rows)))
+    parts = header, rows, sorted_hashes.astype("<u8"), directory, codes
     return pa.record_batch({"shard": pa.array([shard], pa.int32()), "image": [b"".join(x.tobytes() for x in parts)]})
 
 
@@ -65,26 +71,44 @@ class WorkerFolder:
         return Path(SparkFiles.get(self.path) if self.shipped else self.path)
 
 
+class _MappedShard:
+    def __init__(self, path: Path):
+        with path.open("rb") as file:
+            unread = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+
+        def read(kind, count: int) -> np.ndarray:
+            nonlocal unread
+            array = np.frombuffer(unread, kind, count)
+            unread = unread[array.nbytes :]
+            return array
+
+        entries, distinct, width, slots, self.shift, fullest_slot = read("<i8", 6).tolist()
+        self.rows, self.hashes = read("<f8", distinct * width).reshape(distinct, width), read("<u8", entries)
+        self.directory, self.codes = read("<u4", slots), read(np.min_scalar_type(distinct), entries)
+        self.steps = [1 << bit for bit in reversed(range((fullest_slot - 1).bit_length()))]
+
+    def look_up(self, wanted: np.ndarray) -> np.ndarray:
+        """A binary search from each hash's slot. All advance together, so their memory accesses overlap."""
+        slots = (wanted - self.hashes[0] >> self.shift).view(np.int64)
+        at = self.directory.take(slots, mode="clip").astype(np.int64)
+        for step in self.steps:
+            at += step * (self.hashes.take(at + step, mode="clip") <= wanted)
+        found = self.hashes.take(at, mode="clip") == wanted
+        return self.rows.take(self.codes.take(at, mode="clip"), axis=0) * found[:, None]
+
+
 class MappedTable:
     """A worker's view of the table in ``folder``, with ``width`` values an entry. Shards are mapped on first use."""
 
     def __init__(self, folder: Path, shards: int, width: int):
         self.folder, self.shards, self.width = folder, shards, width
         self.present = {path.name for path in folder.iterdir()}
-        self.mapped: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        self.mapped: dict[int, _MappedShard] = {}
 
-    def _shard(self, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _shard(self, number: int) -> _MappedShard:
         if number not in self.mapped:
             (path,) = (self.folder / f"shard={number}").glob("part-*")
-            with path.open("rb") as file:
-                image = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-            header = np.frombuffer(image, "<i8", 3)
-            entries, distinct, width = header.tolist()
-            rows = np.frombuffer(image, "<f8", distinct * width, header.nbytes).reshape(distinct, width)
-            hashes = np.frombuffer(image, "<u8", entries, header.nbytes + rows.nbytes)
-            codes_at = header.nbytes + rows.nbytes + hashes.nbytes
-            codes = np.frombuffer(image, np.min_scalar_type(distinct), entries, codes_at)
-            self.mapped[number] = hashes, codes, rows
+            self.mapped[number] = _MappedShard(path)
         return self.mapped[number]
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
@@ -95,9 +119,7 @@ class MappedTable:
         values = np.zeros((len(wanted), self.width))
         for number, part in shard_slices(wanted, self.shards):
             if f"shard={number}" in self.present:
-                stored, codes, rows = self._shard(number)
-                at = np.minimum(stored.searchsorted(wanted[part]), len(stored) - 1)
-                values[part] = rows.take(codes[at], axis=0) * (stored[at] == wanted[part])[:, None]
+                values[part] = self._shard(number).look_up(wanted[part])
         places = np.empty(len(hashes), np.int64)
         places[order] = np.repeat(np.arange(len(wanted)), np.diff(runs))
         return values.take(places, axis=0).T

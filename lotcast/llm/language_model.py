@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.llm.arrays import expand, mix, offsets_of, run_offsets, shard_slices, steps
-from lotcast.llm.frames import group_count, grouped, materialized, with_fields
+from lotcast.llm.frames import ScratchTable, group_count, grouped, materialized, with_fields
 from lotcast.llm.hash_arrays import SHARD_SCHEMA, MappedTable, WorkerFolder, shard_image, write_shards
 from lotcast.llm.parcels import PARCEL_SCHEMA, open_parcels, pack, parcel_table, unpack
 from lotcast.llm.texts import Texts, Words
@@ -35,9 +35,9 @@ END_HASH = np.uint64(xxhash.xxh64_intdigest(b""))
 # The discounts for counts of 1, 2 and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_COUNTED_BYTES = 4 << 20
+_COUNTED_BYTES = 3 << 20
 _SCORED_BYTES = 2 << 20
-_TOKENS_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 3 << 18
 _TALLIES = ("size", "total", "n1", "n2", "n3", "n4", "seen")
 _SCORE_FIELDS = "n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -105,7 +105,7 @@ def _summed(columns: Sequence[np.ndarray], order: int) -> tuple[np.ndarray, list
     ascending = np.argsort(hashes)
     runs = run_offsets(hashes[ascending])
     firsts = ascending[runs[:-1]]
-    sums = [np.diff(offsets_of(column[ascending])[runs]) for column in columns[order:]]
+    sums = (np.diff(offsets_of(column[ascending])[runs]) for column in columns[order:])
     narrow = [column.astype(np.min_scalar_type(column.max(initial=0))) for column in sums]
     return hashes[firsts], [*(ids[firsts] for ids in columns[:order]), *narrow]
 
@@ -147,7 +147,8 @@ class _Level:
 
         schema = "shard int, parcel binary, " + ", ".join(f"{name} bigint" for name in _TALLIES)
         self.order, self.shards = order, shards
-        self.rows = materialized(grouped(parcels, "target", shards).applyInArrow(add_up, schema), f"{order}-grams")
+        self.table = ScratchTable(grouped(parcels, "target", shards).applyInArrow(add_up, schema), f"{order}-grams")
+        self.rows = self.table.rows
         self.tally = self.rows.select(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TALLIES)).first()
 
     @property
@@ -218,7 +219,7 @@ def _write_vocabulary(texts: DataFrame, path: str, shard_size: int) -> tuple[int
 
 
 def train_model(
-    docs: DataFrame, order: int = 3, folder: str | None = None, text_col: str = "text", shard_size: int = 1 << 20
+    docs: DataFrame, order: int = 3, folder: str | None = None, text_col: str = "text", shard_size: int = 600_000
 ) -> KneserNeyModel:
     """Count all of ``docs`` into a model in ``folder``: a new one that all executors can read, by default in scratch.
 
@@ -242,8 +243,9 @@ def train_model(
     levels = [_Level(texts.mapInArrow(count_ngrams, PARCEL_SCHEMA), order, shards)]
     while levels[0].order > 1:
         levels.insert(0, levels[0].lower(shard_size))
-    for level, above in zip(levels, [*levels[1:], None]):
+    for level, above in zip(reversed(levels), [None, *reversed(levels)]):
         level.write(f"{folder}/{arrays}-{level.order}", above and above.discounts)
+        level.table.discard()
 
     root = levels[0].tally
     reserve = float(levels[0].discounts @ [root.n1, root.n2, root.seen - root.n1 - root.n2])
