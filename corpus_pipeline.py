@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.llm.decontamination import drop_contaminated
-from lotcast.llm.frames import materialized
+from lotcast.llm.frames import ScratchTable
 from lotcast.llm.quality import drop_low_quality
 from lotcast.llm.queries import piece_model, quality_network, read_corpus
 from lotcast.llm.sentence_pieces import encode_texts
@@ -63,9 +63,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared scratch folder and reread."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs, previous = read_corpus(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir), name)
+        written = ScratchTable(stage(spark, docs, sf_dir), name)
+        if previous:
+            previous.discard()
+        docs, previous = written.rows, written
     return docs
 
 
