@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -132,22 +133,27 @@ class Encoder:
             pieces[offered] = mergers = self._merger(symbols[offered], symbols[after[offered]])
             agenda[offered] = self.priorities[mergers] | places[offered]
 
+    @cached_property
+    def _candidates(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """For two ids that can merge, the rank and the id of their merger."""
+        ranks = self.model.ranks.tolist()
+        return {(left, right): (ranks[piece], piece) for left, right, piece in self.model.mergers.tolist()}
+
     def _merge_with_heap(self, run: np.ndarray, place_keys: np.ndarray) -> list[int]:
         """The same for one run that is too long to scan for every candidate."""
-        symbols = [*run.tolist(), NO_PIECE]
+        symbols, candidates = [*run.tolist(), NO_PIECE], self._candidates
         after, before, agenda = list(range(1, len(run) + 2)), list(range(-1, len(run))), []
 
         def offer(left):
-            if left >= 0 and (pair := self._pair(symbols[left], symbols[after[left]])) in self.pairs:
-                piece = int(self.merger_ids[self.pairs.get_loc(pair)])
-                heapq.heappush(agenda, (int(self.priorities[piece]), left, piece, symbols[left], symbols[after[left]]))
+            if left >= 0 and (halves := (symbols[left], symbols[after[left]])) in candidates:
+                heapq.heappush(agenda, (candidates[halves][0], left, halves))
 
         for left in range(len(run)):
             offer(left)
         while agenda:
-            _, left, piece, *halves = heapq.heappop(agenda)
-            right = after[left]
-            if [symbols[left], symbols[right]] == halves and not self._skips(place_keys[left], piece):
+            _, left, halves = heapq.heappop(agenda)
+            right, (_, piece) = after[left], candidates[halves]
+            if (symbols[left], symbols[right]) == halves and not self._skips(place_keys[left], piece):
                 symbols[left], symbols[right] = piece, MERGED_AWAY
                 after[left], before[after[right]] = after[right], left
                 offer(before[left])
