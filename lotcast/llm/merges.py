@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -97,6 +96,7 @@ class Encoder:
         self.merger_ids = np.append(model.mergers[:, 2], np.int32(NO_PIECE))
         self.priorities = np.append(model.ranks << _PLACE_BITS, np.int32(_NO_CANDIDATE))
         self.piece_keys = mix(np.arange(len(model.ranks)))
+        self.by_halves = {}
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left * np.int64(len(self.model.ranks) + 1) + right
@@ -133,15 +133,16 @@ class Encoder:
             pieces[offered] = mergers = self._merger(symbols[offered], symbols[after[offered]])
             agenda[offered] = self.priorities[mergers] | places[offered]
 
-    @cached_property
     def _candidates(self) -> dict[tuple[int, int], tuple[int, int]]:
-        """For two ids that can merge, the rank and the id of their merger."""
-        ranks = self.model.ranks.tolist()
-        return {(left, right): (ranks[piece], piece) for left, right, piece in self.model.mergers.tolist()}
+        """For two ids that can merge, the rank and the id of their merger. Few tasks ever need it."""
+        if not self.by_halves:
+            ranks = self.model.ranks.tolist()
+            self.by_halves = {(left, right): (ranks[n], n) for left, right, n in self.model.mergers.tolist()}
+        return self.by_halves
 
     def _merge_with_heap(self, run: np.ndarray, place_keys: np.ndarray) -> list[int]:
         """The same for one run that is too long to scan for every candidate."""
-        symbols, candidates = [*run.tolist(), NO_PIECE], self._candidates
+        symbols, candidates = [*run.tolist(), NO_PIECE], self._candidates()
         after, before, agenda = list(range(1, len(run) + 2)), list(range(-1, len(run))), []
 
         def offer(left):

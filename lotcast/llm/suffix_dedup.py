@@ -281,8 +281,9 @@ def remove_repeats(
     A null text has no bytes and stays null. Repeats within a document stay, and so do those among rows
     with the same id. A null id counts as the largest.
 
-    A task holds ``block_bytes`` of text, or one longer text, at a time. An anchor is spread over all
-    shards when it occurs more than ``crowd`` times. Neither setting affects the result.
+    A task holds about ``block_bytes`` of text at a time, and always whole texts; copies of a text spread
+    over the blocks by their ids. An anchor is spread over all shards when it occurs more than ``crowd``
+    times. Neither setting affects the result.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
