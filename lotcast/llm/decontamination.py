@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotcast.llm.arrays import mix, steps
+from lotcast.llm.arrays import mix, run_offsets, steps
 from lotcast.llm.frames import attach, materialized, unused_name
 from lotcast.llm.texts import Texts, Words
 
@@ -127,8 +127,8 @@ def _bit_filter(seeds: DataFrame) -> np.ndarray:
     return bit_filter.view(np.uint64)
 
 
-def _verified_words(hits: pa.RecordBatch, rule: SpacedSeeds) -> pa.Table:
-    """The ``word`` numbers of each document that lie in an overlap with an ``item``, around the given hits."""
+def _verified_words(hits: pa.RecordBatch, rule: SpacedSeeds) -> pa.RecordBatch:
+    """The ``words`` around each hit that lie in an overlap with its ``item``: a bit each, 64 to a ``stretch``."""
     ours, theirs = (hits[side].flatten().to_numpy().reshape(len(hits), -1) for side in ("context", "item_context"))
 
     def per_window(flags):
@@ -146,9 +146,11 @@ def _verified_words(hits: pa.RecordBatch, rule: SpacedSeeds) -> pa.Table:
     covered |= in_item & (short & ((ours == theirs) | ~in_item).all(axis=1))[:, None]
 
     rows, places = np.nonzero(covered)
-    found = hits.select(["id", "digest", "item"]).take(rows)
-    words = pa.table(found.append_column("word", pa.array(hits["start"].to_numpy()[rows] + places - rule.margin)))
-    return words.group_by(words.column_names, use_threads=False).aggregate([])
+    words = hits["start"].to_numpy()[rows] + places - rule.margin
+    firsts = run_offsets(rows << 32 | words >> 6)[:-1]
+    found = hits.select(["id", "digest", "item"]).take(rows[firsts])
+    found = found.append_column("stretch", pa.array(words[firsts] >> 6))
+    return found.append_column("words", pa.array(np.bitwise_or.reduceat(1 << (words & 63), firsts)))
 
 
 def _identity(id_col: str, text_col: str) -> dict[str, Column]:
@@ -165,13 +167,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds, id_col:
     hits = training.join(tests.toDF("item", "seed", "mask", "item_start", "item_context"), ["seed", "mask"])
 
     def verify(batches):
-        for batch in batches:
-            yield from _verified_words(batch, rule).to_batches()
-
-    words = hits.mapInArrow(verify, hits.select("id", "digest", "item").schema.toNullable().add("word", "long"))
-    return words.groupBy("id", "digest").agg(
-        F.count_distinct("word").alias("overlap_words"),
-        F.count_distinct(F.struct("item")).alias("n_items"),
+        return (_verified_words(batch, rule) for batch in batches)
+
+    row = ["id", "digest"]
+    layout = hits.select(*row, "item").schema.toNullable().add("stretch", "long").add("words", "long")
+    sets = hits.mapInArrow(verify, layout).groupingSets([[*row, "stretch"], [*row, "item"]], *row, "stretch", "item")
+    return sets.agg(F.bit_count(F.bit_or("words")).alias("words")).groupBy(row).agg(
+        F.sum(F.when(F.isnotnull("stretch"), F.col("words"))).alias("overlap_words"),
+        F.count_if(F.isnull("stretch")).alias("n_items"),
         F.min("item").alias("first_item"),
     )
 
