@@ -35,10 +35,13 @@ def attach(rows: DataFrame, results: DataFrame, on: Mapping[str, Column]) -> Dat
 
     ``on`` maps the key columns of ``results`` to expressions over ``rows``. Null keys match each other.
     """
-    holder = unused_name(rows)
-    match = [F.col(holder)[name].eqNullSafe(value) for name, value in on.items()]
+    holder, keys = unused_name(rows), {name: unused_name(rows, f"key_{name}") for name in on}
+    # Keys are computed ahead of the join, so that what they derive from is shuffled only if it is wanted too.
+    keyed = rows.withColumns({keys[name]: value for name, value in on.items()})
+    match = [F.col(holder)[name].eqNullSafe(F.col(key)) for name, key in keys.items()]
     added = {name: F.col(holder)[name] for name in results.columns if name not in on}
-    return rows.join(results.select(F.struct("*").alias(holder)), match, "left").withColumns(added).drop(holder)
+    joined = keyed.join(results.select(F.struct("*").alias(holder)), match, "left")
+    return joined.withColumns(added).drop(holder, *keys.values())
 
 
 def group_count(spark: SparkSession, size: int | None, per_group: int) -> int:
@@ -57,12 +60,13 @@ class ScratchTable:
 
     def __init__(self, rows: DataFrame, purpose: str):
         self.folder, settings = scratch_folder(rows.sparkSession, purpose), rows.sparkSession.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
+        was_off = settings.get(_SHUFFLE_CLEANUP) != "true"
         settings.set(_SHUFFLE_CLEANUP, "true")
         try:
             self.rows = save(rows, f"{self.folder}/rows")
         finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
+            if was_off:
+                settings.set(_SHUFFLE_CLEANUP, "false")
 
     def discard(self) -> None:
         """Free the space now, rather than when the application ends."""
