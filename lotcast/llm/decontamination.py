@@ -164,6 +164,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds, id_col:
     passing = docs.sparkSession.sparkContext.broadcast(_bit_filter(tests))
     owner = F.struct(*(value.alias(name) for name, value in _identity(id_col, text_col).items()))
     training = _seeds(docs, owner, text_col, rule, passing).select("owner.*", "seed", "mask", "start", "context")
+    # Writing the few seeds that pass keeps the scan and the verification in separate tasks, with a worker each.
+    training = materialized(training, "training-seeds")
     hits = training.join(tests.toDF("item", "seed", "mask", "item_start", "item_context"), ["seed", "mask"])
 
     def verify(batches):
