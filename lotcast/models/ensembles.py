@@ -65,7 +65,7 @@ class BoostedClassifier(BoostedTrees):
 
 @dataclass(frozen=True)
 class Forest(Ensemble):
-    """The mean of trees grown on bootstrap samples, each split choosing among a third of the features.
+    """The mean of trees grown on bootstrap samples, each split choosing among up to ``split_features`` features.
 
     Deep trees on all markets' rows are large, so a forest is fitted and applied ``trees_at_once`` at a time.
     """
@@ -73,6 +73,7 @@ class Forest(Ensemble):
     trees: int
     depth: int
     min_leaf: int
+    split_features: int = 12
     trees_at_once: int = 20
     seed: int = SEED
     name = "forest"
@@ -83,7 +84,7 @@ class Forest(Ensemble):
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy="onethird",
+            featureSubsetStrategy=str(self.split_features),
             maxMemoryInMB=24,
             seed=self.seed,
         )
