@@ -45,7 +45,7 @@ def _representatives(edges: DataFrame, tasks: int, draw: int) -> DataFrame:
         roots = least_reachable(len(firsts), *np.split(numbers, 2))
         yield pa.record_batch({"node": ends[firsts], "label": ends[firsts[roots]], "priority": priorities[roots]})
 
-    offers = edges.repartitionByRange(tasks, "a", "b").mapInArrow(contract, "node long, label long, priority long")
+    offers = edges.repartition(tasks).mapInArrow(contract, "node long, label long, priority long")
     return offers.groupBy("node").agg(F.min_by("label", "priority").alias("label"))
 
 
