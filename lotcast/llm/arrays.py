@@ -57,8 +57,13 @@ def steps(count: int, size: int) -> Iterator[slice]:
     return (slice(first, min(first + size, count)) for first in range(0, count, size))
 
 
+def shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that owns each hash. Shards own equal ranges of 64-bit values."""
+    return (hashes >> 32) * np.uint64(shards) >> 32
+
+
 def shard_slices(sorted_hashes: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The shards that own some of the hashes, each with its slice. Shards own equal ranges of 64-bit values."""
-    numbers = (sorted_hashes >> 32) * np.uint64(shards) >> 32
+    """The shards that own some of the hashes, each with its slice."""
+    numbers = shards_of(sorted_hashes, shards)
     offsets = run_offsets(numbers)
     return zip(numbers[offsets[:-1]].tolist(), map(slice, offsets[:-1].tolist(), offsets[1:].tolist()))

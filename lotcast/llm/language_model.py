@@ -14,18 +14,19 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.llm.arrays import expand, mix, offsets_of, run_offsets, shard_slices, steps
+from lotcast.llm.arrays import expand, mix, offsets_of, run_offsets, shards_of, steps
 from lotcast.llm.frames import ScratchTable, group_count, grouped, materialized, with_fields
 from lotcast.llm.hash_arrays import SHARD_SCHEMA, MappedTable, WorkerFolder, shard_image, write_shards
-from lotcast.llm.parcels import PARCEL_SCHEMA, open_parcels, pack, parcel_table, unpack
+from lotcast.llm.parcels import FAN_OUT, PARCEL_SCHEMA, Route, open_parcels, pack, unpack
 from lotcast.llm.texts import Texts, Words
 from lotcast.sources.files import scratch_folder
 
@@ -110,10 +111,14 @@ def _summed(columns: Sequence[np.ndarray], order: int) -> tuple[np.ndarray, list
     return hashes[firsts], [*(ids[firsts] for ids in columns[:order]), *narrow]
 
 
-def _dealt(columns: Sequence[np.ndarray], order: int, shards: int) -> list[pa.RecordBatch]:
+def _addressed(columns: Sequence[np.ndarray], order: int, route: Route) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The shards of the distinct n-grams, and their summed records."""
     hashes, columns = _summed(columns, order)
-    slices = shard_slices(hashes, shards)
-    return parcel_table((shard, 0, [column[part] for column in columns]) for shard, part in slices).to_batches()
+    return shards_of(hashes, route.groups), columns
+
+
+def _dealt(columns: Sequence[np.ndarray], order: int, route: Route) -> list[pa.RecordBatch]:
+    return route.send(TaskContext.get().partitionId(), *_addressed(columns, order, route)).to_batches()
 
 
 def _is_real(words: Sequence[np.ndarray]) -> np.ndarray:
@@ -137,17 +142,19 @@ def _lower_records(words: Sequence[np.ndarray], counts: np.ndarray) -> list[np.n
 class _Level:
     """The counted n-grams of one order: a scratch table with a parcel for each shard, and their tallies."""
 
-    def __init__(self, parcels: DataFrame, order: int, shards: int):
+    def __init__(self, parcels: DataFrame, order: int, route: Route):
         def add_up(key, table):
-            _, columns = _summed(open_parcels(table)[0], order)
+            _, columns = _summed(open_parcels(table), order)
             counts = columns[order][_is_real(columns[:order])]
             tallies = len(columns[0]), counts.sum(), *((counts == n).sum() for n in (1, 2, 3, 4)), (counts > 0).sum()
             numbers = {name: [int(value)] for name, value in zip(_TALLIES, tallies)}
             return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "parcel": [pack(*columns)], **numbers})
 
         schema = "shard int, parcel binary, " + ", ".join(f"{name} bigint" for name in _TALLIES)
-        self.order, self.shards = order, shards
-        self.table = ScratchTable(grouped(parcels, "target", shards).applyInArrow(add_up, schema), f"{order}-grams")
+        self.order, self.route = order, route
+        parcels = route.forwarded(parcels, combine=lambda columns: _addressed(columns, order, route))
+        counted = grouped(parcels, "target", route.groups).applyInArrow(add_up, schema)
+        self.table = ScratchTable(counted, f"{order}-grams")
         self.rows = self.table.rows
         self.tally = self.rows.select(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TALLIES)).first()
 
@@ -157,13 +164,14 @@ class _Level:
 
     def lower(self, shard_size: int) -> _Level:
         order, shards = self.order, group_count(self.rows.sparkSession, 2 * self.tally.size, shard_size)
+        route = replace(self.route, groups=shards)
 
         def derive(batches):
             for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
                 columns = unpack(parcel.as_py())
-                yield from _dealt(_lower_records(columns[:order], columns[order]), order - 1, shards)
+                yield from _dealt(_lower_records(columns[:order], columns[order]), order - 1, route)
 
-        return _Level(self.rows.select("parcel").mapInArrow(derive, PARCEL_SCHEMA), order - 1, shards)
+        return _Level(self.rows.select("parcel").mapInArrow(derive, PARCEL_SCHEMA), order - 1, route)
 
     def write(self, path: str, follower_discounts: np.ndarray | None) -> None:
         """Store each n-gram's discounted count and, below the highest order, its total and reserve as a context."""
@@ -219,28 +227,35 @@ def _write_vocabulary(texts: DataFrame, path: str, shard_size: int) -> tuple[int
 
 
 def train_model(
-    docs: DataFrame, order: int = 3, folder: str | None = None, text_col: str = "text", shard_size: int = 600_000
+    docs: DataFrame,
+    order: int = 3,
+    folder: str | None = None,
+    text_col: str = "text",
+    shard_size: int = 600_000,
+    fan_out: int = FAN_OUT,
 ) -> KneserNeyModel:
     """Count all of ``docs`` into a model in ``folder``: a new one that all executors can read, by default in scratch.
 
     A null text counts as empty, which is one end mark, and a repeated row counts each time. Without
-    rows, the model gives every token the probability 1. A task holds about ``shard_size`` n-grams.
+    rows, the model gives every token the probability 1. A task holds about ``shard_size`` n-grams. With more
+    than ``fan_out`` shards, counts are summed in several steps on their way. Neither setting affects a score.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     spark, texts = docs.sparkSession, docs.select(F.col(text_col).cast("string"))
     folder, arrays = (folder or scratch_folder(spark, "language-model")).rstrip("/"), uuid.uuid4().hex
     tokens, distinct, word_shards = _write_vocabulary(texts, f"{folder}/{arrays}-0", shard_size)
-    words_at, shards = WorkerFolder.of(spark, f"{folder}/{arrays}-0"), group_count(spark, tokens, shard_size)
+    words_at = WorkerFolder.of(spark, f"{folder}/{arrays}-0")
+    route = Route(group_count(spark, tokens, shard_size), fan_out)
 
     def count_ngrams(batches):
         vocabulary = MappedTable(words_at.local(), word_shards, 2)
         for part in (part for batch in batches for part in Texts.of(batch[0]).in_portions(_COUNTED_BYTES)):
             for sequence, places in _Tokens(part, vocabulary, order).stretches():
                 words = [sequence[places - back] for back in reversed(range(order))]
-                yield from _dealt([*words, np.ones(len(places), np.uint8)], order, shards)
+                yield from _dealt([*words, np.ones(len(places), np.uint8)], order, route)
 
-    levels = [_Level(texts.mapInArrow(count_ngrams, PARCEL_SCHEMA), order, shards)]
+    levels = [_Level(texts.mapInArrow(count_ngrams, PARCEL_SCHEMA), order, route)]
     while levels[0].order > 1:
         levels.insert(0, levels[0].lower(shard_size))
     for level, above in zip(reversed(levels), [None, *reversed(levels)]):
@@ -249,7 +264,7 @@ def train_model(
 
     root = levels[0].tally
     reserve = float(levels[0].discounts @ [root.n1, root.n2, root.seen - root.n1 - root.n2])
-    sizes = [word_shards, *(level.shards for level in levels)]
+    sizes = [word_shards, *(level.route.groups for level in levels)]
     model = KneserNeyModel(folder, arrays, tokens, distinct, sizes, root.total, reserve)
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model)))).write.text(f"{folder}/manifest")
     return model

@@ -2,52 +2,137 @@
 
 A shuffled row costs tens of bytes and about a microsecond. Operators with a record for nearly every
 word therefore shuffle one row per sender and group, holding compressed columns of a few bytes a record.
+
+Senders and groups both grow with the corpus, so a parcel for each pair would grow with its square, until
+parcels held one record each. A :class:`Route` bounds the parcels per sender, and shuffles again instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+
+from lotcast.llm.arrays import offsets_of, run_offsets
+from lotcast.llm.frames import grouped
+from lotcast.llm.texts import Texts
+
+PARCEL_SCHEMA = "target int, parcel binary"
+# One shuffle serves a thousand groups, two a million and three a billion.
+FAN_OUT = 1024
+_TEXTS = "T"
 
-PARCEL_SCHEMA = "target int, sender int, parcel binary"
+Columns = Sequence[np.ndarray | Texts]
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer arrays of any lengths. Bytes of equal significance lie together, so small values cost little."""
-    header = np.array([len(columns), *(n for column in columns for n in (ord(column.dtype.char), len(column)))], "<u4")
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(column.nbytes for column in columns))
-    parts = [header.tobytes()]
+def pack(*columns: np.ndarray | Texts) -> bytes:
+    """Compress texts and integer arrays. Bytes of equal significance lie together, so small values cost little."""
+    header, arrays = [len(columns)], []
     for column in columns:
-        for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T:
+        is_texts = isinstance(column, Texts)
+        header += ord(_TEXTS if is_texts else column.dtype.char), len(column)
+        arrays += (column.lengths.astype(np.uint32), column.data) if is_texts else (column,)
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(array.nbytes for array in arrays))
+    parts = [np.array(header, "<u4").tobytes()]
+    for array in arrays:
+        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
             parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
-def unpack(parcel: bytes) -> list[np.ndarray]:
-    """The arrays that :func:`pack` was given."""
+def unpack(parcel: bytes) -> Columns:
+    """The columns that :func:`pack` was given."""
     count = int.from_bytes(parcel[:4], "little")
     header = np.frombuffer(parcel, "<u4", 2 * count, 4).reshape(count, 2).tolist()
-    planes = np.frombuffer(zstandard.decompress(parcel[4 + 8 * count :]), np.uint8)
-    columns = []
+    planes, columns = np.frombuffer(zstandard.decompress(parcel[4 + 8 * count :]), np.uint8), []
     for kind, length in header:
-        column = np.empty(length, chr(kind))
+        column = np.empty(length, np.uint32 if chr(kind) == _TEXTS else chr(kind))
         for plane in column.view(np.uint8).reshape(length, column.itemsize).T:
             plane[:], planes = planes[:length], planes[length:]
+        if chr(kind) == _TEXTS:
+            offsets = offsets_of(column)
+            column, planes = Texts(planes[: offsets[-1]].copy(), offsets), planes[offsets[-1] :]
         columns.append(column)
     return columns
 
 
-def parcel_table(parcels: Iterable[tuple[int, int, Sequence[np.ndarray]]]) -> pa.Table:
-    """Rows of :data:`PARCEL_SCHEMA`, from each parcel's target, sender and columns."""
-    rows = [(target, sender, pack(*columns)) for target, sender, columns in parcels]
-    schema = pa.schema({"target": pa.int32(), "sender": pa.int32(), "parcel": pa.binary()})
-    return pa.table([[row[n] for row in rows] for n in range(len(schema))], schema=schema)
+def _joined(parts: Columns) -> np.ndarray | Texts:
+    return Texts.joined(parts) if isinstance(parts[0], Texts) else np.concatenate(parts)
+
+
+def _between(column: np.ndarray | Texts, first: int, stop: int) -> np.ndarray | Texts:
+    return column.between(first, stop) if isinstance(column, Texts) else column[first:stop]
+
+
+def open_parcels(table: pa.Table) -> Columns:
+    """The columns of one or more parcels, joined in row order."""
+    return [_joined(parts) for parts in zip(*(unpack(parcel.as_py()) for parcel in table["parcel"]))]
+
+
+def _parcels(sender: int, targets: np.ndarray, columns: Columns, width: int) -> pa.Table:
+    """A parcel for each range of ``width`` targets. Senders take turns at which group of the range receives it."""
+    ranges = targets // width
+    if width > 1:
+        columns = [targets.astype(np.uint32), *columns]
+    if (ranges[1:] < ranges[:-1]).any():
+        order = np.argsort(ranges, kind="stable")
+        ranges, columns = ranges[order], [column.take(order) for column in columns]
+    bounds = run_offsets(ranges)
+    receivers = ranges[bounds[:-1]] * width + sender % width
+    parcels = [pack(*(_between(column, *part) for column in columns)) for part in pairwise(bounds.tolist())]
+    return pa.table({"target": receivers.astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
+
+
+@dataclass(frozen=True)
+class Route:
+    """How records reach ``groups`` numbered groups, with about ``fan_out`` parcels from a sender at most.
+
+    Each shuffle takes a record into a narrower range of groups around its target. The records of one sender
+    for one target stay together and in order.
+    """
+
+    groups: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
+    @property
+    def widths(self) -> list[int]:
+        """For each shuffle, the number of groups in a range. The last is 1."""
+        widths = [math.ceil(self.groups / self.fan_out)]
+        while widths[-1] > 1:
+            widths.append(math.ceil(widths[-1] / self.fan_out))
+        return widths
+
+    def send(self, sender: int, targets: np.ndarray, columns: Columns) -> pa.Table:
+        """Rows of :data:`PARCEL_SCHEMA` for records and their ``targets``. A retry must give the same ``sender``."""
+        return _parcels(sender, targets, columns, self.widths[0])
+
+    def forwarded(
+        self, parcels: DataFrame, combine: Callable[[Columns], tuple[np.ndarray, Columns]] | None = None
+    ) -> DataFrame:
+        """Repack what :meth:`send` gave until each parcel's ``target`` is that of its records.
+
+        ``combine`` may merge the records that meet on the way; it gives the targets and columns of what is left.
+        """
+
+        def relay(width: int):
+            def repack(key, table):
+                targets, *columns = open_parcels(table)
+                if combine:
+                    targets, columns = combine(columns)
+                return _parcels(key[0].as_py(), targets, columns, width)
 
+            return repack
 
-def open_parcels(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns of one or more parcels, joined in row order, and the length of each parcel's first column."""
-    opened = [unpack(parcel.as_py()) for parcel in table["parcel"]]
-    return [np.concatenate(parts) for parts in zip(*opened)], np.array([len(columns[0]) for columns in opened])
+        for width in self.widths[1:]:
+            parcels = grouped(parcels, "target", self.groups).applyInArrow(relay(width), PARCEL_SCHEMA)
+        return parcels

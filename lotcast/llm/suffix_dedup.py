@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotcast.llm.arrays import expand, mix, offsets_of, portions, run_offsets, shard_slices, steps
+from lotcast.llm.arrays import expand, mix, offsets_of, portions, run_offsets, shards_of, steps
 from lotcast.llm.frames import group_count, grouped, unused_name
-from lotcast.llm.parcels import PARCEL_SCHEMA, open_parcels, parcel_table
+from lotcast.llm.parcels import FAN_OUT, PARCEL_SCHEMA, Route, open_parcels
 from lotcast.llm.suffix_sort import Polynomial, PrefixHashes, sort_suffixes
 from lotcast.llm.texts import Texts
 
@@ -109,7 +109,8 @@ class Block:
         pieces = self.pieces()
         if not len(pieces.key):
             return pieces
-        (by_anchor,), _ = open_parcels(verdicts.sort_by("sender"))
+        shards, judged = open_parcels(verdicts)
+        by_anchor = judged[np.argsort(shards, kind="stable")]
         verdict = by_anchor[np.unique(pieces.key, return_inverse=True)[1]]
         crowded = pieces.take(verdict == CROWDED)
         owners, places = expand(crowded.windows)
@@ -140,26 +141,29 @@ class Block:
 
 @dataclass(frozen=True)
 class _Tasks:
-    """The steps that run on blocks and shards, of which there are ``groups`` each."""
+    """The steps that run on blocks and shards, of which there are ``route.groups`` each."""
 
     length: int
-    groups: int
+    route: Route
     crowd: int
 
+    def _send(self, key: tuple, targets: np.ndarray, *columns: np.ndarray | Texts) -> pa.Table:
+        """Send records with their sender's number in front."""
+        sender = key[0].as_py()
+        return self.route.send(sender, targets, [np.full(len(targets), sender, np.uint32), *columns])
+
     def count_anchors(self, key: tuple, docs: pa.Table) -> pa.Table:
         anchors, counts = np.unique(Block(docs, self.length).pieces().key, return_counts=True)
         # The shard implies the high bits. Anchors that collide in the low ones only cost some needless sorting.
         columns = anchors.astype(np.uint32), counts.astype(np.uint32)
-        slices = shard_slices(anchors, self.groups)
-        return parcel_table((shard, key[0].as_py(), [x[part] for x in columns]) for shard, part in slices)
+        return self._send(key, shards_of(anchors, self.route.groups), *columns)
 
     def judge_anchors(self, key: tuple, parcels: pa.Table) -> pa.Table:
-        (anchors, counts), sizes = open_parcels(parcels)
+        blocks, anchors, counts = open_parcels(parcels)
         numbers = np.unique(anchors, return_inverse=True)[1]
         totals = np.bincount(numbers, counts)[numbers]
         verdicts = np.select([totals == 1, totals <= self.crowd], [LONE, SHARED], CROWDED).astype(np.uint8)
-        replies = zip(parcels["sender"].to_pylist(), np.split(verdicts, np.cumsum(sizes)[:-1]))
-        return parcel_table((block, key[0].as_py(), [reply]) for block, reply in replies)
+        return self._send(key, blocks, verdicts)
 
     def send_pieces(self, key: tuple, docs: pa.Table, verdicts: pa.Table) -> pa.Table:
         block = Block(docs, self.length)
@@ -168,17 +172,14 @@ class _Tasks:
         numbers = numbers[np.argsort(pieces.key[numbers])]
         sent = pieces.take(numbers)
         ids, texts = block.ids[block.rows_at(sent.start)], block.bytes_of(sent)
-        columns = numbers.astype(np.uint32), ids, sent.key.astype(np.uint32), sent.lead, sent.windows
-        return parcel_table(
-            (shard, key[0].as_py(), [*(x[part] for x in columns), texts.between(part.start, part.stop).data])
-            for shard, part in shard_slices(sent.key, self.groups)
-        )
+        columns = numbers.astype(np.uint32), ids, sent.key.astype(np.uint32), sent.lead, texts
+        return self._send(key, shards_of(sent.key, self.route.groups), *columns)
 
     def find_repeats(self, key: tuple, parcels: pa.Table) -> pa.Table:
         """Tell each piece the first and last of its windows that an earlier document has too."""
-        (numbers, ids, keys, leads, windows, data), sizes = open_parcels(parcels)
-        by_key = np.argsort(keys)
-        texts = Texts(data, offsets_of(windows.astype(np.int64) + self.length - 1)).take(by_key)
+        blocks, numbers, ids, keys, leads, texts = open_parcels(parcels)
+        by_key, windows = np.argsort(keys), (texts.lengths - self.length + 1).astype(np.uint8)
+        texts = texts.take(by_key)
         anchors, polynomial = run_offsets(keys[by_key]), Polynomial()
         firsts, lasts = np.zeros((2, len(numbers)), np.int8)
         for first, stop in portions(offsets_of(windows[by_key])[anchors], _SORTED_SUFFIXES):
@@ -186,10 +187,7 @@ class _Tasks:
             pieces = Pieces(part.offsets[:-1], windows[chosen], leads[chosen], keys[chosen])
             firsts[chosen], lasts[chosen] = self._repeated_windows(part.data, pieces, ids[chosen], polynomial)
         found = np.flatnonzero(lasts >= 0)
-        replies = zip(parcels["sender"].to_pylist(), np.split(found, np.searchsorted(found, np.cumsum(sizes)[:-1])))
-        return parcel_table(
-            (block, key[0].as_py(), (numbers[own], firsts[own], lasts[own])) for block, own in replies if len(own)
-        )
+        return self._send(key, blocks[found], numbers[found], firsts[found], lasts[found])
 
     def _repeated_windows(
         self, data: np.ndarray, pieces: Pieces, ids: np.ndarray, polynomial: Polynomial
@@ -216,7 +214,7 @@ class _Tasks:
         leaders, rows = block.leaders(pieces), block.rows_at(pieces.start)
         firsts, lasts = np.full((2, len(leaders)), -1)
         if len(repeats):
-            (numbers, *found), _ = open_parcels(repeats)
+            _, numbers, *found = open_parcels(repeats)
             firsts[numbers], lasts[numbers] = found
         later = block.ids[rows] > block.ids[rows[leaders]]
         firsts, lasts = np.where(later, 0, firsts[leaders]), np.where(later, pieces.windows - 1, lasts[leaders])
@@ -268,6 +266,7 @@ def remove_repeats(
     text_col: str = "text",
     block_bytes: int = 4 << 20,
     crowd: int = 1 << 16,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every byte under a string of ``min_length`` UTF-8 bytes that a document with a smaller id has too.
 
@@ -283,13 +282,15 @@ def remove_repeats(
 
     A task holds about ``block_bytes`` of text at a time, and always whole texts; copies of a text spread
     over the blocks by their ids. An anchor is spread over all shards when it occurs more than ``crowd``
-    times. Neither setting affects the result.
+    times. With more than ``fan_out`` blocks, pieces take a further shuffle on the way to their shard.
+    None of these three settings affects the result.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
     size = docs.select(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + min_length)).first()[0]
     groups = group_count(docs.sparkSession, size, block_bytes)
-    tasks = _Tasks(min_length, groups, crowd)
+    route = Route(groups, fan_out)
+    tasks = _Tasks(min_length, route, crowd)
 
     dealt = docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(groups)).cast("int").alias("block"),
@@ -302,12 +303,13 @@ def remove_repeats(
     def delivered(parcels: DataFrame):
         return grouped(parcels, "target", groups)
 
-    anchors = blocks.applyInArrow(lambda key, rows: tasks.count_anchors(key, rows), PARCEL_SCHEMA)
-    verdicts = delivered(anchors).applyInArrow(lambda key, rows: tasks.judge_anchors(key, rows), PARCEL_SCHEMA)
-    pieces = blocks.cogroup(delivered(verdicts)).applyInArrow(
-        lambda key, rows, replies: tasks.send_pieces(key, rows, replies), PARCEL_SCHEMA
-    )
-    repeats = delivered(pieces).applyInArrow(lambda key, rows: tasks.find_repeats(key, rows), PARCEL_SCHEMA)
+    def sent(senders, task) -> DataFrame:
+        return route.forwarded(senders.applyInArrow(task, PARCEL_SCHEMA))
+
+    anchors = sent(blocks, lambda key, rows: tasks.count_anchors(key, rows))
+    verdicts = sent(delivered(anchors), lambda key, rows: tasks.judge_anchors(key, rows))
+    pieces = sent(blocks.cogroup(delivered(verdicts)), lambda key, rows, got: tasks.send_pieces(key, rows, got))
+    repeats = sent(delivered(pieces), lambda key, rows: tasks.find_repeats(key, rows))
     replies = verdicts.withColumn("is_verdict", F.lit(True)).union(repeats.withColumn("is_verdict", F.lit(False)))
     schema = StructType().add("row", dealt.schema["row"].dataType).add("cut", StructType.fromDDL(_CUT_FIELDS))
     result = blocks.cogroup(delivered(replies)).applyInArrow(lambda rows, got: tasks.cut_repeats(rows, got), schema)

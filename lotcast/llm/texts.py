@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from lotcast.llm.arrays import portions
+from lotcast.llm.arrays import offsets_of, portions
 
 SPACE = ord(" ")
 # Lower-cases A-Z, and turns tab, line feed, vertical tab, form feed and carriage return into spaces.
@@ -38,6 +38,12 @@ class Texts:
         offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
         return Texts(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @staticmethod
+    def joined(parts: Sequence[Texts]) -> Texts:
+        """The texts of one or more parts, in order."""
+        lengths = np.concatenate([part.lengths for part in parts])
+        return Texts(np.concatenate([part.data for part in parts]), offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -1,12 +1,13 @@
 """The array helpers that the operators rest on."""
 
 import numpy as np
+import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotcast.llm.arrays import portions
-from lotcast.llm.parcels import pack, unpack
+from lotcast.llm.parcels import PARCEL_SCHEMA, Route, pack, unpack
 from lotcast.llm.texts import Words
 from lotcast.llm.xxh64 import xxh64
 from tests.llm.corpus import as_texts, words_of
@@ -18,6 +19,31 @@ def test_parcels_give_back_what_was_packed():
         np.testing.assert_array_equal(unpacked, packed, strict=True)
 
 
+@pytest.mark.parametrize("strings", [[], ["", ""], ["one", "", "日本語" * 200]])
+def test_parcels_hold_texts_between_other_columns(strings):
+    before, texts, after = unpack(pack(np.arange(3), as_texts(strings), np.arange(2)))
+    assert [text.decode() for text in texts.to_arrow().to_pylist()] == strings
+    assert (before.tolist(), after.tolist()) == ([0, 1, 2], [0, 1])
+
+
+@pytest.mark.parametrize(("groups", "shuffles"), [(1, 1), (1024, 1), (1025, 2), (25_000_000, 3)])
+def test_a_sender_makes_few_parcels_however_many_groups_there_are(groups, shuffles):
+    route, targets = Route(groups), np.random.default_rng(0).integers(groups, size=50_000)
+    assert len(route.widths) == shuffles
+    assert len(route.send(7, targets, [targets])) <= route.fan_out
+    assert len(route.send(7, targets[:0], [targets[:0]])) == 0
+
+
+def test_forwarded_records_reach_their_targets_in_each_senders_order(spark):
+    route, targets = Route(23, fan_out=3), np.random.default_rng(0).integers(23, size=(23, 100))
+    sent = [route.send(n, own, [np.full(100, n), np.arange(100)]).to_pylist() for n, own in enumerate(targets)]
+    arrived = {}
+    for row in route.forwarded(spark.createDataFrame(sum(sent, []), PARCEL_SCHEMA)).collect():
+        for sender, number in zip(*unpack(row.parcel)):
+            arrived.setdefault((sender, row.target), []).append(number)
+    assert arrived == {(n, to): np.flatnonzero(own == to).tolist() for n, own in enumerate(targets) for to in own}
+
+
 def test_portions_hold_whole_ranges_and_a_large_one_alone():
     assert list(portions(np.array([0, 2, 4, 4, 20, 21]), 5)) == [(0, 3), (3, 4), (4, 5)]
 

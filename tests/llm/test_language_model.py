@@ -72,6 +72,13 @@ def test_trigram_scores_equal_the_textbook(frame):
     assert score_texts(frame([], DOCS), model).collect() == []
 
 
+def test_counts_that_are_summed_on_their_way_give_the_same_scores(frame):
+    model = train_model(frame(TRAINING, DOCS).repartition(5, "doc_id"), shard_size=6000, fan_out=3)
+    textbook = Textbook([text for _, text in TRAINING], 3)
+    assert min(model.shards[1:]) > 3
+    assert_scores_match(score_texts(frame(TRAINING + HELD_OUT, DOCS), model), textbook)
+
+
 def test_a_four_gram_model_in_a_remote_store_is_reloaded_and_shipped(spark, frame, tmp_path):
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
     train_model(frame(TRAINING[:200], DOCS), order=4, folder="viewfs://models/all/new")

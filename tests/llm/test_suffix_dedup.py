@@ -66,7 +66,10 @@ def test_a_collision_is_caught_by_the_verification():
     assert order.tolist() == [1, 0] and shared.tolist() == [0, 0]
 
 
-@pytest.mark.parametrize(("length", "sizes"), [(50, {}), (17, {"block_bytes": 40_000, "crowd": 8})])
+@pytest.mark.parametrize(
+    ("length", "sizes"),
+    [(50, {}), (17, {"block_bytes": 40_000, "crowd": 8}), (50, {"block_bytes": 30_000, "crowd": 8, "fan_out": 3})],
+)
 def test_removal_equals_brute_force_and_keeps_other_columns(frame, length, sizes):
     rows = planted_rows()
     clashing = {name: F.col("doc_id") for name in ("block", "row", "cut", "id", "added", "a.b", "KEPT")}
