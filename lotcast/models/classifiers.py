@@ -9,12 +9,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.models.ensembles import SEED
+from lotcast.models.ensembles import SEED, BoostedClassifier
+from lotcast.models.shared import settled_examples
 from lotcast.operators.versions import union_all
 from lotcast.session import run_together
 from lotcast.sources.tables import literal_frame
@@ -27,22 +28,25 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
-def fit_classifiers(training: DataFrame, features: Sequence[str], label: str, seed: int = SEED) -> dict[str, Model]:
+def fit_classifiers(
+    training: DataFrame, features: Sequence[str], label: str, key: Sequence[str], seed: int = SEED
+) -> dict[str, Model]:
     """Fit a logistic model and a forest that weigh both classes equally, and boosted trees.
 
-    Without both classes there is nothing to learn, and no model is returned.
+    The ``key`` columns identify a row. Without both classes there is nothing to learn, and no model is returned.
     """
     rows, positives = training.select(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if not 0 < positives < rows:
         return {}
     balance = F.when(F.col(label) == 1, rows / (2 * positives)).otherwise(rows / (2 * (rows - positives)))
-    examples = _with_vector(training, features).withColumns({"label": F.col(label), "balance": balance})
+    columns = F.array(*features).alias("inputs"), F.col(label).alias("label"), balance.alias("balance")
+    examples = settled_examples(training.select(*key, *columns), rows, key)
     # MLlib sets the penalty against the mean loss rather than the summed loss.
     penalty = 1 / (INVERSE_PENALTY * rows)
     estimators = {
         "logistic": LogisticRegression(weightCol="balance", regParam=penalty, standardization=False),
         "forest": RandomForestClassifier(weightCol="balance", numTrees=200, maxDepth=4, seed=seed),
-        "boosted": GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.05, seed=seed),
+        "boosted": BoostedClassifier(trees=100, depth=3, rate=0.05, subsample=1.0, seed=seed).estimator(),
     }
     fits = (partial(estimator.fit, examples) for estimator in estimators.values())
     return dict(zip(estimators, run_together(training.sparkSession, *fits)))

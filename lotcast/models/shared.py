@@ -92,31 +92,31 @@ class SharedModel:
         return splits.groupBy(F.col("nodeData.split.featureIndex").alias("place")).agg(F.sum(removed).alias("gain"))
 
 
-def fit_shared(spec: ModelSpec, samples: DataFrame) -> SharedModel | None:
-    """Fit a model to all ``samples``, however few a market has. Without any there is no model.
+def settled_examples(rows: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
+    """Make ``count`` rows ready for a fit: their ``inputs`` become the vector ``features``, and their ``key`` goes.
 
-    Rows are dealt out and sorted by their key, so that a seed draws the same subsamples on every run.
+    Rows are dealt out and sorted by that key, so that a seed draws the same subsamples on every run. Without
+    the checkpoint, each of the fit's hundreds of jobs would ship the whole plan of its rows.
     """
-    spark, rows = samples.sparkSession, _rescaled(samples, spec)
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    ordered = rows.repartition(math.ceil(count / ROWS_PER_TASK), *key).sortWithinPartitions(*key)
+    features = array_to_vector(F.col("inputs").cast("array<double>"))
+    return ordered.drop(*key).checkpoint().withColumn("features", features).drop("inputs")
+
+
+def fit_shared(spec: ModelSpec, samples: DataFrame) -> SharedModel | None:
+    """Fit a model to all ``samples``, however few a market has. Without any there is no model."""
+    rows, key = _rescaled(samples, spec), ("market_id", "row_date")
     filled_places = range(len(spec.features) if spec.learner.accepts_gaps else 0)
     middles = (f"coalesce(percentile_approx(inputs[{place}], 0.5), 0D)" for place in filled_places)
     count, *medians = rows.selectExpr("count(*)", *middles).first()
     if not count:
         return None
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
     label = (F.col("y") / _target_unit(spec)).cast("float").alias("label")
-    # Without the checkpoint, each of the fit's hundreds of jobs would ship the whole plan of its rows.
-    examples = (
-        _filled(rows, medians)
-        .select("market_id", "row_date", F.col("inputs").cast("array<float>"), label)
-        .repartition(math.ceil(count / ROWS_PER_TASK), "market_id", "row_date")
-        .sortWithinPartitions("market_id", "row_date")
-        .select("inputs", "label")
-        .checkpoint()
-        .select(array_to_vector(F.col("inputs").cast("array<double>")).alias("features"), "label")
-    )
-    return SharedModel(spec, spec.learner.estimator().fit(examples), medians)
+    examples = _filled(rows, medians).select(*key, F.col("inputs").cast("array<float>"), label)
+    return SharedModel(spec, spec.learner.estimator().fit(settled_examples(examples, count, key)), medians)
 
 
 def written_together(
