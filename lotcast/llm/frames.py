@@ -76,3 +76,23 @@ class ScratchTable:
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows of a :class:`ScratchTable`: computed once, cut from their lineage, and safe from lost executors."""
     return ScratchTable(rows, purpose).rows
+
+
+def dealt_evenly(rows: DataFrame, digest: Column, size: Column, per_group: int, column: str) -> tuple[DataFrame, int]:
+    """Deal rows by their ``digest`` into groups of about ``per_group`` of ``size``, and say how many groups that is.
+
+    ``column`` is added with each row's group, which is the same on every pass and retry. Rows that share a
+    digest stay together, unless they alone would overfill a group: those are spread over all groups.
+    """
+    key = unused_name(rows, "deal")
+    keyed = rows.withColumn(key, digest)
+    loads = keyed.groupBy(key).agg(F.count("*").alias("copies"), F.sum(size).alias("load"))
+    if_crowded = F.when((F.col("copies") > 1) & (F.col("load") > per_group), F.col(key)).alias(key)
+    totals = materialized(loads.groupBy(if_crowded).agg(F.sum("load").alias("load")), "loads")
+    total, crowded = totals.select(F.sum("load"), F.count(key)).first()
+    if crowded:
+        # Only a serial number tells such rows apart, and writing it down fixes it.
+        salted = keyed.join(totals, key, "left_semi").withColumn(key, F.xxhash64(F.monotonically_increasing_id()))
+        keyed = keyed.join(totals, key, "left_anti").unionByName(materialized(salted, "repeated-rows"))
+    groups = group_count(rows.sparkSession, total, per_group)
+    return keyed.withColumn(column, F.pmod(key, F.lit(groups)).cast("int")).drop(key), groups

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotcast.llm.arrays import expand, mix, offsets_of, portions, run_offsets, shards_of, steps
-from lotcast.llm.frames import group_count, grouped, unused_name
+from lotcast.llm.frames import dealt_evenly, grouped, unused_name
 from lotcast.llm.parcels import FAN_OUT, PARCEL_SCHEMA, Route, open_parcels
 from lotcast.llm.suffix_sort import Polynomial, PrefixHashes, sort_suffixes
 from lotcast.llm.texts import Texts
@@ -281,24 +281,21 @@ def remove_repeats(
     with the same id. A null id counts as the largest.
 
     A task holds about ``block_bytes`` of text at a time, and always whole texts; copies of a text spread
-    over the blocks by their ids. An anchor is spread over all shards when it occurs more than ``crowd``
+    over the blocks, even under one id. An anchor is spread over all shards when it occurs more than ``crowd``
     times. With more than ``fan_out`` blocks, pieces take a further shuffle on the way to their shard.
     None of these three settings affects the result.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
-    size = docs.select(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + min_length)).first()[0]
-    groups = group_count(docs.sparkSession, size, block_bytes)
-    route = Route(groups, fan_out)
-    tasks = _Tasks(min_length, route, crowd)
-
-    dealt = docs.select(
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(groups)).cast("int").alias("block"),
+    boxed = docs.select(
         F.col(id_col).cast("bigint").alias("id"),
         F.col(text_col).cast("string").alias("text"),
         F.struct("*").withField(text_col, F.lit("")).alias("row"),
     )
-    blocks = grouped(dealt, "block", groups)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + min_length
+    dealt, groups = dealt_evenly(boxed, F.xxhash64("id", "text"), size, block_bytes, "block")
+    blocks, route = grouped(dealt, "block", groups), Route(groups, fan_out)
+    tasks = _Tasks(min_length, route, crowd)
 
     def delivered(parcels: DataFrame):
         return grouped(parcels, "target", groups)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotcast.llm.frames import group_count, grouped, materialized
+from lotcast.llm.frames import dealt_evenly, grouped, materialized
 from lotcast.llm.mtree import Entries, MTree, bulk_load
 
 INDEX_SCHEMA = (
@@ -45,7 +45,6 @@ def build_index(vectors: DataFrame, tree_size: int = 16_384, page_size: int = 12
     """The entries of M-trees over all rows of :func:`quantized`, with about ``tree_size`` vectors to a tree."""
     if page_size < 2:
         raise ValueError("page_size must be at least 2")
-    trees = group_count(vectors.sparkSession, vectors.count(), tree_size)
 
     def build(table):
         table = table.sort_by([("id", "ascending"), ("digest", "ascending")])
@@ -53,9 +52,10 @@ def build_index(vectors: DataFrame, tree_size: int = 16_384, page_size: int = 12
         held = table.select(["tree", "id", "vector"]).take(entries.pop("row"))
         return pa.table({**dict(zip(held.column_names, held.columns)), **entries})
 
-    digest = F.xxhash64("id", "vector")
-    dealt = vectors.select(F.pmod(digest, F.lit(trees)).alias("tree"), "id", "vector", digest.alias("digest"))
-    return materialized(grouped(dealt, "tree", trees).applyInArrow(build, INDEX_SCHEMA), "m-trees")
+    rows = vectors.select("id", "vector", F.xxhash64("id", "vector").alias("digest"))
+    dealt, trees = dealt_evenly(rows, F.col("digest"), F.lit(1), tree_size, "tree")
+    members = grouped(dealt.withColumn("tree", F.col("tree").cast("bigint")), "tree", trees)
+    return materialized(members.applyInArrow(build, INDEX_SCHEMA), "m-trees")
 
 
 def _answers(entries: pa.Table, asked: pa.Table, k: int, exclude_own: bool) -> pa.Table:

@@ -1,12 +1,16 @@
-"""The array helpers that the operators rest on."""
+"""The helpers that the operators rest on."""
+
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lotcast.llm.arrays import portions
+from lotcast.llm.frames import dealt_evenly
 from lotcast.llm.parcels import PARCEL_SCHEMA, Route, pack, unpack
 from lotcast.llm.texts import Words
 from lotcast.llm.xxh64 import xxh64
@@ -44,6 +48,16 @@ def test_forwarded_records_reach_their_targets_in_each_senders_order(spark):
     assert arrived == {(n, to): np.flatnonzero(own == to).tolist() for n, own in enumerate(targets) for to in own}
 
 
+def test_a_row_that_fills_a_third_of_a_table_is_dealt_over_all_groups(spark):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, NULL, id) AS deal")
+    dealt, groups = dealt_evenly(rows, F.xxhash64("deal"), F.lit(2), 600, "group")
+    found = Counter(map(tuple, dealt.collect()))
+    sizes = Counter(group for _, group in found.elements())
+    assert groups == len(sizes) == 30 and max(sizes.values()) < 400
+    assert Counter(value for value, _ in found.elements()) == Counter(n if n % 3 else None for n in range(9000))
+    assert Counter(map(tuple, dealt.repartition(3).collect())) == found
+
+
 def test_portions_hold_whole_ranges_and_a_large_one_alone():
     assert list(portions(np.array([0, 2, 4, 4, 20, 21]), 5)) == [(0, 3), (3, 4), (4, 5)]
 

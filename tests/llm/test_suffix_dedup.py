@@ -79,5 +79,13 @@ def test_removal_equals_brute_force_and_keeps_other_columns(frame, length, sizes
     assert all(row[name] == row.doc_id for row in found for name in clashing if name != "KEPT")
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_judged_alike_in_every_block(frame):
+    repeated = f"{prose(5, 30)} {prose(1, 60)}"
+    rows = [*planted_rows(), *[(60, repeated)] * 200, *[(None, repeated)] * 200, (20_000, prose(5, 30))]
+    found = remove_repeats(frame(rows, DOCS), block_bytes=30_000).collect()
+    results = [(r.doc_id, r.n_bytes, tuple(map(tuple, r.removed_spans)), bytes(r.kept), r.text) for r in found]
+    assert Counter(results) == Counter(by_brute_force(rows, 50))
+
+
 def test_an_empty_table_stays_empty(frame):
     assert remove_repeats(frame([], DOCS)).collect() == []

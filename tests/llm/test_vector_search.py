@@ -52,6 +52,14 @@ def test_a_forest_searched_in_blocks_equals_brute_force(frame):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_a_row_repeated_many_times_overfills_no_tree(frame):
+    vectors = quantized(frame([*((n, [n / 1024]) for n in range(200)), *[(500, [197.5 / 1024])] * 200], VECTORS))
+    index = build_index(vectors, tree_size=40)
+    assert index.where("child < 0").groupBy("tree").count().agg(F.max("count")).first()[0] < 80
+    found = top_k(index, vectors.where("id = 1"), k=5).orderBy("rank").collect()
+    assert [(row.id, row.score) for row in found] == [(199, 199), (198, 198), (197, 197), (500, 197), (500, 197)]
+
+
 def test_products_beyond_a_bigint_stop_at_its_limits():
     vectors = np.array([[2**40], [-(2**40)], [3]])
     _, scores = MTree(bulk_load(vectors, 2), vectors, np.arange(3)).search(vectors[0], 5)
