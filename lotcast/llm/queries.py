@@ -8,17 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.llm.byte_network import ByteNetwork
+from lotcast.llm.byte_pairs import Vocabulary, encode_bytes
 from lotcast.llm.decontamination import flag_contamination
+from lotcast.llm.frames import attach
 from lotcast.llm.language_model import score_texts, train_model
 from lotcast.llm.merges import PieceModel
+from lotcast.llm.prefix_trie import PrefixTrie, build_trie
 from lotcast.llm.quality import score_quality, train_classifier
 from lotcast.llm.sentence_pieces import encode_texts
 from lotcast.llm.sharding import assign_shards, rendezvous_shard
 from lotcast.llm.simhash import near_duplicate_groups
+from lotcast.llm.structure_repair import Repairs, repair_conversations
 from lotcast.llm.suffix_dedup import remove_repeats
+from lotcast.llm.turns import joined_digests, same
 from lotcast.llm.vector_search import build_index, quantized, top_k
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARD_WEIGHTS = (1.0,) * 8
 
 # What :func:`nearest_vectors` gives for vectors of one length, in DuckDB's SQL and by scoring every pair.
@@ -43,9 +49,16 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a file in ``tokenizer_dir``, by default the folder that the variable TOKENIZER_DIR names."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Give the folder that holds {name}, or set TOKENIZER_DIR to it")
+    return os.path.join(folder, name)
+
+
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
-    """The SentencePiece model in ``tokenizer_dir``, by default the folder that the variable TOKENIZER_DIR names."""
-    return PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    """The SentencePiece model in the tokenizers' folder."""
+    return PieceModel.load(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +133,38 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it shares 13 words with a benchmark item, two substitutions allowed, and how much."""
     flagged = flag_contamination(_texts(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "overlap_words", "n_items", "first_item")
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with digests of their ids and of the bytes they decode to."""
+    vocabulary = Vocabulary.load(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
+    ids = F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256")
+    encoded = encode_bytes(_texts(spark, data_dir), vocabulary, decode=True)
+    return encoded.select("doc_id", "n_tokens", ids, F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _with_digest(rows: DataFrame, digests: DataFrame, key: str, name: str) -> DataFrame:
+    of_nothing = F.sha2(F.lit(""), 256)
+    return attach(rows, digests, same(key)).withColumn(name, F.coalesce("sha256", of_nothing)).drop("sha256")
+
+
+def trie_summary(trie: PrefixTrie) -> DataFrame:
+    """Every node's figures, and a digest of the ids of the conversations that end there."""
+    ends = joined_digests(trie.ends, "node", "conv_id", F.col("conv_id"), ",")
+    return _with_digest(trie.nodes, ends, "node", "ends_sha256").drop("node", "digest")
+
+
+def repair_summary(repairs: Repairs) -> DataFrame:
+    """Every conversation's faults and repair, and a digest of its repaired turns as lines of ``role:text``."""
+    lines = joined_digests(repairs.turns, "conv_id", "position", F.concat_ws(":", "role", "text"), "\n")
+    return _with_digest(repairs.report, lines, "conv_id", "repaired_sha256")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct run of opening turns: the conversations that share it, and the words that sharing saves."""
+    return trie_summary(build_trie(read_corpus(spark, data_dir, "conversations")))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's faults, and the cheapest edits after which user and assistant take turns."""
+    return repair_summary(repair_conversations(read_corpus(spark, data_dir, "conversations")))
