@@ -20,5 +20,6 @@ VALIDATION_KEY = ["market_id", "target_date", "horizon_days"]
 
 # A variant names a set of features, and a model names the learner that is fitted to them.
 VARIANT_KEY = ["horizon_days", "variant"]
-MODEL_KEY = ["market_id", "horizon_days", "variant", "model"]
+SPEC_KEY = ["horizon_days", "variant", "model"]
+MODEL_KEY = ["market_id", *SPEC_KEY]
 FEATURE_KEY = ["market_id", "feature"]

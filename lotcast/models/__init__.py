@@ -1 +1,8 @@
-"""Backtesting, feature selection, training and forecasting."""
+"""Fitting, backtesting, choosing features for, saving and serving models."""
+
+from pyspark import cloudpickle
+
+import lotcast
+
+# Tasks carry the code that they need, so executors do not have to install this package.
+cloudpickle.register_pickle_by_value(lotcast)

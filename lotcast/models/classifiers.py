@@ -9,13 +9,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.models.ensembles import SEED, BoostedClassifier
-from lotcast.models.shared import settled_examples
+from lotcast.models.ensembles import SEED
+from lotcast.models.supplied import settled_examples
 from lotcast.operators.versions import union_all
 from lotcast.session import run_together
 from lotcast.sources.tables import literal_frame
@@ -41,12 +41,12 @@ def fit_classifiers(
     balance = F.when(F.col(label) == 1, rows / (2 * positives)).otherwise(rows / (2 * (rows - positives)))
     columns = F.array(*features).alias("inputs"), F.col(label).alias("label"), balance.alias("balance")
     examples = settled_examples(training.select(*key, *columns), rows, key)
-    # MLlib sets the penalty against the mean loss rather than the summed loss.
+    # MLlib sets the penalty against the mean loss rather than the summed loss, and its gradients are doubled.
     penalty = 1 / (INVERSE_PENALTY * rows)
     estimators = {
         "logistic": LogisticRegression(weightCol="balance", regParam=penalty, standardization=False),
         "forest": RandomForestClassifier(weightCol="balance", numTrees=200, maxDepth=4, seed=seed),
-        "boosted": BoostedClassifier(trees=100, depth=3, rate=0.05, subsample=1.0, seed=seed).estimator(),
+        "boosted": GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.05 / 2, seed=seed),
     }
     fits = (partial(estimator.fit, examples) for estimator in estimators.values())
     return dict(zip(estimators, run_together(training.sparkSession, *fits)))

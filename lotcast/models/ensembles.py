@@ -1,38 +1,55 @@
-"""The tree ensembles. MLlib fits each of them across the cluster, to the rows of all markets at once."""
+"""The learners that all markets share: the ensembles that :mod:`lotcast.models.trees` grows, and supplied ones."""
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 SEED = 42
 
+# A classifier that has seen only one class starts this far from certainty.
+_LEAST_PROBABILITY = 1e-6
 
-class Ensemble(ABC):
-    """The settings of an MLlib estimator. One that ``accepts_gaps`` has them filled with the training medians."""
+
+class Ensemble:
+    """A constant plus ``trees`` trees, each scaled by ``rate``. The loss is the squared error unless overridden.
+
+    One that ``accepts_gaps`` has its missing inputs filled with the medians of its training rows.
+    """
 
     name: str
     trees: int
+    depth: int
+    rate: float
+    min_leaf: int
+    seed: int
     accepts_gaps = False
-    # Roughly the heap that the Spark application needs for each such fit in progress.
-    heap_bytes = 100 << 20
 
-    @abstractmethod
-    def estimator(self) -> Estimator:
-        """A new estimator of the column ``label`` from the column ``features``."""
+    def constant(self, mean: np.ndarray) -> np.ndarray:
+        """The best score without any tree, for targets of this mean."""
+        return mean
 
-    def parts(self) -> list[Ensemble]:
-        """Ensembles that can be fitted apart, and whose mean, weighted by their trees, is this one."""
-        return [self]
+    def output(self, scores: np.ndarray) -> np.ndarray:
+        """The predictions that summed scores stand for."""
+        return scores
+
+    def derivatives(self, y: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The residuals, and the curvature of the loss unless that is 1 everywhere."""
+        return (y - scores,)
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Ensemble):
-    """Stochastic gradient boosting of the squared error. Each tree corrects the share ``rate`` of the error left."""
+    """Stochastic gradient boosting. Each tree corrects the share ``rate`` of the error left, on a ``subsample``.
+
+    A tree starts once the one before it has ``head_start`` levels. Each level is split on the residuals of all
+    earlier trees as far as they have grown, and the last level only when they are complete. With a head start of
+    ``depth`` that is the textbook order, at a pass over the rows for every level; with 1, a pass serves one level
+    each of ``depth`` trees.
+    """
 
     trees: int
     depth: int
@@ -41,57 +58,57 @@ class BoostedTrees(Ensemble):
     subsample: float = 0.8
     accepts_gaps: bool = False
     seed: int = SEED
+    head_start: int = 1
     name = "boosted"
-    _kind = GBTRegressor
 
-    def estimator(self):
-        # MLlib's losses are twice the textbook ones, and so are their gradients: half the step makes the same move.
-        return self._kind(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            stepSize=self.rate / 2,
-            minInstancesPerNode=self.min_leaf,
-            subsamplingRate=self.subsample,
-            seed=self.seed,
-        )
+    @property
+    def passes(self) -> int:
+        return (self.trees - 1) * self.head_start + self.depth
 
 
 @dataclass(frozen=True)
 class BoostedClassifier(BoostedTrees):
-    """Gradient boosting of the log loss for a 0/1 target. Predictions are probabilities."""
+    """Gradient boosting of the log loss for a 0/1 target, with a Newton step in each leaf. It gives probabilities."""
+
+    def constant(self, mean):
+        probability = np.clip(mean, _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
+        return np.log(probability / (1 - probability))
+
+    def output(self, scores):
+        return (1 + np.tanh(scores / 2)) / 2
 
-    _kind = GBTClassifier
+    def derivatives(self, y, scores):
+        probability = self.output(scores)
+        return y - probability, probability * (1 - probability)
 
 
 @dataclass(frozen=True)
 class Forest(Ensemble):
-    """The mean of trees grown on bootstrap samples, each split choosing among up to ``split_features`` features.
-
-    Deep trees on all markets' rows are large, so a forest is fitted and applied ``trees_at_once`` at a time.
-    """
+    """The mean of trees grown on bootstrap samples. Every split chooses among all features."""
 
     trees: int
     depth: int
     min_leaf: int
-    split_features: int = 12
-    trees_at_once: int = 20
     seed: int = SEED
     name = "forest"
-    heap_bytes = 400 << 20
-
-    def estimator(self):
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy=str(self.split_features),
-            maxMemoryInMB=24,
-            seed=self.seed,
-        )
-
-    def parts(self):
-        # MLlib adds a partition's number to the seed, so the parts' seeds lie far apart.
-        return [
-            replace(self, trees=min(self.trees_at_once, self.trees - done), seed=self.seed + (done << 20))
-            for done in range(0, self.trees, self.trees_at_once)
-        ]
+
+    @property
+    def rate(self) -> float:
+        return 1 / self.trees
+
+
+@dataclass(frozen=True)
+class Supplied:
+    """Any MLlib estimator or pipeline, or a function that makes one for a given number of training rows.
+
+    It learns the column ``label`` from the vector ``features``, which is standardized by its training rows. A model
+    that gives a ``probability`` is read as a classifier, and any other by its ``prediction``.
+    """
+
+    estimator: Estimator | Callable[[int], Estimator]
+    name: str = "supplied"
+    accepts_gaps: bool = False
+
+    def estimator_for(self, rows: int) -> Estimator:
+        """An estimator of its own for one fit, since fits run side by side."""
+        return self.estimator.copy() if isinstance(self.estimator, Estimator) else self.estimator(rows)

@@ -1,4 +1,4 @@
-"""Backtesting, fitting and applying any mix of models: linear ones per market, and trees that markets share."""
+"""Backtesting, fitting and applying any mix of models: linear ones per market, and those that markets share."""
 
 from __future__ import annotations
 
@@ -10,68 +10,120 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotcast.keys import MODEL_KEY
-from lotcast.models import per_market, shared
+from lotcast.models import per_market
+from lotcast.models.ensembles import Ensemble, Supplied
+from lotcast.models.refits import FoldCalendar
 from lotcast.models.samples import FeatureTables, Samples, of_model, training_samples
+from lotcast.models.shared import TreeModels
 from lotcast.models.specs import ModelSpec, by_kind
+from lotcast.models.supplied import SuppliedModels
 from lotcast.operators.folds import TOO_FEW_ROWS, walk_forward
 from lotcast.operators.versions import union_all
 from lotcast.session import run_together
 from lotcast.sources.files import staged
 
+SharedModels = TreeModels | SuppliedModels
+
+
+def shared_kinds(specs: Sequence[ModelSpec]) -> dict[type[SharedModels], list[ModelSpec]]:
+    """The specs that markets share, by the class that fits and holds their models."""
+    kinds = {TreeModels: Ensemble, SuppliedModels: Supplied}
+    grouped = {holder: [spec for spec in specs if isinstance(spec.learner, kind)] for holder, kind in kinds.items()}
+    return {holder: own for holder, own in grouped.items() if own}
+
+
+def fit_shared(samples: DataFrame, stages: Mapping[ModelSpec, int]) -> list[SharedModels]:
+    """For each spec, fit so many models: that of a stage learns from the samples whose ``stage`` is at most its own."""
+    fits = (partial(kind.fit, samples, {spec: stages[spec] for spec in own}) for kind, own in shared_kinds(stages).items())
+    return run_together(samples.sparkSession, *fits)
+
+
+def in_one_stage(samples: DataFrame) -> DataFrame:
+    """Samples for models that have just one stage."""
+    return samples.withColumn("stage", F.lit(0))
+
 
 @dataclass(frozen=True)
 class Fitted:
-    """Each market's ``parameters``, and the ``trees`` that all markets share, by the keys of their specs.
+    """Each market's ``parameters``, and the models that are ``shared`` by all markets.
 
-    A market is trained for a model if it has parameters for it. For trees, that is just its number of samples.
+    A market is trained for a model if it has parameters for it. For a shared one, that is its number of samples.
     """
 
     parameters: DataFrame
-    trees: Mapping[tuple, shared.SharedModel]
+    shared: Sequence[SharedModels]
 
 
-def with_folds(samples: Samples) -> Samples:
-    """Split each model's samples into its horizon's walk-forward folds."""
-    return lambda specs: walk_forward(samples(specs), MODEL_KEY, [spec.horizon for spec in specs])
+def _parameters(samples: Samples, specs: Sequence[ModelSpec]) -> DataFrame:
+    (linear, shared), parameters = by_kind(specs), []
+    if linear:
+        parameters.append(per_market.fit(samples(linear), linear))
+    if shared:
+        sizes = samples(shared).groupBy(MODEL_KEY).count().where(F.col("count") > TOO_FEW_ROWS)
+        parameters.append(sizes.selectExpr(*MODEL_KEY, "'samples' AS parameter", "array(double(count)) AS values"))
+    return union_all(parameters)
 
 
-def predict_folds(samples: Samples, specs: Sequence[ModelSpec], refit_growth: float = shared.REFIT_GROWTH) -> DataFrame:
-    """Give the test rows of purged walk-forward folds a ``prediction`` and ``spread`` from earlier outcomes only.
+class WalkForward:
+    """Models over purged walk-forward folds, each of which learns from earlier outcomes only.
 
-    Linear models are refitted for every fold, and trees whenever history has grown by ``refit_growth``.
+    Linear models are refitted for every market and fold, when they are needed. Shared ones are fitted right away, for
+    every cut-off of a :class:`FoldCalendar`; with ``final``, to all samples as well, at no cost in Spark jobs.
     """
-    (linear, trees), split, parts = by_kind(specs), with_folds(samples), []
-    if linear:
-        parts.append(per_market.predict_folds(split(linear), linear))
-    if trials := shared.walk_forward_trials(split, trees, refit_growth):
-        parts.append(shared.run_trials(trials))
-    return union_all(parts or [shared.without_predictions(split(specs))])
 
-
-def backtest(tables: FeatureTables, specs: Sequence[ModelSpec], refit_growth: float = shared.REFIT_GROWTH) -> DataFrame:
-    """:func:`predict_folds` over all usable rows. Trees read ``tables`` many times, so stage those first."""
-    return predict_folds(partial(training_samples, tables), specs, refit_growth)
+    def __init__(self, samples: Samples, specs: Sequence[ModelSpec], final: bool = False):
+        self.samples, self.specs, self.final, self.shared = samples, specs, final, []
+        self.linear, pooled = by_kind(specs)
+        if pooled:
+            rows = samples(pooled)
+            self.calendar = FoldCalendar.of(rows, pooled)
+            stages = {spec: len(dates) + final for spec, dates in self.calendar.dates.items()}
+            self.shared, self.tested = fit_shared(self.calendar.with_stages(rows), stages), self.calendar.test_rows(rows)
+
+    def _linear_split(self) -> DataFrame:
+        return walk_forward(self.samples(self.linear), MODEL_KEY, [spec.horizon for spec in self.linear]).drop("position")
+
+    def predictions(self) -> DataFrame:
+        """The test rows with their ``prediction`` and ``spread``, and the ``cutoff_date`` of a shared model."""
+        parts = [models.predict(self.tested).drop("stage") for models in self.shared]
+        if self.linear:
+            own = per_market.predict_folds(self._linear_split(), self.linear)
+            parts.append(own.selectExpr("*", "date(NULL) AS cutoff_date"))
+        return union_all(parts)
+
+    def shuffle_drops(self, shuffles: int, seed: int) -> DataFrame:
+        """Rows whose sum is, by spec and feature's ``place``, the ``drop`` in all folds' scores when it is shuffled."""
+        parts = [models.shuffle_drops(self.tested, shuffles, seed) for models in self.shared]
+        if self.linear:
+            parts.append(per_market.shuffle_drops(self._linear_split(), self.linear, shuffles, seed))
+        return union_all(parts)
+
+    def fitted(self) -> Fitted:
+        """The models of all samples."""
+        if not self.final:
+            raise ValueError("Final models were not asked for")
+        last = {spec: len(dates) for spec, dates in self.calendar.dates.items()} if self.shared else {}
+        return Fitted(_parameters(self.samples, self.specs), [models.at(last) for models in self.shared])
+
+
+def backtest(tables: FeatureTables, specs: Sequence[ModelSpec]) -> DataFrame:
+    """:meth:`WalkForward.predictions` for all usable rows. Shared models read ``tables`` often, so stage those first."""
+    return WalkForward(partial(training_samples, tables), specs).predictions()
 
 
 def fit(tables: FeatureTables, specs: Sequence[ModelSpec]) -> Fitted:
-    """Fit every model to all its usable rows. Trees learn from short histories too, but do not serve them."""
-    (linear, trees), parameters, models = by_kind(specs), [], []
-    if linear:
-        parameters.append(per_market.fit(training_samples(tables, linear), linear))
-    if trees:
-        sizes = training_samples(tables, trees).groupBy(MODEL_KEY).count().where(F.col("count") > TOO_FEW_ROWS)
-        parameters.append(sizes.selectExpr(*MODEL_KEY, "'samples' AS parameter", "array(double(count)) AS values"))
-        fits = (partial(shared.fit_shared, spec, training_samples(tables, [spec])) for spec in trees)
-        models = run_together(sizes.sparkSession, *fits, at_most=shared.CONCURRENT_FITS)
-    return Fitted(union_all(parameters), {model.spec.key: model for model in models if model})
+    """Fit every model to all its usable rows. Shared ones learn from short histories too, but do not serve them."""
+    pooled = by_kind(specs)[1]
+    shared = fit_shared(in_one_stage(training_samples(tables, pooled)), dict.fromkeys(pooled, 1)) if pooled else []
+    return Fitted(_parameters(partial(training_samples, tables), specs), shared)
 
 
 def predict(fitted: Fitted, inputs: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     """Give each input its model's ``prediction`` and ``spread``. Those of untrained markets have no row."""
-    (linear, trees), parts = by_kind(specs), []
-    if trees:
+    (linear, pooled), parts = by_kind(specs), []
+    if pooled:
         inputs = staged(inputs.join(fitted.parameters, MODEL_KEY, "left_semi"), "inputs")
+        parts += [models.predict(in_one_stage(inputs)).drop("stage") for models in fitted.shared]
     if linear:
         parts.append(per_market.predict(fitted.parameters.where(of_model(*linear)), inputs, linear))
-    parts += [model.predict(inputs.where(of_model(spec))) for spec in trees if (model := fitted.trees.get(spec.key))]
-    return union_all(parts or [shared.without_predictions(inputs)])
+    return union_all(parts)

@@ -11,21 +11,20 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import lotcast
-from lotcast.keys import MODEL_KEY
+from lotcast.keys import MODEL_KEY, SPEC_KEY
 from lotcast.models.learners import Parameters
 from lotcast.models.specs import ModelSpec
 from lotcast.operators.folds import TOO_FEW_ROWS
 
-# Tasks carry the code that they need, so executors do not have to install this package.
-cloudpickle.register_pickle_by_value(lotcast)
-
 PREDICTION_COLUMNS = "prediction double, spread double"
+DROPS = "horizon_days int, variant string, model string, place int, drop double"
+# R² says nothing about a target that moves less than this.
+FLAT_TARGET = 1e-12
 
 # A task gives its result piece by piece: the places of some samples, and their values in each new column.
 Piece = tuple[Sequence[int], Sequence[Sequence]]
@@ -52,7 +51,7 @@ class History:
             yield test, spec.learner.fit(self.x[:size], y[:size])
 
 
-class _Result:
+class Result:
     """The layout of a task's result: the ``kept`` columns of its samples, and then the ``added`` ones."""
 
     def __init__(self, samples: DataFrame, kept: Sequence[str], added: str):
@@ -76,7 +75,7 @@ def _spec_of(key: tuple[pa.Scalar, ...], specs: Sequence[ModelSpec]) -> ModelSpe
 
 def per_model(samples: DataFrame, specs: Sequence[ModelSpec], task: Task, kept: Sequence[str], added: str) -> DataFrame:
     """Run ``task`` on every market and model. Its rows have the ``kept`` columns of a sample and the ``added`` ones."""
-    result = _Result(samples, kept, added)
+    result = Result(samples, kept, added)
 
     def run(key, table):
         history = History(table)
@@ -96,6 +95,23 @@ def predict_folds(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     return per_model(samples, specs, task, samples.drop("x").columns, PREDICTION_COLUMNS)
 
 
+def shuffle_drops(split: DataFrame, specs: Sequence[ModelSpec], shuffles: int, seed: int) -> DataFrame:
+    """For every market, fold and feature's ``place``, the R² that is lost by shuffling it."""
+
+    def task(spec, history):
+        for test, learned in history.fitted_folds(spec):
+            rows = np.tile(test, (shuffles, 1))
+            rows, donors = rows.ravel(), np.random.default_rng([seed, test[0]]).permuted(rows, axis=1).ravel()
+            x, y = history.x[rows], history["y"][rows, None]
+            if np.ptp(y) > FLAT_TARGET:
+                shuffled = spec.learner.predict_swapped(learned, x, history.x[donors])
+                added_error = (shuffled - y) ** 2 - (spec.learner.predict(learned, x)[:, None] - y) ** 2
+                yield [0], ([added_error.mean(axis=0) / y.var()],)
+
+    drops = per_model(split, specs, task, SPEC_KEY, "drops array<double>")
+    return drops.select(*SPEC_KEY, F.posexplode("drops").alias("place", "drop"))
+
+
 def fit(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     """Fit every model that has enough samples to all of them. Each ``parameter`` is a row with its ``values``."""
 
@@ -109,7 +125,7 @@ def fit(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
 
 def predict(models: DataFrame, inputs: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     """Give each input the ``prediction`` and ``spread`` of its model from :func:`fit`. Those without one drop out."""
-    result = _Result(inputs, inputs.drop("x").columns, PREDICTION_COLUMNS)
+    result = Result(inputs, inputs.drop("x").columns, PREDICTION_COLUMNS)
 
     def run(key, model, table):
         if not len(model) or not len(table):

@@ -5,18 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.models.fitting import Fitted
-from lotcast.models.shared import SharedModel
+from lotcast.models.fitting import Fitted, shared_kinds
 from lotcast.models.specs import MODEL_VERSION, SERVED_MODELS, ModelSpec
-from lotcast.session import run_together
 from lotcast.sources.files import Editions, save
 from lotcast.sources.tables import literal_frame
 
@@ -24,7 +20,7 @@ log = logging.getLogger(__name__)
 
 MANIFEST_SCHEMA = (
     "horizon_days int, variant string, model string, target string, features array<string>, "
-    "learner string, model_version string, stored_values bigint, has_trees boolean, medians array<double>"
+    "learner string, model_version string, stored_values bigint"
 )
 
 
@@ -47,18 +43,6 @@ def _count_values(parameters: DataFrame) -> int:
     return parameters.select(F.sum(F.array_size("values"))).first()[0] or 0
 
 
-def _trees_path(folder: str, spec: ModelSpec) -> str:
-    return "{}/trees/{}-{}-{}".format(folder, *spec.key)
-
-
-def _save_trees(folder: str, trees: SharedModel) -> None:
-    PipelineModel([trees.model]).save(_trees_path(folder, trees.spec))
-
-
-def _load_trees(folder: str, spec: ModelSpec, medians: Sequence[float]) -> SharedModel:
-    return SharedModel(spec, PipelineModel.load(_trees_path(folder, spec)).stages[0], medians)
-
-
 class ModelRegistry:
     """A folder of model sets, of which the newest finished one is served."""
 
@@ -67,30 +51,27 @@ class ModelRegistry:
         self.editions = Editions(spark, path)
 
     def save(self, specs: Sequence[ModelSpec], fitted: Fitted, version: str = MODEL_VERSION) -> ModelSet:
-        """Write the parameters and the trees, and after them the manifest that describes them."""
+        """Write the parameters and the shared models, and after them the manifest that describes them."""
         with self.editions.new("models") as folder:
             saved = save(fitted.parameters, f"{folder}/parameters")
-            run_together(self.spark, *(partial(_save_trees, folder, trees) for trees in fitted.trees.values()))
-            size, entries = _count_values(saved), []
-            for spec in specs:
-                trees = fitted.trees.get(spec.key)
-                filling = trees is not None, list(trees.medians) if trees else []
-                entries.append((*_identity(spec), list(spec.features), repr(spec.learner), version, size, *filling))
+            for models in fitted.shared:
+                models.save(folder)
+            size = _count_values(saved)
+            entries = [(*_identity(spec), list(spec.features), repr(spec.learner), version, size) for spec in specs]
             literal_frame(self.spark, entries, MANIFEST_SCHEMA).coalesce(1).write.json(f"{folder}/manifest")
-        return ModelSet(tuple(specs), Fitted(saved, fitted.trees), version)
+        return ModelSet(tuple(specs), Fitted(saved, fitted.shared), version)
 
     def _read(self, folder: str, expected: Sequence[ModelSpec]) -> ModelSet | None:
         manifest = self.spark.read.json(f"{folder}/manifest", schema=MANIFEST_SCHEMA, mode="FAILFAST").collect()
         parameters = self.spark.read.parquet(f"{folder}/parameters")
         size = _count_values(parameters)
-        entries = {entry[:4]: entry for entry in manifest if entry.stored_values == size and entry.medians is not None}
+        entries = {entry[:4]: entry for entry in manifest if entry.stored_values == size}
         if any(_identity(spec) not in entries for spec in expected):
             log.warning("The models in %s are incomplete or were made for other targets.", folder)
             return None
-        specs = {spec.using(entries[_identity(spec)].features): entries[_identity(spec)] for spec in expected}
-        loads = [partial(_load_trees, folder, spec, entry.medians) for spec, entry in specs.items() if entry.has_trees]
-        trees = {model.spec.key: model for model in run_together(self.spark, *loads)}
-        return ModelSet(tuple(specs), Fitted(parameters, trees), manifest[0].model_version)
+        specs = tuple(spec.using(entries[_identity(spec)].features) for spec in expected)
+        shared = [kind.load(self.spark, folder, own) for kind, own in shared_kinds(specs).items()]
+        return ModelSet(specs, Fitted(parameters, shared), manifest[0].model_version)
 
     def load(self, expected: Sequence[ModelSpec] = SERVED_MODELS) -> ModelSet | None:
         """The newest set, with the features that it was trained on.
@@ -104,6 +85,6 @@ class ModelRegistry:
             return None
         try:
             return self._read(folder, expected)
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
             log.warning("The models in %s cannot be read: %s", folder, error)
             return None

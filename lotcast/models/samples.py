@@ -51,6 +51,11 @@ def _features_of(specs: Iterable[ModelSpec]) -> list[str]:
     return list(dict.fromkeys(name for spec in specs for name in spec.features))
 
 
+def features_by_grain(specs: Iterable[ModelSpec]) -> dict[str, list[str]]:
+    """The features that any of the models needs at each grain."""
+    return {grain: _features_of(group) for grain, group in _by_grain(specs).items()}
+
+
 def _feature_tables(panel: DataFrame, specs: Sequence[ModelSpec]) -> FeatureTables:
     return {
         grain: with_future_prices(
@@ -81,6 +86,19 @@ def spec_table(spark: SparkSession, specs: Iterable[ModelSpec]) -> DataFrame:
     return literal_frame(spark, list(rows), "horizon_days int, variant string, n_features int")
 
 
+def spec_frame(
+    spark: SparkSession, specs: Iterable[ModelSpec], layout: str, values: Callable[[ModelSpec], Sequence]
+) -> DataFrame:
+    """One row per spec: its key, and its ``values`` in the columns of ``layout``."""
+    rows = [(*spec.key, *values(spec)) for spec in specs]
+    return literal_frame(spark, rows, f"horizon_days int, variant string, model string, {layout}")
+
+
+def without_predictions(samples: DataFrame) -> DataFrame:
+    """No rows, in the layout that predictions for ``samples`` have."""
+    return samples.drop("x").limit(0).selectExpr("*", "double(NULL) AS prediction", "double(NULL) AS spread")
+
+
 def _one_per_spec(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     """Repeat each row for every model. Each distinct feature set is packed once, however many use it."""
     feature_sets = list(dict.fromkeys(spec.features for spec in specs))
@@ -175,7 +193,7 @@ def with_prices(predictions: DataFrame) -> DataFrame:
 
 def blend(predictions: DataFrame, *extra: Column) -> DataFrame:
     """Merge the predictions that the models of one horizon and variant make for a row into their weighted mean."""
-    own = ("model", "weight", "prediction", "spread")
+    own = ("model", "weight", "cutoff_date", "prediction", "spread")
     mean = F.sum(F.col("weight") * F.col("prediction")) / F.sum("weight")
     return predictions.groupBy(*(name for name in predictions.columns if name not in own)).agg(
         mean.alias("prediction"), F.when(F.count("*") == 1, F.max("spread")).alias("spread"), *extra

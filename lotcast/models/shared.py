@@ -1,217 +1,189 @@
-"""Tree models that all markets share, fitted by MLlib.
+"""Tree models that all markets share: fitting them to samples, applying them, and seeing what they lean on.
 
 Markets trade at very different prices, so features and targets that are prices are measured against the
-row's own price. The number of fits depends only on the calendar; more markets make each fit wider.
+row's own price. Each spec has a model for every ``stage``, which learns from the samples up to that stage.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
-from functools import partial
-from typing import NamedTuple
 
-from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.features.presets import is_price
-from lotcast.functions.windows import Series
-from lotcast.keys import MODEL_KEY
-from lotcast.models.ensembles import Ensemble
-from lotcast.models.samples import Samples
+from lotcast.keys import SPEC_KEY
+from lotcast.models.per_market import FLAT_TARGET, PREDICTION_COLUMNS, Piece, Result
+from lotcast.models.samples import of_model, spec_frame
 from lotcast.models.specs import ModelSpec
-from lotcast.operators.versions import union_all
-from lotcast.session import run_together
-from lotcast.sources.files import scratch_folder
+from lotcast.models.trees.binning import BLOCK_ROWS, Binned, binned, matrix
+from lotcast.models.trees.groves import Grove, fit_groves
+from lotcast.models.trees.histograms import draws
+from lotcast.sources import files
+
+_ROWS_PER_GROUP = 100_000
+# A shuffled row is predicted hundreds of times.
+_SHUFFLED_ROWS_PER_GROUP = 5000
+
+
+def price_unit(x: Column, anchor: Column, prices: Column) -> Column:
+    """What the ``prices`` among the features ``x`` are measured in: the anchor, or without one the largest of them."""
+    largest = F.array_max(F.zip_with(x, prices, lambda value, price: F.when(price, F.abs(value))))
+    return F.when(anchor > 0, anchor).otherwise(F.greatest(largest, F.lit(1.0)))
+
+
+def tree_inputs(x: Column, unit: Column, prices: Column) -> Column:
+    """The features as trees see them. In single precision, the last bit of a distributed sum cannot move a split."""
+    return F.zip_with(x, prices, lambda value, price: F.when(price, value / unit).otherwise(value).cast("float"))
+
+
+def numbered_specs(spark: SparkSession, specs: Sequence[ModelSpec]) -> DataFrame:
+    """Each spec's number as a ``task``, and which of its features are ``prices``."""
+    layout = "task int, prices array<boolean>"
+    return spec_frame(spark, specs, layout, lambda spec: (specs.index(spec), list(map(is_price, spec.features))))
+
+
+def _rescaled(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
+    """The samples of ``specs`` with ``x`` as trees see it, their ``task`` and ``key``, and the ``unit`` of ``y``."""
+    x, unit, prices = map(F.col, ("x", "unit", "prices"))
+    rows = samples.join(numbered_specs(samples.sparkSession, specs), SPEC_KEY)
+    target_unit = F.when(F.col("target").isin("price_change", "future_price"), unit).otherwise(1.0)
+    seen = {"x": tree_inputs(x, unit, prices), "unit": target_unit, "key": F.xxhash64("market_id", "row_date")}
+    return rows.withColumn("unit", price_unit(x, F.col("anchor"), prices)).withColumns(seen).drop("prices")
+
+
+def binned_samples(samples: DataFrame, stages: Mapping[ModelSpec, int], block_rows: int = BLOCK_ROWS) -> Binned:
+    """Bin samples that have a ``stage``, for specs with the given numbers of stages."""
+    wanted = F.col("stage") < F.get(F.lit(list(stages.values())), F.col("task"))
+    rows = _rescaled(samples, list(stages)).where(wanted).selectExpr("task", "stage", "key", "x", "float(y / unit) AS y")
+    return binned(rows, dict(enumerate(spec.learner for spec in stages)), dict(enumerate(stages.values())), block_rows)
+
+
+class _Application:
+    """One model and some of its rows, in a task."""
+
+    def __init__(self, spec: ModelSpec, groves: pa.Table, rows: pa.Table):
+        self.spec, self.rows = spec, rows.sort_by([("market_id", "ascending"), ("row_date", "ascending")])
+        self.groves = [Grove(groves, place) for place in range(len(groves))]
+        self.x, medians = matrix(self.rows["x"]), groves["medians"][0].values.to_numpy()
+        if len(medians):
+            self.x = np.where(np.isnan(self.x), medians, self.x)
+        self.scores = groves["constant"][0].as_py() + np.sort([grove.scores(self.x) for grove in self.groves], 0).sum(0)
+        self.unit = self.rows["unit"].to_numpy()
+        self.predictions = spec.learner.output(self.scores) * self.unit
+
+    def shuffle_drops(self, shuffles: int, seed: int) -> np.ndarray:
+        """By feature, the accuracy or R² that the rows' folds lose in all. Only the trees that use it are walked again."""
+        y, names = self.rows["y"].to_numpy(), np.stack([self.rows[name].to_numpy() for name in ("market_id", "fold")])
+        opens = np.r_[True, np.diff(names).any(axis=0)]
+        fold, outcomes = opens.cumsum() - 1, np.split(y, np.flatnonzero(opens)[1:])
+        if classifies := self.spec.target == "bear":
+            worth = np.array([1 / len(own) for own in outcomes])
+        else:
+            worth = np.array([1 / (len(own) * own.var()) if np.ptp(own) > FLAT_TARGET else 0 for own in outcomes])
+
+        def loss(predictions: np.ndarray, rows: np.ndarray) -> float:
+            misses = (predictions > 0.5) != (y[rows] == 1) if classifies else (predictions - y[rows]) ** 2
+            return (worth[fold[rows]] * misses).sum()
+
+        keys, drops = self.rows["key"].to_numpy().view(np.uint64), np.zeros(self.x.shape[1])
+        donors = np.array([np.lexsort((draws(keys, seed, shuffle), fold)) for shuffle in range(shuffles)])
+        users = [grove.users(len(drops)) for grove in self.groves]
+        for place in np.flatnonzero(np.hstack(users).any(axis=1)):
+            differs = self.x[donors, place] != self.x[:, place]
+            rows = np.nonzero(differs)[1]
+            swapped, scores = self.x[rows], self.scores[rows]
+            swapped[:, place] = self.x[donors[differs], place]
+            for grove, used in zip(self.groves, users):
+                roots = np.flatnonzero(used[place])
+                scores += grove.scores(swapped, roots) - grove.scores(self.x, roots)[rows]
+            shuffled = self.spec.learner.output(scores) * self.unit[rows]
+            drops[place] = (loss(shuffled, rows) - loss(self.predictions[rows], rows)) / shuffles
+        return drops
+
+
+def _count_nodes(groves: DataFrame) -> str:
+    """Counting them reads every file, and so proves that it can be read."""
+    return str(groves.select(F.sum(F.size("value"))).first()[0])
 
-# A fit is hundreds of short jobs in a row, so several must run at once to keep the cluster busy.
-CONCURRENT_FITS = 8
-ROWS_PER_TASK = 100_000
-# A backtest refits its model whenever the history has grown by this factor.
-REFIT_GROWTH = 2.0
-
-
-def _rescaled(samples: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Add the ``inputs``, and the ``unit`` of their prices: the anchor, or without one the largest of them.
-
-    Inputs keep single precision, so that the last bit of a distributed sum cannot move a split.
-    """
-    prices = f"array({', '.join(str(is_price(name)) for name in spec.features)})"
-    largest = f"array_max(zip_with(x, {prices}, (value, price) -> IF(price, abs(value), 0)))"
-    inputs = f"zip_with(x, {prices}, (value, price) -> double(float(IF(price, value / unit, value))))"
-    measured = samples.selectExpr("*", f"IF(anchor > 0, anchor, greatest({largest}, 1)) AS unit")
-    return measured.selectExpr("*", f"{inputs} AS inputs")
 
+@dataclass(frozen=True)
+class TreeModels:
+    """The fitted ensembles of some ``specs``, as a table of ``groves`` by spec and stage."""
+
+    specs: tuple[ModelSpec, ...]
+    groves: DataFrame
+
+    @staticmethod
+    def of(specs: Sequence[ModelSpec], groves: DataFrame) -> TreeModels:
+        """From groves whose ``task`` numbers their spec."""
+        named = groves.join(numbered_specs(groves.sparkSession, specs), "task").drop("task")
+        return TreeModels(tuple(specs), files.staged(named, "groves"))
+
+    @staticmethod
+    def fit(samples: DataFrame, stages: Mapping[ModelSpec, int], block_rows: int = BLOCK_ROWS) -> TreeModels:
+        """Fit all stages of all specs together, however few samples a market has. A stage without any has no model."""
+        return TreeModels.of(list(stages), fit_groves(binned_samples(samples, stages, block_rows)))
+
+    def at(self, stages: Mapping[ModelSpec, int]) -> TreeModels:
+        """Just one stage of each spec, as stage 0."""
+        wanted = spec_frame(self.groves.sparkSession, self.specs, "stage int", lambda spec: [stages[spec]])
+        return replace(self, groves=self.groves.join(wanted, [*SPEC_KEY, "stage"]).withColumn("stage", F.lit(0)))
+
+    def _applied(
+        self, samples: DataFrame, task: Callable[[_Application], Iterable[Piece]], result: Result, group_rows: int
+    ) -> DataFrame:
+        """Run ``task`` on groups of whole markets, each of which is sent a copy of its model."""
+        spark, specs, model = samples.sparkSession, {spec.key: spec for spec in self.specs}, [*SPEC_KEY, "stage"]
+        most, total = samples.groupBy(model).count().select(F.max("count"), F.sum("count")).first()
+        parts = math.ceil((most or 1) / group_rows)
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(2 * (total or 0) / group_rows))
+        rows = _rescaled(samples, self.specs).withColumn("part", F.expr(f"int(pmod(xxhash64(market_id), {parts}))"))
+        copies = self.groves.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+
+        def run(key, groves, table):
+            if not len(groves) or not len(table):
+                return result.assemble(table, [])
+            application = _Application(specs[tuple(part.as_py() for part in key[:3])], groves, table)
+            return result.assemble(application.rows, task(application))
+
+        left, right = (side.repartition(tasks, *model, "part").groupBy(*model, "part") for side in (copies, rows))
+        return left.cogroup(right).applyInArrow(run, result.schema)
 
-def _filled(rows: DataFrame, medians: Sequence[float]) -> DataFrame:
-    if not medians:
-        return rows
-    return rows.withColumn("inputs", F.zip_with("inputs", F.lit(list(medians)), lambda own, usual: F.nvl(own, usual)))
+    def predict(self, samples: DataFrame) -> DataFrame:
+        """Replace the features of samples by the ``prediction`` of their stage's model, if any. There is no ``spread``."""
 
+        def task(application):
+            yield np.arange(len(application.x)), (application.predictions, np.full(len(application.x), np.nan))
 
-def _target_unit(spec: ModelSpec) -> Column:
-    return F.col("unit") if spec.target in ("price_change", "future_price") else F.lit(1.0)
+        result = Result(samples, samples.drop("x").columns, PREDICTION_COLUMNS)
+        return self._applied(samples, task, result, _ROWS_PER_GROUP)
 
+    def shuffle_drops(self, tested: DataFrame, shuffles: int, seed: int) -> DataFrame:
+        """Rows whose sum is, for each feature's ``place``, the ``drop`` in the scores of the ``tested`` folds."""
 
-@dataclass(frozen=True)
-class SharedModel:
-    """A fitted MLlib ``model``, and the ``medians`` that fill its missing inputs if it accepts any."""
+        def task(application):
+            yield [0], ([application.shuffle_drops(shuffles, seed)],)
 
-    spec: ModelSpec
-    model: Model
-    medians: Sequence[float] = ()
+        drops = self._applied(tested, task, Result(tested, SPEC_KEY, "drops array<double>"), _SHUFFLED_ROWS_PER_GROUP)
+        return drops.select(*SPEC_KEY, F.posexplode("drops").alias("place", "drop"))
 
-    def with_inputs(self, samples: DataFrame) -> DataFrame:
-        """Add the ``inputs`` as the model sees them, and their ``unit``."""
-        return _filled(_rescaled(samples, self.spec), self.medians)
+    def gains(self) -> DataFrame:
+        """For each spec and feature's ``place``, as its ``weight``, the squared error that the splits on it remove."""
+        gains = self.groves.select(*SPEC_KEY, F.posexplode("gains").alias("place", "gain"))
+        return gains.groupBy(*SPEC_KEY, "place").agg(F.sum("gain").alias("weight"))
 
-    def with_output(self, rows: DataFrame, inputs: Column, name: str) -> DataFrame:
-        """Add the column ``name``: what the model makes of ``inputs``, in the units of its target."""
-        vectors = rows.select(F.struct("*").alias("row"), array_to_vector(inputs).alias("features"))
-        scored = self.model.transform(vectors)
-        output = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
-        return scored.select("row.*", output.alias(name)).withColumn(name, F.col(name) * _target_unit(self.spec))
+    def save(self, folder: str) -> None:
+        saved = files.save(self.groves, f"{folder}/trees")
+        files.write_text(saved.sparkSession, f"{folder}/tree_nodes.txt", _count_nodes(saved))
 
-    def predict(self, samples: DataFrame) -> DataFrame:
-        """Replace the samples' features by their ``prediction``. Trees give no ``spread``."""
-        predicted = self.with_output(self.with_inputs(samples), F.col("inputs"), "prediction")
-        return predicted.drop("x", "unit", "inputs").withColumn("spread", F.lit(None).cast("double"))
-
-    def split_gains(self, spark: SparkSession) -> DataFrame:
-        """For each feature's ``place``, the ``gain``: the squared error that all splits on it remove."""
-        folder = f"{scratch_folder(spark, 'trees')}/model"
-        self.model.save(folder)
-        # The first tree learns the target itself, and the others twice what is left of it.
-        removed = F.expr("nodeData.gain * nodeData.rawCount / IF(treeID = 0, 1, 4)")
-        splits = spark.read.parquet(f"{folder}/data").where("nodeData.leftChild >= 0")
-        return splits.groupBy(F.col("nodeData.split.featureIndex").alias("place")).agg(F.sum(removed).alias("gain"))
-
-
-def settled_examples(rows: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
-    """Make ``count`` rows ready for a fit: their ``inputs`` become the vector ``features``, and their ``key`` goes.
-
-    Rows are dealt out and sorted by that key, so that a seed draws the same subsamples on every run. Without
-    the checkpoint, each of the fit's hundreds of jobs would ship the whole plan of its rows.
-    """
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
-    ordered = rows.repartition(math.ceil(count / ROWS_PER_TASK), *key).sortWithinPartitions(*key)
-    features = array_to_vector(F.col("inputs").cast("array<double>"))
-    return ordered.drop(*key).checkpoint().withColumn("features", features).drop("inputs")
-
-
-def fit_shared(spec: ModelSpec, samples: DataFrame) -> SharedModel | None:
-    """Fit a model to all ``samples``, however few a market has. Without any there is no model."""
-    rows, key = _rescaled(samples, spec), ("market_id", "row_date")
-    filled_places = range(len(spec.features) if spec.learner.accepts_gaps else 0)
-    middles = (f"coalesce(percentile_approx(inputs[{place}], 0.5), 0D)" for place in filled_places)
-    count, *medians = rows.selectExpr("count(*)", *middles).first()
-    if not count:
-        return None
-    label = (F.col("y") / _target_unit(spec)).cast("float").alias("label")
-    examples = _filled(rows, medians).select(*key, F.col("inputs").cast("array<float>"), label)
-    return SharedModel(spec, spec.learner.estimator().fit(settled_examples(examples, count, key)), medians)
-
-
-def written_together(
-    spark: SparkSession, jobs: Sequence[Callable[[], DataFrame]], heap_bytes: int = Ensemble.heap_bytes
-) -> DataFrame:
-    """Run one or more jobs that each fit a model and give rows, and stack those.
-
-    Each job's rows are written at once, so only the models at work are held in memory, at ``heap_bytes`` each.
-    """
-    folder = scratch_folder(spark, "predictions")
-    paths = [f"{folder}/{number}" for number in range(len(jobs))]
-
-    def write(job: Callable[[], DataFrame], path: str):
-        rows = job()
-        rows.write.parquet(path)
-        return rows.schema
-
-    room = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // heap_bytes
-    writes = (partial(write, job, path) for job, path in zip(jobs, paths))
-    schemas = run_together(spark, *writes, at_most=max(1, min(CONCURRENT_FITS, room)))
-    return spark.read.schema(schemas[0]).parquet(*paths)
-
-
-class Trial(NamedTuple):
-    """A model, the samples that it learns from, and those that it is then applied to."""
-
-    spec: ModelSpec
-    train: DataFrame
-    test: DataFrame
-
-
-def without_predictions(samples: DataFrame) -> DataFrame:
-    """No rows, in the layout of :meth:`SharedModel.predict`."""
-    return samples.drop("x").limit(0).selectExpr("*", "double(NULL) AS prediction", "double(NULL) AS spread")
-
-
-def run_trials(trials: Sequence[Trial]) -> DataFrame:
-    """The predictions of one or more trials. A trial without training rows makes none."""
-
-    def predictions(trial: Trial, part: Ensemble) -> DataFrame:
-        if (model := fit_shared(replace(trial.spec, learner=part), trial.train)) is None:
-            return without_predictions(trial.test)
-        share = part.trees / trial.spec.learner.trees
-        return model.predict(trial.test).withColumn("prediction", F.col("prediction") * share)
-
-    spark, by_size = trials[0].train.sparkSession, defaultdict(list)
-    for trial in trials:
-        for part in trial.spec.learner.parts():
-            by_size[part.heap_bytes].append(partial(predictions, trial, part))
-    batches = (partial(written_together, spark, jobs, size) for size, jobs in by_size.items())
-    rows = union_all(run_together(spark, *batches))
-    if sum(map(len, by_size.values())) == len(trials):
-        return rows
-    return rows.groupBy(rows.drop("prediction").columns).agg(F.sum("prediction").alias("prediction"))
-
-
-def cut_offs(first_row: date, fold_starts: Sequence[date], growth: float) -> list[date]:
-    """The fold starts at which a model is refitted: the first, and each by which history has grown enough since."""
-    chosen = []
-    for start in sorted(fold_starts):
-        if not chosen or start - first_row >= growth * (chosen[-1] - first_row):
-            chosen.append(start)
-    return chosen
-
-
-def _test_rows(split: DataFrame) -> DataFrame:
-    """The rows in folds, with their ``fold_start``. A classifier skips a fold whose own past shows only one class."""
-    series = Series("row_date", MODEL_KEY)
-    seen = [series.running("min", f"IF(y = {label}, position, NULL)") < F.col("train_rows") for label in (0, 1)]
-    marks = {
-        "first_row": series.running("min", "row_date"),
-        "opens_fold": ~series.lag("fold").eqNullSafe(F.col("fold")),
-        "teaches": (F.col("target") != "bear") | (seen[0] & seen[1]),
-    }
-    dated = split.withColumns(marks).withColumn("fold_start", series.carried("IF(opens_fold, row_date, NULL)"))
-    return dated.where("fold IS NOT NULL AND teaches")
-
-
-def walk_forward_trials(split: Samples, specs: Sequence[ModelSpec], growth: float = REFIT_GROWTH) -> list[Trial]:
-    """The fits that a backtest of samples with walk-forward folds needs: one per model and :func:`cut_offs` date.
-
-    A fit learns from the outcomes that all markets had before its date, and is tested on the folds that start
-    from then until the next. So no market's future, not only the fold's own, reaches a fold's model. With a
-    ``growth`` of 1, every date on which a fold starts has a fit of its own.
-    """
-    if not specs:
-        return []
-    calendars = _test_rows(split(specs)).groupBy(MODEL_KEY[1:]).agg(F.min("first_row"), F.collect_set("fold_start"))
-    refits = {tuple(key): cut_offs(first_row, starts, growth) for *key, first_row, starts in calendars.collect()}
-    trials = []
-    for spec in (spec for spec in specs if spec.key in refits):
-        samples = split([spec])
-        tested, dates = _test_rows(samples), refits[spec.key]
-        for start, end in zip(dates, [*dates[1:], date.max]):
-            own_folds = tested.where(f"fold_start >= DATE '{start}' AND fold_start < DATE '{end}'")
-            known_by_then = samples.where(f"outcome_date < DATE '{start}'")
-            trials.append(Trial(spec, known_by_then, own_folds.select(samples.columns)))
-    return trials
+    @staticmethod
+    def load(spark: SparkSession, folder: str, specs: Sequence[ModelSpec]) -> TreeModels:
+        groves = spark.read.parquet(f"{folder}/trees")
+        if _count_nodes(groves) != files.read_text(spark, f"{folder}/tree_nodes.txt"):
+            raise FileNotFoundError(f"Some of the trees in {folder} are missing")
+        return TreeModels(tuple(specs), groves.where(of_model(*specs)))

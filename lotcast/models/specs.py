@@ -6,17 +6,17 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from lotcast.features import presets
-from lotcast.models.ensembles import BoostedClassifier, BoostedTrees, Ensemble
+from lotcast.models.ensembles import BoostedClassifier, BoostedTrees, Ensemble, Supplied
 from lotcast.models.learners import BayesianRidge, Learner, MedianFilled, Ridge
 from lotcast.operators.targets import HORIZONS, REGIME_DAYS, Horizon
 
 # Recorded with every forecast. Raise it when the served models below change.
-MODEL_VERSION = "lotcast-2"
+MODEL_VERSION = "lotcast-3"
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """One model. A linear learner is fitted to every market separately; all markets share an ensemble.
+    """One model. A linear learner is fitted to every market separately; all markets share any other.
 
     ``target`` is ``log_return``, ``price_change``, ``future_price`` or ``bear``. ``variant`` names the
     feature set. Models that share a horizon and a variant can be blended by ``weight``.
@@ -24,7 +24,7 @@ class ModelSpec:
 
     horizon: Horizon
     features: tuple[str, ...]
-    learner: Learner | Ensemble
+    learner: Learner | Ensemble | Supplied
     target: str = "log_return"
     variant: str = "standard"
     weight: float = 1.0
@@ -40,9 +40,9 @@ class ModelSpec:
 
 
 def by_kind(specs: Sequence[ModelSpec]) -> tuple[list[ModelSpec], list[ModelSpec]]:
-    """The linear models, and the tree ensembles."""
-    trees = [spec for spec in specs if isinstance(spec.learner, Ensemble)]
-    return [spec for spec in specs if spec not in trees], trees
+    """The linear models, and those that markets share."""
+    linear = [spec for spec in specs if isinstance(spec.learner, Learner)]
+    return linear, [spec for spec in specs if spec not in linear]
 
 
 def _daily(days: int, rate: float, min_leaf: int, features: tuple[str, ...] = presets.WEEK_AHEAD_FEATURES) -> ModelSpec:

@@ -6,8 +6,10 @@ A backtest returns its test rows, and saves them with a ``scores`` report in ``o
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from lotcast.data import STUDY_FEEDS, MarketData, StudyData
 from lotcast.functions.aggregates import share
 from lotcast.functions.labels import regime_label
 from lotcast.keys import MARKET_HORIZON
-from lotcast.models import elimination, selection, serving, specs
-from lotcast.models.fitting import backtest
+from lotcast.models import elimination, selection, serving, specs, supplied
+from lotcast.models.ensembles import Supplied
+from lotcast.models.fitting import WalkForward, backtest
 from lotcast.models.samples import (
     FeatureTables,
     as_price,
@@ -120,6 +123,33 @@ def bear_regime_backtest(spark: SparkSession, data_dir: str, out_dir: str | None
     return save_with_reports(rows, out_dir, scores=lambda saved: classifier_scores(saved, by=[]))
 
 
+def custom_model_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    regressor: Estimator | Callable[[int], Estimator] = supplied.least_squares,
+    classifier: Estimator | Callable[[int], Estimator] = supplied.logistic,
+) -> DataFrame:
+    """Backtest any MLlib regressor of the 7-day return and any classifier of a six-month fall, on all markets' rows.
+
+    Each test row shows the ``cutoff_date`` before which its model's outcomes lie. The regressor's ``scores`` by
+    market, the pooled ``classifier_scores`` and both models' feature ``ranking`` by shuffling go to ``out_dir``.
+    """
+    own = [
+        replace(specs.DAILY_MODELS[7], learner=Supplied(regressor)),
+        replace(specs.REGIME_MODEL, learner=Supplied(classifier, accepts_gaps=True)),
+    ]
+    models = WalkForward(partial(training_samples, _tables(spark, data_dir, *own)), own)
+    tested = with_prices(models.predictions())
+    return save_with_reports(
+        tested.selectExpr(*MARKET_HORIZON, "row_date", "fold", "cutoff_date", "y AS actual", "prediction AS predicted"),
+        out_dir,
+        scores=lambda _: backtest_scores(tested.where("target != 'bear'"), ["market_id"]),
+        classifier_scores=lambda _: classifier_scores(tested.where("target = 'bear'").withColumnRenamed("y", "bear"), []),
+        ranking=lambda _: selection.shuffle_ranking(models),
+    )
+
+
 def bayesian_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's price in 90 days with an 80% band, from its whole history."""
     forecasts = serving.refit_and_forecast(_filled_months(spark, data_dir), [specs.QUARTER_MODEL])
@@ -151,7 +181,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank and choose the features of the 7, 14, 90 and 180 day models by shuffling them on held-out folds."""
     tables = _tables(spark, data_dir, *selection.CANDIDATE_MODELS)
-    return selection.permutation_ranking(spark, partial(training_samples, tables))
+    return selection.permutation_ranking(partial(training_samples, tables))
 
 
 def holdout_selection_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,19 +208,43 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_sets.feature_ablation(MarketData(spark, data_dir))
 
 
+def _weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mean_panel(MarketData(spark, data_dir).panel(*STUDY_FEEDS), WEEK)
+
+
 def next_day_model_contest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare ridge, forest and boosted models of the next price, with and without outside feeds."""
-    return contests.next_day_contest(StudyData(spark, data_dir).panel(*STUDY_FEEDS))
+    return contests.next_day_scores(contests.next_day_contest(StudyData(spark, data_dir).panel(*STUDY_FEEDS)))
+
+
+def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's next 30 weekdays by its best next-day model, with and without outside feeds, be it ridge or trees."""
+    data = StudyData(spark, data_dir)
+    return contests.winners_paths(contests.next_day_contest(data.panel(*STUDY_FEEDS), refit=True), data.bars)
+
+
+def next_day_diagnostics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where the best next-day models err: each test day's residual and its bin. ``importances`` go to ``out_dir``."""
+    contest = contests.next_day_contest(StudyData(spark, data_dir).panel(*STUDY_FEEDS))
+    residuals = contests.winners_residuals(contest)
+    return save_with_reports(residuals, out_dir, importances=lambda _: contests.next_day_importances(contest))
 
 
 def weekly_model_contest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare three models and two feature sets at 1, 2 and 4 weeks, and forecast with the best."""
-    return contests.weekly_contest(mean_panel(MarketData(spark, data_dir).panel(*STUDY_FEEDS), WEEK))
+    return contests.weekly_scores(contests.weekly_contest(_weeks(spark, data_dir), refit=True))
 
 
 def weekly_direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the weekly contest's models called the direction of the price, week by week and over all test weeks."""
-    return contests.weekly_directions(mean_panel(MarketData(spark, data_dir).panel(*STUDY_FEEDS), WEEK))
+    return contests.weekly_directions(contests.weekly_contest(_weeks(spark, data_dir)))
+
+
+def weekly_feed_gain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much outside feeds lower each market's best weekly error. The 4-week ``importances`` go to ``out_dir``."""
+    contest = contests.weekly_contest(_weeks(spark, data_dir))
+    gains = contests.feed_gain(contest.scores)
+    return save_with_reports(gains, out_dir, importances=lambda _: contests.weekly_importances(contest))
 
 
 def regime_classifier_contest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,9 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # A stored table has a folder per month, and listing a few hundred is quicker without a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-    # A tree fit makes thousands of small broadcasts, each of which takes a whole block, and a checkpoint.
+    # A model fit makes hundreds of small broadcasts, each of which takes a whole block.
     "spark.broadcast.blockSize": "256k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -77,9 +77,13 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, where it has none, a place in its warehouse. Executors share both."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch").rstrip("/")
+    """The session's checkpoint folder or, where it has none, a place in its warehouse if executors can reach that."""
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if mounted_path(spark, warehouse) and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return f"{warehouse}/scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -91,9 +95,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def save(frame: DataFrame, path: str) -> DataFrame:
+def save(frame: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a frame as Parquet and give it back as written."""
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

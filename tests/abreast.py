@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 def job_name(test: pytest.Item) -> str:
@@ -17,3 +19,20 @@ def run_selected(request: pytest.FixtureRequest, jobs: Mapping[str, Callable]) -
     selected = [job_name(test) for test in request.session.items if test.module is request.module]
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(jobs[name]) for name in selected}
+
+
+def counting_jobs(spark: SparkSession, work: Callable) -> tuple[object, int]:
+    """The result of ``work`` and its number of Spark jobs. Spark forgets old jobs, so they are noted as it goes."""
+    group, jobs = uuid.uuid4().hex, set()
+
+    def in_group():
+        spark.sparkContext.setJobGroup(group, "counted")
+        return work()
+
+    with ThreadPoolExecutor(1) as pool:
+        running, done = pool.submit(in_group), False
+        while not done:
+            done = wait([running], timeout=5).done
+            spark._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+            jobs.update(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    return running.result(), len(jobs)

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run many short queries, for which the optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Every sort and aggregate would otherwise claim a page of 64 MB for a few rows.
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",

@@ -8,14 +8,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from lotcast.models import fitting, selection, serving, shared
+from lotcast.models import fitting, refits, selection, serving, supplied
 from lotcast.models.elimination import recursive_elimination
-from lotcast.models.ensembles import BoostedClassifier, BoostedTrees, Forest
+from lotcast.models.ensembles import BoostedClassifier, BoostedTrees, Forest, Supplied
 from lotcast.models.learners import Ridge
 from lotcast.models.registry import ModelRegistry
 from lotcast.models.samples import training_samples
+from lotcast.models.shared import TreeModels
 from lotcast.models.specs import ModelSpec
 from lotcast.operators.panels import DAY
 from lotcast.operators.targets import Horizon, with_future_prices
@@ -26,6 +31,7 @@ FEATURES = ("noise", "signal", "constant", "other_noise")
 TOMORROW = Horizon(1, DAY, lead=1, first_test=100, fold_rows=50)
 TREES = ModelSpec(TOMORROW, FEATURES, BoostedTrees(trees=30, depth=2, rate=0.2, min_leaf=5))
 LINE = ModelSpec(TOMORROW, FEATURES, Ridge(1))
+OWN = ModelSpec(TOMORROW, FEATURES, Supplied(supplied.least_squares))
 
 
 def market(market_id: int, days: int) -> pd.DataFrame:
@@ -51,11 +57,18 @@ def tables(tables_of):
     return tables_of(market(1, 320), market(2, 151), market(3, 150), market(4, 21))
 
 
-def test_backtest_finds_the_signal_out_of_sample(tables):
-    tested = fitting.backtest(tables, [TREES, LINE]).toPandas()
+@pytest.fixture(scope="module")
+def walked(tables):
+    return fitting.WalkForward(partial(training_samples, tables), [TREES, LINE, OWN])
+
+
+def test_backtest_finds_the_signal_out_of_sample(walked):
+    tested = walked.predictions().toPandas()
     assert tested.groupby("market_id").fold.max().to_dict() == {1: 4, 2: 1}
-    assert len(tested) == 2 * 5 * 50
+    assert len(tested) == 3 * 5 * 50
     assert all(own.prediction.corr(own.y) > 0.9 for _, own in tested.groupby("model"))
+    cut_offs = tested[tested.model == "boosted"].groupby("fold").cutoff_date.agg(set)
+    assert list(cut_offs) == [{day(n)} for n in (100, 150, 200, 250)]
 
 
 def with_later_prices_changed(history: pd.DataFrame, first_day: int) -> pd.DataFrame:
@@ -71,20 +84,35 @@ def test_a_linear_fold_depends_neither_on_later_prices_nor_on_other_markets(tabl
 
 def test_no_markets_later_prices_change_an_earlier_fold_of_shared_trees(tables_of):
     starts_later = market(2, 210).assign(bar_date=[day(n + 30) for n in range(210)])
-    markets, spec = [market(1, 260), starts_later], replace(TREES, learner=BoostedTrees(3, 2, 0.2))
+    markets = [market(1, 260), starts_later]
+    spec = ModelSpec(TOMORROW, ("level", "noise"), BoostedTrees(3, 2, 0.2))
     before, after = (
-        fitting.backtest(tables_of(*each), [spec], refit_growth=1)
+        fitting.backtest(tables_of(*(history.eval("level = avg_price") for history in each)), [spec])
         for each in (markets, [with_later_prices_changed(history, 150) for history in markets])
     )
     started_by_then, columns = F.expr("market_id + fold <= 3"), ("market_id", "row_date", "prediction")
     assert rows(before.where(started_by_then), *columns) == rows(after.where(started_by_then), *columns)
-    assert not set(rows(before.where(~started_by_then), *columns)) & set(rows(after.where(~started_by_then), *columns))
+    refitted = F.col("cutoff_date") > day(150)
+    assert not set(rows(before.where(refitted), *columns)) & set(changed := rows(after.where(refitted), *columns))
+    assert changed
+
+
+def test_every_fold_has_a_cut_off_within_its_step_and_none_is_spare():
+    starts = np.random.default_rng(3).integers(100, 2000, 300).tolist()
+    chosen = refits.cut_offs((day(start - 120), day(start)) for start in starts)
+    assert all(any(day(start - 120) <= cut <= day(start) for cut in chosen) for start in starts)
+    assert all((later - cut).days > 120 for cut, later in zip(chosen, chosen[1:]))
 
 
-def test_refits_follow_the_growth_of_history():
-    starts = [day(n) for n in (100, 130, 199, 200, 390, 410)]
-    assert shared.cut_offs(day(0), starts, 2) == [day(100), day(200), day(410)]
-    assert shared.cut_offs(day(0), starts, 1) == starts
+def test_any_pipeline_and_classifier_are_backtested_and_find_the_planted_feature(tables_of):
+    horizon = replace(TOMORROW, days=180)
+    sliced = VectorSlicer(inputCol="features", outputCol="some", indices=[0, 1])
+    pipeline = Supplied(Pipeline(stages=[sliced, LinearRegression(featuresCol="some")]), "pipeline")
+    specs = [ModelSpec(horizon, FEATURES, pipeline), ModelSpec(horizon, FEATURES, Supplied(LogisticRegression()), "bear")]
+    models = fitting.WalkForward(partial(training_samples, tables_of(market(1, 210), horizon=horizon)), specs)
+    assert all(own.prediction.corr(own.y) > 0.7 for _, own in models.predictions().toPandas().groupby("model"))
+    leading = selection.shuffle_ranking(models).where("feature_rank = 1")
+    assert rows(leading, "model", "feature") == [("pipeline", "signal"), ("supplied", "signal")]
 
 
 def test_shared_trees_serve_markets_at_any_price_level(tables_of):
@@ -93,9 +121,9 @@ def test_shared_trees_serve_markets_at_any_price_level(tables_of):
         history = market(market_id, 300).eval(f"avg_price = avg_price * {level}")
         return history.eval("lag_1 = avg_price * (1 + signal / 10)")
 
-    spec = ModelSpec(TOMORROW, ("lag_1", "noise"), Forest(12, 5, min_leaf=3, trees_at_once=5), target="price_change")
-    samples = training_samples(tables_of(at_level(1, 1), at_level(2, 1000)), [spec])
-    tested = shared.run_trials([shared.Trial(spec, samples.where("market_id = 1"), samples.where("market_id = 2"))])
+    spec = ModelSpec(TOMORROW, ("lag_1", "noise"), Forest(12, 5, min_leaf=3), target="price_change")
+    samples = fitting.in_one_stage(training_samples(tables_of(at_level(1, 1), at_level(2, 1000)), [spec]))
+    tested = TreeModels.fit(samples.where("market_id = 1"), {spec: 1}).predict(samples.where("market_id = 2"))
     moves = tested.selectExpr("prediction / anchor AS predicted", "y / anchor AS actual").toPandas()
     assert len(moves) == 299 and ((moves.predicted - moves.actual) ** 2).mean() < 0.1 * moves.actual.var()
 
@@ -113,9 +141,9 @@ def test_without_any_usable_row_markets_are_shown_as_untrained(tables_of):
 
 
 def test_trees_fill_gaps_with_the_training_median_or_zero(tables_of):
-    history = market(1, 5).assign(noise=[1, np.nan, 4, 9, 99], signal=np.nan)
+    history = market(1, 6).assign(noise=[1, np.nan, 2, 8, 10, 99], signal=np.nan)
     spec = ModelSpec(TOMORROW, ("noise", "signal"), BoostedTrees(1, 1, 0.1, accepts_gaps=True))
-    assert shared.fit_shared(spec, training_samples(tables_of(history), [spec])).medians == [4, 0]
+    assert fitting.fit(tables_of(history), [spec]).shared[0].groves.first().medians == [5, 0]
 
 
 def test_rows_without_a_feature_or_a_positive_price_are_not_used(tables_of):
@@ -132,16 +160,14 @@ def test_classifier_skips_the_folds_that_teach_one_class(tables_of):
     assert set(fitting.backtest(tables_of(calm_at_first, horizon=horizon), [spec]).toPandas().fold) == {2, 3}
 
 
-@pytest.mark.parametrize("spec", [TREES, LINE], ids=["trees", "line"])
-def test_shuffling_ranks_the_signal_first_and_a_constant_at_zero(spark, tables, spec):
-    ranking = selection.permutation_ranking(spark, partial(training_samples, tables), [spec], top_k={1: 1})
-    importance = dict(rows(ranking, "feature", "importance"))
-    assert importance["signal"] > 5 and importance["constant"] == 0
-    assert selection.chosen_features(ranking) == {1: ("signal",)}
+def test_shuffling_ranks_the_signal_first_and_a_constant_at_zero(walked):
+    ranking = selection.shuffle_ranking(walked, top_k={1: 1}).toPandas().set_index(["feature", "model"])
+    assert ranking.importance["signal"].between(7, 12).all() and list(ranking.importance["constant"]) == [0, 0, 0]
+    assert list(ranking.index[ranking.selected].get_level_values("feature")) == ["signal"] * 3
 
 
 def test_without_folds_the_first_features_are_chosen(spark, tables_of):
-    ranking = selection.permutation_ranking(spark, partial(training_samples, tables_of(market(1, 50))), [TREES], {1: 2})
+    ranking = selection.permutation_ranking(partial(training_samples, tables_of(market(1, 50))), [TREES], {1: 2})
     assert selection.chosen_features(ranking) == {1: FEATURES[:2]}
 
 
@@ -165,7 +191,7 @@ def test_a_forecast_is_anchored_on_the_newest_price_despite_a_missing_feature(ta
     assert forecast.predicted_price == pytest.approx(forecast.anchor * np.exp(0.1 * history.signal[198]), rel=0.01)
 
 
-SAVED = (TREES.using(["signal", "noise"]), LINE)
+SAVED = (TREES.using(["signal", "noise"]), LINE, OWN)
 
 
 @pytest.fixture(scope="module")
@@ -181,7 +207,7 @@ class TestRegistry:
         return registry
 
     def test_reloaded_models_predict_like_fresh_ones(self, registry, tables):
-        loaded = registry.load([TREES, LINE])
+        loaded = registry.load([TREES, LINE, OWN])
         assert (loaded.specs, loaded.version) == (SAVED, "v-test")
         fresh = rows(serving.refit_and_forecast(tables, SAVED), "market_id", "predicted_price")
         assert [market_id for market_id, _ in fresh] == [1, 2, 3]
@@ -191,7 +217,7 @@ class TestRegistry:
     def test_unsuitable_damaged_and_unfinished_sets_do_not_load(self, registry):
         folder = Path(registry.editions.latest())
         assert registry.load([replace(LINE, target="future_price")]) is None
-        for path in folder.glob("trees/**/data/*.parquet"):
+        for path in folder.glob("trees/*.parquet"):
             path.write_text("damaged for the test")
         assert registry.load([TREES]) is None and registry.load([LINE]) is not None
         largest = max(folder.glob("parameters/*.parquet"), key=lambda path: path.stat().st_size)
