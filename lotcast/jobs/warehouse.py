@@ -18,7 +18,7 @@ from lotcast.keys import (
 )
 from lotcast.operators.versions import ORIGIN, ORIGIN_SCHEMA
 from lotcast.sources import schemas
-from lotcast.sources.files import scratch_folder
+from lotcast.sources.files import Editions, scratch_folder
 from lotcast.sources.schemas import typed
 from lotcast.sources.store import KeyedTable
 
@@ -91,6 +91,10 @@ class Warehouse:
         """The landed files that a feed's collector has dealt with."""
         return self._table(f"loaded_files/{feed}", LOADED_FILES, ["file_id"], "fetched_on", months=YEAR)
 
+    def seen_history(self, table: str) -> Editions:
+        """The digests by which a collector tells what has changed in a raw table."""
+        return Editions(self.spark, f"{self.root}/seen_history/{table}")
+
 
 def _stored(name: str) -> property:
     def read(data: StoredData) -> DataFrame:

@@ -1,13 +1,16 @@
 """The collectors over several runs."""
 
+import os
+
 import pytest
 
 from lotcast.data import MarketData
-from lotcast.jobs.collect import load_reports, new_files
+from lotcast.jobs.collect import collect_auctions, load_reports, new_files
 from lotcast.jobs.warehouse import Warehouse
 from lotcast.operators import feeds
 from lotcast.plans.ingest import queries
-from tests.builders import day, html_table, landed, raw_table, report, rows, ticker_text, write_tables
+from lotcast.sources.store import KeyedTable
+from tests.builders import day, html_table, landed, raw_table, report, rows, ticker_text, write_table, write_tables
 from tests.compare import plan_of
 
 
@@ -44,6 +47,36 @@ def test_only_new_files_are_offered_for_parsing(spark, tmp_path):
     assert offered("again", landed_files=landing, markets=markets) == []
 
 
+def test_a_run_stages_and_opens_only_the_months_that_changed(spark, tmp_path, monkeypatch):
+    history, folder = [report(n, 10 * n, 100.0) for n in range(1, 10)], tmp_path / "raw" / "auction_reports.parquet"
+    write_table(tmp_path / "raw" / "markets.parquet", "markets", [])
+    warehouse, read_around, seen = Warehouse(spark, str(tmp_path / "store")), KeyedTable.read_around, []
+
+    def spy(table, incoming):
+        stored = read_around(table, incoming)
+        months = {path.split("period=")[1][:6] for path in stored.inputFiles()}
+        seen.append(([report_id for (report_id,) in rows(incoming, "source_id")], months))
+        return stored
+
+    def run():
+        collect_auctions(MarketData(spark, str(tmp_path / "raw")), warehouse)
+        return seen and seen.pop()
+
+    monkeypatch.setattr(KeyedTable, "read_around", spy)
+    write_table(folder / "a.parquet", "auction_reports", history)
+    run()
+    assert run() == ([], set())
+    write_table(folder / "a.parquet", "auction_reports", [report(20, 40, 200.0), *reversed(history)])
+    assert run() == ([5, 6, 20], {"202402"})
+    write_table(folder / "b.parquet", "auction_reports", [report(21, 70, 300.0)])
+    assert run() == ([21], {"202403"})
+    write_table(folder / "restored.parquet", "auction_reports", [report(22, 10, 400.0)])
+    os.utime(folder / "restored.parquet", (1, 1))
+    assert run() == ([2, 3, 22], {"202401"})
+    corrected = warehouse.bars.read().where("avg_price > 100")
+    assert rows(corrected, "bar_date", "avg_price") == [(day(10), 400), (day(40), 200), (day(70), 300)]
+
+
 def test_the_typed_reports_are_merged_without_a_sort(spark, small_dir):
     data = MarketData(spark, small_dir)
     plan = plan_of(feeds.merged_reports(data.raw("auction_reports"), data.raw("landed_files"), data.markets))
