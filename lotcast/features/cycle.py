@@ -17,6 +17,8 @@ TROUGH_REACH = 6
 # The length of a typical cycle.
 CYCLE_MONTHS = 48
 
+# Beside the features, this column has the date of a trough on the row that confirms it.
+TROUGH = "confirmed_trough"
 CYCLE = ("price_to_cost", "months_since_trough", "cycle_age_norm", "plantation_ma12", "price_interest", "vol_vs_2yr")
 
 
@@ -26,7 +28,8 @@ def _is_trough(series: Series, reach: int, rows_ago: int) -> Column:
     return F.coalesce(series.lag("smooth_price", rows_ago) <= lowest_near + NOISE, F.lit(False))
 
 
-def _age_since(trough_date: str, series: Series) -> dict[str, Column]:
+def age_since(trough_date: str, series: Series) -> dict[str, Column]:
+    """The cycle's age since the latest ``trough_date`` that is not null."""
     months = months_since(series.carried(trough_date), series.time)
     return {"months_since_trough": months, "cycle_age_norm": months / CYCLE_MONTHS}
 
@@ -36,7 +39,7 @@ def hindsight_cycle_age(series: Series, smooth: int = SMOOTH_ROWS, reach: int =
     return Family(
         inputs={"smooth_price": series.between("avg", "avg_price", -(smooth // 2), (smooth - 1) // 2, need=smooth)},
         windows={"is_trough": _is_trough(series, reach, rows_ago=0)},
-        formulas=_age_since(f"IF(is_trough, {series.time}, NULL)", series),
+        formulas=age_since(f"IF(is_trough, {series.time}, NULL)", series),
     )
 
 
@@ -47,14 +50,14 @@ def cycle(
     return Family(
         inputs={"smooth_price": series.trailing("avg", "avg_price", smooth)},
         windows={
-            "confirmed_trough": F.when(_is_trough(series, reach, rows_ago=reach), series.lag(series.time, reach)),
+            TROUGH: F.when(_is_trough(series, reach, rows_ago=reach), series.lag(series.time, reach)),
             "price_to_cost": series.lag("avg_price") / costs.cost_floor(series.time),
             "plantation_ma12": series.trailing("avg", "plantation_idx", 12, need=6),
             "recent_volume": series.previous("avg", "sold_kg", 3, need=1),
             "usual_volume": series.previous("avg", "sold_kg", 24, need=12),
         },
         formulas={
-            **_age_since("confirmed_trough", series),
+            **age_since(TROUGH, series),
             "price_interest": F.col("price_idx").cast("double"),
             "vol_vs_2yr": over_at_least("recent_volume", "usual_volume"),
         },

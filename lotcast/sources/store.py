@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
@@ -51,6 +52,7 @@ class KeyedTable:
     ):
         self.spark, self.root = spark, path.rstrip("/")
         self.ddl, self.key, self.time, self.precedence = schema, tuple(key), time, tuple(precedence)
+        self.months = months
         first_month = f"(year({time}) * 12 + month({time}) - 1) DIV {months} * {months}"
         self._period = f"int({first_month} DIV 12 * 100 + {first_month} % 12 + 1)"
 
@@ -85,6 +87,7 @@ class KeyedTable:
         return self.spark.read.schema(layout).option("recursiveFileLookup", True).parquet(*paths).where(within)
 
     def _read(self, periods: Collection[str] | None = None, within: str = "true") -> DataFrame:
+        """The live rows of some periods, each with the ``_edition`` that last changed it."""
         live = [item for item in self.edition().periods.items() if periods is None or item[0] in periods]
         rows = self._scan([(writes[0], period) for period, writes in live if len(writes) == 1], within)
         if changes := [(write, period) for period, writes in live for write in writes[1:]]:
@@ -93,11 +96,26 @@ class KeyedTable:
             if any(len(writes) > 2 for _, writes in live):
                 newest = versions.one_per_key(newest, self.key, ["_edition"])
             rows = rows.union(versions.upsert(bases, newest, self.key))
-        return rows.drop("_edition")
+        return rows
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not affect the frame."""
-        return self._read()
+        return self._read().drop("_edition")
+
+    def _period_of(self, day: date) -> int:
+        year, month = divmod((day.year * 12 + day.month - 1) // self.months * self.months, 12)
+        return year * 100 + month + 1
+
+    def read_from(self, day: date) -> DataFrame:
+        """The rows dated ``day`` or later. Earlier periods are not opened."""
+        periods = [period for period in self.edition().periods if int(period) >= self._period_of(day)]
+        return self._read(periods, f"{self.time} >= DATE '{day}'").drop("_edition")
+
+    def written_after(self, edition: int, dated_before: date) -> DataFrame:
+        """The rows dated before a day that have been added or changed since an edition. Older writes are not opened."""
+        early = [item for item in self.edition().periods.items() if int(item[0]) <= self._period_of(dated_before)]
+        parts = [(write, period) for period, writes in early for write in writes if int(write.split("-")[0]) > edition]
+        return self._scan(parts, f"_edition > {edition} AND {self.time} < DATE '{dated_before}'").drop("_edition")
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows that ``rows`` could meet: a range of dates for each run of months that they touch."""
@@ -108,7 +126,7 @@ class KeyedTable:
         starts = [first for number, first, _, _ in spans if number - 1 not in touched]
         ends = [last for number, _, last, _ in spans if number + 1 not in touched]
         ranges = [f"{self.time} BETWEEN DATE '{start}' AND DATE '{end}'" for start, end in zip(starts, ends)]
-        return self._read({str(period) for *_, period in spans}, " OR ".join(ranges))
+        return self._read({str(period) for *_, period in spans}, " OR ".join(ranges)).drop("_edition")
 
     def changes(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Those of ``rows`` that differ from their ``stored`` row and are not outranked by it."""
@@ -123,8 +141,10 @@ class KeyedTable:
         """Write rows that no edition lists yet. Gives the name of the write for each period that it has rows in."""
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.root}/data/{name}"
-        marks = {"_edition": F.lit(number), "period": F.expr(self._period)}
-        dated = versions.conform_schema(rows, self.schema).withColumns(marks).hint("rebalance", "period")
+        # Compaction changes no row, so its rows keep their editions.
+        numbered = rows if "_edition" in rows.columns else rows.withColumn("_edition", F.lit(number))
+        complete = versions.conform_schema(numbered, StructType([*self.schema]).add("_edition", "integer"))
+        dated = complete.withColumn("period", F.expr(self._period)).hint("rebalance", "period")
         dated.sortWithinPartitions("period", self.time).write.partitionBy("period").parquet(folder)
         periods = [entry.removeprefix("period=") for entry in files.names_in(self.spark, folder) if "=" in entry]
         if not periods:
