@@ -70,12 +70,17 @@ def feature_tables(data: MarketData, specs: Sequence[ModelSpec]) -> FeatureTable
     return _feature_tables(data.panel(*feeds_needed(_features_of(specs))), specs)
 
 
+def _partitions(spark: SparkSession, per_core: int) -> int:
+    """A fixed number of partitions, for work that costs far more per byte than Spark assumes when it merges them."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
+
+
 def staged_feature_tables(data: MarketData, specs: Sequence[ModelSpec]) -> FeatureTables:
     """Like :func:`feature_tables`, but computed now, for a job that reads them several times."""
     panel = data.panel(*feeds_needed(_features_of(specs)))
     if len(_by_grain(specs)) > 1:
         panel = staged(panel, "panel")
-    plans = _feature_tables(panel, specs)
+    plans = _feature_tables(panel.repartition(_partitions(data.spark, 1), "market_id"), specs)
     tables = run_together(data.spark, *(partial(staged, plan, "features") for plan in plans.values()))
     return dict(zip(plans, tables))
 
@@ -134,17 +139,14 @@ def training_samples(tables: FeatureTables, specs: Sequence[ModelSpec], only: Da
 
     ``only`` limits them to the markets and models that it lists.
 
-    Those of linear models come partitioned by market and model. Fitting costs far more per byte than Spark
-    assumes when it merges small partitions, so their number is fixed, at several per core.
+    Those of linear models come partitioned by market and model.
     """
     usable = all_samples(tables, specs).where("has_inputs AND y IS NOT NULL").drop("has_inputs")
     if only is not None:
         usable = usable.join(only, MODEL_KEY, "left_semi")
     if not by_kind(specs)[0]:
         return usable
-    spark = usable.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    return usable.repartition(partitions, *MODEL_KEY)
+    return usable.repartition(_partitions(usable.sparkSession, 4), *MODEL_KEY)
 
 
 def feature_values(tables: FeatureTables, spec: ModelSpec) -> DataFrame:

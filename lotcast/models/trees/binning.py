@@ -112,7 +112,8 @@ def stage_medians(examples: DataFrame, stages: Mapping[int, int]) -> dict[tuple[
     if not stages:
         return {}
     counted = examples.join(literal_frame(examples.sparkSession, list(stages.items()), "task int, stages int"), "task")
-    repeated = counted.selectExpr("task", "explode(sequence(stage, stages - 1)) AS stage", "x")
+    gappy = staged(counted.select("task", "stage", "stages", "x"), "gappy-examples")
+    repeated = gappy.selectExpr("task", "explode(sequence(stage, stages - 1)) AS stage", "x")
     values = repeated.selectExpr("task", "stage", "posexplode(x) AS (place, value)")
     return {tuple(key): median for *key, median in exact_medians(values, ["task", "stage", "place"]).collect()}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial, reduce
@@ -212,6 +213,9 @@ def level_splits(blocks: DataFrame, tasks: Mapping[int, Task], sums_of: Callable
     """
 
     def source(batches: Iterator[pa.RecordBatch]) -> Iterator[Sums]:
+        # A worker collects garbage after every task. Going over its libraries' objects would take longer than the task.
+        if not gc.get_freeze_count():
+            gc.freeze()
         return (sums for block in records(batches) for sums in sums_of(block))
 
     layout = ", ".join(f"{name} bigint" for name in _SUMS_KEY) + ", nodes binary, shape array<bigint>, sums binary"
