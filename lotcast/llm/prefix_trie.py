@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotcast.llm.frames import ScratchTable, materialized
-from lotcast.llm.turns import SEGMENT_ROWS, VISIBLE, accumulated, looked_up, sequenced, tidy_turns
+from lotcast.llm.frames import ScratchTable, looked_up, materialized
+from lotcast.llm.turns import SEGMENT_ROWS, VISIBLE, accumulated, sequenced, tidy_turns
 
 ROOT = bytes(16)
 

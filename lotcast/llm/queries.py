@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotcast.llm.byte_network import ByteNetwork
 from lotcast.llm.byte_pairs import Vocabulary, encode_bytes
 from lotcast.llm.decontamination import flag_contamination
-from lotcast.llm.frames import attach
+from lotcast.llm.frames import attach, same
 from lotcast.llm.language_model import score_texts, train_model
 from lotcast.llm.merges import PieceModel
 from lotcast.llm.prefix_trie import PrefixTrie, build_trie
@@ -20,7 +20,7 @@ from lotcast.llm.sharding import assign_shards, rendezvous_shard
 from lotcast.llm.simhash import near_duplicate_groups
 from lotcast.llm.structure_repair import Repairs, repair_conversations
 from lotcast.llm.suffix_dedup import remove_repeats
-from lotcast.llm.turns import joined_digests, same
+from lotcast.llm.turns import joined_digests
 from lotcast.llm.vector_search import build_index, quantized, top_k
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -130,7 +130,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it shares 13 words with a benchmark item, two substitutions allowed, and how much."""
+    """For every document, whether and how much it overlaps benchmark items, with two substitutions in 13 words."""
     flagged = flag_contamination(_texts(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "overlap_words", "n_items", "first_item")
 

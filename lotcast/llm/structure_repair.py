@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotcast.llm.frames import attach, materialized
+from lotcast.llm.frames import attach, materialized, same
 from lotcast.llm.role_grammar import ACCEPTED, BLANK, DUPLICATE, SOUND, TRUNCATED, RepairRules, RoleParser
-from lotcast.llm.turns import SEGMENT_ROWS, VISIBLE, same, sequenced, tidy_turns
+from lotcast.llm.turns import SEGMENT_ROWS, VISIBLE, sequenced, tidy_turns
 
 FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lotcast.llm.frames import attach, materialized
+from lotcast.llm.frames import attach, materialized, same
 
 SEGMENT_ROWS = 1024
 # Anything but ASCII white space.
@@ -24,11 +24,6 @@ VISIBLE = r"[^\x20\x09-\x0D]"
 _DIGESTS_AT_ONCE = 10_000
 
 
-def same(*names: str) -> dict[str, Column]:
-    """The ``on`` of :func:`attach` for columns that have the same names on both sides."""
-    return {name: F.col(name) for name in names}
-
-
 def tidy_turns(turns: DataFrame) -> DataFrame:
     """Just ``conv_id``, ``turn``, ``role`` and ``text``, the last two empty where null, and their ``digest``."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
@@ -36,26 +31,29 @@ def tidy_turns(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", role, text).withColumn("digest", F.unhex(F.sha2(both, 256)))
 
 
+def numbered(rows: DataFrame, order: Sequence[str], segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """Add a ``serial`` that rises by conversation and ``order``, and a ``segment`` within which it is consecutive."""
+    # A range shuffle samples its input first, and the salt lets it split the copies of one row.
+    salted = materialized(rows.withColumn("salt", F.monotonically_increasing_id()), "turns")
+    ranged = salted.repartitionByRange("conv_id", *order, "salt").sortWithinPartitions("conv_id", *order).drop("salt")
+    in_order = materialized(ranged.withColumn("serial", F.monotonically_increasing_id()), "ordered-turns")
+    return in_order.withColumn("segment", F.expr(f"serial DIV {segment_rows}"))
+
+
 def sequenced(turns: DataFrame, *facts: Column, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """Of each turn, the ``conv_id``, ``turn``, ``digest`` and some ``facts``, with a ``serial`` and a ``segment``.
+    """Of each turn the ``conv_id``, ``turn``, ``digest`` and some ``facts``, :func:`numbered` by turn, role and text.
 
-    Serials rise by conversation, turn (null first), role and text, and are consecutive within a segment. Only
-    the texts of turns that share their number go through the sort.
+    A null turn comes first. Only the texts of turns that share their number go through the sort.
     """
     rows = tidy_turns(turns)
     ties = rows.groupBy("conv_id", "turn").agg(F.count("*").alias("tied")).where("tied > 1")
     tie = F.when(F.isnotnull("tied"), F.struct("role", "text")).alias("tie")
-    slim = attach(rows, materialized(ties, "tied-turns"), same("conv_id", "turn"))
-    slim, order = slim.select("conv_id", "turn", tie, "digest", *facts), ["conv_id", "turn", "tie"]
-    # A range shuffle samples its input first, and the salt lets it split the copies of one row.
-    salted = materialized(slim.withColumn("salt", F.monotonically_increasing_id()), "turns")
-    ranged = salted.repartitionByRange(*order, "salt").sortWithinPartitions(order).drop("tie", "salt")
-    numbered = materialized(ranged.withColumn("serial", F.monotonically_increasing_id()), "ordered-turns")
-    return numbered.withColumn("segment", F.expr(f"serial DIV {segment_rows}"))
+    marked = attach(rows, materialized(ties, "tied-turns"), same("conv_id", "turn"))
+    return numbered(marked.select("conv_id", "turn", tie, "digest", *facts), ["turn", "tie"], segment_rows).drop("tie")
 
 
 def accumulated(rows: DataFrame, sums: Sequence[str] = (), xors: Sequence[str] = ()) -> DataFrame:
-    """Replace columns of :func:`sequenced` rows by their running sums or exclusive ors within each conversation.
+    """Replace columns of :func:`numbered` rows by their running sums or exclusive ors within each conversation.
 
     One window runs within the segments, and a second over their totals.
     """
@@ -74,18 +72,6 @@ def accumulated(rows: DataFrame, sums: Sequence[str] = (), xors: Sequence[str] =
     return continued.withColumns({name: running(name) for name in totals}).drop("carry")
 
 
-def looked_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` with one row per ``key``, where any share of them may ask for one key.
-
-    Rows are salted by the column ``spread_by``. Each key is asked for once per salt, and the answers are joined
-    back by key and salt.
-    """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    answers = salted.select(*key, "salt").distinct().join(table, list(key))
-    return salted.join(answers, [*key, "salt"], "left").drop("salt")
-
-
 def joined_digests(rows: DataFrame, key: str, order: str, value: Column, separator: str) -> DataFrame:
     """For each ``key``, the ``sha256`` in hex of its rows' values in ``order``, joined by ``separator``.
 
