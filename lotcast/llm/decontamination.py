@@ -3,7 +3,11 @@
 A mask such as ``111001011`` hashes the words under its ones and ignores those under its zeros (Ma, Tromp
 and Li, 2002). The masks are checked to be *lossless*: wherever the tolerated substitutions fall in a
 window, some mask fits between them. Training and benchmark seeds are joined on their hashes, and the
-windows around each hit are then compared word by word.
+windows around each hit are then verified. An item that is shorter than the window has masks of its own.
+
+Two windows match exactly if they are equal once the same few places are blanked out in both. So each distinct
+window is verified by looking up its blanked forms, and a passage that many documents share with many items
+costs their sum, not their product.
 
 Before the join, a bit filter of fixed size holds back the training seeds that no benchmark seed can equal,
 which is nearly all of them. A larger benchmark only makes that filter less selective.
@@ -12,8 +16,9 @@ which is nearly all of them. A larger benchmark only makes that filter less sele
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -23,30 +28,37 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotcast.llm.arrays import mix, run_offsets, steps
-from lotcast.llm.frames import attach, materialized, unused_name
+from lotcast.llm.arrays import mix, steps
+from lotcast.llm.frames import attach, looked_up, materialized, unused_name
 from lotcast.llm.texts import Texts, Words
 
 # Every ASCII character but letters and digits separates words; so do the other punctuation marks, symbols and spaces.
 _WORD_BYTES = (string.ascii_letters + string.digits).encode()
 _FOLDING = bytes(value if value > 127 or value in _WORD_BYTES else ord(" ") for value in range(256))
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
+# In these scripts no spaces part the words, so each character counts as one.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 # The filter has this many bits of address, and a 64-bit cell at each: 8 MB.
 _FILTER_BITS = 20
 _OUTSIDE = 0
 _PORTION_BYTES = 1 << 19
 _SEEDS_AT_ONCE = 1 << 14
-_SEED_FIELDS = "seed bigint, mask int, start int, context array<bigint>"
+_SEED_FIELDS = "seed bigint, length int, start int, context array<bigint>"
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """What counts as an overlap, ``window`` words of which at most ``substitutions`` differ, and masks to find it."""
+    """What counts as an overlap, ``window`` words of which at most ``substitutions`` differ, and masks to find it.
+
+    A shorter item must occur whole, with the same share of substitutions, rounded down. One of fewer than
+    ``least_words`` is skipped; :func:`skipped_items` lists those.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110111", "110011111", "11101001011")
+    least_words: int = 1
 
     def __post_init__(self):
         if not all(set(mask) <= {"0", "1"} and "1" in mask and len(mask) <= self.window for mask in self.masks):
@@ -62,6 +74,17 @@ class SpacedSeeds:
         """How far before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    def tolerated(self, length: int) -> int:
+        """The substitutions that a window of ``length`` words may have."""
+        return length * self.substitutions // self.window
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """A short window is dealt out among more masks than it may have substitutions, so one of them has none."""
+        if length == self.window:
+            return self.masks
+        count = self.tolerated(length) + 1
+        return tuple("".join("01"[place % count == own] for place in range(length)) for own in range(count))
+
 
 def _cared(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "1"]
@@ -73,49 +96,65 @@ def _filter_cell(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (seeds >> 64 - _FILTER_BITS).view(np.int64), one << (seeds >> 32 & 63) | one << (seeds >> 38 & 63)
 
 
-def _seed_batches(batch: pa.RecordBatch, rule: SpacedSeeds, bit_filter: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """The seeds of the ``text`` column that pass the filter, each with its ``owner`` and the words around it."""
-    first_row, around = 0, np.arange(-rule.margin, rule.window)
-    weights = mix(np.arange(len(rule.masks) * rule.window)).reshape(len(rule.masks), -1) | 1
-    for part in Texts.of(batch["text"]).in_portions(_PORTION_BYTES):
+def _words(texts: pa.Array) -> Iterator[Words]:
+    """The words of whole texts, a portion at a time."""
+    for part in Texts.of(texts).in_portions(_PORTION_BYTES):
         lowered = pc.utf8_lower(part.to_arrow().view(pa.large_string()))
-        words = Words.of(Texts.of(pc.replace_substring_regex(lowered, _OTHER_SEPARATORS, " ")), _FOLDING)
-        hashes = np.take(*words.distinct())
-        for number, mask in enumerate(rule.masks):
-            for stretch in steps(len(hashes) - len(mask) + 1, _SEEDS_AT_ONCE):
-                seeds = sum(hashes[place:][stretch] * weights[number, place] for place in _cared(mask))
-                starts = np.arange(stretch.start, stretch.stop)
-                if bit_filter is not None:
-                    address, bits = _filter_cell(seeds)
-                    starts = starts[bit_filter[address] & bits == bits]
-                rows = np.searchsorted(words.offsets, starts, "right") - 1
-                whole = starts + len(mask) <= words.offsets[rows + 1]
-                if not whole.any():
-                    continue
-                starts, rows = starts[whole], rows[whole]
-                at = starts[:, None] + around
-                inside = (at >= words.offsets[rows, None]) & (at < words.offsets[rows + 1, None])
-                context = np.where(inside, hashes.take(at, mode="clip"), _OUTSIDE).view(np.int64)
-                contexts = pa.FixedSizeListArray.from_arrays(context.ravel(), len(around)).cast(pa.list_(pa.int64()))
-                yield pa.record_batch(
-                    {
-                        "owner": batch["owner"].take(first_row + rows),
-                        "seed": seeds[starts - stretch.start].view(np.int64),
-                        "mask": np.full(len(rows), number, np.int32),
-                        "start": (starts - words.offsets[rows]).astype(np.int32),
-                        "context": contexts,
-                    }
-                )
-        first_row += len(part)
-
-
-def _seeds(rows: DataFrame, owner: Column, text_col: str, rule: SpacedSeeds, passing: Broadcast | None) -> DataFrame:
-    def seeds_of(batches):
-        for batch in batches:
-            yield from _seed_batches(batch, rule, passing and passing.value)
-
-    texts = rows.select(owner.alias("owner"), F.make_valid_utf8(F.col(text_col).cast("string")).alias("text"))
-    return texts.mapInArrow(seeds_of, f"owner {texts.schema['owner'].dataType.simpleString()}, {_SEED_FIELDS}")
+        spaced = pc.replace_substring_regex(lowered, _UNSPACED, r" \1 ")
+        yield Words.of(Texts.of(pc.replace_substring_regex(spaced, _OTHER_SEPARATORS, " ")), _FOLDING)
+
+
+def _seed_batches(
+    rule: SpacedSeeds, lengths: Collection[int], passing: Broadcast | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The seeds of the ``text`` column for windows of some ``lengths``, with their ``owner`` and the words around them.
+
+    With a filter, only those ``passing`` it are given. Without one the texts are items, each with one length of window.
+    """
+    around, bit_filter = np.arange(-rule.margin, rule.window), passing and passing.value
+    masks = [(length, number, mask) for length in lengths for number, mask in enumerate(rule.masks_for(length))]
+    for batch in batches:
+        first_row = 0
+        for words in _words(batch["text"]):
+            hashes, counts = np.take(*words.distinct()), words.counts
+            for length, number, mask in masks:
+                weights = mix(np.arange(length) + (length << 40 | number << 20)) | 1
+                for stretch in steps(len(hashes) - len(mask) + 1, _SEEDS_AT_ONCE):
+                    seeds = sum(hashes[place:][stretch] * weights[place] for place in _cared(mask))
+                    starts = np.arange(stretch.start, stretch.stop)
+                    if passing:
+                        address, bits = _filter_cell(seeds)
+                        starts = starts[bit_filter[address] & bits == bits]
+                    rows = np.searchsorted(words.offsets, starts, "right") - 1
+                    whole = starts + len(mask) <= words.offsets[rows + 1]
+                    if not passing:
+                        whole &= np.minimum(counts[rows], rule.window) == length
+                    if not whole.any():
+                        continue
+                    starts, rows = starts[whole], rows[whole]
+                    at = starts[:, None] + around
+                    inside = (at >= words.offsets[rows, None]) & (at < words.offsets[rows + 1, None])
+                    context = np.where(inside, hashes.take(at, mode="clip"), _OUTSIDE).view(np.int64)
+                    yield pa.record_batch(
+                        {
+                            "owner": batch["owner"].take(first_row + rows),
+                            "seed": seeds[starts - stretch.start].view(np.int64),
+                            "length": np.full(len(rows), length, np.int32),
+                            "start": (starts - words.offsets[rows]).astype(np.int32),
+                            "context": pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(around), context.ravel()),
+                        }
+                    )
+            first_row += len(counts)
+
+
+def _valid_text(name: str) -> Column:
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
+def _seeds(rows: DataFrame, owner: Column, text_col: str, *settings) -> DataFrame:
+    texts = rows.select(owner.alias("owner"), _valid_text(text_col).alias("text"))
+    layout = f"owner {texts.schema['owner'].dataType.simpleString()}, {_SEED_FIELDS}"
+    return materialized(texts.mapInArrow(partial(_seed_batches, *settings), layout), "seeds")
 
 
 def _bit_filter(seeds: DataFrame) -> np.ndarray:
@@ -127,30 +166,43 @@ def _bit_filter(seeds: DataFrame) -> np.ndarray:
     return bit_filter.view(np.uint64)
 
 
-def _verified_words(hits: pa.RecordBatch, rule: SpacedSeeds) -> pa.RecordBatch:
-    """The ``words`` around each hit that lie in an overlap with its ``item``: a bit each, 64 to a ``stretch``."""
-    ours, theirs = (hits[side].flatten().to_numpy().reshape(len(hits), -1) for side in ("context", "item_context"))
+def _windows_at_hits(seeds: DataFrame, others: DataFrame, rule: SpacedSeeds) -> DataFrame:
+    """Each ``window`` that holds a seed which ``others`` have too, with its ``words``, ``owner`` and ``start``."""
+    hits = looked_up(seeds, others.selectExpr("seed", "true AS hit").distinct(), ["seed"], "owner").where("hit")
+    shifted = hits.selectExpr("*", f"explode(sequence(0, IF(length = {rule.window}, {rule.margin}, 0))) AS back")
+    cut = shifted.selectExpr("owner", "start - back AS start", f"slice(context, {rule.margin + 1} - back, length) AS words")
+    whole = cut.where(f"NOT array_contains(words, {_OUTSIDE})").distinct()
+    return materialized(whole.withColumn("window", F.xxhash64("words")), "windows")
+
+
+def _blanked(windows: DataFrame, kept: str, rule: SpacedSeeds) -> DataFrame:
+    """For every way of blanking out a window's tolerated substitutions, the hash of that ``form`` beside ``kept``."""
+    lengths = range(1, rule.window + 1)
+    ways = [[f"array({', '.join(map(str, way))})" for way in combinations(range(n), rule.tolerated(n))] for n in lengths]
+    by_length = ", ".join(f"array({', '.join(own)})" for own in ways)
+    blanks = f"explode(element_at(CAST(array({by_length}) AS array<array<array<int>>>), size(parts))) AS blanks"
+    return (
+        windows.select(kept, "words")
+        .distinct()
+        .selectExpr(kept, "transform(words, (word, place) -> xxhash64(word, place, size(words))) AS parts")
+        .selectExpr("*", "aggregate(parts, 0L, (hash, part) -> hash ^ part) AS whole")
+        .selectExpr("*", blanks)
+        .selectExpr(kept, "aggregate(blanks, whole, (hash, place) -> hash ^ parts[place]) AS form")
+    )
 
-    def per_window(flags):
-        sums = np.pad(np.cumsum(flags, axis=1), ((0, 0), (1, 0)))
-        return sums[:, rule.window :] - sums[:, : -rule.window]
 
-    in_item = theirs != _OUTSIDE
-    complete = per_window(in_item & (ours != _OUTSIDE)) == rule.window
-    matching = complete & (per_window(ours != theirs) <= rule.substitutions)
-    covered = np.zeros_like(in_item)
-    for place in range(rule.window):
-        covered[:, place : place + matching.shape[1]] |= matching
-    # An item shorter than the window lies wholly within the context of its first seed.
-    short = (hits["item_start"].to_numpy() == 0) & (in_item.sum(axis=1) < rule.window)
-    covered |= in_item & (short & ((ours == theirs) | ~in_item).all(axis=1))[:, None]
+def _verified(ours: DataFrame, theirs: DataFrame, rule: SpacedSeeds) -> tuple[DataFrame, DataFrame]:
+    """The ``groups`` of items that each of our windows matches, if any, and a table of every group's items.
 
-    rows, places = np.nonzero(covered)
-    words = hits["start"].to_numpy()[rows] + places - rule.margin
-    firsts = run_offsets(rows << 32 | words >> 6)[:-1]
-    found = hits.select(["id", "digest", "item"]).take(rows[firsts])
-    found = found.append_column("stretch", pa.array(words[firsts] >> 6))
-    return found.append_column("words", pa.array(np.bitwise_or.reduceat(1 << (words & 63), firsts)))
+    The items that share a form are a group, named by their hashes.
+    """
+    forms = _blanked(theirs, "owner", rule).distinct().withColumn("item", F.xxhash64("owner", F.isnull("owner")))
+    forms = materialized(forms, "item-forms")
+    group = F.struct(F.count("*").alias("size"), F.bit_xor("item").alias("name"), F.min("owner").alias("first"))
+    groups = materialized(forms.groupBy("form").agg(group.alias("group")), "item-groups")
+    members = groups.groupBy("group.name").agg(F.min("form").alias("form")).join(forms, "form").select("name", "item")
+    matches = looked_up(_blanked(ours, "window", rule), groups, ["form"], "window").dropna(subset="group")
+    return matches.groupBy("window").agg(F.collect_set("group").alias("groups")), materialized(members, "members")
 
 
 def _identity(id_col: str, text_col: str) -> dict[str, Column]:
@@ -160,25 +212,33 @@ def _identity(id_col: str, text_col: str) -> dict[str, Column]:
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds, id_col: str, text_col: str) -> DataFrame:
     """One row for each contaminated document."""
-    tests = materialized(_seeds(benchmark, F.col("item_id"), "text", rule, None).distinct(), "benchmark-seeds")
-    passing = docs.sparkSession.sparkContext.broadcast(_bit_filter(tests))
+    tests = _seeds(benchmark, F.col("item_id"), "text", rule, range(max(rule.least_words, 1), rule.window + 1), None)
+    lengths, passing = tests.select(F.collect_set("length")).first()[0], _bit_filter(tests)
     owner = F.struct(*(value.alias(name) for name, value in _identity(id_col, text_col).items()))
-    training = _seeds(docs, owner, text_col, rule, passing).select("owner.*", "seed", "mask", "start", "context")
-    # Writing the few seeds that pass keeps the scan and the verification in separate tasks, with a worker each.
-    training = materialized(training, "training-seeds")
-    hits = training.join(tests.toDF("item", "seed", "mask", "item_start", "item_context"), ["seed", "mask"])
-
-    def verify(batches):
-        return (_verified_words(batch, rule) for batch in batches)
-
-    row = ["id", "digest"]
-    layout = hits.select(*row, "item").schema.toNullable().add("stretch", "long").add("words", "long")
-    sets = hits.mapInArrow(verify, layout).groupingSets([[*row, "stretch"], [*row, "item"]], *row, "stretch", "item")
-    return sets.agg(F.bit_count(F.bit_or("words")).alias("words")).groupBy(row).agg(
-        F.sum(F.when(F.isnotnull("stretch"), F.col("words"))).alias("overlap_words"),
-        F.count_if(F.isnull("stretch")).alias("n_items"),
-        F.min("item").alias("first_item"),
-    )
+    training = _seeds(docs, owner, text_col, rule, lengths, docs.sparkSession.sparkContext.broadcast(passing))
+    ours = _windows_at_hits(training, tests, rule)
+    verified, members = _verified(ours, _windows_at_hits(tests, training, rule), rule)
+    found = materialized(looked_up(ours, verified, ["window"], "owner").dropna(subset="groups"), "overlaps")
+
+    places = found.selectExpr("owner", "explode(sequence(start, start + size(words) - 1))").distinct()
+    covered = places.groupBy("owner").agg(F.count("*").alias("overlap_words"))
+    groups = found.select("owner", F.explode("groups").alias("group")).distinct()
+    largest = groups.groupBy("owner").agg(F.max("group").alias("largest"), F.min("group.first").alias("first_item"))
+    # A document's largest group is counted by its size. Only the others are spelled out, for the items that they add.
+    others = groups.join(largest, "owner").where("group != largest").select("owner", "group.name", "largest")
+    spelled = others.join(members, "name").select("owner", "item", "largest.name").distinct()
+    added = spelled.join(members, ["name", "item"], "left_anti").groupBy("owner").count()
+    totals = largest.join(covered, "owner").join(added, "owner", "left")
+    return totals.selectExpr("owner.*", "overlap_words", "largest.size + coalesce(count, 0) AS n_items", "first_item")
+
+
+def skipped_items(benchmark: DataFrame, rule: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The items that can match nothing, because they have no words or fewer than the rule asks for."""
+
+    def count_words(texts):
+        return pa.array(np.concatenate([words.counts for words in _words(texts)]))
+
+    return benchmark.where(F.arrow_udf(count_words, "bigint")(_valid_text("text")) < max(rule.least_words, 1))
 
 
 def flag_contamination(
@@ -196,9 +256,8 @@ def flag_contamination(
     - ``overlap_words``: how many of its words lie in overlaps;
     - ``n_items`` and ``first_item``: how many item ids it overlaps, and the least of them.
 
-    An item shorter than the window must occur whole and unchanged. One shorter than every mask is too short
-    to identify anything, and matches nothing; nor do null and empty texts. Repeated items count once, and a
-    null id is an id like any other.
+    Items of any length count, and in scripts without spaces each character is a word. Null and empty texts match
+    nothing. Repeated items count once, a null id is an id like any other, and an empty table gives no rows.
     """
     flagged = attach(docs, _overlaps(docs, benchmark, rule, id_col, text_col), _identity(id_col, text_col))
     counts = {name: F.coalesce(name, F.lit(0)) for name in ("overlap_words", "n_items")}

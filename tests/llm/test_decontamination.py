@@ -9,24 +9,28 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 
-from lotcast.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contamination
+from lotcast.llm import decontamination
+from lotcast.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contamination, skipped_items
 from tests.llm.corpus import DOCS, odd_rows, prose
 
 ITEMS = [(n, prose(700 + n, 13 + 4 * n)) for n in range(6)]
 BENCHMARK = [*ITEMS, ITEMS[0], (6, ITEMS[1][1]), (7, prose(7, 10)), (8, prose(8, 5)), (9, None), (None, prose(9, 20))]
+SEVEN_WORDS, CHINESE = "What is the capital city of Peru?", "下列哪一项是光合作用过程中最先产生的有机物质？"
+BENCHMARK += [(10, SEVEN_WORDS), (11, CHINESE), (12, prose(12, 12)), (13, "Zugzwang"), (14, ITEMS[5][1][20:])]
+ITEM_LAYOUT = "item_id bigint, text string"
 
 
 def by_brute_force(text):
     def numbered(string):
-        return np.array([hash(word) for word in re.findall(r"[^\W_]+", (string or "").lower())])
+        return np.array([hash(word) for word in re.findall(r"[一-鿿]|[^\W_一-鿿]+", (string or "").lower())])
 
     ours, covered, items = numbered(text), set(), set()
     for item_id, item in BENCHMARK:
         theirs = numbered(item)
         width = min(len(theirs), 13)
-        if 8 <= width <= len(ours):
+        if 0 < width <= len(ours):
             differences = (sliding_window_view(ours, width)[:, None] != sliding_window_view(theirs, width)).sum(axis=2)
-            for start in np.flatnonzero(differences.min(axis=1) <= (2 if width == 13 else 0)):
+            for start in np.flatnonzero(differences.min(axis=1) <= 2 * width // 13):
                 covered.update(range(start, start + width))
                 items.add(item_id)
     return bool(items), len(covered), len(items), min(items - {None}, default=None)
@@ -43,27 +47,57 @@ def planted_rows():
     first, second = ITEMS[0][1].split()[:9], ITEMS[0][1].split()[9:]
     across_documents = [(200, " ".join(first)), (201, " ".join(second))]
     at_the_very_end = (202, f"{prose(1, 20_000)} {ITEMS[4][1]}")
-    return [*rows, *across_documents, at_the_very_end, (None, ITEMS[2][1]), (9005, ITEMS[3][1])]
+    one_changed = " ".join(["other", *prose(12, 12).split()[1:]])
+    short_items = [(203, f"Quiz: {SEVEN_WORDS}"), (204, f"问题{CHINESE}答"), (205, one_changed)]
+    return [*rows, *short_items, *across_documents, at_the_very_end, (None, ITEMS[2][1]), (9005, ITEMS[3][1])]
 
 
 def test_overlaps_equal_brute_force(frame):
     rows = planted_rows() + odd_rows()
     docs = frame(rows, DOCS).withColumns({name: F.lit("clash") for name in ("contaminated", "id", "digest", "seed")})
-    benchmark, expected = frame(BENCHMARK, "item_id bigint, text string"), [by_brute_force(text) for _, text in rows]
+    benchmark, expected = frame(BENCHMARK, ITEM_LAYOUT), [by_brute_force(text) for _, text in rows]
     flagged = flag_contamination(docs, benchmark)
     found = flagged.select("doc_id", "text", "contaminated", "overlap_words", "n_items", "first_item").collect()
     assert Counter(map(tuple, found)) == Counter((*row, *verdict) for row, verdict in zip(rows, expected))
-    assert 40 < sum(verdict[0] for verdict in expected) < 120
+    assert 40 < sum(verdict[0] for verdict in expected) < 130
+    assert {203, 204, 205} <= {row.doc_id for row in found if row.contaminated}
 
     clean = [(*row, *["clash"] * 4) for row, verdict in zip(rows, expected) if not verdict[0]]
     assert Counter(map(tuple, drop_contaminated(docs, benchmark).collect())) == Counter(clean)
 
 
+def test_a_shared_preamble_costs_documents_plus_items(frame, monkeypatch):
+    def after_the_preamble(side: str) -> list[tuple]:
+        return [(n, f"{ITEMS[0][1]} " + " ".join(f"{side}{n}x{place}" for place in range(5))) for n in range(2000)]
+
+    sizes, materialized = [], decontamination.materialized
+
+    def counted(rows, purpose):
+        sizes.append((written := materialized(rows, purpose)).count())
+        return written
+
+    monkeypatch.setattr(decontamination, "materialized", counted)
+    rule = SpacedSeeds(substitutions=1)
+    flagged = flag_contamination(frame(after_the_preamble("d"), DOCS), frame(after_the_preamble("i"), ITEM_LAYOUT), rule)
+    assert Counter((row.overlap_words, row.n_items, row.first_item) for row in flagged.collect()) == {(14, 2000, 0): 2000}
+    assert max(sizes) < 100 * 2000
+
+
+def test_items_below_a_least_length_are_listed(frame):
+    benchmark = frame(BENCHMARK, ITEM_LAYOUT)
+    assert [row.item_id for row in skipped_items(benchmark).collect()] == [9]
+    assert sorted(row.item_id for row in skipped_items(benchmark, SpacedSeeds(least_words=8)).collect()) == [8, 9, 10, 13]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("1111111",))
 
 
 def test_nothing_is_contaminated_by_an_empty_benchmark(frame):
-    flagged = flag_contamination(frame(ITEMS, DOCS), frame([], "item_id bigint, text string"))
+    flagged = flag_contamination(frame(ITEMS, DOCS), frame([], ITEM_LAYOUT))
     assert [row.contaminated for row in flagged.collect()] == [False] * len(ITEMS)
+
+
+def test_no_documents_give_no_rows(frame):
+    assert flag_contamination(frame([], DOCS), frame(BENCHMARK, ITEM_LAYOUT)).collect() == []
