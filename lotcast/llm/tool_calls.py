@@ -4,8 +4,8 @@ Calls and results are hash-joined by conversation and call id. Calls are put in
 none comes before a call whose result it uses, and each result follows its call. Arguments are validated
 against the tool's schema. Faults never drop a message: they are listed as its ``problems``.
 
-Conversations are handled in *parts* of a fixed number of turns, so no task holds more than that of one,
-however long it is.
+Conversations are handled in *parts* of a fixed number of messages, so no task holds more than that of one, however
+long it is. Only the order of the turn numbers matters, never their size.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotcast.llm.frames import group_count, grouped, materialized
+from lotcast.llm.frames import attach, group_count, grouped, materialized, same
 from lotcast.llm.json_rules import canonical, parse, violations
+from lotcast.llm.turns import accumulated, numbered
 
 CALL_ROLE, RESULT_ROLE = "tool_call", "tool"
 MESSAGE_COLUMNS = {
@@ -86,7 +87,7 @@ def _order_locally(edges: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(layout.names, (*call, *places[call]))) for call in ready], layout)
 
 
-def _topological_places(calls: DataFrame, edges: DataFrame, part_turns: int) -> DataFrame:
+def _topological_places(calls: DataFrame, edges: DataFrame) -> DataFrame:
     """For each call, the turn ``at`` which all that it needs has been called, and its ``depth`` among the calls there.
 
     Calls in or behind a cycle get no row. One pass orders every part of a conversation as far as the calls
@@ -97,19 +98,26 @@ def _topological_places(calls: DataFrame, edges: DataFrame, part_turns: int) ->
     while size := edges.count():
         groups = group_count(calls.sparkSession, size, _EDGES_PER_GROUP)
         known = edges.join(placed.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"], "left")
-        dealt = known.withColumn("group", F.pmod(F.xxhash64("conv_id", _part("turn", part_turns)), F.lit(groups)))
+        dealt = known.withColumn("group", F.pmod(F.xxhash64("conv_id", "part"), F.lit(groups)))
         new = materialized(grouped(dealt, "group", groups).applyInArrow(_order_locally, placed.schema), "placed-calls")
         if new.isEmpty():
             break
         placed, edges = placed.union(new), materialized(edges.join(new, _CALL, "left_anti"), "waiting-calls")
-        crossing = edges.where(_part("turn", part_turns) != _part("needed_turn", part_turns))
+        crossing = edges.where("part != needed_part")
         if crossing.join(new.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"], "left_semi").isEmpty():
             break
     return placed
 
 
-def _part(turn: str, part_turns: int) -> Column:
-    return F.floor(F.col(turn) / part_turns)
+def _with_parts(rows: DataFrame, order: str, part_size: int) -> DataFrame:
+    """Cut each conversation's rows, which differ in ``order``, into ``n_parts``, and add each row's ``part``."""
+    sizes = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / part_size).alias("n_parts"))
+    if (long := materialized(sizes.where("n_parts > 1"), "long-conversations")).isEmpty():
+        return rows.selectExpr("*", "0L AS part", "1L AS n_parts")
+    in_order = numbered(rows.select("conv_id", order).join(long, "conv_id"), [order])
+    ranked = accumulated(in_order.withColumn("rank", F.lit(1)), sums=["rank"])
+    parts = materialized(ranked.selectExpr("conv_id", order, f"(rank - 1) DIV {part_size} AS part", "n_parts"), "parts")
+    return attach(rows, parts, same("conv_id", order)).fillna({"part": 0, "n_parts": 1})
 
 
 def _problems(**conditions: Column) -> Column:
@@ -124,29 +132,30 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     as_set = F.sort_array(F.array_distinct(F.array_compact(F.coalesce("depends_on", F.array()))))
     tidied = {"text": F.make_valid_utf8("text"), "depends_on": as_set}
     rows = messages.withColumns(absent).select("conv_id", *fields).withColumns(tidied).distinct()
-    digest = F.xxhash64(F.to_json(F.struct(*MESSAGE_COLUMNS)))
+    digest = F.xxhash64(F.to_json(F.struct(*MESSAGE_COLUMNS).dropFields("turn")))
     return materialized(rows.withColumn("origin", F.struct("turn", digest.alias("digest"))), "messages")
 
 
-def _links(rows: DataFrame, part_turns: int) -> DataFrame:
+def _links(rows: DataFrame, part_size: int) -> DataFrame:
     """For each call id: the origins of its first ``call`` and ``result``, its place, and if a need is ``unmet``."""
     linkable = rows.dropna(subset=[*_CALL, "turn"])
     calls, results = (linkable.where(F.col("role") == role).groupBy(_CALL) for role in (CALL_ROLE, RESULT_ROLE))
     calls = calls.agg(F.min(F.struct(F.col("origin").alias("call"), "turn", "depends_on")).alias("first"))
     calls = materialized(calls.select(*_CALL, "first.*"), "calls")
 
-    needs = calls.select(*_CALL, "turn", F.explode("depends_on").alias("needs"))
-    needed = calls.selectExpr("conv_id", "call_id AS needs", "turn AS needed_turn")
+    parted = _with_parts(calls, "call", part_size)
+    needs = parted.select(*_CALL, "turn", "part", F.explode("depends_on").alias("needs"))
+    needed = parted.selectExpr("conv_id", "call_id AS needs", "part AS needed_part")
     needs = materialized(needs.join(needed, ["conv_id", "needs"], "left"), "dependencies")
-    unmet = needs.where("needed_turn IS NULL").selectExpr(*_CALL, "true AS unmet").distinct()
-    places = _topological_places(calls, needs.dropna(subset="needed_turn"), part_turns)
+    unmet = needs.where("needed_part IS NULL").selectExpr(*_CALL, "true AS unmet").distinct()
+    places = _topological_places(calls, needs.dropna(subset="needed_part"))
 
     answers = results.agg(F.min("origin").alias("result")).hint("shuffle_hash")
     pairs = calls.select(*_CALL, "call").join(places, _CALL, "left").join(unmet, _CALL, "left")
     return pairs.join(answers, _CALL, "full")
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame, part_turns: int = 1024) -> DataFrame:
+def link_tool_calls(messages: DataFrame, tools: DataFrame, part_size: int = 1024) -> DataFrame:
     """One row per distinct message: its ``conv_id``, ``role``, sort key ``place``, canonical ``json`` and ``problems``.
 
     ``messages`` has a ``conv_id`` and the :data:`MESSAGE_COLUMNS`, of which the last three may be absent; other
@@ -165,7 +174,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, part_turns: int = 102
     named = tools.select(F.col("name").alias("tool"), F.coalesce("schema", F.lit("true")).alias("schema")).dropna()
     schemas = materialized(named.groupBy("tool").agg(F.max("schema").alias("schema")), "tool-schemas")
     is_call, is_result = (F.col("role").eqNullSafe(role) for role in (CALL_ROLE, RESULT_ROLE))
-    joined = rows.where(is_call | is_result).join(schemas, "tool", "left").join(_links(rows, part_turns), _CALL, "left")
+    joined = rows.where(is_call | is_result).join(schemas, "tool", "left").join(_links(rows, part_size), _CALL, "left")
     joined = joined.unionByName(rows.where(~is_call & ~is_result), allowMissingColumns=True)
 
     # A linked call and its result take the place of the call; any other message keeps its own.
@@ -193,19 +202,19 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, part_turns: int = 102
     )
 
 
-def format_conversations(messages: DataFrame, tools: DataFrame, part_turns: int = 1024) -> DataFrame:
+def format_conversations(messages: DataFrame, tools: DataFrame, part_size: int = 1024) -> DataFrame:
     """One canonical JSON ``document`` for each ``conv_id`` and ``part``, from the rows of :func:`link_tool_calls`.
 
     The document is ``{"messages":[...]}``, with sorted keys and no spare white space, so equal conversations
     give equal text. Beside it stand ``n_messages``, ``n_calls``, the distinct ``problems``, and ``valid``: whether
-    there are none. Part 0 holds the first ``part_turns`` turns, part 1 the next, and so on. An unplaced message
-    is a document of its own, with a null part. Without messages there are no rows.
+    there are none. A conversation of more than ``part_size`` messages is cut into ``n_parts`` of that size, numbered
+    from 0. An unplaced message is a document of its own, with a null part. Without messages there are no rows.
     """
-    linked = link_tool_calls(messages, tools, part_turns)
-    unplaced = F.array_contains("problems", "unplaced")
-    part = F.when(~unplaced, _part("place.at", part_turns)).alias("part")
+    linked, unplaced = link_tool_calls(messages, tools, part_size), F.array_contains("problems", "unplaced")
+    linked = materialized(linked, "linked-messages")
+    parted = _with_parts(linked.where(~unplaced), "place", part_size).unionByName(linked.where(unplaced), True)
     in_order = F.sort_array(F.collect_list(F.struct("place", "json")))["json"]
-    records = linked.groupBy("conv_id", part, F.when(unplaced, F.col("place")).alias("alone")).agg(
+    records = parted.groupBy("conv_id", "part", "n_parts", F.when(unplaced, F.col("place")).alias("alone")).agg(
         F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("document"),
         F.count("*").alias("n_messages"),
         F.count_if(F.col("role") == CALL_ROLE).alias("n_calls"),

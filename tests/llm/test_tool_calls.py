@@ -1,6 +1,7 @@
 """Linking, ordering and validating tool calls. All conversations are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,8 +99,37 @@ def test_conversations_are_linked_ordered_and_checked(frame):
 
 def test_chains_that_cross_the_parts_of_a_long_conversation_are_ordered(frame):
     rows = [call(1, 0, "d", "c"), call(1, 1, "b", "a"), said(1, 2, "hi"), call(1, 11, "c", "b"), call(1, 12, "a")]
-    parts = formatted(frame, [*rows, result(1, 3, "d")], part_turns=10)
-    assert [(record.part, outline(record)) for record in parts] == [(0, ["user"]), (1, ["a", "b", "c", "d", "=d"])]
+    parts = formatted(frame, [*rows, result(1, 3, "d")], part_size=2)
+    expected = [(0, 3, ["user", "a"]), (1, 3, ["b", "c"]), (2, 3, ["d", "=d"])]
+    assert [(record.part, record.n_parts, outline(record)) for record in parts] == expected
+
+
+def plain_order(calls: dict[str, tuple[int, list[str]]]) -> list[str]:
+    """Each call, with its result, at its own turn or right after all that it needs. One behind a cycle stays put."""
+
+    def place(name: str, path: tuple = ()) -> tuple | None:
+        needed = [None if need in (*path, name) else place(need, (*path, name)) for need in calls[name][1]]
+        return None if None in needed else max([(calls[name][0], 0), *((at, depth + 1) for at, depth in needed)])
+
+    in_order = sorted(calls, key=lambda name: (place(name) or (calls[name][0], 0), calls[name][0]))
+    return [mark + name for name in in_order for mark in ("", "=")]
+
+
+def test_random_call_graphs_equal_plain_python_however_turns_are_numbered(frame):
+    draw, rows, expected = random.Random(4), [], {}
+    for number in range(40):
+        turns = dict(zip("abcdef", draw.sample(range(6), 6)))
+        calls = {name: (turn, draw.sample("abcdef", draw.choice([0, 0, 1, 2]))) for name, turn in turns.items()}
+        for conv, stride in ((2 * number, 1), (2 * number + 1, 300_000_000)):
+            rows += [call(conv, stride * turn, name, *needs) for name, (turn, needs) in calls.items()]
+            rows += [result(conv, stride * draw.randrange(6), name) for name in calls]
+            expected[conv, 0] = plain_order(calls)
+    assert {(record.conv_id, record.part): outline(record) for record in formatted(frame, rows)} == expected
+
+
+def test_many_messages_on_one_turn_are_cut_into_parts(frame):
+    parts = formatted(frame, [said(1, 7, f"line {n}") for n in range(50_000)])
+    assert {record.part: record.n_messages for record in parts} == {**dict.fromkeys(range(48), 1024), 48: 848}
 
 
 def test_no_messages_give_no_records(frame):
