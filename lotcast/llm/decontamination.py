@@ -141,7 +141,7 @@ def _seed_batches(
                             "seed": seeds[starts - stretch.start].view(np.int64),
                             "length": np.full(len(rows), length, np.int32),
                             "start": (starts - words.offsets[rows]).astype(np.int32),
-                            "context": pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(around), context.ravel()),
+                            "context": pa.ListArray.from_arrays(range(0, at.size + 1, len(around)), context.ravel()),
                         }
                     )
             first_row += len(counts)
@@ -170,7 +170,8 @@ def _windows_at_hits(seeds: DataFrame, others: DataFrame, rule: SpacedSeeds) ->
     """Each ``window`` that holds a seed which ``others`` have too, with its ``words``, ``owner`` and ``start``."""
     hits = looked_up(seeds, others.selectExpr("seed", "true AS hit").distinct(), ["seed"], "owner").where("hit")
     shifted = hits.selectExpr("*", f"explode(sequence(0, IF(length = {rule.window}, {rule.margin}, 0))) AS back")
-    cut = shifted.selectExpr("owner", "start - back AS start", f"slice(context, {rule.margin + 1} - back, length) AS words")
+    words = f"slice(context, {rule.margin + 1} - back, length) AS words"
+    cut = shifted.selectExpr("owner", "start - back AS start", words)
     whole = cut.where(f"NOT array_contains(words, {_OUTSIDE})").distinct()
     return materialized(whole.withColumn("window", F.xxhash64("words")), "windows")
 
@@ -178,7 +179,8 @@ def _windows_at_hits(seeds: DataFrame, others: DataFrame, rule: SpacedSeeds) ->
 def _blanked(windows: DataFrame, kept: str, rule: SpacedSeeds) -> DataFrame:
     """For every way of blanking out a window's tolerated substitutions, the hash of that ``form`` beside ``kept``."""
     lengths = range(1, rule.window + 1)
-    ways = [[f"array({', '.join(map(str, way))})" for way in combinations(range(n), rule.tolerated(n))] for n in lengths]
+    places = [combinations(map(str, range(length)), rule.tolerated(length)) for length in lengths]
+    ways = [[f"array({', '.join(way)})" for way in own] for own in places]
     by_length = ", ".join(f"array({', '.join(own)})" for own in ways)
     blanks = f"explode(element_at(CAST(array({by_length}) AS array<array<array<int>>>), size(parts))) AS blanks"
     return (

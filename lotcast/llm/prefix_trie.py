@@ -82,7 +82,7 @@ def _exits(waiting: DataFrame, prefixes: DataFrame, nodes: DataFrame) -> DataFra
     children = nodes.select("entry", F.struct("node", "depth", "owner").alias("child"))
     exit_node = F.coalesce("child", "found").alias("exit")
     located = looked_up(searched, children, ["entry"], "conv_id").select(*waiting.columns, exit_node)
-    located = materialized(located.selectExpr(*waiting.columns, "exit.node", "exit.owner", "exit.depth AS end"), "exits")
+    located = materialized(located.select(*waiting.columns, "exit.*").withColumnRenamed("depth", "end"), "exits")
 
     along = located.join(own, "conv_id").where("depth <= end")
     owners = prefixes.selectExpr("conv_id AS owner", "prefix", "depth AS shared")

@@ -78,15 +78,17 @@ def test_a_shared_preamble_costs_documents_plus_items(frame, monkeypatch):
 
     monkeypatch.setattr(decontamination, "materialized", counted)
     rule = SpacedSeeds(substitutions=1)
-    flagged = flag_contamination(frame(after_the_preamble("d"), DOCS), frame(after_the_preamble("i"), ITEM_LAYOUT), rule)
-    assert Counter((row.overlap_words, row.n_items, row.first_item) for row in flagged.collect()) == {(14, 2000, 0): 2000}
+    docs, benchmark = frame(after_the_preamble("d"), DOCS), frame(after_the_preamble("i"), ITEM_LAYOUT)
+    flagged = flag_contamination(docs, benchmark, rule).collect()
+    assert Counter((row.overlap_words, row.n_items, row.first_item) for row in flagged) == {(14, 2000, 0): 2000}
     assert max(sizes) < 100 * 2000
 
 
 def test_items_below_a_least_length_are_listed(frame):
     benchmark = frame(BENCHMARK, ITEM_LAYOUT)
     assert [row.item_id for row in skipped_items(benchmark).collect()] == [9]
-    assert sorted(row.item_id for row in skipped_items(benchmark, SpacedSeeds(least_words=8)).collect()) == [8, 9, 10, 13]
+    too_short = skipped_items(benchmark, SpacedSeeds(least_words=8)).collect()
+    assert sorted(row.item_id for row in too_short) == [8, 9, 10, 13]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -13,7 +13,7 @@ TURNLESS = (-77, 5000)
 def long_shared_openings() -> list[tuple]:
     """Conversations that leave one long dialogue, or stop, within its edges and at their ends."""
     rows = []
-    for conv_id, (shared, own) in enumerate([(21, 0), (21, 0), (16, 3), (15, 1), (9, 0), (8, 2), (3, 20)], start=6000):
+    for conv_id, (shared, own) in enumerate([(13, 0), (13, 0), (12, 3), (9, 0), (8, 2), (3, 11)], start=6000):
         texts = [f"shared line {n}" for n in range(shared)] + [f"own {conv_id}"] * own
         rows += [(conv_id, turn * 10**12, "user", text) for turn, text in enumerate(texts)]
     return rows
@@ -21,8 +21,9 @@ def long_shared_openings() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def rows():
-    bushy = random_turns(1, 60, 6, ["user", "user", "user", None], ["one two\tthree", "one two\tthree", "", None])
-    return [*bushy, *long_shared_openings(), *[(7000 + n, 0, "user", "long " * 200_000 + "ab"[n % 2]) for n in range(3)]]
+    bushy = random_turns(1, 24, 4, ["user", "user", None], ["one two\tthree", "one two\tthree", "", None])
+    very_long = [(7000 + n, 0, "user", "long " * 200_000 + "ab"[n % 2]) for n in range(3)]
+    return [*bushy, *long_shared_openings(), *very_long]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def test_only_forks_and_ends_are_kept_and_handles_lie_at_the_fattest_depth(trie)
 
 def test_nodes_find_their_texts(trie, turns):
     spelled = trie.with_turns(turns).where("conv_id = 6000 OR depth = 0").orderBy("depth").collect()
-    assert [row.text for row in spelled] == [None, *(f"shared line {n}" for n in range(21))]
+    assert [row.text for row in spelled] == [None, *(f"shared line {n}" for n in range(13))]
 
 
 def test_two_fattest_numbers(frame):

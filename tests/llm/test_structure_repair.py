@@ -27,7 +27,8 @@ def test_the_parser_agrees_with_brute_force_on_every_short_conversation():
 def test_reports_and_repaired_turns_equal_brute_force(frame, segment_rows):
     rows = random_turns(2, 300, 9, ROLES, TEXTS)
     rows += [(None, turn, "user", f"Unowned {turn}.") for turn in range(120)]
-    rows += [(9000, None, "user", "Same.")] * 50 + [(9001, 3 * 10**15, "user", "long " * 200_000), (9001, 0, None, None)]
+    rows += [(9000, None, "user", "Same.")] * 50
+    rows += [(9001, 3 * 10**15, "user", "long " * 200_000), (9001, 0, None, None)]
     turns = frame(rows, TURNS).withColumns(dict.fromkeys(CLASHING, F.lit("clash")))
     repairs = repair_conversations(turns, frame([(9000,), (9002,)], "conv_id bigint"), segment_rows=segment_rows)
     found = repair_summary(repairs).collect()
