@@ -45,10 +45,10 @@ class Ensemble:
 class BoostedTrees(Ensemble):
     """Stochastic gradient boosting. Each tree corrects the share ``rate`` of the error left, on a ``subsample``.
 
-    A tree starts once the one before it has ``head_start`` levels. Each level is split on the residuals of all
-    earlier trees as far as they have grown, and the last level only when they are complete. With a head start of
-    ``depth`` that is the textbook order, at a pass over the rows for every level; with 1, a pass serves one level
-    each of ``depth`` trees.
+    A tree starts once the one before it has ``head_start`` levels, and the subsample is drawn anew whenever one
+    starts. Each pass over the rows adds a level to all growing trees, from the residuals of the complete ones. With a
+    head start of ``depth`` that is the textbook order. With 1 it takes a pass per tree instead of one per level: a
+    tree's upper splits are then chosen a few trees early, and its last splits and leaves after all earlier trees.
     """
 
     trees: int

@@ -34,7 +34,8 @@ def shared_kinds(specs: Sequence[ModelSpec]) -> dict[type[SharedModels], list[Mo
 
 def fit_shared(samples: DataFrame, stages: Mapping[ModelSpec, int]) -> list[SharedModels]:
     """For each spec, fit so many models: that of a stage learns from the samples whose ``stage`` is at most its own."""
-    fits = (partial(kind.fit, samples, {spec: stages[spec] for spec in own}) for kind, own in shared_kinds(stages).items())
+    by_holder = {kind: {spec: stages[spec] for spec in own} for kind, own in shared_kinds(list(stages)).items()}
+    fits = (partial(kind.fit, samples, own) for kind, own in by_holder.items())
     return run_together(samples.sparkSession, *fits)
 
 
@@ -78,10 +79,12 @@ class WalkForward:
             rows = samples(pooled)
             self.calendar = FoldCalendar.of(rows, pooled)
             stages = {spec: len(dates) + final for spec, dates in self.calendar.dates.items()}
-            self.shared, self.tested = fit_shared(self.calendar.with_stages(rows), stages), self.calendar.test_rows(rows)
+            self.shared = fit_shared(self.calendar.with_stages(rows), stages)
+            self.tested = self.calendar.test_rows(rows)
 
     def _linear_split(self) -> DataFrame:
-        return walk_forward(self.samples(self.linear), MODEL_KEY, [spec.horizon for spec in self.linear]).drop("position")
+        horizons = [spec.horizon for spec in self.linear]
+        return walk_forward(self.samples(self.linear), MODEL_KEY, horizons).drop("position")
 
     def predictions(self) -> DataFrame:
         """The test rows with their ``prediction`` and ``spread``, and the ``cutoff_date`` of a shared model."""
@@ -107,7 +110,7 @@ class WalkForward:
 
 
 def backtest(tables: FeatureTables, specs: Sequence[ModelSpec]) -> DataFrame:
-    """:meth:`WalkForward.predictions` for all usable rows. Shared models read ``tables`` often, so stage those first."""
+    """:meth:`WalkForward.predictions` for all usable rows. Shared models read ``tables`` often, so stage those."""
     return WalkForward(partial(training_samples, tables), specs).predictions()
 
 

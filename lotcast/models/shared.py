@@ -59,7 +59,8 @@ def _rescaled(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
 def binned_samples(samples: DataFrame, stages: Mapping[ModelSpec, int], block_rows: int = BLOCK_ROWS) -> Binned:
     """Bin samples that have a ``stage``, for specs with the given numbers of stages."""
     wanted = F.col("stage") < F.get(F.lit(list(stages.values())), F.col("task"))
-    rows = _rescaled(samples, list(stages)).where(wanted).selectExpr("task", "stage", "key", "x", "float(y / unit) AS y")
+    rescaled = _rescaled(samples, list(stages)).where(wanted)
+    rows = rescaled.selectExpr("task", "stage", "key", "x", "float(y / unit) AS y")
     return binned(rows, dict(enumerate(spec.learner for spec in stages)), dict(enumerate(stages.values())), block_rows)
 
 
@@ -77,7 +78,7 @@ class _Application:
         self.predictions = spec.learner.output(self.scores) * self.unit
 
     def shuffle_drops(self, shuffles: int, seed: int) -> np.ndarray:
-        """By feature, the accuracy or R² that the rows' folds lose in all. Only the trees that use it are walked again."""
+        """By feature, the accuracy or R² that the rows' folds lose in all. Only trees that use it are walked again."""
         y, names = self.rows["y"].to_numpy(), np.stack([self.rows[name].to_numpy() for name in ("market_id", "fold")])
         opens = np.r_[True, np.diff(names).any(axis=0)]
         fold, outcomes = opens.cumsum() - 1, np.split(y, np.flatnonzero(opens)[1:])
@@ -155,7 +156,7 @@ class TreeModels:
         return left.cogroup(right).applyInArrow(run, result.schema)
 
     def predict(self, samples: DataFrame) -> DataFrame:
-        """Replace the features of samples by the ``prediction`` of their stage's model, if any. There is no ``spread``."""
+        """Replace the features of samples by the ``prediction`` of their stage's model. Its ``spread`` is null."""
 
         def task(application):
             yield np.arange(len(application.x)), (application.predictions, np.full(len(application.x), np.nan))

@@ -92,7 +92,8 @@ class SuppliedModel:
 
     def with_output(self, rows: DataFrame, inputs: Column, name: str) -> DataFrame:
         """Add the column ``name``: what the model makes of ``inputs``, which for a classifier is the chance of a 1."""
-        scored = self.model.transform(rows.select(F.struct("*").alias("row"), array_to_vector(inputs).alias("features")))
+        vectors = rows.select(F.struct("*").alias("row"), array_to_vector(inputs).alias("features"))
+        scored = self.model.transform(vectors)
         output = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
         return scored.select("row.*", output.alias(name))
 
@@ -144,17 +145,19 @@ class SuppliedModels:
         numbered = samples.join(numbered_specs(spark, specs), SPEC_KEY)
         wanted = numbered.where(F.col("stage") < F.get(F.lit(list(stages.values())), F.col("task")))
         rows = files.staged(wanted.select("task", "stage", "market_id", "row_date", "x", "y"), "samples")
-        medians = stage_medians(rows, {task: stages[spec] for task, spec in enumerate(specs) if spec.learner.accepts_gaps})
+        with_gaps = {task: stages[spec] for task, spec in enumerate(specs) if spec.learner.accepts_gaps}
+        medians = stage_medians(rows, with_gaps)
         for task, spec in enumerate(specs):
             for stage in range(stages[spec]):
                 own = [medians.get((task, stage, place), 0.0) for place in range(len(spec.features))]
-                fits[spec, stage] = partial(SuppliedModel.fit, spec, rows.where(f"task = {task} AND stage <= {stage}"), own)
+                known_by_then = rows.where(f"task = {task} AND stage <= {stage}")
+                fits[spec, stage] = partial(SuppliedModel.fit, spec, known_by_then, own)
         models = run_together(spark, *fits.values(), at_most=CONCURRENT_FITS)
         return SuppliedModels({key: model for key, model in zip(fits, models) if model})
 
     def at(self, stages: Mapping[ModelSpec, int]) -> SuppliedModels:
         """Just one stage of each spec, as stage 0."""
-        return SuppliedModels({(spec, 0): model for (spec, stage), model in self.models.items() if stage == stages[spec]})
+        return SuppliedModels({(spec, 0): own for (spec, stage), own in self.models.items() if stage == stages[spec]})
 
     def _applied(self, samples: DataFrame, job: Callable[..., DataFrame], nothing: DataFrame) -> DataFrame:
         """Write what ``job`` makes of each model's samples, so that the result's plan does not grow with the models."""
@@ -172,7 +175,7 @@ class SuppliedModels:
         return spark.read.schema(nothing.schema).parquet(*run_together(spark, *writes, at_most=CONCURRENT_FITS))
 
     def predict(self, samples: DataFrame) -> DataFrame:
-        """Replace the features of samples by the ``prediction`` of their stage's model, if any. There is no ``spread``."""
+        """Replace the features of samples by the ``prediction`` of their stage's model. Its ``spread`` is null."""
 
         def predictions(_: ModelSpec, fitted: SuppliedModel, own: DataFrame) -> DataFrame:
             return fitted.with_prediction(own).selectExpr("*", "double(NULL) AS spread")

@@ -100,9 +100,12 @@ def _edges(sample: pa.Table) -> pa.Table:
 
 
 def _task_bins(examples: DataFrame, sizes: list[tuple[int, int, int]]) -> dict[int, Bins]:
-    weights = [(task, stage, math.ceil(rows / EDGE_SAMPLE)) for task, stage, rows in sizes]
-    weighted = examples.join(literal_frame(examples.sparkSession, weights, "task int, stage int, weight bigint"), ["task", "stage"])
-    sample = weighted.where("key % weight = 0").repartitionById(max(task for task, *_ in sizes) + 1, "task")
+    tasks, stages, rows = np.array(sizes).T
+    weights = np.ones((tasks.max() + 1, stages.max() + 1), int)
+    weights[tasks, stages] = np.ceil(rows / EDGE_SAMPLE)
+    by_task = ", ".join(f"array({', '.join(map(str, own))})" for own in weights)
+    weighted = examples.selectExpr("*", f"get(get(array({by_task}), task), stage) AS weight")
+    sample = weighted.where("key % weight = 0").repartitionById(len(weights), "task")
     found = sample.groupBy("task").applyInArrow(_edges, "task int, edges array<double>, born array<bigint>")
     return {task: Bins.of(edges, born) for task, edges, born in found.collect()}
 
@@ -219,7 +222,7 @@ def binned(
     bins, medians = run_together(
         spark,
         partial(_task_bins, examples, [row[:3] for row in summary]),
-        partial(stage_medians, examples, {task: count for task, count in stages.items() if learners[task].accepts_gaps}),
+        partial(stage_medians, examples, {task: stages[task] for task in stages if learners[task].accepts_gaps}),
     )
     totals, tasks = {row[:2]: row[2:] for row in summary}, {}
     for number, own_bins in bins.items():

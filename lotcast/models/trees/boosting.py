@@ -17,20 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotcast.models.trees.binning import Binned, Task
-from lotcast.models.trees.histograms import (
-    SPLIT,
-    Rows,
-    Sums,
-    draws,
-    graft,
-    level_splits,
-    open_nodes,
-    records,
-    seedlings,
-)
+from lotcast.models.trees.histograms import SPLIT, Rows, Sums, draws, graft, level_splits, records, seedlings
 from lotcast.sources.files import remove_own, save, scratch_folder
 
-PASSES_PER_REWRITE = 12
+PASSES_PER_REWRITE = 10
 
 _MODELS_PER_LANE = 32
 # The table is read in every pass, and hardly compresses.
@@ -58,19 +48,21 @@ def _models(task: Task, block: Mapping) -> Iterator[tuple[int, Rows, np.ndarray]
 def _sums(tasks: Mapping[int, Task], recent: Mapping[int, Recent], block: Mapping) -> Iterator[Sums]:
     task, (first, trees, levels) = tasks[block["task"]], recent[block["task"]]
     learner, keys, y = task.learner, np.frombuffer(block["keys"], np.uint64), np.frombuffer(block["y"], np.float32)
-    growing = [number for number, level in enumerate(levels, first) if level < learner.depth]
-    drawn = {number: draws(keys, learner.seed, number) < learner.subsample for number in growing}
+    drawn = draws(keys, learner.seed, first + len(levels) - 1) < learner.subsample
     for stage, rows, scores in _models(task, block):
-        names, histograms, own = [], [], slice(len(scores))
+        growing, names, wanted = [], [], []
         for number, (tree, level) in enumerate(zip(trees[stage], levels), first):
-            reached = rows.descend(tree, level)
-            if number in drawn and len(nodes := open_nodes(tree, level)):
-                derivatives = learner.derivatives(y[own], scores)
-                histograms.append(rows.histograms(stage, reached, nodes, drawn[number][own], derivatives))
-                names.append([np.full_like(nodes, number), nodes])
-            scores += tree["value"].take(reached)
-        if names:
-            yield Sums(block["task"], stage, block["block"], np.hstack(names), np.hstack(histograms))
+            reached, width = rows.descend(tree, level), 1 << level
+            if level == learner.depth:
+                scores += tree["value"].take(reached)
+            elif (is_open := tree["open"][width : 2 * width]).any():
+                growing.append((reached - width, width))
+                names.append([np.full(width, number), np.arange(width, 2 * width)])
+                wanted.append(is_open)
+        if growing:
+            own, wanted = slice(len(scores)), np.hstack(wanted)
+            histograms = rows.histograms(stage, growing, drawn[own], learner.derivatives(y[own], scores))
+            yield Sums(block["task"], stage, block["block"], np.hstack(names)[:, wanted], histograms[:, wanted])
 
 
 def _rescored(tasks: Mapping[int, Task], recent: Mapping[int, Recent], batches: Iterator[pa.RecordBatch]):
@@ -123,7 +115,8 @@ def boost(data: Binned) -> dict[tuple[int, int], np.ndarray]:
         recent = {number: growths[number].recent(passes) for number in tasks}
         if passes and not passes % PASSES_PER_REWRITE:
             outdated = folder
-            blocks, folder = _written(blocks.where(at_work).mapInArrow(partial(_rescored, tasks, recent), blocks.schema))
+            rescored = blocks.where(at_work).mapInArrow(partial(_rescored, tasks, recent), blocks.schema)
+            blocks, folder = _written(rescored)
             remove_own(spark, outdated)
             for number, task in tasks.items():
                 growths[number].stored += recent[number].levels.count(task.learner.depth)

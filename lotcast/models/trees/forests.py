@@ -7,6 +7,7 @@ the blocks for the next.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotcast.models.trees.binning import Binned, Task
-from lotcast.models.trees.histograms import SPLIT, SPLITS, Rows, Sums, draws, graft, level_splits, open_nodes, seedlings
+from lotcast.models.trees.histograms import SPLIT, SPLITS, Rows, Sums, draws, graft, level_splits, seedlings
 from lotcast.sources.files import scratch_folder
 from lotcast.sources.tables import empty_frame
 
@@ -30,24 +31,32 @@ def bootstrap_weights(keys: np.ndarray, seed: int, tree: int) -> np.ndarray:
     return (draws(keys, seed, tree) >= _BOOTSTRAP[:, None]).sum(axis=0, dtype=np.uint8)
 
 
+def _open_rows(rows: Rows, splits: np.ndarray, level: int, weights: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few of a tree's open nodes at a time, with the sampled rows in them and each one's place among the nodes."""
+    trees = seedlings((1,), level)
+    graft(trees, np.zeros(len(splits), int), splits)
+    reached, is_open = rows.descend(trees[0], level) - (1 << level), trees["open"][0, 1 << level :]
+    nodes, counted = np.flatnonzero(is_open) + (1 << level), np.flatnonzero((weights > 0) & is_open.take(reached))
+    places = (is_open.cumsum() - 1)[reached[counted]]
+    for first in range(0, len(nodes), _NODES_AT_ONCE):
+        inside = (first <= places) & (places < first + _NODES_AT_ONCE)
+        yield nodes[first : first + _NODES_AT_ONCE], counted[inside], places[inside] - first
+
+
 def _sums(tasks: Mapping[int, Task], level: int, block: Mapping) -> Iterator[Sums]:
-    task, grown = tasks[block["task"]], {}
+    task, grown = tasks[block["task"]], defaultdict(bytes)
     for part in block["grown"] or ():
-        grown.setdefault((part["stage"], part["tree"]), []).append(part["splits"])
+        grown[part["stage"], part["tree"]] += part["splits"]
     rows, keys, y = Rows.of(task, block), np.frombuffer(block["keys"], np.uint64), np.frombuffer(block["y"], "f4")
     for stage in task.stages:
-        seen = rows.seen_by(stage, sum(block["sizes"][: stage + 1]))
+        count = sum(block["sizes"][: stage + 1])
+        seen, (residuals,) = rows.seen_by(stage, count), task.learner.derivatives(y, task.constant[stage])
         for number in range(block["lane"], task.learner.trees, block["lanes"]):
-            splits, trees = np.frombuffer(b"".join(grown.get((stage, number), ())), SPLIT), seedlings((1,), level)
-            graft(trees, np.zeros(len(splits), int), splits)
-            reached, nodes = seen.descend(trees[0], level), open_nodes(trees[0], level)
-            weights = bootstrap_weights(keys[: len(reached)], task.learner.seed, number) * trees[0]["open"].take(reached)
-            for some in (nodes[first : first + _NODES_AT_ONCE] for first in range(0, len(nodes), _NODES_AT_ONCE)):
-                own = np.flatnonzero((weights > 0) & (reached >= int(some[0])) & (reached <= int(some[-1])))
-                derivatives = task.learner.derivatives(y[own], task.constant[stage])
-                inside = Rows(task, rows.bins.take(own, axis=1))
-                histograms = inside.histograms(stage, reached[own], some, weights[own], derivatives)
-                yield Sums(block["task"], stage, block["block"], np.stack([np.full_like(some, number), some]), histograms)
+            weights = bootstrap_weights(keys[:count], task.learner.seed, number)
+            for nodes, own, places in _open_rows(seen, np.frombuffer(grown[stage, number], SPLIT), level, weights):
+                inside, names = Rows(task, rows.bins.take(own, axis=1)), np.stack([np.full_like(nodes, number), nodes])
+                histograms = inside.histograms(stage, [(places, len(nodes))], weights[own], [residuals[own]])
+                yield Sums(block["task"], stage, block["block"], names, histograms)
 
 
 def grow_forests(data: Binned) -> DataFrame:
@@ -56,7 +65,8 @@ def grow_forests(data: Binned) -> DataFrame:
     splits = empty_frame(spark, SPLITS)
     if not data.tasks:
         return splits
-    (dealt, parts), folder = data.dealt(lambda task: task.learner.trees, _TREES_PER_LANE), scratch_folder(spark, "splits")
+    dealt, parts = data.dealt(lambda task: task.learner.trees, _TREES_PER_LANE)
+    folder = scratch_folder(spark, "splits")
     lanes = dealt.select("task", "lanes").distinct()
     for level in range(max(task.learner.depth for task in data.tasks.values())):
         tasks = {number: task for number, task in data.tasks.items() if level < task.learner.depth}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
@@ -38,8 +38,10 @@ FAN_IN = 128
 _SUMS_KEY = ("task", "stage", "tree", "node", "block")
 # A row's weight and its residual share one integer, so that one addition serves both.
 _WEIGHT_BITS = 21
-# With more rows than this to a node, two features are counted at once in a table of their pairs of bins.
-_PAIRING_ROWS = 1000
+# Several trees are counted at once, in up to this many slots for the combinations of their nodes.
+_JOINT_SLOTS = 64
+# With more rows than this to a slot, two features are counted at once too, in a table of their pairs of bins.
+_PAIRING_ROWS = 400
 # Up to this many nodes, testing all of a level's splits on every row beats looking up each row's own.
 _FEW_NODES = 16
 # The multipliers of the SplitMix64 generator.
@@ -64,10 +66,6 @@ def graft(trees: np.ndarray, numbers: np.ndarray, splits: np.ndarray) -> None:
         trees["value"][numbers[inside, None], children[inside] << below] = splits["values"][inside]
 
 
-def open_nodes(tree: np.ndarray, level: int) -> np.ndarray:
-    return np.flatnonzero(tree["open"][1 << level : 2 << level]) + (1 << level)
-
-
 def draws(keys: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """For every key a number from 0 up to 1, which is another for each seed and tree."""
     mixed = (keys + np.uint64((seed * 2**32 + tree + 1) * _MIXERS[1] % 2**64)) * np.uint64(_MIXERS[0])
@@ -121,33 +119,52 @@ class Rows:
         return nodes
 
     def _totals(self, slots: np.ndarray, count: int, values: np.ndarray) -> np.ndarray:
-        """The sums of ``values`` by slot and cell. Rows in the slot ``count`` are left out."""
+        """The sums of ``values`` by slot and cell."""
         offsets, index = self.task.bins.offsets.tolist(), np.empty(len(slots), np.intp)
-        sums = np.zeros((count + 1, offsets[-1]), np.int64)
+        sums = np.zeros((count, offsets[-1]), np.int64)
         if len(slots) <= count * _PAIRING_ROWS:
             starts, flat = slots.astype(np.min_scalar_type(sums.size)) * offsets[-1], sums.reshape(-1)
             for offset, column in zip(offsets, self.bins):
                 np.add.at(flat[offset:], np.add(starts, column, out=index), values)
-            return sums[:count]
+            return sums
         sizes = (self.widths[self.narrow] * self.widths[self.wide]).tolist()
-        table = np.zeros((count + 1, max(sizes)), np.int64)
+        table = np.empty((count, max(sizes)), np.int64)
         starts = slots.astype(np.min_scalar_type(table.size)) * max(sizes)
-        for one, other, size, column in zip(self.narrow.tolist(), self.wide.tolist(), sizes, self.pairs):
+        for one, other, size, column in zip(self.narrow, self.wide, sizes, self.pairs):
+            table[:, :size] = 0
             np.add.at(table.reshape(-1), np.add(starts, column, out=index), values)
-            both = table[:count, :size].reshape(count, offsets[one + 1] - offsets[one], -1)
-            np.einsum("nab->na", both, out=sums[:count, offsets[one] : offsets[one + 1]])
-            np.einsum("nab->nb", both, out=sums[:count, offsets[other] : offsets[other + 1]])
-            table[:count, :size] = 0
-        return sums[:count]
-
-    def histograms(self, stage: int, reached: np.ndarray, nodes: np.ndarray, weights: np.ndarray, derivatives: tuple):
-        """For the rows that ``reached`` some ``nodes``: their weight and each derivative's steps, by node and cell."""
-        slots = np.full(int(max(nodes[-1], reached.max(initial=0))) + 1, len(nodes), np.min_scalar_type(len(nodes)))
-        slots[nodes] = np.arange(len(nodes))
-        total, scale = partial(self._totals, slots.take(reached), len(nodes)), np.float32(1 / self.task.step[stage])
-        residuals, *others = (np.rint(np.clip(own * scale, -2 * STEPS, 2 * STEPS)).astype(np.int64) for own in derivatives)
-        both = total(((residuals << _WEIGHT_BITS) + 1) * weights)
-        return np.stack([both & (1 << _WEIGHT_BITS) - 1, both >> _WEIGHT_BITS, *(total(own * weights) for own in others)])
+            both = table[:, :size].reshape(count, self.widths[one], -1)
+            np.einsum("nab->na", both, out=sums[:, offsets[one] : offsets[one + 1]])
+            np.einsum("nab->nb", both, out=sums[:, offsets[other] : offsets[other + 1]])
+        return sums
+
+    def _node_totals(self, trees: Sequence[tuple[np.ndarray, int]], values: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the sums of ``values`` by node and cell."""
+        waiting = list(trees)
+        while waiting:
+            slots, *sizes = waiting.pop(0)
+            while waiting and math.prod(sizes) * waiting[0][1] <= _JOINT_SLOTS:
+                places, size = waiting.pop(0)
+                slots, sizes = slots * size + places, [*sizes, size]
+            joint = self._totals(slots, math.prod(sizes), values)
+            for size in sizes:
+                apart = joint.reshape(size, -1, joint.shape[1])
+                yield apart.sum(axis=1)
+                joint = apart.sum(axis=0)
+
+    def histograms(
+        self, stage: int, trees: Sequence[tuple[np.ndarray, int]], weights: np.ndarray, derivatives: Sequence
+    ) -> np.ndarray:
+        """The rows' weight and the steps of each derivative, by node and cell.
+
+        Each of the ``trees`` gives every row's place among so many nodes; their nodes follow one another.
+        """
+        scale = np.float32(1 / self.task.step[stage])
+        bounded = (np.clip(own * scale, -2 * STEPS, 2 * STEPS) for own in derivatives)
+        residuals, *others = (np.rint(own).astype(np.int64) for own in bounded)
+        columns = (residuals << _WEIGHT_BITS) + 1, *others
+        both, *others = (np.vstack(list(self._node_totals(trees, own * weights))) for own in columns)
+        return np.stack([both & (1 << _WEIGHT_BITS) - 1, both >> _WEIGHT_BITS, *others])
 
 
 class Sums(NamedTuple):
@@ -199,7 +216,7 @@ def _passed_on(source: Callable, fan_in: int, batches: Iterator[pa.RecordBatch])
         yield pa.RecordBatch.from_pylist([key | content])
 
 
-def _decided(source: Callable, tasks: Mapping[int, Task], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decided(source: Callable, tasks: Mapping[int, Task], batches: Iterator) -> Iterator[pa.RecordBatch]:
     for task, own in groupby(source(batches), lambda sums: sums.task):
         rows = [(task, sums.stage, int(sums.nodes[0, 0]), _best_splits(tasks[task], sums).tobytes()) for sums in own]
         yield pa.record_batch(list(map(list, zip(*rows))), ["task", "stage", "tree", "splits"])

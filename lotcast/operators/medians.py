@@ -33,7 +33,8 @@ def exact_medians(values: DataFrame, keys: Sequence[str], ranges: int = 4096) ->
     while True:
         counted = ranged.groupBy(*keys, "total", "below", "range").agg(*extent).withColumns(places)
         # Where the middle two lie in two ranges, they are the top of the one and the bottom of the other.
-        middles = counted.where("below <= total DIV 2 AND below + size > (total - 1) DIV 2").groupBy(*keys, "total").agg(
+        central = counted.where("below <= total DIV 2 AND below + size > (total - 1) DIV 2")
+        middles = central.groupBy(*keys, "total").agg(
             F.expr("count(*) = 2 OR bool_or(low = high OR size = 2 AND 2 * below + 2 = total) AS done"),
             F.max("low").alias("low"),
             F.min("high").alias("high"),

@@ -145,7 +145,7 @@ def custom_model_backtest(
         tested.selectExpr(*MARKET_HORIZON, "row_date", "fold", "cutoff_date", "y AS actual", "prediction AS predicted"),
         out_dir,
         scores=lambda _: backtest_scores(tested.where("target != 'bear'"), ["market_id"]),
-        classifier_scores=lambda _: classifier_scores(tested.where("target = 'bear'").withColumnRenamed("y", "bear"), []),
+        classifier_scores=lambda _: classifier_scores(tested.where("target = 'bear'").selectExpr("*", "y AS bear"), []),
         ranking=lambda _: selection.shuffle_ranking(models),
     )
 
@@ -218,7 +218,7 @@ def next_day_model_contest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's next 30 weekdays by its best next-day model, with and without outside feeds, be it ridge or trees."""
+    """Each market's next 30 weekdays by its best next-day model, ridge or trees, with and without outside feeds."""
     data = StudyData(spark, data_dir)
     return contests.winners_paths(contests.next_day_contest(data.panel(*STUDY_FEEDS), refit=True), data.bars)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -25,11 +26,14 @@ DEFAULT_SETTINGS = {
     "spark.broadcast.blockSize": "256k",
     "spark.ui.enabled": "false",
 }
+# Over TCP, every short Python task waits 40 ms for an acknowledgement. A cluster's paths may be too long for sockets.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("lotcast").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    defaults = DEFAULT_SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("lotcast").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -108,7 +108,8 @@ def test_any_pipeline_and_classifier_are_backtested_and_find_the_planted_feature
     horizon = replace(TOMORROW, days=180)
     sliced = VectorSlicer(inputCol="features", outputCol="some", indices=[0, 1])
     pipeline = Supplied(Pipeline(stages=[sliced, LinearRegression(featuresCol="some")]), "pipeline")
-    specs = [ModelSpec(horizon, FEATURES, pipeline), ModelSpec(horizon, FEATURES, Supplied(LogisticRegression()), "bear")]
+    classifier = Supplied(LogisticRegression())
+    specs = [ModelSpec(horizon, FEATURES, pipeline), ModelSpec(horizon, FEATURES, classifier, "bear")]
     models = fitting.WalkForward(partial(training_samples, tables_of(market(1, 210), horizon=horizon)), specs)
     assert all(own.prediction.corr(own.y) > 0.7 for _, own in models.predictions().toPandas().groupby("model"))
     leading = selection.shuffle_ranking(models).where("feature_rank = 1")

@@ -67,7 +67,7 @@ class PlainTree:
             for side in min(sides, key=lambda pair: round(error(pair[0]) + error(pair[1]), 7), default=()):
                 total = (self.weights * residuals)[side].sum()
                 self.values[side] = learner.rate * total / (self.weights * curvature)[side].sum()
-                self.open.append(side)
+                self.open += [side] * int(self.weights[side].sum() >= 2 * learner.min_leaf)
 
 
 def plain_scores(learner, x, y, keys, edges):
@@ -77,10 +77,12 @@ def plain_scores(learner, x, y, keys, edges):
         for tree in trees * learner.depth:
             tree.deepen(x, edges, learner, y - constant)
     else:
-        trees = [PlainTree(1.0 * (histograms.draws(keys, learner.seed, n) < learner.subsample)) for n in numbers]
+        trees = [PlainTree(np.ones(len(y))) for _ in numbers]
         for passes in range(learner.passes):
-            for n in reversed([n for n in numbers if 0 <= passes - n * learner.head_start < learner.depth]):
-                so_far = constant + sum(tree.values for tree in trees[:n]) + np.zeros(len(y))
+            growing = [n for n in numbers if 0 <= passes - n * learner.head_start < learner.depth]
+            so_far = constant + sum(tree.values for tree in trees[: growing[0]]) + np.zeros(len(y))
+            for n in growing:
+                trees[n].weights = 1.0 * (histograms.draws(keys, learner.seed, growing[-1]) < learner.subsample)
                 trees[n].deepen(x, edges, learner, *learner.derivatives(y, so_far))
     return constant + sum(tree.values for tree in trees)
 
@@ -93,7 +95,8 @@ def test_trees_equal_an_exhaustive_search_over_the_bins(arrays, in_one_block, nu
         x, bins, place = np.where(np.isnan(x), np.nanmedian(x, axis=0), x), tasks[number].bins, 2 * number + stage
         edges = list(zip(bins.feature[bins.born <= stage], bins.edges[bins.born <= stage]))
         expected = plain_scores(LEARNERS[number], x, y.astype(float), keys.view(np.uint64), edges)
-        np.testing.assert_allclose(groves["constant"][place].as_py() + Grove(groves, place).scores(x), expected, atol=1e-4)
+        found = groves["constant"][place].as_py() + Grove(groves, place).scores(x)
+        np.testing.assert_allclose(found, expected, atol=1e-4)
 
 
 def test_blocks_partitions_and_rewrites_change_no_tree(spark, arrays, in_one_block, monkeypatch):
