@@ -11,10 +11,11 @@ tables may split differently around the characters that Unicode has added since.
 from __future__ import annotations
 
 import base64
-import heapq
+from array import array
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
+from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
@@ -35,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PORTION_BYTES = 1 << 20
 _PRE_TOKENS_AT_ONCE = 1 << 18
 # A task remembers the merges of this many pre-tokens, of up to this many bytes each.
-_REMEMBERED, _REMEMBERED_BYTES = 1 << 17, 64
+_REMEMBERED, _REMEMBERED_BYTES = 1 << 19, 32
 
 
 @dataclass(frozen=True)
@@ -83,21 +84,28 @@ class Vocabulary:
 def merged_ids(ranks: Mapping[bytes, int], word: bytes) -> list[int]:
     """Merge the adjacent parts that make the lowest-ranked token, the leftmost on a tie, until none make a token.
 
-    A part is named by its first byte, and ``after`` links it to the next. A heap entry is stale unless it still
-    spans exactly two parts. So a word of n bytes takes n log n steps.
+    A part is named by its first byte, and ``after`` links it to the next. A heap entry packs a rank and a part, and is
+    stale unless that is still the rank of the part ``joined`` to the next. So n bytes take n log n steps.
     """
     size, rank_of = len(word), ranks.get
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
-    heapq.heapify(heap)
+    after, before = [*range(1, size + 1)], [*range(-1, size)]
+    joined = [rank_of(word[at : at + 2]) for at in range(size - 1)] + [None]
+    heap = [rank * size + at for at, rank in enumerate(joined) if rank is not None]
+    heapify(heap)
     while heap:
-        _, start, end = heapq.heappop(heap)
-        if after[middle := after[start]] != end:
+        entry = heappop(heap)
+        if joined[start := entry % size] != entry // size:
             continue
-        after[start], after[middle], before[end] = end, size, start
-        for left, right in ((before[start], end), (start, after[end])):
-            if left >= 0 and right <= size and (rank := rank_of(word[left:right])) is not None:
-                heapq.heappush(heap, (rank, left, right))
+        middle = after[start]
+        end = after[start] = after[middle]
+        before[end], joined[middle] = start, None
+        joined[start] = rank = rank_of(word[start : after[end]]) if end < size else None
+        if rank is not None:
+            heappush(heap, rank * size + start)
+        if (left := before[start]) >= 0:
+            joined[left] = rank = rank_of(word[left:end])
+            if rank is not None:
+                heappush(heap, rank * size + left)
     ids, start = [], 0
     while start < size:
         ids.append(ranks[word[start : after[start]]])
@@ -105,31 +113,45 @@ def merged_ids(ranks: Mapping[bytes, int], word: bytes) -> list[int]:
     return ids
 
 
+class _Merges(dict):
+    """The ids of merged pre-tokens, packed as 32-bit integers. Short ones are remembered until there are too many."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_arrow().to_pylist())}
+
+    def __missing__(self, word: bytes) -> bytes:
+        packed = array("i", merged_ids(self.ranks, word)).tobytes()
+        if len(self) == _REMEMBERED:
+            self.clear()
+        if len(word) <= _REMEMBERED_BYTES:
+            self[word] = packed
+        return packed
+
+
 class Encoder:
     """What one task keeps between batches. Equal pre-tokens in a batch are looked up once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.splitter = vocabulary, regex.compile(vocabulary.pattern)
-        ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_arrow().to_pylist())}
-        self.merge = partial(merged_ids, ranks)
-        self.remembered = lru_cache(_REMEMBERED)(self.merge)
+        self.vocabulary, self.splitter, self.merges = vocabulary, regex.compile(vocabulary.pattern), _Merges(vocabulary)
 
-    def _ids(self, pre_tokens: pa.Array) -> pa.LargeListArray:
-        """The ids of each pre-token."""
+    def _ids(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pre-tokens laid end to end, and their offsets."""
         encoded = pre_tokens.dictionary_encode()
         distinct = Texts.of(encoded.dictionary)
         ids, whole = self.vocabulary.whole_ids(distinct)
-        missed = distinct.to_arrow().filter(~whole).to_pylist()
-        merged = [(self.remembered if len(word) <= _REMEMBERED_BYTES else self.merge)(word) for word in missed]
-        singles = pa.LargeListArray.from_arrays(np.arange(len(ids) + 1), ids)
+        missed = distinct.to_arrow().filter(~whole).to_numpy(zero_copy_only=False)
+        merged = pa.array(list(map(self.merges.__getitem__, missed)), pa.binary())
+        both_tiers = Texts.joined([Texts(ids.view(np.uint8), 4 * np.arange(len(ids) + 1)), Texts.of(merged)])
         places = np.where(whole, np.arange(len(ids)), len(ids) + np.cumsum(~whole) - 1)
-        return pa.concat_arrays([singles, pa.array(merged, singles.type)]).take(places[encoded.indices.to_numpy()])
+        packed = both_tiers.take(places[encoded.indices.to_numpy()])
+        return packed.data.view(np.int32), packed.offsets // 4
 
     def _long_text(self, text: str) -> np.ndarray:
         """The ids of one text, without holding all its pre-tokens at once."""
-        matches, parts = (match[0] for match in self.splitter.finditer(text)), [np.zeros(0, np.int32)]
+        matches = (match[0] for match in self.splitter.finditer(text, concurrent=False))
+        parts = [np.zeros(0, np.int32)]
         while some := list(islice(matches, _PRE_TOKENS_AT_ONCE)):
-            parts.append(self._ids(pa.array(some, pa.large_string())).flatten().to_numpy())
+            parts.append(self._ids(pa.array(some, pa.large_string()))[0])
         return np.concatenate(parts)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -140,8 +162,8 @@ class Encoder:
             return ids, np.array([0, len(ids)])
         split = partial(self.splitter.findall, concurrent=False)
         pre_tokens = pa.array(list(map(split, strings)), pa.list_(pa.string()))
-        lists = self._ids(pre_tokens.flatten())
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[pre_tokens.offsets.to_numpy()]
+        ids, offsets = self._ids(pre_tokens.flatten())
+        return ids, offsets[pre_tokens.offsets.to_numpy()]
 
 
 def encode_bytes(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", decode: bool = False) -> DataFrame:
