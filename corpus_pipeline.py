@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but the
-last return the columns that they were given. Run it with ``python corpus_pipeline.py DATA_DIR OUT_DIR``.
+last return the columns that they were given, and each makes an empty table of an empty one.
+Run it with ``python corpus_pipeline.py DATA_DIR OUT_DIR``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from lotcast.llm.decontamination import drop_contaminated
 from lotcast.llm.frames import ScratchTable
 from lotcast.llm.quality import drop_low_quality
-from lotcast.llm.queries import piece_model, quality_network, read_corpus
+from lotcast.llm.queries import PIECE_MODEL_FILE, piece_model, quality_network, read_corpus, tokenizer_file
 from lotcast.llm.sentence_pieces import encode_texts
 from lotcast.llm.simhash import drop_near_duplicates
 from lotcast.llm.suffix_dedup import remove_repeats
@@ -63,6 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared scratch folder and reread."""
+    tokenizer_file(PIECE_MODEL_FILE)  # A missing setting should stop the run now, not after four stages.
     docs, previous = read_corpus(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         written = ScratchTable(stage(spark, docs, sf_dir), name)

@@ -1,7 +1,8 @@
 """Preparing text for training language models: filtering, deduplication, scoring, search and encoding.
 
 Operators take DataFrames and return them. Those that annotate rows keep every input row, repeated ones
-too, and every input column; a result column replaces an input column of the same name.
+too, and every input column; a result column replaces an input column of the same name. An empty table of
+documents or conversations gives an empty result, in every operator.
 """
 
 import sys

@@ -70,3 +70,7 @@ def test_document_shards(values):
 
 def test_benchmark_overlap(values):
     assert values == [(False, 0, 0, None)] * 4
+
+
+def test_byte_pair_encoding(values):
+    assert values == [(0, *[hashlib.sha256().hexdigest()] * 2)] * 4

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotcast.llm.byte_network import CHUNK_BYTES, FILTER_WIDTH, ByteNetwork, Chunks
+from lotcast.llm.byte_network import CHUNK_BYTES, CHUNK_STRIDE, FILTER_WIDTH, ByteNetwork, Chunks
 from lotcast.llm.quality import drop_low_quality, labelled_sample, score_quality, train_classifier
 from tests.llm.corpus import DOCS, as_texts, odd_rows, prose
 
@@ -18,6 +18,23 @@ def document(n):
     return (n, text, 1) if n % 3 else (n, junk[n // 3 % 3], 0)
 
 
+def test_scores_equal_a_forward_pass_in_plain_loops():
+    network = ByteNetwork.drawn(np.random.default_rng(1))
+
+    def plain_score(text: bytes) -> float:
+        symbols, votes = [*text, *[256] * (CHUNK_BYTES - len(text))], []
+        for start in [*range(0, len(symbols) - CHUNK_BYTES, CHUNK_STRIDE), len(symbols) - CHUNK_BYTES]:
+            places = range(start, start + CHUNK_BYTES - FILTER_WIDTH + 1)
+            patches = [network.embedding[symbols[at : at + FILTER_WIDTH]].ravel() for at in places]
+            pooled = [max(patch @ weights for patch in patches) for weights in network.filters.T]
+            votes.append(np.tanh(pooled @ network.hidden + network.hidden_bias) @ network.output)
+        return 1 / (1 + np.exp(-np.mean(votes) - network.output_bias[0]))
+
+    texts = ["", "é", "x" * CHUNK_BYTES, prose(1, 20), prose(2, 400)]
+    expected = [plain_score(text.encode()) for text in texts]
+    np.testing.assert_allclose(network.probabilities(as_texts(texts)), expected, atol=1e-6)
+
+
 def test_gradients_agree_with_finite_differences():
     network = ByteNetwork(*(weights.astype(float) for weights in ByteNetwork.drawn(np.random.default_rng(0))))
     texts, labels = as_texts(["short text", prose(1, 40)[:60]]), np.array([0, 1])
@@ -67,3 +84,4 @@ def test_the_sample_keeps_within_both_bounds(frame):
 def test_without_labels_nothing_is_rejected(frame):
     network = train_classifier(frame([], DOCS), frame([], LABELS))
     assert network.probabilities(as_texts(["anything", None])).tolist() == [1, 1]
+    assert score_quality(frame([], DOCS), network).collect() == []

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lotcast.llm.arrays import mix
+from lotcast.llm.arrays import GOLDEN_GAMMA, mix
 from lotcast.llm.merges import MERGED_AWAY, Encoder
 from lotcast.llm.queries import PIECE_MODEL_FILE, piece_model
 from lotcast.llm.sentence_pieces import decode_tokens, encode_texts
@@ -59,6 +59,28 @@ def test_runs_in_lockstep_equal_one_agenda_over_the_whole_text(model):
     assert encoded(encoder, [text]) == [whole]
 
 
+def test_dropout_equals_a_plain_search_over_the_librarys_pieces(model, library):
+    def scrambled(number: int) -> int:
+        return int(mix(np.array([number % 2**64], np.uint64))[0])
+
+    def plain_ids(text: str, key: int) -> list[int]:
+        parts = list(enumerate(f" {text}".replace(" ", "▁")))
+        while True:
+            merges = []
+            for at, ((place, left), (_, right)) in enumerate(zip(parts, parts[1:])):
+                piece = library.piece_to_id(left + right)
+                draw = (scrambled(scrambled(key) + place) ^ scrambled(piece)) * int(GOLDEN_GAMMA) % 2**64 / 2**64
+                if not library.is_unknown(piece) and draw >= 0.25:
+                    merges.append((-library.get_score(piece), at))
+            if not merges:
+                return [library.piece_to_id(part) for _, part in parts]
+            _, at = min(merges)
+            parts[at : at + 2] = [(parts[at][0], parts[at][1] + parts[at + 1][1])]
+
+    texts = [SENTENCE, SENTENCE, prose(2, 15)]
+    assert encoded(Encoder(model, 0.25), texts) == [plain_ids(text, key) for key, text in enumerate(texts)]
+
+
 def test_candidates_are_skipped_at_the_stated_rate(model):
     lengths = [len(ids) for ids in encoded(Encoder(model, 0.1), ["a"] * 20_000)]
     assert lengths.count(2) / len(lengths) == pytest.approx(0.1, abs=0.01)

@@ -1,8 +1,10 @@
 """Rendezvous sharding: balance, stability and slots."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lotcast.llm.sharding import assign_shards, rendezvous_shard
@@ -10,6 +12,13 @@ from tests.compare import plan_of
 from tests.llm.corpus import DOCS, odd_rows
 
 
+def plain_shard(key: int | None, weights: list[float]) -> int:
+    """The shard whose waiting time ends first. Spark's hash starts from 42 and passes over a null."""
+    seed = 42 if key is None else xxhash.xxh64_intdigest(str(key).encode(), 42)
+    hashes = [xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) for shard in range(len(weights))]
+    return min(range(len(weights)), key=lambda shard: -math.log(((hashes[shard] >> 12) + 0.5) / 2**52) / weights[shard])
+
+
 def test_shares_follow_the_weights_and_changes_move_few_keys(spark):
     layouts = [(1, 2, 1), (1, 2, 1, 1), (1, 0, 1)]
     shards = [rendezvous_shard("id", weights) for weights in layouts]
@@ -25,9 +34,9 @@ def test_slots_are_gapless_even_where_one_key_fills_a_third(frame):
     rows = [*((n, "plain") for n in range(600)), *[(7, "hot")] * 300, *[(None, "none")] * 40, *odd_rows()]
     docs = frame(rows, DOCS).withColumns({name: F.lit("clash") for name in ("place", "parts", "offset", "shard")})
     sharded = assign_shards(docs, "doc_id", [1, 1, 3], range_size=10)
-    found, slots = sharded.withColumn("expected", rendezvous_shard("doc_id", [1, 1, 3])).collect(), defaultdict(list)
+    found, slots = sharded.collect(), defaultdict(list)
     for row in found:
-        assert row.shard == row.expected and (row.place, row.parts, row.offset) == ("clash",) * 3
+        assert row.shard == plain_shard(row.doc_id, [1, 1, 3]) and (row.place, row.parts, row.offset) == ("clash",) * 3
         slots[row.shard].append(row.slot)
     assert Counter(row[:2] for row in found) == Counter(rows)
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
