@@ -7,7 +7,10 @@ rows of a table; nothing is pickled, so saved models outlive upgrades of any lib
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +20,24 @@ Parameters = dict[str, np.ndarray]
 LEAST_DEVIATION = 1e-9
 
 
+class Moments(NamedTuple):
+    """The ``count``, ``mean`` and centred cross ``products`` of some rows, which merge without cancellation."""
+
+    count: int
+    mean: np.ndarray
+    products: np.ndarray
+
+    @staticmethod
+    def of(rows: np.ndarray) -> Moments:
+        centred = rows - (mean := rows.mean(axis=0))
+        return Moments(len(rows), mean, centred.T @ centred)
+
+    def merged(self, other: Moments) -> Moments:
+        count, gap = self.count + other.count, other.mean - self.mean
+        between = np.outer(gap, gap) * (self.count * other.count / count)
+        return Moments(count, self.mean + gap * (other.count / count), self.products + other.products + between)
+
+
 class Learner(ABC):
     """Fits a matrix ``x`` of rows by features to a target ``y``."""
 
@@ -27,6 +48,10 @@ class Learner(ABC):
     def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
         """Learn the parameters."""
 
+    def fit_growing(self, x: np.ndarray, y: np.ndarray, sizes: Sequence[int]) -> Iterator[Parameters]:
+        """The parameters of the first so many rows, for each of the rising ``sizes``."""
+        return (self.fit(x[:size], y[:size]) for size in sizes)
+
     @abstractmethod
     def predict(self, learned: Parameters, x: np.ndarray) -> np.ndarray:
         """The prediction for each row."""
@@ -75,6 +100,20 @@ class Ridge(_Linear):
         weights += np.linalg.solve(gram, x.T @ (y - x @ weights) - self.penalty * weights)
         return {**learned, "weights": weights}
 
+    def fit_growing(self, x, y, sizes):
+        """Each row is summed once, and each fit is one small solve. Unscaled inputs need the correction in `fit`."""
+        if not self.standardize:
+            return super().fit_growing(x, y, sizes)
+        blocks = (Moments.of(np.c_[x[start:end], y[start:end]]) for start, end in pairwise([0, *sizes]))
+        return map(self._from_moments, accumulate(blocks, Moments.merged))
+
+    def _from_moments(self, moments: Moments) -> Parameters:
+        deviation = np.sqrt(moments.products.diagonal()[:-1] / moments.count)
+        scale = np.where(deviation >= LEAST_DEVIATION, deviation, 1.0)
+        gram = moments.products[:-1, :-1] / np.outer(scale, scale) + self.penalty * np.eye(len(scale))
+        weights = np.linalg.solve(gram, moments.products[:-1, -1] / scale)
+        return {"mean": moments.mean[:-1], "deviation": scale, "intercept": moments.mean[-1:], "weights": weights}
+
 
 @dataclass(frozen=True)
 class BayesianRidge(_Linear):

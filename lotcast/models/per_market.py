@@ -45,10 +45,8 @@ class History:
     def fitted_folds(self, spec: ModelSpec) -> Iterator[tuple[np.ndarray, Parameters]]:
         """Each fold's test rows, and the model of its training rows."""
         fold, train_rows, y = self["fold"], self["train_rows"], self["y"]
-        for number in np.unique(fold[~np.isnan(fold)]):
-            test = np.flatnonzero(fold == number)
-            size = int(train_rows[test[0]])
-            yield test, spec.learner.fit(self.x[:size], y[:size])
+        tests = [np.flatnonzero(fold == number) for number in np.unique(fold[~np.isnan(fold)])]
+        return zip(tests, spec.learner.fit_growing(self.x, y, [int(train_rows[test[0]]) for test in tests]))
 
 
 class Result:
