@@ -32,6 +32,8 @@ STEPS = 1 << 20
 _PARCELS_PER_BLOCK = 64
 # What a model costs in each pass whatever its size, in rows.
 _OVERHEAD_ROWS = 4000
+# Less work than this, in rows times features times depth, is not worth a Spark task of its own.
+_LEAST_WORK = 25_000_000
 _ARRAYS = "keys binary, y binary, bins binary"
 
 
@@ -191,11 +193,11 @@ class Binned:
         equal work; their number is returned too.
         """
         spark, units = self.blocks.sparkSession, []
-        cores = spark.sparkContext.defaultParallelism
         work = {
             number: float((task.rows + _OVERHEAD_ROWS).sum()) * len(task.bins.widths) * task.learner.depth
             for number, task in self.tasks.items()
         }
+        cores = min(spark.sparkContext.defaultParallelism, math.ceil(sum(work.values()) / _LEAST_WORK))
         for number, task in self.tasks.items():
             deserved = round(cores * work[number] / sum(work.values()) / task.blocks)
             lanes = min(members(task), max(math.ceil(members(task) / per_lane), deserved))

@@ -84,11 +84,13 @@ def test_a_linear_fold_depends_neither_on_later_prices_nor_on_other_markets(tabl
 
 def test_no_markets_later_prices_change_an_earlier_fold_of_shared_trees(tables_of):
     starts_later = market(2, 210).assign(bar_date=[day(n + 30) for n in range(210)])
-    markets = [market(1, 260), starts_later]
+    markets = [history.eval("level = avg_price") for history in (market(1, 260), starts_later)]
+    # Inputs change too, but only after these folds' own rows. That must not even move the edges of their bins.
+    altered = [history.assign(level=with_later_prices_changed(history, 200).avg_price) for history in markets]
     spec = ModelSpec(TOMORROW, ("level", "noise"), BoostedTrees(3, 2, 0.2))
     before, after = (
-        fitting.backtest(tables_of(*(history.eval("level = avg_price") for history in each)), [spec])
-        for each in (markets, [with_later_prices_changed(history, 150) for history in markets])
+        staged(fitting.backtest(tables_of(*each), [spec]), "predictions")
+        for each in (markets, [with_later_prices_changed(history, 150) for history in altered])
     )
     started_by_then, columns = F.expr("market_id + fold <= 3"), ("market_id", "row_date", "prediction")
     assert rows(before.where(started_by_then), *columns) == rows(after.where(started_by_then), *columns)

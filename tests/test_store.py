@@ -131,3 +131,13 @@ def test_a_csv_feed_can_be_renamed_but_not_reordered(spark, tmp_path):
     assert read_feed_csv(spark, str(path), "SEAS string, YR int", {"SEAS": "season"}).first().season == "DJF"
     with pytest.raises(Exception, match="CSV header does not conform|FAILED_READ_FILE"):
         read_feed_csv(spark, str(path), "YR int, SEAS string").collect()
+
+
+def test_a_cluster_does_not_fall_back_to_a_local_scratch_folder(spark, monkeypatch, tmp_path):
+    settings = {"spark.sql.warehouse.dir": f"file:{tmp_path}"}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default=None: settings.get(name, default))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert files.scratch_folder(spark, "test").startswith(f"file:{tmp_path}/scratch")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        files.scratch_folder(spark, "test")
