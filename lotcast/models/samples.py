@@ -105,12 +105,10 @@ def without_predictions(samples: DataFrame) -> DataFrame:
 
 
 def _one_per_spec(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """Repeat each row for every model. Each distinct feature set is packed once, however many use it."""
+    """Repeat each row for every model. Features are packed last, so a step that does not use them does not pay."""
     feature_sets = list(dict.fromkeys(spec.features for spec in specs))
-    packed = {}
-    for number, names in enumerate(feature_sets):
-        packed[f"_x_{number}"] = F.expr(f"CAST(array({', '.join(names)}) AS array<double>)")
-        packed[f"_complete_{number}"] = known(*names)
+    complete = {f"_complete_{number}": known(*names) for number, names in enumerate(feature_sets)}
+    arrays = (f"WHEN {n} THEN CAST(array({', '.join(names)}) AS array<double>)" for n, names in enumerate(feature_sets))
     present = set(rows.columns)
 
     def sample(spec: ModelSpec) -> str:
@@ -120,10 +118,12 @@ def _one_per_spec(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
             {spec.horizon.days} AS horizon_days, '{spec.variant}' AS variant, '{spec.learner.name}' AS model,
             '{spec.target}' AS target, double({spec.weight}) AS weight,
             double({price}) AS future_price, date({dated}) AS outcome_date,
-            {"true" if spec.learner.accepts_gaps else f"_complete_{number}"} AS has_inputs, _x_{number} AS x)"""
+            {"true" if spec.learner.accepts_gaps else f"_complete_{number}"} AS has_inputs, {number} AS _set)"""
 
     stacked = f"inline(array({', '.join(map(sample, specs))}))"
-    return rows.withColumns(packed).selectExpr("market_id", "row_date", "anchor", stacked)
+    features = _features_of(specs)
+    repeated = rows.withColumns(complete).selectExpr("market_id", "row_date", "anchor", stacked, *features)
+    return repeated.selectExpr(f"* EXCEPT (_set, {', '.join(features)})", f"CASE _set {' '.join(arrays)} END AS x")
 
 
 def all_samples(tables: FeatureTables, specs: Sequence[ModelSpec]) -> DataFrame:
