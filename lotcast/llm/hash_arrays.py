@@ -9,8 +9,10 @@ and shares them among the workers of a machine, so a table need not fit into mem
 from __future__ import annotations
 
 import mmap
+import os
 from dataclasses import dataclass
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,10 @@ from lotcast.sources.files import mounted_path
 
 SHARD_SCHEMA = "shard int, image binary"
 _ENTRIES_PER_SLOT = 8
+# What Linux allows one process by default.
+_MOST_MAPPINGS = 65_530
+# The shards that this process has mapped, over all its tables. Each holds one mapping and one open file.
+_MAPPED: WeakSet[_MappedShard] = WeakSet()
 
 
 def shard_image(shard: int, sorted_hashes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
@@ -75,6 +81,7 @@ class _MappedShard:
     def __init__(self, path: Path):
         with path.open("rb") as file:
             unread = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+        _MAPPED.add(self)
 
         def read(kind, count: int) -> np.ndarray:
             nonlocal unread
@@ -98,7 +105,12 @@ class _MappedShard:
 
 
 class MappedTable:
-    """A worker's view of the table in ``folder``, with ``width`` values an entry. Shards are mapped on first use."""
+    """A worker's view of the table in ``folder``, with ``width`` values an entry.
+
+    Shards are mapped on first use. They stay mapped until the process has used a quarter of the mappings or open
+    files that it may have; any others are mapped for one lookup at a time. Since every lookup sweeps the shards in
+    the same order, keeping the first ones saves more than keeping the latest would.
+    """
 
     def __init__(self, folder: Path, shards: int, width: int):
         self.folder, self.shards, self.width = folder, shards, width
@@ -106,10 +118,13 @@ class MappedTable:
         self.mapped: dict[int, _MappedShard] = {}
 
     def _shard(self, number: int) -> _MappedShard:
-        if number not in self.mapped:
-            (path,) = (self.folder / f"shard={number}").glob("part-*")
-            self.mapped[number] = _MappedShard(path)
-        return self.mapped[number]
+        if number in self.mapped:
+            return self.mapped[number]
+        (path,) = (self.folder / f"shard={number}").glob("part-*")
+        shard = _MappedShard(path)
+        if len(_MAPPED) <= min(_MOST_MAPPINGS, os.sysconf("SC_OPEN_MAX")) // 4:
+            self.mapped[number] = shard
+        return shard
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The values of each hash, one column of the table to a row; zeros for an absent hash."""
