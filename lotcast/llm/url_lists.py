@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotcast.llm.frames import attach, materialized
+from lotcast.llm.frames import attach, looked_up, materialized
 
 # In rising precedence, for entries on one pattern at one instant.
 ACTIONS = ("remove", "allow", "block")
@@ -70,18 +70,46 @@ def validity_intervals(entries: DataFrame, period_days: int = 7) -> DataFrame:
     return intervals.where("action != 'remove'")
 
 
-def _covering_patterns(fetches: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
-    """A row for each pattern that would cover a fetch's URL, up to the depths that any list goes to."""
-    parsed = fetches.withColumns({"labels": _labels(F.col("url")), "segments": _segments(F.col("url"))})
-    hosts = parsed.where(F.size("labels") > 0).withColumn(
-        "kept_labels", F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels))))
+def _covering_patterns(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
+    """A row for each ``history`` that could cover a fetch's URL: one per depth that a list has on one of its hosts."""
+    host = F.substring_index("pattern", "/", 1).alias("host")
+    listed = materialized(intervals.select(host, "list_name", "depth").distinct(), "listed-hosts")
+    lengths = F.lit(listed.select(F.collect_set("depth.labels")).first()[0]).cast("array<int>")
+    labelled = fetches.withColumn("labels", _labels(F.col("url")))
+    suffixes = labelled.withColumn("kept", F.explode(F.filter(lengths, lambda length: length <= F.size("labels"))))
+    host = F.array_join(F.slice("labels", -F.col("kept"), F.col("kept")), ".").alias("host")
+    hosts = suffixes.select(*fetches.columns, host, F.xxhash64(*fetches.columns).alias("fetch"))
+    paths = looked_up(hosts, listed, ["host"], "fetch").withColumn("segments", _segments(F.col("url")))
+    pattern = F.concat_ws("/", "host", F.slice("segments", 1, F.col("depth.segments"))).alias("pattern")
+    deep_enough = paths.where("depth.segments <= size(segments)")
+    return deep_enough.select(*fetches.columns, F.struct("list_name", pattern).alias("history"))
+
+
+def _with_latest_entry(asks: DataFrame, entries: DataFrame, key: list[str], time: str) -> DataFrame:
+    """An as-of join in one sorted pass: each ask with the last ``entry`` of its key up to its time, if there is one."""
+    so_far = Window.partitionBy(key).orderBy(time, F.isnull("entry")).rowsBetween(Window.unboundedPreceding, 0)
+    merged = asks.unionByName(entries.select(*key, time, "entry"), allowMissingColumns=True)
+    merged = merged.withColumn("latest", F.last("entry", ignorenulls=True).over(so_far))
+    return merged.where("entry IS NULL AND latest IS NOT NULL").select(*asks.columns, F.col("latest").alias("entry"))
+
+
+def _active_entries(wanted: DataFrame, intervals: DataFrame, period_days: int) -> DataFrame:
+    """Each wanted history's ``entry`` at the fetch time. Its intervals never overlap, so only the latest can hold."""
+    salts, slot = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["history", "period", "salt"]
+    placing = {"period": _period("fetched_at", period_days), "salt": F.pmod(F.hash("url", "fetched_at"), F.lit(salts))}
+    wanted = materialized(wanted.withColumns(placing), "wanted-patterns")
+    slots = wanted.select(slot).distinct()
+    begun = intervals.select(
+        F.struct(*_HISTORY).alias("history"),
+        _period("valid_from", period_days).alias("period"),
+        F.struct("valid_from", "valid_to", "depth", "action").alias("entry"),
     )
-    paths = hosts.withColumn(
-        "kept_segments", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments))))
-    )
-    host = F.slice("labels", -F.col("kept_labels"), F.col("kept_labels"))
-    path = F.slice("segments", 1, F.col("kept_segments"))
-    return paths.select(*fetches.columns, _pattern(host, path).alias("pattern"))
+    handed_on = begun.groupBy("history", (F.col("period") + 1).alias("period")).agg(F.max("entry").alias("entry"))
+    inherited = _with_latest_entry(slots, handed_on, ["history"], "period")
+    relevant = slots.join(begun, ["history", "period"]).unionByName(inherited)
+    timed = relevant.withColumn("fetched_at", F.col("entry.valid_from"))
+    latest = _with_latest_entry(wanted, timed, slot, "fetched_at")
+    return latest.where("entry.valid_to IS NULL OR fetched_at < entry.valid_to")
 
 
 def judge_captures(
@@ -92,24 +120,17 @@ def judge_captures(
     Of the :func:`validity_intervals` that cover the URL at the fetch time, the most specific decides: that
     with the longest host, then the longest path. Among equals, ``block`` wins, then the latest entry. A
     capture that no entry covers, or that has no host or no time, is not blocked, and has nulls for the rest.
+    Repeated captures all stay. Without entries nothing is blocked, and without captures there are no rows.
 
-    The join is on pattern and period, so a capture meets only the intervals of its own few days, however long
-    the history or popular the host. ``period_days`` does not affect the result.
+    A URL of any length is looked up only at the depths that are listed for its own hosts. Captures and intervals
+    are merged in time order by pattern, period and salt, so no capture is paired with several intervals of a
+    history, however long that is or popular the host. ``period_days`` does not affect the result.
     """
     intervals = materialized(validity_intervals(entries, period_days), "list-intervals")
-    most_labels, most_segments = intervals.select(F.max("depth.labels"), F.max("depth.segments")).first()
     fetch = {"url": F.col(url_col).cast("string"), "fetched_at": F.col(time_col).cast("timestamp")}
     fetches = captures.select(*fetch.values()).toDF(*fetch).dropna().distinct()
-    wanted = _covering_patterns(fetches, most_labels or 1, most_segments or 0)
-    wanted = wanted.withColumn("period", _period("fetched_at", period_days))
-
-    first, last = _period("valid_from", period_days), F.coalesce(_period("valid_to", period_days), "period")
-    in_force = wanted.select("pattern", "period").distinct().join(intervals, "pattern")
-    in_force = materialized(in_force.where(F.col("period").between(first, last)), "intervals-by-period")
-    active = wanted.join(in_force, ["pattern", "period"]).where(
-        "valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)"
-    )
-    deciding = F.max(F.struct("depth", "action", "valid_from", "list_name", "pattern")).alias("entry")
+    active = _active_entries(_covering_patterns(fetches, intervals), intervals, period_days)
+    deciding = F.max(F.struct("entry.depth", "entry.action", "entry.valid_from", "history.*")).alias("entry")
     verdicts = active.groupBy(*fetch).agg(deciding)
     verdicts = verdicts.select(*fetch, *(f"entry.{name}" for name in (*_HISTORY, "action", "valid_from")))
     return attach(captures, verdicts, fetch).withColumn("blocked", F.col("action").eqNullSafe("block"))

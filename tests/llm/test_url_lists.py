@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lotcast.llm.url_lists import ACTIONS, judge_captures
+from lotcast.llm.url_lists import ACTIONS, _covering_patterns, judge_captures, validity_intervals
 
 
 def judged(frame, captures, entries):
@@ -63,6 +63,33 @@ def test_random_histories_equal_a_replay_of_the_entries(frame):
     assert judged(frame, captures, entries) == Counter(replayed(*capture) for capture in captures)
 
 
+def test_a_deep_entry_adds_one_row_on_its_own_host_and_none_on_others(frame):
+    deep, many_labels = "/x" * 2000, "w." * 2000
+    patterns = ["deep.example" + deep, "deep.example", "flat.example", many_labels + "far.example"]
+    urls = ["deep.example" + deep + "/y", "flat.example" + deep, many_labels + "flat.example", "other.example" + deep]
+    entries = [("spam", pattern, "block", 0) for pattern in patterns]
+    listed = frame(entries, "list_name string, pattern string, action string, effective_at bigint")
+    wanted = _covering_patterns(frame([(url,) for url in urls], "url string"), validity_intervals(listed))
+    assert Counter(row.url for row in wanted.collect()) == dict(zip(urls, (2, 1, 1)))
+    decided = {url: pattern for url, _, _, pattern in judged(frame, [(url, 1) for url in urls], entries)}
+    assert decided == dict(zip(urls, (patterns[0], "flat.example", "flat.example", None)))
+
+
+def test_a_busy_pattern_is_not_paired_with_its_captures(spark):
+    # Within one week, so that pairing them would take ten billion comparisons.
+    count = 100_000
+    entries = spark.range(count).selectExpr(
+        "'spam' AS list_name",
+        "'busy.example' AS pattern",
+        "if(id % 3 = 0, 'block', 'remove') AS action",
+        "timestamp_seconds(2 * id) AS effective_at",
+    )
+    captures = spark.range(count).selectExpr(
+        "id", "concat('busy.example/', id) AS url", "timestamp_seconds(2 * id + id % 2) AS fetched_at"
+    )
+    assert judge_captures(captures, entries).where("blocked = (id % 3 = 0)").count() == count
+
+
 def test_empty_tables(frame):
     assert judged(frame, [("a.example", 1)], []) == {("a.example", 1, None, None): 1}
     assert not judged(frame, [], [("spam", "a.example", "block", 1)])
