@@ -16,8 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-ROOT, NO_CHILD = 0, -1
 _LONG = np.iinfo(np.int64)
+ROOT, NO_CHILD, NO_FLOOR = 0, -1, _LONG.min
 # Bounds are relaxed by this share of the lengths involved, so that rounding can never prune a tie.
 _TOLERANCE = 1e-6
 
@@ -51,6 +51,31 @@ def _most_central(points: np.ndarray, rows: np.ndarray) -> int:
     return rows[_squared_lengths(points[rows] - points[rows].mean(axis=0)).argmin()]
 
 
+def spread_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct vectors, each the farthest from those before it (Gonzalez, 1985)."""
+    points, chosen, distances = vectors.astype(float), [], np.full(len(vectors), math.inf)
+    while len(chosen) < count and distances.max() > 0:
+        chosen.append(distances.argmax())
+        distances = np.minimum(distances, _squared_lengths(points - points[chosen[-1]]))
+    return vectors[chosen]
+
+
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each vector's nearest pivot, and its distance from it. Missing components count as 0."""
+    width = max(vectors.shape[1], pivots.shape[1])
+    points, centres = (np.pad(own.astype(float), [(0, 0), (0, width - own.shape[1])]) for own in (vectors, pivots))
+    nearest = (_squared_lengths(centres) - 2 * points @ centres.T).argmin(axis=1)
+    return nearest, np.sqrt(_squared_lengths(points - centres[nearest]))
+
+
+def highest_products(queries: np.ndarray, pivots: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """By query and pivot, a product that no vector within the pivot's radius exceeds."""
+    width = min(queries.shape[1], pivots.shape[1])
+    reach = radii + _TOLERANCE * (radii + np.sqrt(_squared_lengths(pivots)))
+    central = queries[:, :width].astype(float) @ pivots[:, :width].astype(float).T
+    return np.maximum(central + np.outer(np.sqrt(_squared_lengths(queries)), reach), NO_FLOOR)
+
+
 def bulk_load(vectors: np.ndarray, page_size: int) -> Entries:
     """A balanced tree over one or more vectors, with at most ``page_size`` entries to a page."""
     lengths = _squared_lengths(vectors)
@@ -82,13 +107,18 @@ class MTree:
         self.sphere = float(_squared_lengths(vectors).max())
         self.computed = 0
 
-    def search(self, query: np.ndarray, k: int, excluded: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and products of the ``k`` best vectors, ties to the smaller id, nearest page first."""
+    def search(
+        self, query: np.ndarray, k: int, excluded: int | None = None, floor: int = NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and products of the ``k`` best that reach ``floor``, ties to the smaller id, nearest page first."""
         length = float(_squared_lengths(query))
         both, may_overflow = self.sphere + length, self.sphere * length >= 2.0**124
-        slack, reach = _TOLERANCE * math.sqrt(both), math.inf
+
+        def reach_of(score: int) -> float:
+            return math.inf if may_overflow else math.sqrt(max(both - 2.0 * score, 0)) + _TOLERANCE * math.sqrt(both)
+
         best_ids = best_scores = np.zeros(0, np.int64)
-        pending = [(0.0, ROOT, 0.0)]
+        pending, reach = [(0.0, ROOT, 0.0)], reach_of(floor)
         while pending and pending[0][0] <= reach:
             _, page, to_parent = heapq.heappop(pending)
             children, radii, parent_distances, vectors, ids = self.pages[page]
@@ -106,11 +136,11 @@ class MTree:
                 for entry in zip(bounds.tolist(), children[possible].tolist(), distances.tolist()):
                     heapq.heappush(pending, entry)
                 continue
-            wanted = (scores >= (best_scores[-1] if len(best_ids) == k else _LONG.min)) & (ids[possible] != excluded)
+            wanted = (scores >= floor) & (ids[possible] != excluded)
             if wanted.any():
                 found_ids, found = np.append(best_ids, ids[possible][wanted]), np.append(best_scores, scores[wanted])
                 order = np.lexsort([found_ids, ~found])[:k]
                 best_ids, best_scores = found_ids[order], found[order]
-                if len(order) == k and not may_overflow:
-                    reach = math.sqrt(max(both - 2.0 * best_scores[-1], 0)) + slack
+                if len(order) == k:
+                    floor, reach = best_scores[-1], reach_of(best_scores[-1])
         return best_ids, best_scores

@@ -1,25 +1,37 @@
 """Exact top-k search by integer inner product, over a forest of M-trees.
 
-Vectors are dealt by hash into trees of bounded size, so copies of one vector spread like any others. The
-index is an ordinary table with a row per page entry, which can be stored and searched again. Queries meet
-the trees in blocks; each task answers one block from one tree, and Spark merges the answers.
+Every vector belongs to the *cell* of its nearest pivot. A cell is dealt into trees of bounded size, so a dense
+region or the copies of one vector spread like any others. The index is an ordinary table with a row per page
+entry, which can be stored and searched again. Its top page has each cell's pivot and covering radius.
+
+A query first searches its most promising cell. It then goes only to the cells whose radius leaves room for
+something as good as its k-th answer there. Queries meet the trees in blocks, and Spark merges the answers.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotcast.llm.frames import dealt_evenly, grouped, materialized
-from lotcast.llm.mtree import Entries, MTree, bulk_load
+from lotcast.llm.arrays import offsets_of
+from lotcast.llm.frames import ScratchTable, group_count, grouped, materialized
+from lotcast.llm.mtree import NO_FLOOR, Entries, MTree, bulk_load, highest_products, nearest_pivots, spread_pivots
+from lotcast.sources.tables import literal_frame
 
 INDEX_SCHEMA = (
-    "tree bigint, id bigint, vector array<bigint>, page bigint, child bigint, radius double, parent_distance double"
+    "cell bigint, tree bigint, id bigint, vector array<bigint>, "
+    "page bigint, child bigint, radius double, parent_distance double"
 )
+# An entry of this page stands for a cell, whose trees are numbered from its ``tree`` up to its ``child``.
+TOP_PAGE = -1
+# The top page goes to every task. With more vectors, a cell has more trees.
+MOST_CELLS = 1024
+_SAMPLED_PER_CELL = 16
 
 
 def quantized(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 1024) -> DataFrame:
@@ -32,30 +44,65 @@ def quantized(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
     return vectors.where(usable).select("id", F.transform("x", lambda x: F.floor(x * scale)).alias("vector"))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Vectors as rows, filled up with zeros to the longest or to ``width``, and cut off beyond ``width``."""
-    lists = vectors.combine_chunks()
+    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lists), lengths.max(initial=width or 0)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
     return matrix[:, :width]
 
 
+def _by_cell(values: Sequence[int]) -> Column:
+    return F.get(F.lit([int(value) for value in values]).cast("array<bigint>"), F.col("cell").cast("int"))
+
+
+def _pivots(vectors: DataFrame, tree_size: int) -> np.ndarray:
+    count = vectors.count()
+    cells = min(group_count(vectors.sparkSession, count, tree_size), MOST_CELLS)
+    wanted = cells * _SAMPLED_PER_CELL
+    sample = vectors.select("vector").sample(wanted / max(count, wanted), seed=0).limit(2 * wanted).toArrow()
+    return spread_pivots(_matrix(sample["vector"]), cells) if len(sample) else np.zeros((1, 1), np.int64)
+
+
 def build_index(vectors: DataFrame, tree_size: int = 16_384, page_size: int = 128) -> DataFrame:
-    """The entries of M-trees over all rows of :func:`quantized`, with about ``tree_size`` vectors to a tree."""
+    """The entries of M-trees over all rows of :func:`quantized`, with up to about ``tree_size`` vectors to a tree.
+
+    Pivots are chosen from about 16 sampled vectors per cell. They affect the cost of a search, never its result.
+    """
     if page_size < 2:
         raise ValueError("page_size must be at least 2")
+    pivots = _pivots(vectors, tree_size)
+
+    def place(batches):
+        for batch in batches:
+            cells, distances = nearest_pivots(_matrix(batch["vector"]), pivots)
+            yield batch.append_column("cell", pa.array(cells)).append_column("distance", pa.array(distances))
 
     def build(table):
-        table = table.sort_by([("id", "ascending"), ("digest", "ascending")])
+        table = table.sort_by([("id", "ascending"), ("serial", "ascending")])
         entries = bulk_load(_matrix(table["vector"]), page_size)._asdict()
-        held = table.select(["tree", "id", "vector"]).take(entries.pop("row"))
+        held = table.select(["cell", "tree", "id", "vector"]).take(entries.pop("row"))
         return pa.table({**dict(zip(held.column_names, held.columns)), **entries})
 
-    rows = vectors.select("id", "vector", F.xxhash64("id", "vector").alias("digest"))
-    dealt, trees = dealt_evenly(rows, F.col("digest"), F.lit(1), tree_size, "tree")
-    members = grouped(dealt.withColumn("tree", F.col("tree").cast("bigint")), "tree", trees)
-    return materialized(members.applyInArrow(build, INDEX_SCHEMA), "m-trees")
+    layout = "id bigint, vector array<bigint>, cell bigint, distance double"
+    in_cells = vectors.select("id", "vector").mapInArrow(place, layout)
+    # Only a serial number tells repeated rows apart, and writing it down fixes it.
+    placed = ScratchTable(in_cells.withColumn("serial", F.monotonically_increasing_id()), "cells")
+    sizes, radii = np.zeros((2, len(pivots)))
+    for cell, size, radius in placed.rows.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+        sizes[cell], radii[cell] = size, radius
+    trees = np.ceil(sizes / tree_size).astype(np.int64)
+    firsts = offsets_of(trees).tolist()
+    dealt = placed.rows.withColumn("tree", _by_cell(firsts) + F.pmod(F.xxhash64("serial"), _by_cell(trees)))
+    top_page = [
+        (cell, firsts[cell], None, pivot, TOP_PAGE, firsts[cell + 1], radius, 0.0)
+        for cell, (pivot, radius) in enumerate(zip(pivots.tolist(), radii.tolist()))
+    ]
+    pages = grouped(dealt, "tree", firsts[-1]).applyInArrow(build, INDEX_SCHEMA)
+    index = materialized(pages.unionByName(literal_frame(vectors.sparkSession, top_page, INDEX_SCHEMA)), "m-trees")
+    placed.discard()
+    return index
 
 
 def _answers(entries: pa.Table, asked: pa.Table, k: int, exclude_own: bool) -> pa.Table:
@@ -65,12 +112,69 @@ def _answers(entries: pa.Table, asked: pa.Table, k: int, exclude_own: bool) -> p
         entries = entries.sort_by("page").append_column("row", pa.array(np.arange(len(entries))))
         layout, vectors = Entries(*(entries[name].to_numpy() for name in Entries._fields)), _matrix(entries["vector"])
         tree, queries = MTree(layout, vectors, entries["id"].to_numpy()), _matrix(asked["vector"], vectors.shape[1])
-        for own, digest, query in zip(asked["id"].to_numpy(), asked["digest"].to_numpy(), queries):
-            best = tree.search(query, k, own if exclude_own else None)
+        for query, own, digest, floor in zip(queries, *(asked[name].to_numpy() for name in ("id", "digest", "floor"))):
+            best = tree.search(query, k, own if exclude_own else None, floor)
             found.append(np.stack(np.broadcast_arrays(own, digest, *best)))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "digest", "id", "score"])
 
 
+class _Search:
+    """One search of an index. Queries are rows of ``id``, ``vector``, ``digest`` and the ``floor`` to reach."""
+
+    def __init__(self, index: DataFrame, k: int, exclude_own: bool, block_size: int):
+        self.pages, self.k = index.where(F.col("page") != TOP_PAGE), k
+        self.exclude_own, self.block_size = exclude_own, block_size
+        top = index.where(F.col("page") == TOP_PAGE).toArrow().sort_by("cell")
+        self.pivots, self.radii = _matrix(top["vector"]), top["radius"].to_numpy()
+        self.firsts, self.ends = top["tree"].to_numpy(), top["child"].to_numpy()
+
+    def first_visits(self, queries: DataFrame) -> DataFrame:
+        """Each query with the ``cell`` whose pivot gives it the highest product."""
+        pivots = self.pivots
+
+        def best_cell(vectors: pa.Array) -> pa.Array:
+            products = highest_products(_matrix(vectors), pivots, np.zeros(len(pivots)))
+            return pa.array(products.argmax(axis=1))
+
+        return queries.withColumn("cell", F.arrow_udf(best_cell, "bigint")("vector"))
+
+    def further_visits(self, visits: DataFrame) -> DataFrame:
+        """Each query once for every other ``cell`` in which a vector could reach its floor."""
+        pivots, radii = self.pivots, self.radii
+
+        def open_cells(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            highest = highest_products(_matrix(vectors), pivots, radii)
+            is_open = highest >= floors.to_numpy()[:, None]
+            return pa.ListArray.from_arrays(offsets_of(is_open.sum(axis=1)).astype(np.int32), is_open.nonzero()[1])
+
+        others = F.array_remove(F.arrow_udf(open_cells, "array<bigint>")("vector", "floor"), F.col("cell"))
+        return materialized(visits.withColumn("cell", others), "routes").withColumn("cell", F.explode("cell"))
+
+    def answers(self, visits: DataFrame) -> DataFrame:
+        """What each tree of a visited cell has for its visitors. A tree is shuffled once per block of them."""
+        k, exclude_own, blocks = self.k, self.exclude_own, np.zeros(len(self.pivots), np.int64)
+        for cell, visitors in visits.groupBy("cell").count().collect():
+            blocks[cell] = math.ceil(visitors / self.block_size)
+
+        def answer(entries, asked):
+            return _answers(entries, asked, k, exclude_own)
+
+        def by_meeting(rows: DataFrame):
+            numbered = rows.withColumn("meeting", F.col("tree") * int(blocks.max()) + F.col("block"))
+            return grouped(numbered, "meeting", int(blocks @ (self.ends - self.firsts)))
+
+        own_blocks, own_trees = _by_cell(blocks), F.sequence(_by_cell(self.firsts), _by_cell(self.ends - 1))
+        entries = self.pages.where(own_blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), own_blocks - 1)))
+        asked = visits.where(_by_cell(self.ends - self.firsts) > 0).withColumn("block", F.pmod("digest", own_blocks))
+        pairs = by_meeting(entries).cogroup(by_meeting(asked.withColumn("tree", F.explode(own_trees))))
+        return pairs.applyInArrow(answer, "query_id bigint, digest bigint, id bigint, score bigint")
+
+    def best(self, answers: DataFrame) -> DataFrame:
+        """Each query's first ``k`` answers, with their ``rank``."""
+        rank = F.row_number().over(Window.partitionBy("query_id", "digest").orderBy(F.desc("score"), "id"))
+        return answers.withColumn("rank", rank).where(F.col("rank") <= self.k)
+
+
 def top_k(
     index: DataFrame, queries: DataFrame, k: int = 10, exclude_own: bool = True, block_size: int = 4096
 ) -> DataFrame:
@@ -83,19 +187,11 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = materialized(queries.select("id", "vector").distinct(), "queries")
-    trees = (index.select(F.max("tree")).first()[0] or 0) + 1
-    blocks = math.ceil(queries.count() / block_size) or 1
-
-    def answer(entries, asked):
-        return _answers(entries, asked, k, exclude_own)
-
-    first_meeting, digest = F.col("tree") * blocks, F.xxhash64("id", "vector")
-    entries = index.withColumn("meeting", F.explode(F.sequence(first_meeting, first_meeting + (blocks - 1))))
-    meetings = F.sequence(F.pmod(digest, F.lit(blocks)), F.lit(trees * blocks - 1), F.lit(blocks))
-    asked = queries.select("id", "vector", digest.alias("digest"), F.explode(meetings).alias("meeting"))
-    pairs = grouped(entries, "meeting", trees * blocks).cogroup(grouped(asked, "meeting", trees * blocks))
-    answers = pairs.applyInArrow(answer, "query_id bigint, digest bigint, id bigint, score bigint")
-
-    rank = F.row_number().over(Window.partitionBy("query_id", "digest").orderBy(F.desc("score"), "id"))
-    return answers.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    search = _Search(index, k, exclude_own, block_size)
+    opening = {"digest": F.xxhash64("id", "vector"), "floor": F.lit(NO_FLOOR)}
+    first = materialized(search.first_visits(queries.select("id", "vector").distinct().withColumns(opening)), "queries")
+    near = materialized(search.best(search.answers(first)), "first-answers")
+    floors = near.where(F.col("rank") == k).selectExpr("query_id AS id", "digest", "score")
+    raised = first.join(floors, ["id", "digest"], "left").withColumn("floor", F.coalesce("score", "floor"))
+    far = search.answers(search.further_visits(raised.drop("score")))
+    return search.best(near.drop("rank").unionByName(far)).select("query_id", "rank", "id", "score")

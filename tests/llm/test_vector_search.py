@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotcast.llm.mtree import MTree, bulk_load
-from lotcast.llm.vector_search import build_index, quantized, top_k
+from lotcast.llm.vector_search import TOP_PAGE, _Search, build_index, quantized, top_k
 
 VECTORS = "vec_id bigint, embedding array<float>"
+INTEGERS = "id bigint, vector array<bigint>"
 
 
 def searched(vectors, page_size, queries):
@@ -52,6 +53,30 @@ def test_a_forest_searched_in_blocks_equals_brute_force(frame):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_on_clustered_vectors_a_query_visits_few_cells_and_stays_exact(frame, monkeypatch):
+    random = np.random.default_rng(3)
+    points = random.integers(-1000, 1000, (20, 16))[np.arange(3000) % 20] + random.integers(-20, 20, (3000, 16))
+    vectors, visited, answers = frame(list(enumerate(points.tolist())), INTEGERS), [], _Search.answers
+
+    def counted(search, visits):
+        visited.append(visits.count())
+        return answers(search, visits)
+
+    monkeypatch.setattr(_Search, "answers", counted)
+    index, expected = build_index(vectors, tree_size=100, page_size=16), []
+    for own in range(0, 3000, 31):
+        best = sorted((-score, n) for n, score in enumerate((points @ points[own]).tolist()) if n != own)[:10]
+        expected += [(own, rank, n, -score) for rank, (score, n) in enumerate(best, 1)]
+    assert sorted(map(tuple, top_k(index, vectors.where("id % 31 = 0")).collect())) == expected
+    assert sum(visited) < 0.15 * len(expected) / 10 * index.where(F.col("page") == TOP_PAGE).count()
+
+
+def test_ties_in_other_cells_go_to_the_smaller_id(frame):
+    vectors = frame([(n, [5, 1000 * (n % 8)]) for n in range(80)], INTEGERS)
+    found = top_k(build_index(vectors, tree_size=10), frame([(100, [1]), (101, [0, 0, 7])], INTEGERS), k=4)
+    assert sorted(map(tuple, found.collect())) == [(q, n + 1, n, s) for q, s in ((100, 5), (101, 0)) for n in range(4)]
+
+
 def test_a_row_repeated_many_times_overfills_no_tree(frame):
     vectors = quantized(frame([*((n, [n / 1024]) for n in range(200)), *[(500, [197.5 / 1024])] * 200], VECTORS))
     index = build_index(vectors, tree_size=40)
