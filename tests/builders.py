@@ -48,6 +48,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def lines(names: str, *records: tuple) -> list[dict]:
+    """Rows of a feed with rising ``line_id``, from values for the first so many of the named columns."""
+    return [{"line_id": n, **dict(zip(names.split(), record))} for n, record in enumerate(records)]
+
+
 def report(report_id: int, on: int, price: float | None, sold: float | None = 10.0, **changes) -> dict:
     """An auction report of market 1 and house A on a numbered day."""
     known = {"market_id": 1, "auctioneer": "A", "lots": 2.0, "arrived_kg": 20.0, "max_price": 999.0}
@@ -67,9 +72,9 @@ def ticker_text(dated: str, price: str, house: str = "A", product: str = "Small
     )
 
 
-def html_table(*lines: list[str]) -> str:
+def html_table(*cells: list[str]) -> str:
     """An HTML table of the given cells."""
-    return "<table>" + "".join("<tr>" + "".join(f"<td>{c}</td>" for c in line) + "</tr>" for line in lines) + "</table>"
+    return "<table>" + "".join("<tr>" + "".join(f"<td>{c}</td>" for c in line) + "</tr>" for line in cells) + "</table>"
 
 
 def forecast_run(run_id: int, on: int, prices: dict[int, float], **changes) -> dict:
