@@ -79,14 +79,16 @@ class Bins:
 
 def _feature_edges(values: np.ndarray, stages: np.ndarray, weights: np.ndarray) -> dict[float, int]:
     """One feature's edges with their births. A stage adds those of its quantiles that have no edge near them."""
-    order = np.lexsort((stages, values))
+    order = np.argsort(values)
     order = order[np.isfinite(values[order])]
     values, stages, weights, born = values[order].astype(float), stages[order], weights[order], {}
-    for stage in np.unique(stages):
-        known, share = values[stages <= stage], np.cumsum(weights[stages <= stage])
-        share, gaps = np.r_[0, share / share[-1]], np.flatnonzero(np.diff(known)) + 1
+    for stage in np.flatnonzero(np.bincount(stages)):
+        own = np.flatnonzero(stages <= int(stage))
+        known, share = values.take(own), np.zeros(len(own) + 1)
+        share[1:] = weights.take(own).cumsum()
+        share, gaps = share / share[-1], np.flatnonzero(known[1:] != known[:-1]) + 1
         if len(gaps) >= BINS:
-            gaps = np.unique(gaps.take(np.searchsorted(share[gaps], np.arange(1, BINS) / BINS), mode="clip"))
+            gaps = np.unique(gaps.take(np.searchsorted(share.take(gaps), np.arange(1, BINS) / BINS), mode="clip"))
         taken = share[np.searchsorted(known, list(born), "right")]
         gaps = gaps[(np.abs(share[gaps, None] - taken) > 1 / BINS).all(axis=1)][: MISSING_BIN - 1 - len(born)]
         middles = ((known[gaps - 1] + known[gaps]) / 2).astype(np.float32)

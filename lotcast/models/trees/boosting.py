@@ -35,24 +35,26 @@ class Recent(NamedTuple):
     levels: list[int]
 
 
-def _models(task: Task, block: Mapping) -> Iterator[tuple[int, Rows, np.ndarray]]:
-    """The stage, the rows and their stored scores for each model of a block's lane."""
-    rows, stored, start = Rows.of(task, block), np.frombuffer(block["scores"], np.float32), 0
+def _models(task: Task, block: Mapping, places: np.ndarray) -> Iterator[tuple[int, Rows, np.ndarray]]:
+    """For each model of a block's lane, its stage, the rows in ``places``, and the stored scores of its own ones."""
+    rows, stored, start = Rows.of(task, block).at(places), np.frombuffer(block["scores"], np.float32), 0
     for stage in task.stages[block["lane"] :: block["lanes"]]:
         count = sum(block["sizes"][: stage + 1])
-        scores = stored[start : start + count].copy() if len(stored) else np.full(count, task.constant[stage])
-        yield stage, rows.seen_by(stage, count), scores
+        own = places[: places.searchsorted(count)]
+        scores = stored[start:].take(own) if len(stored) else np.full(len(own), task.constant[stage])
+        yield stage, rows.seen_by(stage, len(own)), scores
         start += count
 
 
 def _sums(tasks: Mapping[int, Task], recent: Mapping[int, Recent], block: Mapping) -> Iterator[Sums]:
     task, (first, trees, levels) = tasks[block["task"]], recent[block["task"]]
-    learner, keys, y = task.learner, np.frombuffer(block["keys"], np.uint64), np.frombuffer(block["y"], np.float32)
-    drawn = draws(keys, learner.seed, first + len(levels) - 1) < learner.subsample
-    for stage, rows, scores in _models(task, block):
-        growing, names, wanted = [], [], []
+    learner, keys = task.learner, np.frombuffer(block["keys"], np.uint64)
+    drawn = np.flatnonzero(draws(keys, learner.seed, first + len(levels) - 1) < learner.subsample)
+    y = np.frombuffer(block["y"], np.float32).take(drawn)
+    for stage, rows, scores in _models(task, block, drawn):
+        count, growing, names, wanted = len(scores), [], [], []
         for number, (tree, level) in enumerate(zip(trees[stage], levels), first):
-            reached, width = rows.descend(tree, level), 1 << level
+            reached, width = rows.descend(tree, level, count), 1 << level
             if level == learner.depth:
                 scores += tree["value"].take(reached)
             elif (is_open := tree["open"][width : 2 * width]).any():
@@ -60,8 +62,8 @@ def _sums(tasks: Mapping[int, Task], recent: Mapping[int, Recent], block: Mappin
                 names.append([np.full(width, number), np.arange(width, 2 * width)])
                 wanted.append(is_open)
         if growing:
-            own, wanted = slice(len(scores)), np.hstack(wanted)
-            histograms = rows.histograms(stage, growing, drawn[own], learner.derivatives(y[own], scores))
+            weights, wanted = np.ones(count, np.uint8), np.hstack(wanted)
+            histograms = rows.histograms(stage, growing, weights, learner.derivatives(y[:count], scores))
             yield Sums(block["task"], stage, block["block"], np.hstack(names)[:, wanted], histograms[:, wanted])
 
 
@@ -70,9 +72,9 @@ def _rescored(tasks: Mapping[int, Task], recent: Mapping[int, Recent], batches:
     for batch in batches:
         for place, block in enumerate(records([batch])):
             task, (_, trees, levels), parts = tasks[block["task"]], recent[block["task"]], []
-            for stage, rows, scores in _models(task, block):
+            for stage, rows, scores in _models(task, block, np.arange(sum(block["sizes"]))):
                 for tree in trees[stage, : levels.count(task.learner.depth)]:
-                    scores += tree["value"].take(rows.descend(tree, task.learner.depth))
+                    scores += tree["value"].take(rows.descend(tree, task.learner.depth, len(scores)))
                 parts.append(scores)
             yield batch.slice(place, 1).drop_columns("scores").append_column("scores", [b"".join(parts)])
 

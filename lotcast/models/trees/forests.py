@@ -35,7 +35,7 @@ def _open_rows(rows: Rows, splits: np.ndarray, level: int, weights: np.ndarray)
     """A few of a tree's open nodes at a time, with the sampled rows in them and each one's place among the nodes."""
     trees = seedlings((1,), level)
     graft(trees, np.zeros(len(splits), int), splits)
-    reached, is_open = rows.descend(trees[0], level) - (1 << level), trees["open"][0, 1 << level :]
+    reached, is_open = rows.descend(trees[0], level, len(weights)) - (1 << level), trees["open"][0, 1 << level :]
     nodes, counted = np.flatnonzero(is_open) + (1 << level), np.flatnonzero((weights > 0) & is_open.take(reached))
     places = (is_open.cumsum() - 1)[reached[counted]]
     for first in range(0, len(nodes), _NODES_AT_ONCE):
@@ -54,8 +54,8 @@ def _sums(tasks: Mapping[int, Task], level: int, block: Mapping) -> Iterator[Sum
         for number in range(block["lane"], task.learner.trees, block["lanes"]):
             weights = bootstrap_weights(keys[:count], task.learner.seed, number)
             for nodes, own, places in _open_rows(seen, np.frombuffer(grown[stage, number], SPLIT), level, weights):
-                inside, names = Rows(task, rows.bins.take(own, axis=1)), np.stack([np.full_like(nodes, number), nodes])
-                histograms = inside.histograms(stage, [(places, len(nodes))], weights[own], [residuals[own]])
+                names = np.stack([np.full_like(nodes, number), nodes])
+                histograms = seen.at(own).histograms(stage, [(places, len(nodes))], weights[own], [residuals[own]])
                 yield Sums(block["task"], stage, block["block"], names, histograms)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
-from itertools import groupby
+from functools import cached_property, partial, reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,14 +36,18 @@ SPLITS = "task bigint, stage bigint, tree bigint, splits binary"
 FAN_IN = 128
 
 _SUMS_KEY = ("task", "stage", "tree", "node", "block")
-# A row's weight and its residual share one integer, so that one addition serves both.
-_WEIGHT_BITS = 21
+# A row's weight and its residual share one whole number, so that one addition serves both.
+_WEIGHT_BITS = 16
+# Rows are counted in runs of about this weight, whose sums stay below 2**53 and so are exact in double precision.
+_RUN_WEIGHT = (1 << _WEIGHT_BITS) - 256
 # Several trees are counted at once, in up to this many slots for the combinations of their nodes.
 _JOINT_SLOTS = 64
 # With more rows than this to a slot, two features are counted at once too, in a table of their pairs of bins.
-_PAIRING_ROWS = 400
+_PAIRING_ROWS = 800
 # Up to this many nodes, testing all of a level's splits on every row beats looking up each row's own.
-_FEW_NODES = 16
+_FEW_NODES = 32
+# The outcomes of this many splits are kept, at a bit for each row of a block.
+_KEPT_SPLITS = 1024
 # The multipliers of the SplitMix64 generator.
 _MIXERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -84,87 +88,110 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 class Rows:
-    """The ``bins`` of some of a task's examples, as features by rows."""
+    """The ``bins`` of some of a task's examples, as features by rows. Each model reads the first so many."""
 
-    def __init__(self, task: Task, bins: np.ndarray, pairs: np.ndarray | None = None):
-        self.task, self.bins, self.pairs, self.widths = task, bins, pairs, task.bins.widths
-        by_width, half = np.argsort(self.widths), (len(bins) + 1) // 2
-        self.narrow, self.wide = by_width[:half], by_width[::-1][:half]
-        if pairs is None:
-            self.pairs = bins[self.narrow] * self.widths[self.wide, None].astype(np.uint16) + bins[self.wide]
+    def __init__(self, task: Task, bins: np.ndarray):
+        self.task, self.bins, self._outcomes = task, bins, {}
+        self._widths = task.bins.widths.tolist()
 
     @staticmethod
     def of(task: Task, block: Mapping) -> Rows:
         return Rows(task, np.frombuffer(block["bins"], np.uint8).reshape(len(task.bins.widths), -1))
 
+    def at(self, places: np.ndarray) -> Rows:
+        """Just the rows in some places."""
+        return Rows(self.task, self.bins.take(places, axis=1))
+
     def seen_by(self, stage: int, count: int) -> Rows:
-        """The first ``count`` rows, with their gaps filled as the model of ``stage`` fills them."""
-        bins = self.bins[:, :count]
+        """At least the first ``count`` rows, with their gaps filled as the model of ``stage`` fills them."""
         if not self.task.medians.size:
-            return Rows(self.task, bins, self.pairs[:, :count])
-        usual = self.task.bins.numbers(self.task.medians[None, stage])
+            return self
+        bins, usual = self.bins[:, :count], self.task.bins.numbers(self.task.medians[None, stage])
         return Rows(self.task, np.where(bins == MISSING_BIN, usual, bins))
 
-    def descend(self, tree: np.ndarray, levels: int) -> np.ndarray:
-        """The node that each row reaches after so many levels."""
-        nodes = np.ones(self.bins.shape[1], np.min_scalar_type(len(tree) - 1))
+    @cached_property
+    def _pairs(self) -> list[tuple[int, int, np.ndarray]]:
+        """The features two by two, a narrow one with a wide one, and the number of every row's pair of bins."""
+        by_width = np.argsort(self._widths).tolist()
+        couples = zip(by_width[: (len(by_width) + 1) // 2], reversed(by_width))
+        return [(a, b, self.bins[a].astype(np.uint16) * self._widths[b] + self.bins[b]) for a, b in couples]
+
+    def _beyond(self, split: tuple[int, int]) -> np.ndarray:
+        """One bit for each row that a feature and bin send right. Trees and models often choose the same split."""
+        if split not in self._outcomes:
+            if len(self._outcomes) == _KEPT_SPLITS:
+                self._outcomes.clear()
+            self._outcomes[split] = np.packbits(self.bins[split[0]] > split[1])
+        return self._outcomes[split]
+
+    def descend(self, tree: np.ndarray, levels: int, count: int) -> np.ndarray:
+        """The node that each of the first ``count`` rows reaches after so many levels."""
+        nodes, size = np.ones(count, np.min_scalar_type(len(tree) - 1)), math.ceil(count / 8)
+        inside = np.full((1, size), 0xFF, np.uint8)
         for first in (1 << level for level in range(levels)):
             if first <= _FEW_NODES:
-                own, numbers = tree[first : 2 * first], np.arange(first, 2 * first, dtype=nodes.dtype)
-                right = ((self.bins[own["feature"]] > own["bin"][:, None]) & (nodes == numbers[:, None])).any(axis=0)
+                splits = zip(*(tree[name][first : 2 * first].tolist() for name in ("feature", "bin")))
+                beyond = inside & np.array([self._beyond(split)[:size] for split in splits])
+                inside = np.concatenate([inside ^ beyond, beyond], axis=1).reshape(2 * first, size)
+                right = np.unpackbits(np.bitwise_or.reduce(beyond), count=count)
             else:
-                own = tree.take(nodes)
-                right = self.bins[own["feature"], np.arange(len(nodes))] > own["bin"]
+                starts = tree["feature"].astype(np.intp) * self.bins.shape[1]
+                right = self.bins.take(starts.take(nodes) + np.arange(count)) > tree["bin"].take(nodes)
             nodes += nodes + right
         return nodes
 
-    def _totals(self, slots: np.ndarray, count: int, values: np.ndarray) -> np.ndarray:
-        """The sums of ``values`` by slot and cell."""
-        offsets, index = self.task.bins.offsets.tolist(), np.empty(len(slots), np.intp)
-        sums = np.zeros((count, offsets[-1]), np.int64)
-        if len(slots) <= count * _PAIRING_ROWS:
-            starts, flat = slots.astype(np.min_scalar_type(sums.size)) * offsets[-1], sums.reshape(-1)
-            for offset, column in zip(offsets, self.bins):
-                np.add.at(flat[offset:], np.add(starts, column, out=index), values)
-            return sums
-        sizes = (self.widths[self.narrow] * self.widths[self.wide]).tolist()
-        table = np.empty((count, max(sizes)), np.int64)
-        starts = slots.astype(np.min_scalar_type(table.size)) * max(sizes)
-        for one, other, size, column in zip(self.narrow, self.wide, sizes, self.pairs):
-            table[:, :size] = 0
-            np.add.at(table.reshape(-1), np.add(starts, column, out=index), values)
-            both = table[:, :size].reshape(count, self.widths[one], -1)
-            np.einsum("nab->na", both, out=sums[:, offsets[one] : offsets[one + 1]])
-            np.einsum("nab->nb", both, out=sums[:, offsets[other] : offsets[other + 1]])
-        return sums
+    def _totals(self, run: slice, slots: np.ndarray, count: int, values: np.ndarray) -> np.ndarray:
+        """The sums of a run's ``values`` by slot and cell."""
 
-    def _node_totals(self, trees: Sequence[tuple[np.ndarray, int]], values: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree, the sums of ``values`` by node and cell."""
-        waiting = list(trees)
+        def counted(column: np.ndarray, width: int) -> np.ndarray:
+            index = slots.astype(np.min_scalar_type(count * width), copy=False) * width + column[run]
+            return np.bincount(index, values, count * width).reshape(count, width)
+
+        if len(slots) <= count * _PAIRING_ROWS:
+            return np.concatenate(list(map(counted, self.bins, self._widths)), axis=1)
+        sums = [None] * len(self._widths)
+        for a, b, column in self._pairs:
+            both = counted(column, self._widths[a] * self._widths[b]).reshape(count, self._widths[a], -1)
+            sums[a], sums[b] = both @ np.ones(self._widths[b]), np.ones(self._widths[a]) @ both
+        return np.concatenate(sums, axis=1)
+
+    def _node_totals(
+        self, run: slice, trees: Sequence[tuple[np.ndarray, int]], values: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """For each tree, the sums of a run's ``values`` by node and cell."""
+        waiting = [(places[run], size) for places, size in trees]
         while waiting:
             slots, *sizes = waiting.pop(0)
             while waiting and math.prod(sizes) * waiting[0][1] <= _JOINT_SLOTS:
                 places, size = waiting.pop(0)
                 slots, sizes = slots * size + places, [*sizes, size]
-            joint = self._totals(slots, math.prod(sizes), values)
-            for size in sizes:
-                apart = joint.reshape(size, -1, joint.shape[1])
-                yield apart.sum(axis=1)
-                joint = apart.sum(axis=0)
+            if len(sizes) == 1:
+                yield self._totals(run, slots.astype(np.uint16), sizes[0], values)
+                continue
+            # Successive trees are alike, so most combinations of their nodes hold no row and need no slot.
+            occurs = np.bincount(slots) > 0
+            joint = self._totals(run, (occurs.cumsum() - 1).astype(np.uint16).take(slots), int(occurs.sum()), values)
+            for size, nodes in zip(sizes, np.unravel_index(np.flatnonzero(occurs), sizes)):
+                yield (nodes == np.arange(size)[:, None]) @ joint
 
     def histograms(
         self, stage: int, trees: Sequence[tuple[np.ndarray, int]], weights: np.ndarray, derivatives: Sequence
     ) -> np.ndarray:
-        """The rows' weight and the steps of each derivative, by node and cell.
+        """The first rows' ``weights``, each below 256, and the steps of each derivative, by node and cell.
 
         Each of the ``trees`` gives every row's place among so many nodes; their nodes follow one another.
         """
-        scale = np.float32(1 / self.task.step[stage])
-        bounded = (np.clip(own * scale, -2 * STEPS, 2 * STEPS) for own in derivatives)
-        residuals, *others = (np.rint(own).astype(np.int64) for own in bounded)
-        columns = (residuals << _WEIGHT_BITS) + 1, *others
-        both, *others = (np.vstack(list(self._node_totals(trees, own * weights))) for own in columns)
-        return np.stack([both & (1 << _WEIGHT_BITS) - 1, both >> _WEIGHT_BITS, *others])
+        scale, reached = np.float32(1 / self.task.step[stage]), weights.cumsum(dtype=np.int32)
+        sums = np.zeros((1 + len(derivatives), sum(size for _, size in trees), sum(self._widths)), np.int64)
+        limits = np.arange(0, reached[-1] if len(reached) else 0, _RUN_WEIGHT, dtype=np.int32)
+        for run in (slice(*ends) for ends in pairwise([*reached.searchsorted(limits, "right"), len(weights)])):
+            bounded = (np.clip(own[run] * scale, -2 * STEPS, 2 * STEPS) for own in derivatives)
+            residuals, *others = (np.rint(own).astype(float) for own in bounded)
+            columns = (own * weights[run] for own in (residuals * (1 << _WEIGHT_BITS) + 1, *others))
+            both, *others = (np.vstack(list(self._node_totals(run, trees, own))).astype(np.int64) for own in columns)
+            for total, own in zip(sums, (both & (1 << _WEIGHT_BITS) - 1, both >> _WEIGHT_BITS, *others)):
+                total += own
+        return sums
 
 
 class Sums(NamedTuple):

@@ -6,7 +6,7 @@ import pytest
 
 from lotcast.models.ensembles import BoostedClassifier, BoostedTrees, Forest
 from lotcast.models.trees import boosting, forests, histograms
-from lotcast.models.trees.binning import binned
+from lotcast.models.trees.binning import STEPS, Bins, Task, binned
 from lotcast.models.trees.groves import Grove, fit_groves
 from lotcast.operators.medians import exact_medians
 from tests.abreast import counting_jobs
@@ -123,6 +123,27 @@ def test_twenty_models_take_as_many_jobs_as_two(spark, arrays):
     assert 7 <= jobs(2) == jobs(20) <= 12
 
 
+@pytest.mark.parametrize("count", [0, 1, 900, 150_000])
+@pytest.mark.parametrize("crowded", [False, True])
+def test_histograms_equal_integer_sums_even_of_the_largest_residuals_in_one_cell(count, crowded):
+    draw, widths, sizes = np.random.default_rng(count), (1, 2, 33, 255, 40), (16, 8, 4, 2, 1)
+    edges = np.concatenate([[*range(width - 1), np.inf] for width in widths])
+    task = Task(LEARNERS[0], Bins.of(edges, np.zeros(len(edges))), [count], [0], [1], np.empty((1, 0)), 1)
+    bins = np.array([draw.integers(1 if crowded else width, size=count) for width in widths], np.uint8)
+    trees = [(draw.integers(1 if crowded else size, size=count).astype(np.uint8), size) for size in sizes]
+    weights = draw.choice(np.array([0, 1, 2, 9], np.uint8), count)
+    steps = draw.integers(2 * STEPS - 1 if crowded else -2 * STEPS, 2 * STEPS + 1, (2, count))
+
+    expected = np.zeros((3, sum(sizes), sum(widths)), np.int64)
+    for total, values in zip(expected, (weights, *steps * weights)):
+        for first, (places, _) in zip(np.cumsum([0, *sizes]), trees):
+            for offset, column in zip(task.bins.offsets, bins):
+                cells = (first + places.astype(int)) * sum(widths) + offset + column
+                np.add.at(total.ravel(), cells, values.astype(int))
+    found = histograms.Rows(task, bins).histograms(0, trees, weights, steps.astype(np.float32))
+    np.testing.assert_array_equal(found, expected)
+
+
 def test_draws_give_subsamples_and_bootstraps():
     keys = np.arange(100_000, dtype=np.uint64)
     one, other = (histograms.draws(keys, 42, tree) < 0.8 for tree in (0, 1))
