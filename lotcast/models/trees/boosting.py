@@ -53,12 +53,13 @@ def _sums(tasks: Mapping[int, Task], recent: Mapping[int, Recent], block: Mappin
     y = np.frombuffer(block["y"], np.float32).take(drawn)
     for stage, rows, scores in _models(task, block, drawn):
         count, growing, names, wanted = len(scores), [], [], []
-        for number, (tree, level) in enumerate(zip(trees[stage], levels), first):
-            reached, width = rows.descend(tree, level, count), 1 << level
+        leaves = rows.descend(trees[stage], learner.depth, count)
+        for number, (tree, level, reached) in enumerate(zip(trees[stage], levels, leaves), first):
+            width = 1 << level
             if level == learner.depth:
                 scores += tree["value"].take(reached)
             elif (is_open := tree["open"][width : 2 * width]).any():
-                growing.append((reached - width, width))
+                growing.append((reached // (1 << learner.depth - level) - width, width))
                 names.append([np.full(width, number), np.arange(width, 2 * width)])
                 wanted.append(is_open)
         if growing:
@@ -73,8 +74,9 @@ def _rescored(tasks: Mapping[int, Task], recent: Mapping[int, Recent], batches:
         for place, block in enumerate(records([batch])):
             task, (_, trees, levels), parts = tasks[block["task"]], recent[block["task"]], []
             for stage, rows, scores in _models(task, block, np.arange(sum(block["sizes"]))):
-                for tree in trees[stage, : levels.count(task.learner.depth)]:
-                    scores += tree["value"].take(rows.descend(tree, task.learner.depth, len(scores)))
+                complete = trees[stage, : levels.count(task.learner.depth)]
+                for tree, reached in zip(complete, rows.descend(complete, task.learner.depth, len(scores))):
+                    scores += tree["value"].take(reached)
                 parts.append(scores)
             yield batch.slice(place, 1).drop_columns("scores").append_column("scores", [b"".join(parts)])
 

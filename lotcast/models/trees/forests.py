@@ -35,7 +35,7 @@ def _open_rows(rows: Rows, splits: np.ndarray, level: int, weights: np.ndarray)
     """A few of a tree's open nodes at a time, with the sampled rows in them and each one's place among the nodes."""
     trees = seedlings((1,), level)
     graft(trees, np.zeros(len(splits), int), splits)
-    reached, is_open = rows.descend(trees[0], level, len(weights)) - (1 << level), trees["open"][0, 1 << level :]
+    reached, is_open = rows.descend(trees, level, len(weights))[0] - (1 << level), trees["open"][0, 1 << level :]
     nodes, counted = np.flatnonzero(is_open) + (1 << level), np.flatnonzero((weights > 0) & is_open.take(reached))
     places = (is_open.cumsum() - 1)[reached[counted]]
     for first in range(0, len(nodes), _NODES_AT_ONCE):

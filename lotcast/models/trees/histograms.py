@@ -5,7 +5,7 @@ from __future__ import annotations
 import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cached_property, partial, reduce
+from functools import cache, cached_property, partial, reduce
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -124,35 +124,42 @@ class Rows:
             self._outcomes[split] = np.packbits(self.bins[split[0]] > split[1])
         return self._outcomes[split]
 
-    def descend(self, tree: np.ndarray, levels: int, count: int) -> np.ndarray:
-        """The node that each of the first ``count`` rows reaches after so many levels."""
-        nodes, size = np.ones(count, np.min_scalar_type(len(tree) - 1)), math.ceil(count / 8)
-        inside = np.full((1, size), 0xFF, np.uint8)
+    def descend(self, trees: np.ndarray, levels: int, count: int) -> np.ndarray:
+        """By tree, the node that each of the first ``count`` rows reaches after so many levels."""
+        nodes, size = np.ones((len(trees), count), np.min_scalar_type(trees.shape[1] - 1)), math.ceil(count / 8)
+        inside = np.full((len(trees), 1, size), 0xFF, np.uint8)
         for first in (1 << level for level in range(levels)):
             if first <= _FEW_NODES:
-                splits = zip(*(tree[name][first : 2 * first].tolist() for name in ("feature", "bin")))
-                beyond = inside & np.array([self._beyond(split)[:size] for split in splits])
-                inside = np.concatenate([inside ^ beyond, beyond], axis=1).reshape(2 * first, size)
-                right = np.unpackbits(np.bitwise_or.reduce(beyond), count=count)
+                splits = zip(*(trees[name][:, first : 2 * first].ravel().tolist() for name in ("feature", "bin")))
+                outcomes = np.array([self._beyond(split)[:size] for split in splits], np.uint8)
+                beyond = inside & outcomes.reshape(inside.shape)
+                inside = np.concatenate([inside ^ beyond, beyond], axis=2).reshape(len(trees), 2 * first, size)
+                right = np.unpackbits(np.bitwise_or.reduce(beyond, axis=1), axis=1, count=count)
             else:
-                starts = tree["feature"].astype(np.intp) * self.bins.shape[1]
-                right = self.bins.take(starts.take(nodes) + np.arange(count)) > tree["bin"].take(nodes)
-            nodes += nodes + right
+                own = nodes + np.arange(0, trees.size, trees.shape[1])[:, None]
+                starts = trees["feature"].astype(np.intp) * self.bins.shape[1]
+                right = self.bins.take(starts.take(own) + np.arange(count)) > trees["bin"].take(own)
+            nodes += nodes
+            nodes += right
         return nodes
 
     def _totals(self, run: slice, slots: np.ndarray, count: int, values: np.ndarray) -> np.ndarray:
         """The sums of a run's ``values`` by slot and cell."""
+        widths = self._widths
+
+        @cache
+        def starts(width: int) -> np.ndarray:
+            return slots.astype(np.min_scalar_type(count * width), copy=False) * width
 
         def counted(column: np.ndarray, width: int) -> np.ndarray:
-            index = slots.astype(np.min_scalar_type(count * width), copy=False) * width + column[run]
-            return np.bincount(index, values, count * width).reshape(count, width)
+            return np.bincount(starts(width) + column[run], values, count * width).reshape(count, width)
 
         if len(slots) <= count * _PAIRING_ROWS:
-            return np.concatenate(list(map(counted, self.bins, self._widths)), axis=1)
-        sums = [None] * len(self._widths)
+            return np.concatenate(list(map(counted, self.bins, widths)), axis=1)
+        sums, ones = [None] * len(widths), np.ones(max(widths))
         for a, b, column in self._pairs:
-            both = counted(column, self._widths[a] * self._widths[b]).reshape(count, self._widths[a], -1)
-            sums[a], sums[b] = both @ np.ones(self._widths[b]), np.ones(self._widths[a]) @ both
+            both = counted(column, widths[a] * widths[b]).reshape(count, widths[a], widths[b])
+            sums[a], sums[b] = both @ ones[: widths[b]], ones[: widths[a]] @ both
         return np.concatenate(sums, axis=1)
 
     def _node_totals(
@@ -208,11 +215,17 @@ def _best_splits(task: Task, sums: Sums) -> np.ndarray:
     """The split of each node that removes the most squared error, the first on a tie. A root gets a row anyway."""
     bins, learner, step = task.bins, task.learner, task.step[sums.stage]
     whole = sums.histograms[..., : bins.offsets[1]].sum(axis=2, keepdims=True)
-    left = sums.histograms.cumsum(axis=2) - whole * bins.feature
-    (size, total), (left_size, left_total) = whole[:2].astype(float), left[:2].astype(float)
-    right_size = size - left_size
-    gains = (left_total * size - total * left_size) ** 2 / np.maximum(left_size * right_size * size, 1)
-    gains *= (np.minimum(left_size, right_size) >= learner.min_leaf) & (bins.born <= sums.stage)
+    left, (size, total) = sums.histograms.astype(np.int64, order="C"), whole[:2].astype(float)
+    # Every feature's cells add up to the whole, so taking that off restarts the running sums at the next feature.
+    left[..., bins.offsets[1:-1]] -= whole
+    left_size, gains = left.cumsum(axis=2, out=left)[:2].astype(float)
+    balance = (size - left_size) * left_size
+    least = np.where(size >= 2 * learner.min_leaf, (size - learner.min_leaf) * learner.min_leaf, np.inf)
+    allowed = (balance >= np.maximum(least, 1)) & (bins.born <= sums.stage)
+    gains *= size
+    gains -= total * left_size
+    gains *= gains
+    gains = np.divide(gains, balance * size, out=np.zeros_like(gains), where=allowed)
 
     each, cell = np.arange(len(gains)), gains.argmax(axis=1)
     real, chosen = gains[each, cell] > 0, left[:, each, cell, None]

@@ -144,6 +144,20 @@ def test_histograms_equal_integer_sums_even_of_the_largest_residuals_in_one_cell
     np.testing.assert_array_equal(found, expected)
 
 
+@pytest.mark.parametrize("count", [0, 1, 203])
+@pytest.mark.parametrize("number, depth", [(0, 3), (5, 4), (40, 9)])
+def test_rows_reach_the_nodes_of_a_plain_walk(count, number, depth):
+    draw, edges = np.random.default_rng(depth), np.tile([*range(199), np.inf], 12)
+    task = Task(LEARNERS[0], Bins.of(edges, np.zeros(len(edges))), [count], [0], [1], np.empty((1, 0)), 1)
+    bins, trees = draw.integers(200, size=(12, 250)).astype(np.uint8), histograms.seedlings((number,), depth)
+    trees["feature"], trees["bin"] = draw.integers(12, size=trees.shape), draw.integers(256, size=trees.shape)
+    expected = np.ones((number, count), int)
+    for tree, row, _ in np.ndindex(number, count, depth):
+        split = trees[tree, expected[tree, row]]
+        expected[tree, row] += expected[tree, row] + (bins[split["feature"], row] > split["bin"])
+    np.testing.assert_array_equal(histograms.Rows(task, bins).descend(trees, depth, count), expected)
+
+
 def test_draws_give_subsamples_and_bootstraps():
     keys = np.arange(100_000, dtype=np.uint64)
     one, other = (histograms.draws(keys, 42, tree) < 0.8 for tree in (0, 1))
