@@ -20,7 +20,7 @@ from lotcast.keys import SPEC_KEY
 from lotcast.models.per_market import FLAT_TARGET, PREDICTION_COLUMNS, Piece, Result
 from lotcast.models.samples import of_model, spec_frame
 from lotcast.models.specs import ModelSpec
-from lotcast.models.trees.binning import BLOCK_ROWS, Binned, binned, matrix
+from lotcast.models.trees.binning import BLOCK_ROWS, Binned, binned, inputs
 from lotcast.models.trees.groves import Grove, fit_groves
 from lotcast.models.trees.histograms import draws
 from lotcast.sources import files
@@ -47,21 +47,29 @@ def numbered_specs(spark: SparkSession, specs: Sequence[ModelSpec]) -> DataFrame
     return spec_frame(spark, specs, layout, lambda spec: (specs.index(spec), list(map(is_price, spec.features))))
 
 
-def _rescaled(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """The samples of ``specs`` with ``x`` as trees see it, their ``task`` and ``key``, and the ``unit`` of ``y``."""
-    x, unit, prices = map(F.col, ("x", "unit", "prices"))
+def _price_places(spec: ModelSpec) -> list[int]:
+    return [place for place, name in enumerate(spec.features) if is_price(name)]
+
+
+def _with_units(samples: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
+    """The samples of ``specs`` with their ``task`` and ``key``, the ``scale`` of prices and the ``unit`` of ``y``.
+
+    The tasks that read ``x`` divide it, since Spark would interpret :func:`tree_inputs` value by value.
+    """
     rows = samples.join(numbered_specs(samples.sparkSession, specs), SPEC_KEY)
-    target_unit = F.when(F.col("target").isin("price_change", "future_price"), unit).otherwise(1.0)
-    seen = {"x": tree_inputs(x, unit, prices), "unit": target_unit, "key": F.xxhash64("market_id", "row_date")}
-    return rows.withColumn("unit", price_unit(x, F.col("anchor"), prices)).withColumns(seen).drop("prices")
+    scaled = rows.withColumn("scale", price_unit(*map(F.col, ("x", "anchor", "prices"))))
+    priced = [task for task, spec in enumerate(specs) if spec.target in ("price_change", "future_price")]
+    unit = F.when(F.col("task").isin(priced), F.col("scale")).otherwise(1.0) if priced else F.lit(1.0)
+    return scaled.withColumns({"unit": unit, "key": F.xxhash64("market_id", "row_date")}).drop("prices")
 
 
 def binned_samples(samples: DataFrame, stages: Mapping[ModelSpec, int], block_rows: int = BLOCK_ROWS) -> Binned:
     """Bin samples that have a ``stage``, for specs with the given numbers of stages."""
     wanted = F.col("stage") < F.get(F.lit(list(stages.values())), F.col("task"))
-    rescaled = _rescaled(samples, list(stages)).where(wanted)
-    rows = rescaled.selectExpr("task", "stage", "key", "x", "float(y / unit) AS y")
-    return binned(rows, dict(enumerate(spec.learner for spec in stages)), dict(enumerate(stages.values())), block_rows)
+    measured = _with_units(samples, list(stages)).where(wanted)
+    rows = measured.selectExpr("task", "stage", "key", "scale", "x", "float(y / unit) AS y")
+    learners, relative = dict(enumerate(spec.learner for spec in stages)), dict(enumerate(map(_price_places, stages)))
+    return binned(rows, learners, dict(enumerate(stages.values())), block_rows, relative)
 
 
 class _Application:
@@ -70,7 +78,7 @@ class _Application:
     def __init__(self, spec: ModelSpec, groves: pa.Table, rows: pa.Table):
         self.spec, self.rows = spec, rows.sort_by([("market_id", "ascending"), ("row_date", "ascending")])
         self.groves = [Grove(groves, place) for place in range(len(groves))]
-        self.x, medians = matrix(self.rows["x"]), groves["medians"][0].values.to_numpy()
+        self.x, medians = inputs(self.rows, _price_places(spec)), groves["medians"][0].values.to_numpy()
         if len(medians):
             self.x = np.where(np.isnan(self.x), medians, self.x)
         self.scores = groves["constant"][0].as_py() + np.sort([grove.scores(self.x) for grove in self.groves], 0).sum(0)
@@ -143,7 +151,7 @@ class TreeModels:
         most, total = samples.groupBy(model).count().select(F.max("count"), F.sum("count")).first()
         parts = math.ceil((most or 1) / group_rows)
         tasks = max(spark.sparkContext.defaultParallelism, math.ceil(2 * (total or 0) / group_rows))
-        rows = _rescaled(samples, self.specs).withColumn("part", F.expr(f"int(pmod(xxhash64(market_id), {parts}))"))
+        rows = _with_units(samples, self.specs).withColumn("part", F.expr(f"int(pmod(xxhash64(market_id), {parts}))"))
         copies = self.groves.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
         def run(key, groves, table):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -36,12 +36,25 @@ _OVERHEAD_ROWS = 4000
 _LEAST_WORK = 25_000_000
 _ARRAYS = "keys binary, y binary, bins binary"
 
+# By task, the places of the features that are measured against each example's ``scale``.
+Relative = Mapping[int, Sequence[int]]
+
 
 def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as rows by features. A null value is NaN."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def inputs(rows: pa.Table | pa.RecordBatch, relative: Sequence[int]) -> np.ndarray:
+    """The features ``x`` of one task's rows in single precision, the ``relative`` ones divided by the ``scale``."""
+    x = matrix(rows["x"])
+    with np.errstate(over="ignore"):
+        seen = x.astype(np.float32)
+        if relative:
+            seen[:, relative] = x[:, relative] / rows["scale"].to_numpy()[:, None]
+    return seen
+
+
 @dataclass(frozen=True)
 class Bins:
     """All features' bins in a row, as *cells*: the upper ``edges``, and the stage from which each may be split on.
@@ -96,32 +109,42 @@ def _feature_edges(values: np.ndarray, stages: np.ndarray, weights: np.ndarray)
     return dict(sorted(born.items())) | {math.inf: NEVER}
 
 
-def _edges(sample: pa.Table) -> pa.Table:
+def _edges(relative: Relative, sample: pa.Table) -> pa.Table:
     stages, weights = sample["stage"].to_numpy(), sample["weight"].to_numpy()
-    features = [_feature_edges(values, stages, weights) for values in matrix(sample["x"]).T]
+    x = inputs(sample, relative.get(sample["task"][0].as_py(), ()))
+    features = [_feature_edges(values, stages, weights) for values in np.ascontiguousarray(x.T)]
     edges, born = zip(*(entry for own in features for entry in own.items()))
     return pa.table({"task": sample["task"][:1], "edges": [edges], "born": [born]})
 
 
-def _task_bins(examples: DataFrame, sizes: list[tuple[int, int, int]]) -> dict[int, Bins]:
+def _task_bins(examples: DataFrame, sizes: list[tuple[int, int, int]], relative: Relative) -> dict[int, Bins]:
     tasks, stages, rows = np.array(sizes).T
     weights = np.ones((tasks.max() + 1, stages.max() + 1), int)
     weights[tasks, stages] = np.ceil(rows / EDGE_SAMPLE)
     by_task = ", ".join(f"array({', '.join(map(str, own))})" for own in weights)
     weighted = examples.selectExpr("*", f"get(get(array({by_task}), task), stage) AS weight")
     sample = weighted.where("key % weight = 0").repartitionById(len(weights), "task")
-    found = sample.groupBy("task").applyInArrow(_edges, "task int, edges array<double>, born array<bigint>")
+    layout = "task int, edges array<double>, born array<bigint>"
+    found = sample.groupBy("task").applyInArrow(lambda own: _edges(relative, own), layout)
     return {task: Bins.of(edges, born) for task, edges, born in found.collect()}
 
 
-def stage_medians(examples: DataFrame, stages: Mapping[int, int]) -> dict[tuple[int, int, int], float]:
-    """For the tasks in ``stages``, the exact median by task, stage and feature of the examples up to that stage."""
+def stage_medians(
+    examples: DataFrame, stages: Mapping[int, int], relative: Relative | None = None
+) -> dict[tuple[int, int, int], float]:
+    """For the tasks in ``stages``, the exact median by task, stage and feature of the examples up to that stage.
+
+    With ``relative``, these are the medians of the features as :func:`inputs` gives them.
+    """
     if not stages:
         return {}
-    counted = examples.join(literal_frame(examples.sparkSession, list(stages.items()), "task int, stages int"), "task")
-    gappy = staged(counted.select("task", "stage", "stages", "x"), "gappy-examples")
-    repeated = gappy.selectExpr("task", "explode(sequence(stage, stages - 1)) AS stage", "x")
-    values = repeated.selectExpr("task", "stage", "posexplode(x) AS (place, value)")
+    settings = [(task, count, list(relative[task]) if relative else []) for task, count in stages.items()]
+    by_task = literal_frame(examples.sparkSession, settings, "task int, stages int, relative array<int>")
+    gappy = staged(examples.where(F.col("task").isin(*stages)), "gappy-examples")
+    cells = gappy.join(by_task, "task").selectExpr("*", "posexplode(x) AS (place, value)")
+    if relative:
+        cells = cells.withColumn("value", F.expr("float(IF(array_contains(relative, place), value / scale, value))"))
+    values = cells.selectExpr("task", "explode(sequence(stage, stages - 1)) AS stage", "place", "value")
     return {tuple(key): median for *key, median in exact_medians(values, ["task", "stage", "place"]).collect()}
 
 
@@ -152,7 +175,7 @@ def _task(learner: Ensemble, bins: Bins, totals: list[tuple], medians: np.ndarra
     return Task(learner, bins, rows, constant, step, medians, math.ceil(rows[-1] / block_rows))
 
 
-def _parcels(tasks: Mapping[int, Task], size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parcels(tasks: Mapping[int, Task], relative: Relative, size: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
     """Bin examples where they lie, and address them to blocks in parcels of up to ``size``."""
     for batch in batches:
         numbers = batch["task"].to_numpy()
@@ -160,7 +183,7 @@ def _parcels(tasks: Mapping[int, Task], size: int, batches: Iterator[pa.RecordBa
             own, task, parcels = batch.filter(numbers == number), tasks[number], []
             columns = {"stages": own["stage"], "keys": own["key"], "y": own["y"]}
             arrays = {name: column.to_numpy() for name, column in columns.items()}
-            arrays["bins"] = task.bins.numbers(matrix(own["x"])).T
+            arrays["bins"] = task.bins.numbers(inputs(own, relative.get(number, ()))).T
             for first in range(0, len(own), size):
                 content = {name: values[first : first + size].tobytes() for name, values in arrays.items()}
                 parcels.append({"task": number, "block": int(arrays["keys"][first]) % task.blocks, **content})
@@ -216,17 +239,25 @@ class Binned:
 
 
 def binned(
-    examples: DataFrame, learners: Mapping[int, Ensemble], stages: Mapping[int, int], block_rows: int = BLOCK_ROWS
+    examples: DataFrame,
+    learners: Mapping[int, Ensemble],
+    stages: Mapping[int, int],
+    block_rows: int = BLOCK_ROWS,
+    relative: Relative | None = None,
 ) -> Binned:
-    """Bin the examples of tasks that have the given ``learners`` and numbers of ``stages``."""
-    spark = examples.sparkSession
+    """Bin the examples of tasks that have the given ``learners`` and numbers of ``stages``.
+
+    With ``relative`` features, every example needs a positive ``scale``.
+    """
+    spark, relative = examples.sparkSession, relative or {}
     summary = examples.groupBy("task", "stage").agg(F.count("*"), F.sum("y"), F.min("y"), F.max("y")).collect()
     if not summary:
         return Binned({}, examples)
+    gappy = {task: stages[task] for task in stages if learners[task].accepts_gaps}
     bins, medians = run_together(
         spark,
-        partial(_task_bins, examples, [row[:3] for row in summary]),
-        partial(stage_medians, examples, {task: stages[task] for task in stages if learners[task].accepts_gaps}),
+        partial(_task_bins, examples, [row[:3] for row in summary], relative),
+        partial(stage_medians, examples, gappy, relative),
     )
     totals, tasks = {row[:2]: row[2:] for row in summary}, {}
     for number, own_bins in bins.items():
@@ -234,7 +265,7 @@ def binned(
         filling = np.array([[medians.get((number, stage, place), 0) for place in places] for stage in every], "f4")
         own_totals = [totals.get((number, stage), (0, 0, math.inf, -math.inf)) for stage in every]
         tasks[number] = _task(learners[number], own_bins, own_totals, filling, block_rows)
-    parcel = partial(_parcels, tasks, math.ceil(block_rows / _PARCELS_PER_BLOCK))
+    parcel = partial(_parcels, tasks, relative, math.ceil(block_rows / _PARCELS_PER_BLOCK))
     parcels = examples.mapInArrow(parcel, f"task bigint, block bigint, stages binary, {_ARRAYS}")
     layout = f"task bigint, block bigint, sizes array<bigint>, {_ARRAYS}"
     return Binned(tasks, staged(parcels.groupBy("task", "block").applyInArrow(_block, layout), "blocks"))
