@@ -50,7 +50,7 @@ def _backtest(spark: SparkSession, data_dir: str, *models: specs.ModelSpec) -> D
 
 
 def _tables(spark: SparkSession, data_dir: str, *models: specs.ModelSpec) -> FeatureTables:
-    return staged_feature_tables(MarketData(spark, data_dir), models)
+    return staged_feature_tables(MarketData(spark, data_dir).by_day(), models)
 
 
 def _filled_months(spark: SparkSession, data_dir: str) -> FeatureTables:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 FINISHED_MARKER = "_FINISHED"
 EDITION_NAME = re.compile(r"/(\d{8})-\w+$")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no public wrapper."""
@@ -101,9 +103,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, rather than when the driver next collects its garbage."""
+    if was_off := spark.conf.get(_SHUFFLE_CLEANUP) != "true":
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def save(frame: DataFrame, path: str, **options: str) -> DataFrame:
-    """Write a frame as Parquet and give it back as written."""
-    frame.write.options(**options).parquet(path)
+    """Write a frame as Parquet and give it back as written. The shuffle files that led to it are freed."""
+    with freeing_shuffles(frame.sparkSession):
+        frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

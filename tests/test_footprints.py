@@ -1,11 +1,14 @@
 """What queries shuffle and keep on disk, and how their tasks follow the size of the input."""
 
 import re
+import time
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from lotcast import data
 from lotcast.plans import all_queries
+from lotcast.sources.files import staged
 from tests.compare import assert_same_rows, plan_of
 
 QUERIES = all_queries()
@@ -38,3 +41,17 @@ def test_bars_from_one_shuffle_equal_those_from_two(spark, rough_dir):
 def test_a_recursive_forecast_shuffles_no_features_of_past_days(spark, small_dir):
     carried = shuffled_columns(QUERIES["recursive_forecast"](spark, small_dir))
     assert carried and not [own for own in carried if own & {"row_date", "bar_date"} and own & {"x", "lag_2"}]
+
+
+def test_a_staged_table_leaves_no_shuffle_files(spark):
+    folders = [Path(own.getPath()) for own in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 20
+    table = staged(spark.range(100).repartition(3, "id"), "numbers")
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert table.count() == 100
