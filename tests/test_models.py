@@ -181,6 +181,16 @@ def test_elimination_keeps_the_signal_to_the_end_and_reports_every_market(spark,
     assert rows(survivors, "market_id", "feature", "trained") == [(n, "signal", n < 5) for n in range(1, 6)]
 
 
+def test_the_misses_of_all_stages_equal_those_of_a_copy_of_the_rows_for_each(tables):
+    spec = replace(TREES, learner=BoostedTrees(2, 2, 0.2))
+    samples = training_samples(tables, [spec])
+    models = TreeModels.fit(samples.selectExpr("*", "int(market_id > 1) AS stage"), {spec: 2})
+    copies = models.predict(samples.selectExpr("*", "explode(array(0, 1)) AS stage"))
+    totals = F.expr("count(*) AS n"), F.expr("sum(abs(prediction - y)) AS miss")
+    expected, found = copies.groupBy("market_id", "stage").agg(*totals), models.misses(samples)
+    np.testing.assert_allclose(rows(found, *expected.columns), rows(expected, *expected.columns), rtol=1e-12)
+
+
 def test_key_indicators_show_every_markets_newest_value(tables):
     leading = rows(serving.key_indicators(tables, TREES, count=1), "market_id", "feature", "latest_value")
     assert leading[0] == (1, "signal", market(1, 320).signal.iloc[-1]) and len(leading) == 4
