@@ -26,6 +26,7 @@ from lotcast.operators.panels import DAY
 from lotcast.operators.targets import Horizon, with_future_prices
 from lotcast.sources.files import staged
 from tests.builders import day, rows
+from tests.compare import plan_of
 
 FEATURES = ("noise", "signal", "constant", "other_noise")
 TOMORROW = Horizon(1, DAY, lead=1, first_test=100, fold_rows=50)
@@ -191,6 +192,20 @@ def test_the_misses_of_all_stages_equal_those_of_a_copy_of_the_rows_for_each(tab
     np.testing.assert_allclose(rows(found, *expected.columns), rows(expected, *expected.columns), rtol=1e-12)
 
 
+def test_supplied_fits_read_their_rows_without_a_shuffle_each(tables):
+    seen = []
+
+    class Watched(LinearRegression):
+        def _fit(self, dataset):
+            seen.append((dataset.count(), "Exchange" in plan_of(dataset)))
+            return super()._fit(dataset)
+
+    spec = replace(OWN, learner=Supplied(lambda _: Watched(regParam=0.01)))
+    samples = training_samples(tables, [spec]).selectExpr("*", "int(market_id > 1) AS stage")
+    supplied.SuppliedModels.fit(samples, {spec: 2})
+    assert sorted(seen) == [(319, False), (638, False)]
+
+
 def test_key_indicators_show_every_markets_newest_value(tables):
     leading = rows(serving.key_indicators(tables, TREES, count=1), "market_id", "feature", "latest_value")
     assert leading[0] == (1, "signal", market(1, 320).signal.iloc[-1]) and len(leading) == 4
