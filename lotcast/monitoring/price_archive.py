@@ -40,5 +40,6 @@ def archive_rows(bars: DataFrame, spans: Mapping[str, int | None] = SPAN_DAYS) -
 def publish_archive(bars: DataFrame, publication: Publication) -> DataFrame:
     """Publish :func:`archive_rows` as headered CSV in place of the last archive, and read it back."""
     in_date_order = partial(write_csv, order=("market_id", "period_end", "span", "grain"))
-    publication.publish({NAME: (archive_rows(bars), in_date_order)})
+    rows = archive_rows(bars.repartition(publication.parts, "market_id"))
+    publication.publish({NAME: (rows, in_date_order)})
     return bars.sparkSession.read.csv(publication.path(NAME), schema=_LAYOUT, header=True)

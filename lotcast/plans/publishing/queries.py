@@ -76,7 +76,8 @@ def merge_archive_uploads(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def price_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each market's whole history, last 730 days and last 30, by day, week and month, and read that back."""
-    return publish_archive(MarketData(spark, data_dir).bars, Publication(spark, out_dir))
+    data = MarketData(spark, data_dir).by_day()
+    return publish_archive(data.bars, Publication(spark, out_dir, data.tasks))
 
 
 def export_run(

@@ -4,11 +4,12 @@ import re
 import time
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame
 
 from lotcast import data
 from lotcast.plans import all_queries
-from lotcast.sources.files import staged
+from lotcast.sources.files import size_of, staged
 from tests.compare import assert_same_rows, plan_of
 
 QUERIES = all_queries()
@@ -55,3 +56,16 @@ def test_a_staged_table_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert table.count() == 100
+
+
+@pytest.fixture
+def ninth(spark, small_dir) -> int:
+    """The bytes per task at which the reports need nine tasks."""
+    return size_of(spark, f"{small_dir}/auction_reports.parquet") // 9 + 1
+
+
+def test_a_larger_archive_is_written_by_more_tasks(spark, small_dir, ninth, monkeypatch, tmp_path):
+    usual = QUERIES["price_archive"](spark, small_dir)
+    monkeypatch.setattr(data, "REPORT_BYTES_PER_TASK", ninth)
+    assert_same_rows(QUERIES["price_archive"](spark, small_dir, str(tmp_path)), usual)
+    assert {path.stem[-5:] for path in tmp_path.glob("price_archive/part-*")} == {"00009"}
