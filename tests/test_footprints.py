@@ -2,14 +2,18 @@
 
 import re
 import time
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from lotcast import data
+from lotcast.keys import MARKET_DAY
+from lotcast.operators.panels import assemble_panel
 from lotcast.plans import all_queries
 from lotcast.sources.files import size_of, staged
+from lotcast.sources.schemas import WEATHER_MEASURES, typed
 from tests.compare import assert_same_rows, plan_of
 
 QUERIES = all_queries()
@@ -69,3 +73,24 @@ def test_a_larger_archive_is_written_by_more_tasks(spark, small_dir, ninth, monk
     monkeypatch.setattr(data, "REPORT_BYTES_PER_TASK", ninth)
     assert_same_rows(QUERIES["price_archive"](spark, small_dir, str(tmp_path)), usual)
     assert {path.stem[-5:] for path in tmp_path.glob("price_archive/part-*")} == {"00009"}
+
+
+def assert_prices_move_twice(rows: DataFrame) -> None:
+    """Once as reports, by day, and once as bars, by market."""
+    assert report_shuffles(rows) == [MARKET_DAY]
+    assert sum("avg_price" in own for own in shuffled_columns(rows)) == 2
+
+
+def test_daily_features_shuffle_prices_twice(spark, small_dir):
+    assert_prices_move_twice(QUERIES["daily_features"](spark, small_dir))
+
+
+def test_a_day_without_weather_takes_none_from_another_day_or_month(frame):
+    days = date(2024, 1, 30), date(2024, 1, 31), date(2024, 3, 31)
+    bars = frame([(market, day) for market in (1, 2, 3) for day in days], "market_id bigint, bar_date date")
+    markets = frame([(1, 7, 8), (2, None, 7)], "market_id bigint, home_region_id bigint, rival_region_id bigint")
+    readings = [(7, days[1], *[1.0] * 5), (8, days[2], *[2.0] * 5), (7, None, *[3.0] * 5), (None, days[0], *[4.0] * 5)]
+    weather = frame(readings, f"region_id bigint, obs_date date, {typed(WEATHER_MEASURES)}")
+    panel = assemble_panel(bars, markets=markets, weather=weather).orderBy("market_id", "bar_date").collect()
+    assert [row.rain_mm for row in panel] == [None, 1.0, *[None] * 7]
+    assert [row.rival_rain_mm for row in panel] == [None, None, 2.0, None, 1.0, *[None] * 4]
