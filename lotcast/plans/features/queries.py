@@ -70,7 +70,8 @@ def weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly features with a year of 52 weeks for climate and usual rain, so that they fill five years sooner."""
-    weeks = panels.at_grain(MarketData(spark, data_dir).panel(*presets.feeds_needed(presets.WEEKLY_FEATURES)), WEEK)
+    days = MarketData(spark, data_dir).by_day().panel(*presets.feeds_needed(presets.WEEKLY_FEATURES))
+    weeks = panels.at_grain(days, WEEK)
     return presets.build_features(weeks, WEEK, presets.WEEKLY_FEATURES, outside.CALENDAR_WEEK_WINDOWS)
 
 

@@ -94,3 +94,7 @@ def test_a_day_without_weather_takes_none_from_another_day_or_month(frame):
     panel = assemble_panel(bars, markets=markets, weather=weather).orderBy("market_id", "bar_date").collect()
     assert [row.rain_mm for row in panel] == [None, 1.0, *[None] * 7]
     assert [row.rival_rain_mm for row in panel] == [None, None, 2.0, None, 1.0, *[None] * 4]
+
+
+def test_calendar_week_features_shuffle_prices_twice(spark, small_dir):
+    assert_prices_move_twice(QUERIES["calendar_week_features"](spark, small_dir))
