@@ -65,7 +65,7 @@ def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week's closing price and the 78 features of the 28-day models."""
-    return MarketData(spark, data_dir).features(WEEK, presets.WEEKLY_FEATURES)
+    return MarketData(spark, data_dir).by_day().features(WEEK, presets.WEEKLY_FEATURES)
 
 
 def calendar_week_features(spark: SparkSession, data_dir: str) -> DataFrame:

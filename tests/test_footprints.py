@@ -98,3 +98,7 @@ def test_a_day_without_weather_takes_none_from_another_day_or_month(frame):
 
 def test_calendar_week_features_shuffle_prices_twice(spark, small_dir):
     assert_prices_move_twice(QUERIES["calendar_week_features"](spark, small_dir))
+
+
+def test_weekly_features_shuffle_prices_twice(spark, small_dir):
+    assert_prices_move_twice(QUERIES["weekly_features"](spark, small_dir))
