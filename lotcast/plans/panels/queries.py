@@ -13,7 +13,7 @@ from lotcast.sources.schemas import FESTIVAL_FLAGS
 
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with its weather, quotes, climate, festivals, trade and search interest."""
-    return MarketData(spark, data_dir).panel(*ALL_FEEDS)
+    return MarketData(spark, data_dir).by_day().panel(*ALL_FEEDS)
 
 
 def closing_panels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,7 @@ def test_calendar_week_features_shuffle_prices_twice(spark, small_dir):
 
 def test_weekly_features_shuffle_prices_twice(spark, small_dir):
     assert_prices_move_twice(QUERIES["weekly_features"](spark, small_dir))
+
+
+def test_daily_panel_shuffles_prices_twice(spark, small_dir):
+    assert_prices_move_twice(QUERIES["daily_panel"](spark, small_dir))
