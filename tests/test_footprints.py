@@ -12,6 +12,7 @@ from lotcast import data
 from lotcast.keys import MARKET_DAY
 from lotcast.operators.panels import assemble_panel
 from lotcast.plans import all_queries
+from lotcast.plans.forecasting import queries as forecasting
 from lotcast.sources.files import size_of, staged
 from lotcast.sources.schemas import WEATHER_MEASURES, typed
 from tests.compare import assert_same_rows, plan_of
@@ -106,3 +107,8 @@ def test_weekly_features_shuffle_prices_twice(spark, small_dir):
 
 def test_daily_panel_shuffles_prices_twice(spark, small_dir):
     assert_prices_move_twice(QUERIES["daily_panel"](spark, small_dir))
+
+
+def test_the_ridge_backtest_shuffles_prices_twice(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(forecasting, "save_with_reports", lambda rows, *_, **__: rows)
+    assert_prices_move_twice(QUERIES["ridge_backtest"](spark, small_dir))
