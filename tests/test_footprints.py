@@ -112,3 +112,7 @@ def test_daily_panel_shuffles_prices_twice(spark, small_dir):
 def test_the_ridge_backtest_shuffles_prices_twice(spark, small_dir, monkeypatch):
     monkeypatch.setattr(forecasting, "save_with_reports", lambda rows, *_, **__: rows)
     assert_prices_move_twice(QUERIES["ridge_backtest"](spark, small_dir))
+
+
+def test_closing_panels_shuffle_prices_twice(spark, small_dir):
+    assert_prices_move_twice(QUERIES["closing_panels"](spark, small_dir))
