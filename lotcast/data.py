@@ -12,6 +12,7 @@ from lotcast.features.presets import build_features, feeds_needed
 from lotcast.keys import BAR_KEY, MARKET_DAY
 from lotcast.monitoring import ledgers
 from lotcast.operators import bars, feeds, panels, targets
+from lotcast.operators.panels import DAY
 from lotcast.session import run_together
 from lotcast.sources.files import size_of, staged
 from lotcast.sources.tables import read_table
@@ -126,9 +127,13 @@ class MarketData:
         """Model features at one grain, reading only the feeds that they need."""
         return build_features(panels.at_grain(self.panel(*feeds_needed(names)), grain), grain, names)
 
-    def targets(self, grain: str) -> DataFrame:
-        """The targets of all horizons at one grain. Several grains in one plan share the shuffle of the bars."""
-        prices = self.bars.select(*BAR_KEY, "avg_price").repartition("market_id")
+    def targets(self, grain: str, tasks: int | None = None) -> DataFrame:
+        """The targets of all horizons at one grain. Several grains in one plan share the shuffle of the bars.
+
+        A job that goes on to sort the many targets of each day should fix the number of their ``tasks``.
+        """
+        prices = self.bars.select(*BAR_KEY, "avg_price")
+        prices = prices.repartition(tasks, "market_id") if tasks and grain == DAY else prices.repartition("market_id")
         return targets.forward_targets(panels.at_grain(prices, grain), targets.horizons_at(grain))
 
 

@@ -40,6 +40,7 @@ from lotcast.sources.schemas import FORECAST_PRICES
 from lotcast.sources.sinks import save_with_reports
 from lotcast.studies import contests, feature_sets, price_levels, regimes
 
+GRAINS = (DAY, WEEK, MONTH)
 BAR_FOLD = (*MARKET_HORIZON, "row_date AS bar_date", "fold")
 PERIOD_FOLD = ("market_id", "row_date AS period_end", "fold")
 
@@ -65,19 +66,15 @@ def _scores_by(keys: Sequence[str], *extra: Column) -> Callable[[DataFrame], Dat
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purged, expanding folds of every market and horizon, over the rows that have a log return."""
-    data = MarketData(spark, data_dir)
-    return union_all(
-        [
-            fold_table(data.targets(grain).where("log_return IS NOT NULL"), MARKET_HORIZON, horizons_at(grain))
-            for grain in (DAY, WEEK, MONTH)
-        ]
-    )
+    data = MarketData(spark, data_dir).by_day()
+    usable = {grain: data.targets(grain, data.tasks).where("log_return IS NOT NULL") for grain in GRAINS}
+    return union_all([fold_table(rows, MARKET_HORIZON, horizons_at(grain)) for grain, rows in usable.items()])
 
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of forecasting no change, by market and horizon: the mark that every model has to beat."""
     data = MarketData(spark, data_dir)
-    known = union_all([data.targets(grain) for grain in (DAY, WEEK, MONTH)]).where("log_return IS NOT NULL")
+    known = union_all([data.targets(grain) for grain in GRAINS]).where("log_return IS NOT NULL")
     no_change = known.withColumnsRenamed({"anchor": "predicted_price", "future_price": "actual_price"})
     return price_scores(no_change, MARKET_HORIZON)
 

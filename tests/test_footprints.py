@@ -116,3 +116,9 @@ def test_the_ridge_backtest_shuffles_prices_twice(spark, small_dir, monkeypatch)
 
 def test_closing_panels_shuffle_prices_twice(spark, small_dir):
     assert_prices_move_twice(QUERIES["closing_panels"](spark, small_dir))
+
+
+def test_folds_of_more_reports_are_cut_by_more_tasks(spark, small_dir, ninth, monkeypatch):
+    monkeypatch.setattr(data, "REPORT_BYTES_PER_TASK", ninth)
+    by_market = [own for own in shuffles(QUERIES["walk_forward_folds"](spark, small_dir)) if "auction_date" not in own]
+    assert by_market == [["market_id", "9"], ["market_id", "4"], ["market_id", "4"]]
