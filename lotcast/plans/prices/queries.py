@@ -37,7 +37,7 @@ def month_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, missing values, spread and quartiles of every column of each market's daily panel."""
-    panel = MarketData(spark, data_dir).panel(*ALL_FEEDS)
+    panel = MarketData(spark, data_dir).by_day().panel(*ALL_FEEDS)
     return statistics.profile_columns(panel, [name for name in panel.columns if name not in BAR_KEY])
 
 

@@ -122,3 +122,7 @@ def test_folds_of_more_reports_are_cut_by_more_tasks(spark, small_dir, ninth, mo
     monkeypatch.setattr(data, "REPORT_BYTES_PER_TASK", ninth)
     by_market = [own for own in shuffles(QUERIES["walk_forward_folds"](spark, small_dir)) if "auction_date" not in own]
     assert by_market == [["market_id", "9"], ["market_id", "4"], ["market_id", "4"]]
+
+
+def test_column_profile_shuffles_reports_by_day_only(spark, small_dir):
+    assert report_shuffles(QUERIES["column_profile"](spark, small_dir)) == [MARKET_DAY]
