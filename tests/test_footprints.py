@@ -126,3 +126,15 @@ def test_folds_of_more_reports_are_cut_by_more_tasks(spark, small_dir, ninth, mo
 
 def test_column_profile_shuffles_reports_by_day_only(spark, small_dir):
     assert report_shuffles(QUERIES["column_profile"](spark, small_dir)) == [MARKET_DAY]
+
+
+def test_an_export_builds_its_bars_in_one_shuffle(spark, small_dir, monkeypatch):
+    counts = {}
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        counts[name] = len(shuffles(rows))
+        return staged(rows, name)
+
+    monkeypatch.setattr(data, "staged", counted)
+    QUERIES["export_run"](spark, small_dir)
+    assert counts["bars"] == 1
