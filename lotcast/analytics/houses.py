@@ -1,7 +1,7 @@
 """The auction houses of each market.
 
 A market may have any number of houses, so nothing here sorts a market's reports in one task. The
-work is grouped by house or by day, and only bars and yearly counts meet in a window.
+work is grouped by house or by day, and only a day's reports, bars and yearly counts meet in a window.
 """
 
 from __future__ import annotations
@@ -25,16 +25,13 @@ def _named(reports: DataFrame) -> DataFrame:
 
 def house_premiums(reports: DataFrame, least_auctions: int = LEAST_AUCTIONS) -> DataFrame:
     """By how many percent each house beats the market's price on days with several auctions, and how surely."""
-    contested = (
-        reports.groupBy(*MARKET_DAY)
-        .agg(steady_mean("avg_price", weight="sold_kg").alias("market_price"), F.count("*").alias("n_auctions"))
-        .where("n_auctions >= 2 AND market_price > 0")
-    )
+    day = Window.partitionBy(*MARKET_DAY)
+    of_the_day = {"market_price": steady_mean("avg_price", "sold_kg", day), "n_auctions": F.count("*").over(day)}
+    contested = reports.withColumns(of_the_day).where("n_auctions >= 2 AND market_price > 0")
     premium = pct_change("avg_price", "market_price")
     n, mean, deviation = F.count("*"), F.avg(premium), F.stddev_samp(premium)
     return (
-        _named(reports)
-        .join(contested, MARKET_DAY)
+        _named(contested)
         .groupBy(*HOUSE)
         .agg(
             n.alias("n"),
@@ -51,6 +48,8 @@ def mix_adjusted_index(reports: DataFrame, premiums: DataFrame) -> DataFrame:
     corrected = over_positive("avg_price", 1 + F.col("premium_pct") / 100)
     return (
         reports.join(premiums.select(*HOUSE, "premium_pct"), HOUSE, "left")
+        # A day's reports lie apart, so partial sums would hardly combine, and they are wider than the reports.
+        .repartition(*MARKET_DAY)
         .groupBy("market_id", F.col("auction_date").alias("bar_date"))
         .agg(
             steady_mean("avg_price", weight="sold_kg").alias("avg_price"),

@@ -32,17 +32,21 @@ def last_known(name: str, time: str) -> Column:
     return F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {time}))")
 
 
-def steady_mean(value: ColumnLike, weight: ColumnLike | None = None) -> Column:
+def steady_mean(value: ColumnLike, weight: ColumnLike | None = None, window: WindowSpec | None = None) -> Column:
     """The weighted mean, or the plain mean unless the weights add up to something positive.
 
     Equal values give exactly that value. Summing and dividing could miss it by one bit, and a price
-    that never moves would then appear to move.
+    that never moves would then appear to move. With a ``window``, it is the mean over that.
     """
-    mean = F.avg(value)
+
+    def over(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
+
+    mean = over(F.avg(value))
     if weight is not None:
-        mean = F.coalesce(over_positive(F.sum(column(value) * column(weight)), F.sum(weight)), mean)
-    least = F.min(value)
-    return F.when(least == F.max(value), least).otherwise(mean)
+        mean = F.coalesce(over_positive(over(F.sum(column(value) * column(weight))), over(F.sum(weight))), mean)
+    least = over(F.min(value))
+    return F.when(least == over(F.max(value)), least).otherwise(mean)
 
 
 def varies(value: ColumnLike) -> Column:

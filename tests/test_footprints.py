@@ -138,3 +138,10 @@ def test_an_export_builds_its_bars_in_one_shuffle(spark, small_dir, monkeypatch)
     monkeypatch.setattr(data, "staged", counted)
     QUERIES["export_run"](spark, small_dir)
     assert counts["bars"] == 1
+
+
+def test_the_mix_adjusted_index_gathers_days_twice(spark, small_dir):
+    index = QUERIES["mix_adjusted_index"](spark, small_dir)
+    by_day = [own for own in shuffled_columns(index) if "auction_date" in own]
+    assert [own[:-1] for own in shuffles(index)].count(MARKET_DAY) == 2
+    assert by_day and not any("sum" in own for own in by_day)
