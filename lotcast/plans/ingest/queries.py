@@ -38,7 +38,7 @@ def weather_response_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every auction report, flagged where more was sold than arrived."""
-    return bars.flag_oversold(MarketData(spark, data_dir).reports)
+    return bars.flag_oversold(MarketData(spark, data_dir).by_day().reports)
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

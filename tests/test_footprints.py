@@ -145,3 +145,8 @@ def test_the_mix_adjusted_index_gathers_days_twice(spark, small_dir):
     by_day = [own for own in shuffled_columns(index) if "auction_date" in own]
     assert [own[:-1] for own in shuffles(index)].count(MARKET_DAY) == 2
     assert by_day and not any("sum" in own for own in by_day)
+
+
+def test_more_reports_are_cleaned_by_more_tasks(spark, small_dir, ninth, monkeypatch):
+    monkeypatch.setattr(data, "REPORT_BYTES_PER_TASK", ninth)
+    assert shuffles(QUERIES["current_reports"](spark, small_dir)) == [[*MARKET_DAY, "9"]]
