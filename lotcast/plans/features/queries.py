@@ -82,7 +82,7 @@ def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-day study's target and 36 features, for the floored bars that have them all."""
-    rows = studies.with_next_day_features(StudyData(spark, data_dir).bars)
+    rows = studies.with_next_day_features(StudyData(spark, data_dir).by_day().bars)
     return rows.select(*BAR_KEY, "avg_price", *studies.NEXT_DAY)
 
 

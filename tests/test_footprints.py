@@ -150,3 +150,7 @@ def test_the_mix_adjusted_index_gathers_days_twice(spark, small_dir):
 def test_more_reports_are_cleaned_by_more_tasks(spark, small_dir, ninth, monkeypatch):
     monkeypatch.setattr(data, "REPORT_BYTES_PER_TASK", ninth)
     assert shuffles(QUERIES["current_reports"](spark, small_dir)) == [[*MARKET_DAY, "9"]]
+
+
+def test_next_day_features_shuffle_prices_twice(spark, small_dir):
+    assert_prices_move_twice(QUERIES["next_day_features"](spark, small_dir))
