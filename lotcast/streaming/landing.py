@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lotcast.jobs.collect import load_reports
+from lotcast.jobs.collect import load_report_versions, load_reports
 from lotcast.jobs.warehouse import Warehouse
 from lotcast.keys import REPORT_KEY
 from lotcast.monitoring.ledgers import validations
@@ -53,7 +53,7 @@ def stream_bars(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep ``warehouse.bars`` current as auction reports land, rebuilding the days that each batch changes."""
 
     def load(batch: DataFrame) -> None:
-        load_reports(warehouse, feeds.typed_reports(batch))
+        load_report_versions(warehouse, feeds.report_versions(batch))
 
     return _start("bars", "auction_reports", landing, warehouse, load)
 
