@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lotcast.jobs.collect import load_report_versions, load_reports
+from lotcast.jobs.collect import load_report_versions
 from lotcast.jobs.warehouse import Warehouse
 from lotcast.keys import REPORT_KEY
 from lotcast.monitoring.ledgers import validations
@@ -65,7 +65,7 @@ def stream_validations(landing: Landing, warehouse: Warehouse) -> StreamingQuery
         warehouse.validations.put(validations(warehouse.forecasts_due(bars), bars))
 
     def load(batch: DataFrame) -> None:
-        load_reports(warehouse, feeds.typed_reports(batch), on_bars=rescore)
+        load_report_versions(warehouse, feeds.report_versions(batch), on_bars=rescore)
 
     return _start("validations", "auction_reports", landing, warehouse, load)
 

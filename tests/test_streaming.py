@@ -5,6 +5,7 @@ from lotcast.monitoring.ledgers import forecast_ledger
 from lotcast.operators.bars import current_reports, daily_bars
 from lotcast.streaming import landing
 from tests.builders import day, forecast_run, landed, raw_table, report, rows, ticker_text, write_table
+from tests.shuffles import ONLY_PARCELS, shuffles_of_writes
 
 
 def test_bars_equal_the_batch_whatever_the_order_of_arrival(spark, tmp_path):
@@ -47,3 +48,14 @@ def test_the_newest_ticker_page_wins_and_a_bad_one_does_no_harm(spark, tmp_path)
     one_at_a_time = landing.Landing(str(folder), files_per_batch=1)
     landing.stream_ticker_reports(one_at_a_time, warehouse, markets).awaitTermination()
     assert rows(landing.stored_ticker_reports(warehouse), "file_id", "avg_price") == [(7, 101.0)]
+
+
+def test_the_versions_in_a_scored_batch_are_settled_in_its_one_shuffle(spark, tmp_path, monkeypatch):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "store")), tmp_path / "landing"
+    warehouse.forecasts.upsert(forecast_ledger(raw_table(spark, "forecast_runs", [forecast_run(1, 1, {1: 110.0})])))
+    versions = [report(2, 2, 105.0), report(1, 2, 100.0), report(3, 2, None), report(2, 2, 105.0)]
+    write_table(folder / "versions.parquet", "auction_reports", versions)
+    shuffles = shuffles_of_writes(monkeypatch)
+    landing.stream_validations(landing.Landing(str(folder)), warehouse).awaitTermination()
+    assert shuffles["reports"] == shuffles["bars"] == [ONLY_PARCELS]
+    assert rows(warehouse.validations.read(), "target_date", "abs_error") == [(day(2), 5.0)]
