@@ -8,7 +8,8 @@ an array ``x``.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,12 +81,24 @@ def by_market(rows: DataFrame) -> DataFrame:
     return rows.repartition(_partitions(rows.sparkSession, 4), *MARKET)
 
 
-def staged_feature_tables(data: MarketData, specs: Sequence[ModelSpec]) -> FeatureTables:
-    """Like :func:`feature_tables`, but computed now, for a job that reads them several times."""
+def _has_inputs(specs: Sequence[ModelSpec]) -> Column:
+    """Whether a row has the inputs that at least one of the models needs."""
+    if any(spec.learner.accepts_gaps for spec in specs):
+        return F.lit(True)
+    return reduce(or_, (known(*names) for names in dict.fromkeys(spec.features for spec in specs)))
+
+
+def staged_feature_tables(data: MarketData, specs: Sequence[ModelSpec], usable_only: bool = False) -> FeatureTables:
+    """Like :func:`feature_tables`, but computed now, for a job that reads them several times.
+
+    A job that takes nothing but :func:`training_samples` from them may keep the ``usable_only``.
+    """
     panel = data.panel(*feeds_needed(_features_of(specs)))
     if len(_by_grain(specs)) > 1:
         panel = staged(panel, "panel")
     plans = _feature_tables(panel.repartition(_partitions(data.spark, 1), "market_id"), specs)
+    if usable_only:
+        plans = {grain: plans[grain].where(_has_inputs(group)) for grain, group in _by_grain(specs).items()}
     tables = run_together(data.spark, *(partial(staged, plan, "features") for plan in plans.values()))
     return dict(zip(plans, tables))
 

@@ -6,7 +6,7 @@ import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache, cached_property, partial, reduce
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -241,18 +241,31 @@ def _best_splits(task: Task, sums: Sums) -> np.ndarray:
     return splits[real | (splits["node"] == 1)]
 
 
+def _squeezed(sums: np.ndarray) -> bytes:
+    """Whole numbers, compressed. With the sign in the lowest bit and bytes sorted by rank, most are runs of zeros."""
+    flat = sums.ravel()
+    ranks = (flat << 1 ^ flat >> 63).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(ranks.tobytes(), "zstd", asbytes=True)
+
+
+def _expanded(squeezed: pa.Buffer, shape: Sequence[int]) -> np.ndarray:
+    """The numbers that :func:`_squeezed` was given."""
+    ranks = np.frombuffer(pa.decompress(squeezed, 8 * math.prod(shape), "zstd"), np.uint8).reshape(8, -1)
+    folded = np.stack(list(ranks), axis=1).view(np.uint64)
+    return (folded >> 1 ^ -(folded & 1)).view(np.int64).reshape(shape)
+
+
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[Sums]:
     for (task, stage, _, _, block), parts in groupby(records(batches), lambda row: [row[name] for name in _SUMS_KEY]):
         first = next(parts)
-        nodes, own = (np.frombuffer(first[name], np.int64) for name in ("nodes", "sums"))
-        total = reduce(np.add, (np.frombuffer(part["sums"], np.int64) for part in parts), own)
-        yield Sums(task, stage, block, nodes.reshape(2, -1), total.reshape(first["shape"]))
+        total = reduce(np.add, (_expanded(part["sums"], first["shape"]) for part in chain([first], parts)))
+        yield Sums(task, stage, block, np.frombuffer(first["nodes"], np.int64).reshape(2, -1), total)
 
 
 def _passed_on(source: Callable, fan_in: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for task, stage, block, nodes, histograms in source(batches):
         key = dict(zip(_SUMS_KEY, (task, stage, *nodes[:, 0].tolist(), block // fan_in)))
-        content = {"nodes": nodes.tobytes(), "shape": histograms.shape, "sums": histograms.tobytes()}
+        content = {"nodes": nodes.tobytes(), "shape": histograms.shape, "sums": _squeezed(histograms)}
         yield pa.RecordBatch.from_pylist([key | content])
 
 

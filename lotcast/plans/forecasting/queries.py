@@ -46,7 +46,7 @@ PERIOD_FOLD = ("market_id", "row_date AS period_end", "fold")
 
 
 def _backtest(spark: SparkSession, data_dir: str, *models: specs.ModelSpec) -> DataFrame:
-    build = staged_feature_tables if specs.by_kind(models)[1] else feature_tables
+    build = partial(staged_feature_tables, usable_only=True) if specs.by_kind(models)[1] else feature_tables
     return backtest(build(MarketData(spark, data_dir).by_day(), models), models)
 
 
