@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from lotcast.models.trees.histograms import draws
 from lotcast.sources import files
 
 _ROWS_PER_GROUP = 100_000
+# A group's features are brought to single precision this many rows at a time.
+_ROWS_AT_ONCE = 10_000
 # A shuffled row is predicted hundreds of times.
 _SHUFFLED_ROWS_PER_GROUP = 5000
 
@@ -76,12 +79,15 @@ class _Application:
     """One model and some of its rows, in a task."""
 
     def __init__(self, spec: ModelSpec, groves: pa.Table, rows: pa.Table):
-        self.spec, self.rows = spec, rows.sort_by([("market_id", "ascending"), ("row_date", "ascending")])
+        order = pc.sort_indices(rows, [("market_id", "ascending"), ("row_date", "ascending")]).to_numpy()
+        self.spec, self.rows = spec, rows.drop_columns("x").take(order)
         self.stage = groves["stage"][0].as_py()
         self.groves = [Grove(groves, place) for place in range(len(groves))]
-        self.x, medians = inputs(self.rows, _price_places(spec)), groves["medians"][0].values.to_numpy()
-        if len(medians):
-            self.x = np.where(np.isnan(self.x), medians, self.x)
+        self.x = np.empty((len(rows), len(spec.features)), np.float32)
+        places, medians = np.argsort(order), groves["medians"][0].values.to_numpy()
+        for first in range(0, len(rows), _ROWS_AT_ONCE):
+            x = inputs(rows.slice(first, _ROWS_AT_ONCE), _price_places(spec))
+            self.x[places[first : first + len(x)]] = np.where(np.isnan(x), medians, x) if len(medians) else x
         self.scores = groves["constant"][0].as_py() + np.sort([grove.scores(self.x) for grove in self.groves], 0).sum(0)
         self.unit = self.rows["unit"].to_numpy()
         self.predictions = spec.learner.output(self.scores) * self.unit

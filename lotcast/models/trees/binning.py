@@ -45,6 +45,12 @@ def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def as_binary(values: np.ndarray) -> pa.Array:
+    """A column with one value: the bytes of an array, which are not copied if they lie in a row."""
+    offsets, content = np.array([0, values.nbytes], np.int32), np.ascontiguousarray(values)
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
 def inputs(rows: pa.Table | pa.RecordBatch, relative: Sequence[int]) -> np.ndarray:
     """The features ``x`` of one task's rows in single precision, the ``relative`` ones divided by the ``scale``."""
     x = matrix(rows["x"])
@@ -194,11 +200,13 @@ def _parcels(tasks: Mapping[int, Task], relative: Relative, size: int, batches:
 def _block(parcels: pa.Table) -> pa.Table:
     """One block from its parcels. Its rows are in order of stage, so each model learns from the first so many."""
     kinds = {"stages": np.int32, "keys": np.int64, "y": np.float32, "bins": np.uint8}
-    stages, keys, y, bins = (np.frombuffer(b"".join(parcels[name].to_pylist()), kind) for name, kind in kinds.items())
+    pieces = ([np.frombuffer(own.as_buffer(), kind) for own in parcels[name]] for name, kind in kinds.items())
+    stages, keys, y, bins = map(np.concatenate, pieces)
     order = np.lexsort((keys, stages))
-    arrays = {"keys": keys[order], "y": y[order], "bins": bins.reshape(len(order), -1)[order].T}
+    bins = bins.reshape(len(order), -1)[order]
+    arrays = {"keys": keys[order], "y": y[order], "bins": bins.T}
     named = {"task": parcels["task"][:1], "block": parcels["block"][:1], "sizes": [np.bincount(stages)]}
-    return pa.table(named | {name: [values.tobytes()] for name, values in arrays.items()})
+    return pa.table(named | {name: as_binary(values) for name, values in arrays.items()})
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ It is rewritten every few passes; in between, each pass is sent the few trees th
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotcast.models.trees.binning import Binned, Task
+from lotcast.models.trees.binning import Binned, Task, as_binary
 from lotcast.models.trees.histograms import SPLIT, Rows, Sums, draws, graft, level_splits, records, seedlings
 from lotcast.sources.files import freeing_shuffles, remove_own, save, scratch_folder
 
 PASSES_PER_REWRITE = 10
+# A task works through a block in slices of this many rows, so its working arrays do not grow with the block.
+ROWS_AT_ONCE = 65_000
 
 _MODELS_PER_LANE = 32
 # The table is read in every pass, and hardly compresses.
@@ -46,39 +48,60 @@ def _models(task: Task, block: Mapping, places: np.ndarray) -> Iterator[tuple[in
         start += count
 
 
-def _sums(tasks: Mapping[int, Task], recent: Mapping[int, Recent], block: Mapping) -> Iterator[Sums]:
-    task, (first, trees, levels) = tasks[block["task"]], recent[block["task"]]
+def _slices(places: np.ndarray) -> list[np.ndarray]:
+    """The places, :data:`ROWS_AT_ONCE` at a time. Without any, there is one empty slice."""
+    return np.split(places, range(ROWS_AT_ONCE, len(places), ROWS_AT_ONCE))
+
+
+def _level(
+    task: Task, recent: Recent, stage: int, rows: Rows, y: np.ndarray, scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray] | None:
+    """The trees and numbers of a model's open nodes, if it has any, and their histograms over some rows."""
+    learner, (first, trees, levels), count, growing, names, wanted = task.learner, recent, len(scores), [], [], []
+    leaves = rows.descend(trees[stage], learner.depth, count)
+    for number, (tree, level, reached) in enumerate(zip(trees[stage], levels, leaves), first):
+        width = 1 << level
+        if level == learner.depth:
+            scores += tree["value"].take(reached)
+        elif (is_open := tree["open"][width : 2 * width]).any():
+            growing.append((reached // (1 << learner.depth - level) - width, width))
+            names.append([np.full(width, number), np.arange(width, 2 * width)])
+            wanted.append(is_open)
+    if not growing:
+        return None
+    weights, wanted = np.ones(count, np.uint8), np.hstack(wanted)
+    histograms = rows.histograms(stage, growing, weights, learner.derivatives(y[:count], scores))
+    return np.hstack(names)[:, wanted], histograms[:, wanted]
+
+
+def _sums(tasks: Mapping[int, Task], recent: Mapping[int, Recent], block: Mapping) -> Iterable[Sums]:
+    task, own, sums = tasks[block["task"]], recent[block["task"]], {}
     learner, keys = task.learner, np.frombuffer(block["keys"], np.uint64)
-    drawn = np.flatnonzero(draws(keys, learner.seed, first + len(levels) - 1) < learner.subsample)
-    y = np.frombuffer(block["y"], np.float32).take(drawn)
-    for stage, rows, scores in _models(task, block, drawn):
-        count, growing, names, wanted = len(scores), [], [], []
-        leaves = rows.descend(trees[stage], learner.depth, count)
-        for number, (tree, level, reached) in enumerate(zip(trees[stage], levels, leaves), first):
-            width = 1 << level
-            if level == learner.depth:
-                scores += tree["value"].take(reached)
-            elif (is_open := tree["open"][width : 2 * width]).any():
-                growing.append((reached // (1 << learner.depth - level) - width, width))
-                names.append([np.full(width, number), np.arange(width, 2 * width)])
-                wanted.append(is_open)
-        if growing:
-            weights, wanted = np.ones(count, np.uint8), np.hstack(wanted)
-            histograms = rows.histograms(stage, growing, weights, learner.derivatives(y[:count], scores))
-            yield Sums(block["task"], stage, block["block"], np.hstack(names)[:, wanted], histograms[:, wanted])
+    drawn = np.flatnonzero(draws(keys, learner.seed, own.first + len(own.levels) - 1) < learner.subsample)
+    for places in _slices(drawn):
+        y = np.frombuffer(block["y"], np.float32).take(places)
+        for stage, rows, scores in _models(task, block, places):
+            if stage not in sums and (level := _level(task, own, stage, rows, y, scores)):
+                sums[stage] = Sums(block["task"], stage, block["block"], *level)
+            elif stage in sums and len(scores):
+                sums[stage].histograms[:] += _level(task, own, stage, rows, y, scores)[1]
+    return sums.values()
 
 
 def _rescored(tasks: Mapping[int, Task], recent: Mapping[int, Recent], batches: Iterator[pa.RecordBatch]):
     """The blocks, with the complete ones of the recent trees added to their scores."""
     for batch in batches:
         for place, block in enumerate(records([batch])):
-            task, (_, trees, levels), parts = tasks[block["task"]], recent[block["task"]], []
-            for stage, rows, scores in _models(task, block, np.arange(sum(block["sizes"]))):
-                complete = trees[stage, : levels.count(task.learner.depth)]
-                for tree, reached in zip(complete, rows.descend(complete, task.learner.depth, len(scores))):
-                    scores += tree["value"].take(reached)
-                parts.append(scores)
-            yield batch.slice(place, 1).drop_columns("scores").append_column("scores", [b"".join(parts)])
+            task, (_, trees, levels) = tasks[block["task"]], recent[block["task"]]
+            counts = [sum(block["sizes"][: stage + 1]) for stage in task.stages[block["lane"] :: block["lanes"]]]
+            updated, starts = np.empty(sum(counts), np.float32), np.cumsum([0, *counts])
+            for places in _slices(np.arange(sum(block["sizes"]))):
+                for start, (stage, rows, scores) in zip(starts + places[0], _models(task, block, places)):
+                    complete = trees[stage, : levels.count(task.learner.depth)]
+                    for tree, reached in zip(complete, rows.descend(complete, task.learner.depth, len(scores))):
+                        scores += tree["value"].take(reached)
+                    updated[start : start + len(scores)] = scores
+            yield batch.slice(place, 1).drop_columns("scores").append_column("scores", as_binary(updated))
 
 
 class _Growth:
