@@ -12,6 +12,7 @@ from lotcast.plans.ingest import queries
 from lotcast.sources.store import KeyedTable
 from tests.builders import day, html_table, landed, raw_table, report, rows, ticker_text, write_table, write_tables
 from tests.compare import plan_of
+from tests.shuffles import ONLY_PARCELS, shuffles_of_writes
 
 
 def test_files_give_the_same_bars_in_one_run_or_in_several(spark, tmp_path):
@@ -133,3 +134,12 @@ def test_a_missing_feed_file_leaves_the_table_as_it_was(spark, tmp_path):
     loaded = rows(queries.collect_festivals(spark, write_tables(tmp_path / "first", festival_days=calendar), store))
     assert len(loaded) == 1
     assert rows(queries.collect_festivals(spark, write_tables(tmp_path / "second"), store)) == loaded
+
+
+def test_a_first_run_merges_all_sources_in_one_shuffle(spark, tmp_path, monkeypatch):
+    typed = [report(50, 1, 100.0), report(51, 2, 100.0), report(52, 2, 120.0, sold=None)]
+    page = landed(1, "ticker_page", ticker_text("01-Jan-2024", "180") + ticker_text("01-Jan-2024", "200"))
+    shuffles = shuffles_of_writes(monkeypatch)
+    bars = queries.collect_auctions(spark, write_tables(tmp_path, auction_reports=typed, landed_files=[page]))
+    assert shuffles["reports"] == shuffles["bars"] == [ONLY_PARCELS]
+    assert rows(bars, "bar_date", "avg_price", "sold_kg") == [(day(1), 200.0, 10.0), (day(2), 120.0, 0.0)]
