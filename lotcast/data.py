@@ -34,6 +34,7 @@ class MarketData:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._clean_weather = feeds.weather
 
     def raw(self, name: str, optional: bool = False) -> DataFrame:
         """A raw table, as delivered. It must be there, unless it is an outside feed or said to be ``optional``."""
@@ -53,7 +54,7 @@ class MarketData:
 
     @cached_property
     def weather(self) -> DataFrame:
-        return feeds.weather(self.raw("weather_days"))
+        return self._clean_weather(self.raw("weather_days"))
 
     @cached_property
     def finance(self) -> DataFrame:
@@ -101,10 +102,12 @@ class MarketData:
         """Clean the reports and roll them up to bars in one shuffle instead of two. Call this before using either.
 
         The rows are the same, and a market is still spread over all tasks. But nothing is combined before the shuffle,
-        so one task reads all that a market reported for one day, copies included.
+        so one task reads all that a market reported for one day, copies included. Likewise, the weather is cleaned
+        in the shuffle that gathers each region's months for a panel.
 
         With ``starts``, the reports are just those of the markets that it lists, from their ``first_day`` on.
         """
+        self._clean_weather = feeds.weather_by_month
         usable = bars.usable_reports(self.raw("auction_reports"))
         if starts is not None:
             usable = usable.join(starts, "market_id").where("auction_date >= first_day").select(usable.columns)

@@ -65,6 +65,12 @@ def weather(history: DataFrame) -> DataFrame:
     return _latest_lines(finite_only(history, WEATHER_MEASURES), WEATHER_KEY)
 
 
+def weather_by_month(history: DataFrame) -> DataFrame:
+    """:func:`weather` with each reading's ``obs_month``, partitioned by region and month as a panel needs it."""
+    months = finite_only(history, WEATHER_MEASURES).withColumn("obs_month", F.trunc("obs_date", "month"))
+    return _latest_lines(months.repartition("region_id", "obs_month"), [*WEATHER_KEY, "obs_month"])
+
+
 def merged_weather(history: DataFrame, files: DataFrame) -> DataFrame:
     """:func:`weather` overlaid with the landed responses, each row with its origin."""
     readings = with_origin(finite_only(history, WEATHER_MEASURES).where(known("obs_date")), HISTORY, "line_id")

@@ -50,7 +50,8 @@ def _weather_months(bars: DataFrame, markets: DataFrame, weather: DataFrame) ->
     """
     month = F.trunc("bar_date", "month").alias("bar_date")
     wanted = bars.select("market_id", month).distinct().join(markets, "market_id")
-    readings = weather.selectExpr("*", "trunc(obs_date, 'month') AS bar_date", "tinyint(day(obs_date)) AS day")
+    observed = "obs_month" if "obs_month" in weather.columns else "trunc(obs_date, 'month')"
+    readings = weather.selectExpr("*", f"{observed} AS bar_date", "tinyint(day(obs_date)) AS day")
     listed = F.sort_array(F.collect_list(F.struct("day", *WEATHER_MEASURES))).alias("days")
     months = readings.repartition("region_id", "bar_date").groupBy("region_id", "bar_date").agg(listed)
     return [

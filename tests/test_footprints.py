@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from lotcast import data
 from lotcast.keys import MARKET_DAY
-from lotcast.operators.panels import assemble_panel
+from lotcast.operators.panels import MONTH, WEEK, assemble_panel, closing_panel
 from lotcast.plans import all_queries
 from lotcast.plans.forecasting import queries as forecasting
 from lotcast.sources.files import size_of, staged
@@ -154,3 +154,9 @@ def test_more_reports_are_cleaned_by_more_tasks(spark, small_dir, ninth, monkeyp
 
 def test_next_day_features_shuffle_prices_twice(spark, small_dir):
     assert_prices_move_twice(QUERIES["next_day_features"](spark, small_dir))
+
+
+def test_closing_panels_shuffle_weather_readings_once(spark, rough_dir):
+    closes = QUERIES["closing_panels"](spark, rough_dir)
+    assert not [own for own in shuffles(closes) if "obs_date" in own]
+    assert_same_rows(closes, closing_panel(data.MarketData(spark, rough_dir).panel(*data.ALL_FEEDS), WEEK, MONTH))
