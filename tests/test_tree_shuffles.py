@@ -3,11 +3,12 @@
 import time
 from pathlib import Path
 
-from lotcast.models.ensembles import BoostedTrees, Forest
+from lotcast.models.ensembles import BoostedClassifier, BoostedTrees, Forest
 from lotcast.models.trees import boosting, forests, histograms
 from lotcast.models.trees.binning import binned
 from lotcast.models.trees.groves import fit_groves
 from lotcast.sources import files
+from tests.compare import plan_of
 
 
 def test_no_level_leaves_its_histograms_on_disk(spark, monkeypatch):
@@ -33,6 +34,28 @@ def test_no_level_leaves_its_histograms_on_disk(spark, monkeypatch):
     assert len(levels) == 5 and not shuffle_files() - before
 
 
+def test_histograms_too_large_to_fetch_are_not_left_on_disk_either(spark, monkeypatch):
+    monkeypatch.setattr(histograms, "FETCHED_BYTES", 0)
+    test_no_level_leaves_its_histograms_on_disk(spark, monkeypatch)
+
+
+def test_small_histograms_need_no_shuffle_and_give_the_same_trees(spark, monkeypatch):
+    columns = "int(id % 2) task", "int(id > 500) stage", "xxhash64(id) key", "array(sin(id), cos(id)) x"
+    examples, shuffled = spark.range(800).selectExpr(*columns, "float(sin(id + 1) > 0) y"), []
+    data = binned(examples, {0: BoostedTrees(2, 2, 0.1), 1: BoostedClassifier(2, 2, 0.1)}, {0: 2, 1: 2}, block_rows=150)
+
+    def watched(*arguments):
+        level = histograms.level_splits(*arguments)
+        shuffled.append("Exchange" in plan_of(level.plan))
+        return level
+
+    monkeypatch.setattr(boosting, "level_splits", watched)
+    fetched = sorted(fit_groves(data).collect())
+    monkeypatch.setattr(histograms, "FETCHED_BYTES", 1000)
+    assert len(fetched) == 4 and sorted(fit_groves(data).collect()) == fetched
+    assert shuffled == [False] * 3 + [True] * 3
+
+
 def test_shuffles_are_freed_until_the_last_of_two_overlapping_jobs_ends(spark):
     first, second, settings = files.freeing_shuffles(spark), files.freeing_shuffles(spark), []
     first.__enter__()
